@@ -97,16 +97,15 @@ def run(
     log_folder = f"{environment.target_location}/runs/{run_id}"
     attempt = len(files.list_names(spark, log_folder)) + 1
     files.create_json(spark, f"{log_folder}/attempt-{attempt}/started.json", {"tables": names})
-    if environment.database:
-        catalog.create_database(spark, environment.database, f"{environment.target_location}/catalog")
 
     def build(spec: TableSpec | ViewSpec, inputs: dict[str, Future]) -> int:
         if missing := [name for name, future in inputs.items() if future.exception()]:
             raise RuntimeError(f"needs {', '.join(missing)}")
-        if isinstance(spec, ViewSpec):
-            _publish_view(warehouse, spec)
-            return attempt
-        return _publish_table(warehouse, spec, full_refresh or plan.full_refresh, run_id, attempt)
+        finished_by = attempt
+        if isinstance(spec, TableSpec):
+            finished_by = _publish_table(warehouse, spec, full_refresh or plan.full_refresh, run_id, attempt)
+        name_in_catalog(warehouse, spec.name)
+        return finished_by
 
     builds: dict[str, Future] = {}
     with ThreadPoolExecutor(environment.threads) as pool:
@@ -144,18 +143,23 @@ def _publish_table(warehouse: Warehouse, spec: TableSpec, full_refresh: bool, ru
         spec.merge(warehouse, table)
     else:
         table.replace(spec.build(warehouse))
-    if warehouse.environment.database:
-        catalog.register(table, warehouse.environment.database, spec.name)
     return table.version().notes["attempt"]
 
 
-def _publish_view(warehouse: Warehouse, spec: ViewSpec) -> None:
-    environment, (table,) = warehouse.environment, spec.reads
+def name_in_catalog(warehouse: Warehouse, name: str) -> None:
+    """Make a table's newest version, or a view, available to SQL if the environment has a database."""
+    spark, environment, spec = warehouse.spark, warehouse.environment, SPECS[name]
     if not environment.database:
         return
-    database = quoted(environment.database)
-    query = spec.sql(environment).format(table=f"{database}.{quoted(table)}")
-    notes = {environment.id_names.get(name, name): note for name, note in documentation.column_notes(table).items()}
-    columns = [StructField(c.name, c.dataType, True, notes[c.name]) for c in warehouse.spark.sql(query).schema]
-    name = f"{database}.{quoted(spec.name)}"
-    catalog.create_view(warehouse.spark, name, query, StructType(columns), documentation.table_notes(spec.name))
+    catalog.create_database(spark, environment.database, f"{environment.target_location}/catalog")
+    if isinstance(spec, TableSpec):
+        return catalog.register(warehouse.table(name), environment.database, name)
+
+    (table,) = spec.reads
+    table_name, view_name = (f"{quoted(environment.database)}.{quoted(short)}" for short in (table, name))
+    if not spark.catalog.tableExists(table_name):
+        name_in_catalog(warehouse, table)
+    query = spec.sql(environment).format(table=table_name)
+    notes = {environment.id_names.get(column, column): note for column, note in documentation.column_notes(table).items()}
+    schema = StructType([StructField(c.name, c.dataType, True, notes[c.name]) for c in spark.sql(query).schema])
+    catalog.create_view(spark, view_name, query, schema, documentation.table_notes(name))
