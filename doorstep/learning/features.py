@@ -1,8 +1,11 @@
-"""Consumer attributes as model inputs: one compact array of 0/1 flags, and ordered measures that may be null."""
+"""Consumer attributes as model inputs: a sparse list of set flags, and ordered measures that may be null."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
-from doorstep.functions.decode import Decoder, Flag, coded, first_flag
+from pyspark.ml.feature import CountVectorizerModel
+
+from doorstep.functions.decode import Decoder, Flag, coded, first_flag, flag_list
 from doorstep.sources import codebook
 
 # Values of the ordered codes, from one end of their scale to the other.
@@ -22,10 +25,9 @@ def _log_dollars(column: str) -> Decoder:
     return Decoder(f"ln(nullif(try_cast({column} AS INT), {UNKNOWN_SPEND}) + 1D)", (column,))
 
 
-def _flag_array(options: list[Flag]) -> Decoder:
-    """One byte per flag keeps the shuffle to the households small."""
-    sql = f"CAST(array({', '.join(flag.is_set for flag in options)}) AS ARRAY<TINYINT>)"
-    return Decoder(sql, tuple(flag.column for flag in options))
+def indicator_vectors(positions: str, size: int, output: str) -> CountVectorizerModel:
+    """A transformer from an array of positions, as text, to a sparse vector with a 1 at each."""
+    return CountVectorizerModel.from_vocabulary([str(place) for place in range(size)], positions, output)
 
 
 FLAGS = [
@@ -44,4 +46,5 @@ MEASURES = {
     **{f"log_{name}": _log_dollars(column) for column, name in codebook.SPEND_ESTIMATES.items()},
 }
 
-FEATURES = {"flags": _flag_array(FLAGS), **MEASURES}
+# Few flags are set for any one person, so `flags` lists their positions.
+FEATURES = {"flags": flag_list([replace(flag, label=str(place)) for place, flag in enumerate(FLAGS)]), **MEASURES}

@@ -3,31 +3,43 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.audiences.selection import has_label
+from doorstep.functions.sql_text import literal
+from doorstep.learning.features import indicator_vectors
 from doorstep.sources import codebook
 from doorstep.storage.scratch import materialize
 
 
 def lifestyle_groups(spine: DataFrame, attributes: Sequence[str], groups: int) -> DataFrame:
     """Each household's number of labels, its group, and its squared distance to the group's mean."""
-    indicators = ", ".join(has_label(name, flag.label) for name in attributes for flag in codebook.LISTS[name])
-    households = materialize(spine.selectExpr("household_id", f"CAST(array({indicators}) AS ARRAY<TINYINT>) AS has"))
-    households = households.withColumn("features", array_to_vector(F.col("has").cast("array<double>")))
+    households = _with_label_vectors(spine, attributes)
     if households.isEmpty():
         assigned = households.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(k=groups, predictionCol="cluster_id", maxIter=12, seed=1, solver="block")
-        assigned = learner.fit(households).transform(households)
+        assigned = KMeans(k=groups, predictionCol="cluster_id", maxIter=12, seed=1).fit(households).transform(households)
     # The model's centres lag one step behind its assignments, so the means are taken anew: a row per group.
     means = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    means = means.selectExpr("*", "aggregate(mean, 0D, (total, m) -> total + m * m) AS without_labels")
+    # Each label turns its term of the distance from m^2 into (1 - m)^2.
     return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
         "household_id",
-        "size(array_remove(has, 0Y)) AS labels",
+        "size(positions) AS labels",
         "cluster_id",
-        "aggregate(zip_with(has, mean, (x, m) -> (x - m) * (x - m)), 0D, (total, term) -> total + term) AS distance",
+        "greatest(0D, aggregate(positions, without_labels, (total, p) -> total + 1 - 2 * mean[int(p)])) AS distance",
     )
+
+
+def _with_label_vectors(spine: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Number the labels of all attributes in turn, and give each household the `positions` of its own."""
+    per_attribute, size = [], 0
+    for name in attributes:
+        labels = [flag.label for flag in codebook.LISTS[name]]
+        position = f"string(find_in_set(label, {literal(','.join(labels))}) + {size - 1})"
+        per_attribute.append(f"transform(array_remove(split({name}, ','), ''), label -> {position})")
+        size += len(labels)
+    households = materialize(spine.selectExpr("household_id", f"concat({', '.join(per_attribute)}) AS positions"))
+    return indicator_vectors("positions", size, "features").transform(households)

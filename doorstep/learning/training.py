@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.learning.features import FLAGS
+from doorstep.learning.features import FLAGS, indicator_vectors
 from doorstep.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -60,9 +61,10 @@ def _prepare(examples: DataFrame, measures: Sequence[str]) -> _Prepared:
         .selectExpr("count(*)", "avg(target)", "min(target) < max(target)", *[f"avg({name})" for name in measures])
         .first()
     )
-    filled = ", ".join(f"ifnull(double({name}), {mean or 0.0}D)" for name, mean in zip(measures, means, strict=True))
-    vector = f"concat(ifnull(CAST(flags AS ARRAY<DOUBLE>), array_repeat(0D, {len(FLAGS)})), array({filled}))"
-    rows = rows.withColumn("features", array_to_vector(F.expr(vector)))
+    filled = [f"ifnull(double({name}), {mean or 0.0}D) AS {name}" for name, mean in zip(measures, means, strict=True)]
+    rows = rows.selectExpr("household_id", "label", "is_holdout", "target", "split(flags, ',') AS positions", *filled)
+    rows = indicator_vectors("positions", len(FLAGS), "indicators").transform(rows)
+    rows = VectorAssembler(inputCols=["indicators", *measures], outputCol="features").transform(rows)
     return _Prepared(rows, rows.filter(is_training).select("features", "target"), size, mean_label, bool(varies))
 
 

@@ -30,8 +30,8 @@ def match_keys(bridge: DataFrame) -> DataFrame:
 def spread_to_households(labels: DataFrame, bridge: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each labelled identity's rows to all its households.
 
-    `labels` must already be reduced to one row per identity and label, so that a busy identity fans
-    out once and not once per feed row. An identity with very many households is salted.
+    `labels` must already be free of repeats, so that a busy identity fans out once and not once per
+    feed row. An identity with very many households is salted.
     """
     links = bridge.select(*on, "household_id")
     return skew_join(links, labels, on, spread_by=["household_id"], fan_out=LABELS_PER_IDENTITY)

@@ -115,9 +115,9 @@ def complete_exposures(resolved: DataFrame, log: DataFrame, converted: DataFrame
     """Turn resolved entries into full exposure rows, fetching the wide log columns only now."""
     winners = materialize_large(resolved.select("unique_identifier", "transaction_id", *REACH))
     flagged = flag_conversions(winners, converted).drop("transaction_id", "campaign_id")
+    entries = skew_join(select_named(log, LOG_COLUMNS), flagged, ["unique_identifier"], spread_by=[])
     # Entries with the same identifier are exact copies, so any one of them will do.
-    entries = first_per_group(select_named(log, LOG_COLUMNS), ["unique_identifier"], ["event_date"])
-    return select_named(entries.join(flagged, "unique_identifier"), COLUMNS)
+    return select_named(first_per_group(entries, ["unique_identifier"], ["unique_identifier"]), COLUMNS)
 
 
 def build_exposure(log: DataFrame, directory: DataFrame, converted: DataFrame) -> DataFrame:

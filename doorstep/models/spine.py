@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.decode import Decoder, any_flag, coded, first_flag, flag_list, not_supplied, only_flag, raw
 from doorstep.functions.sql_text import literal
 from doorstep.functions.times import as_utc
+from doorstep.operators.sizing import is_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
 from doorstep.storage.scratch import materialize_large
@@ -88,6 +89,9 @@ def with_attributes(households: DataFrame, consumers: DataFrame, attributes: Map
         name if decoder.when_missing is None else f"coalesce({name}, {literal(decoder.when_missing)}) AS {name}"
         for name, decoder in attributes.items()
     ]
+    if not is_small(consumers):
+        # Spark sizes a projection by its share of the columns, and would take the decoded file for small.
+        households = households.hint("shuffle_hash")
     joined = skew_join(households, decoded, ["luid"], "left", spread_by=["household_id"])
     return joined.selectExpr(*households.columns, *completed)
 

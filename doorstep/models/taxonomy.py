@@ -81,9 +81,16 @@ def active_memberships(feed: DataFrame, segments: DataFrame, id_types: Sequence[
 
 
 def households_with(memberships: DataFrame, bridge: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The distinct households and labels that the memberships reach by identity and type."""
-    labelled = memberships.select(*IDENTITY, *labels).distinct()
-    return spread_to_households(labelled, bridge, IDENTITY).select("household_id", *labels).distinct()
+    """The distinct households and labels that the memberships reach by identity and type.
+
+    An identity's labels travel as one set, which the taxonomy's size bounds however many rows the
+    identity has. The set is built on the map side and arrives partitioned for the join, so the largest
+    feed is shuffled once.
+    """
+    label, unpack = (F.col(labels[0]), F.explode) if len(labels) == 1 else (F.struct(*labels), F.inline)
+    labelled = memberships.groupBy(*IDENTITY).agg(F.collect_set(label).alias("labels"))
+    reached = spread_to_households(labelled, bridge, IDENTITY)
+    return reached.select("household_id", unpack("labels").alias(*labels)).distinct()
 
 
 def resolve_memberships(

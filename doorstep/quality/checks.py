@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.operators.frames import local_frame, union_tagged
+from doorstep.operators.frames import local_frame, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -19,10 +20,6 @@ PASS, WARN, ERROR = "pass", "warn", "error"
 TableReader = Callable[[str], DataFrame]
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    return rows.filter(F.col(column).isNull())
-
-
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
@@ -53,42 +50,50 @@ def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str
     return values.join(parents.select(F.col(parent_column).alias(column)).distinct(), column, "left_anti")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Check:
-    """A rule for a table. `failing` finds what breaks it, and the `measure` of that is reported."""
+    """A rule for a table: either a condition that bad rows meet, or a search for what breaks the rule."""
 
     name: str
     column: str
-    failing: Callable[[DataFrame, TableReader], DataFrame]
+    is_bad: Callable[[], Column] | None = None
+    search: Callable[[DataFrame, TableReader], DataFrame] | None = None
+    measure: str = "count(*)"
     severity: str = ERROR
     expensive: bool = False
-    measure: str = "count(*)"
+
+    def failing(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        """The rows, keys or values that break the rule. Their `measure` is the reported number of failures."""
+        return rows.filter(self.is_bad()) if self.is_bad else self.search(rows, read)
 
 
 def not_null(*columns: str) -> list[Check]:
-    return [Check("not_null", column, lambda rows, _, column=column: null_rows(rows, column)) for column in columns]
+    return [Check(name="not_null", column=column, is_bad=partial(F.isnull, column)) for column in columns]
 
 
 def unique(*key: str, expensive: bool = False) -> Check:
-    return Check("unique", "*", lambda rows, _: repeated_keys(rows, key), expensive=expensive)
+    return Check(name="unique", column="*", search=lambda rows, _: repeated_keys(rows, key), expensive=expensive)
 
 
 def accepted_values(column: str, accepted: Sequence) -> Check:
-    return Check("accepted_values", column, lambda rows, _: unexpected_values(rows, column, accepted))
+    return Check(name="accepted_values", column=column, search=lambda rows, _: unexpected_values(rows, column, accepted))
 
 
 def accepted_range(column: str, low: float | None, high: float | None, severity: str = ERROR) -> Check:
-    def failing(rows: DataFrame, _: TableReader) -> DataFrame:
-        return rows.filter(range_violation(column, low, high).isNotNull())
+    def is_bad() -> Column:
+        return range_violation(column, low, high).isNotNull()
 
-    return Check("accepted_range", column, failing, severity)
+    return Check(name="accepted_range", column=column, is_bad=is_bad, severity=severity)
 
 
 def relationships(column: str, parent: str, parent_column: str, expensive: bool = False) -> Check:
-    def failing(rows: DataFrame, read: TableReader) -> DataFrame:
-        return orphans(rows, column, read(parent), parent_column)
-
-    return Check("relationships", column, failing, expensive=expensive, measure="ifnull(sum(row_count), 0)")
+    return Check(
+        name="relationships",
+        column=column,
+        search=lambda rows, read: orphans(rows, column, read(parent), parent_column),
+        measure="ifnull(sum(row_count), 0)",
+        expensive=expensive,
+    )
 
 
 class CheckResult(NamedTuple):
@@ -124,10 +129,26 @@ def _count_failures(table: str, checks: Sequence[Check], read: TableReader) -> l
         return []
     rows = read(table)
     try:
-        parts = {i: check.failing(rows, read).selectExpr(f"{check.measure} AS failures") for i, check in enumerate(checks)}
-        return [row.failures for row in sorted(union_tagged(parts, "position").collect())]
+        return _count_together(rows, checks, read)
     except (PySparkException, Py4JJavaError):
         if len(checks) > 1:
             return [count for check in checks for count in _count_failures(table, [check], read)]
         logger.exception("%s(%s) on %s could not run", checks[0].name, checks[0].column, table)
         return [None]
+
+
+def _count_together(rows: DataFrame, checks: Sequence[Check], read: TableReader) -> list[int]:
+    """All conditions share one scan, and each search adds a branch to the same query."""
+    parts = [
+        check.failing(rows, read).selectExpr(f"{place} AS place", f"{check.measure} AS failures")
+        for place, check in enumerate(checks)
+        if check.search
+    ]
+    conditions = [
+        F.struct(F.lit(place).alias("place"), F.count_if(check.is_bad()).alias("failures"))
+        for place, check in enumerate(checks)
+        if check.is_bad
+    ]
+    if conditions:
+        parts.append(rows.agg(F.array(*conditions).alias("counts")).selectExpr("inline(counts)"))
+    return [row.failures for row in sorted(union_all(parts).collect())]

@@ -1,24 +1,44 @@
-"""A Spark session with the settings that the jobs are tuned for. Any other session works too."""
+"""Spark settings that the jobs are tuned for. They change speed, never results."""
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even when the step after it must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles far more than the default hundred classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own case mapping serves, and spares every executor seconds of loading the ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+RUNTIME_DEFAULTS = {
+    # The JVM only interprets larger methods, which makes stages over the wide ad log three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even when the step after it must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # When every partition of one side measures less than this, hash it and leave the other side unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Listing a few months of date folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
+@functools.cache
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session the runtime defaults, once, leaving alone whatever its owner has set."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("doorstep").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("doorstep").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark

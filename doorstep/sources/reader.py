@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from doorstep.functions.times import as_utc
+from doorstep.session import apply_defaults
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from doorstep.storage.table import Layout, Table
 
@@ -32,6 +33,9 @@ class Sources:
     location: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def read(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
