@@ -17,10 +17,11 @@ from doorstep.storage.scratch import materialize
 def lifestyle_groups(spine: DataFrame, attributes: Sequence[str], groups: int) -> DataFrame:
     """Each household's number of labels, its group, and its squared distance to the group's mean."""
     households = _with_label_vectors(spine, attributes)
-    if households.isEmpty():
-        assigned = households.withColumn("cluster_id", F.lit(0))
-    else:
+    if households.selectExpr("min(positions) < max(positions)").first()[0]:
         assigned = KMeans(k=groups, predictionCol="cluster_id", maxIter=12, seed=1).fit(households).transform(households)
+    else:
+        # K-means needs at least two different households.
+        assigned = households.withColumn("cluster_id", F.lit(0))
     # The model's centres lag one step behind its assignments, so the means are taken anew: a row per group.
     means = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     means = means.selectExpr("*", "aggregate(mean, 0D, (total, m) -> total + m * m) AS without_labels")

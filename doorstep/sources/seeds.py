@@ -6,7 +6,7 @@ from doorstep.sources.reader import landed_table
 from doorstep.sources.schemas import SCHEMAS
 from doorstep.storage.table import Table
 
-# RFC 4180 quoting with nothing trimmed. Null has its own marker, so that '' stays a value.
+# RFC 4180 quoting with nothing trimmed.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -15,14 +15,17 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
 }
 
 
 def read_seed(spark: SparkSession, csv_path: str, name: str) -> DataFrame:
-    """Read a code list with its declared schema. A wrong header or a malformed line is an error."""
+    """Read a code list with its declared schema. A wrong header or a malformed line is an error.
+
+    Line ends are detected, and code lists have no nulls, so an empty field is ''.
+    """
     options = {key: value for key, value in CSV_OPTIONS.items() if key != "lineSep"}
-    return spark.read.schema(SCHEMAS[name]).options(mode="FAILFAST", enforceSchema="false", **options).csv(csv_path)
+    reader = spark.read.schema(SCHEMAS[name]).options(mode="FAILFAST", enforceSchema="false", **options)
+    return reader.csv(csv_path).fillna("")
 
 
 def load_seed(spark: SparkSession, csv_path: str, location: str, name: str = "persona_codes") -> Table:

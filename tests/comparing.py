@@ -55,13 +55,15 @@ def assert_same_rows(actual: list[tuple], expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, location: str, sql: str) -> None:
-    """The frame has the SQL's column names, types and rows."""
+def assert_matches_sql(frame: DataFrame, location: str, sql: str) -> int:
+    """The frame has the SQL's column names, types and rows. Returns their number."""
     with connect(location) as connection:
         expected = connection.sql(sql)
         columns = [(name, DUCKDB_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
-        assert_same_rows(rows_of(frame), expected.fetchall())
+        rows = rows_of(frame)
+        assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def _same_value(got, wanted) -> bool:

@@ -34,7 +34,8 @@ def comparisons(request, spark, large_spark, data_dir, tmp_path_factory):
 
     def compare(name: str, data: str) -> None:
         session, location = settings[data]
-        assert_matches_sql(QUERIES[name](session, location), location, _sql_of(QUERIES[name]))
+        rows = assert_matches_sql(QUERIES[name](session, location), location, _sql_of(QUERIES[name]))
+        assert rows or data == "empty", "the feeds give this job nothing to find"
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
