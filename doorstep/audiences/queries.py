@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.audiences import export, insights, selection
 from doorstep.audiences.selection import AudienceRule, Topic, has_label
+from doorstep.environment import Location
 from doorstep.models.spine import DEMOGRAPHICS
 from doorstep.plans.documentation import PREVIEW, tagged
 from doorstep.plans.warehouse import Warehouse
@@ -27,45 +28,48 @@ SAVED_AUDIENCES = (
 )
 
 
-def audience_by_category(spark: SparkSession, location: str, category: str = "Automotive") -> DataFrame:
+def audience_by_category(spark: SparkSession, location: Location, category: str = "Automotive") -> DataFrame:
     """The households with any segment in a top-level category."""
     return selection.select_by_topics(Warehouse.at(spark, location), [[category]])
 
 
-def audience_by_subcategory(spark: SparkSession, location: str, topic: str = "Luxury") -> DataFrame:
+def audience_by_subcategory(spark: SparkSession, location: Location, topic: str = "Luxury") -> DataFrame:
     """The households in a second-level topic, with their number of such segments in each category."""
     members = Warehouse.at(spark, location).taxonomy_members("category", "segment", where=F.col("l2") == topic)
-    return members.groupBy("household_id", F.col("category").alias("segment_l1")).agg(F.count("*").alias("segments"))
+    audiences = members.groupBy("household_id", F.col("category").alias("segment_l1"))
+    return audiences.agg(F.count_distinct("segment").alias("segments"))
 
 
 def audience_intersection(
-    spark: SparkSession, location: str, first: Topic = LUXURY_CARS, second: Topic = LUXURY_TRAVEL
+    spark: SparkSession, location: Location, first: Topic = LUXURY_CARS, second: Topic = LUXURY_TRAVEL
 ) -> DataFrame:
     """The households in both of two topics."""
     return selection.select_by_topics(Warehouse.at(spark, location), [first, second])
 
 
 def audience_exclusion(
-    spark: SparkSession, location: str, included: Topic = LUXURY_CARS, excluded: Topic = LUXURY_TRAVEL
+    spark: SparkSession, location: Location, included: Topic = LUXURY_CARS, excluded: Topic = LUXURY_TRAVEL
 ) -> DataFrame:
     """The households in one topic and not in another."""
     return selection.select_by_topics(Warehouse.at(spark, location), [included], none_of=[excluded])
 
 
-def audience_by_search(spark: SparkSession, location: str, term: str = "luxury") -> DataFrame:
+def audience_by_search(spark: SparkSession, location: Location, term: str = "luxury") -> DataFrame:
     """The households in any segment, of any source, whose name contains the term."""
     warehouse = Warehouse.at(spark, location)
     found = selection.search_segments(warehouse.read("segment_lookup"), term)
-    return selection.select_by_segments(warehouse.segment_members(), found)
+    return selection.select_by_segments(warehouse, found)
 
 
-def audience_rule_batch(spark: SparkSession, location: str, rules: Sequence[AudienceRule] = SAVED_AUDIENCES) -> DataFrame:
+def audience_rule_batch(
+    spark: SparkSession, location: Location, rules: Sequence[AudienceRule] = SAVED_AUDIENCES
+) -> DataFrame:
     """The households of saved audiences that mix attributes, categories and ad exposure."""
     return selection.select_by_rules(Warehouse.at(spark, location), rules)
 
 
 def audience_identity_export(
-    spark: SparkSession, location: str, category: str = "Automotive", target: str | None = None
+    spark: SparkSession, location: Location, category: str = "Automotive", target: str | None = None
 ) -> DataFrame:
     """Export a category's IP addresses and device ids as CSV, and return what the files hold."""
     warehouse = Warehouse.at(spark, location)
@@ -73,15 +77,16 @@ def audience_identity_export(
     return export.export_identities(identities, target or scratch_location(spark, "export")).read()
 
 
-def audience_profile_index(spark: SparkSession, location: str) -> DataFrame:
+def audience_profile_index(spark: SparkSession, location: Location) -> DataFrame:
     """The demographics of every category's audience, indexed against all households."""
     warehouse = Warehouse.at(spark, location)
-    members = warehouse.taxonomy_members("category")
+    members = warehouse.taxonomy_members("category").distinct()
     return insights.profile_index(members, "category", warehouse.spine(*DEMOGRAPHICS), DEMOGRAPHICS)
 
 
-def audience_preview_sample(spark: SparkSession, location: str, size: int = 100) -> DataFrame:
+def audience_preview_sample(spark: SparkSession, location: Location, size: int = 100) -> DataFrame:
     """A repeatable sample of every category's audience, with the attributes tagged for previews."""
     warehouse = Warehouse.at(spark, location)
     shown = tagged("household_spine", PREVIEW)
-    return insights.preview(warehouse.taxonomy_members("category"), "category", warehouse.spine(*shown), shown, size)
+    members = warehouse.taxonomy_members("category").distinct()
+    return insights.preview(members, "category", warehouse.spine(*shown), shown, size)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from doorstep.functions.sql_text import literal
 from doorstep.models.segments import SEGMENT
 from doorstep.models.taxonomy import LEVELS
-from doorstep.operators.sizing import broadcast_if_small
 from doorstep.plans.warehouse import Warehouse
 
 # The first levels of a taxonomy path. None stands for any value at its level.
@@ -45,9 +44,9 @@ def search_segments(lookup: DataFrame, term: str) -> DataFrame:
     return lookup.filter(matches).select(*SEGMENT).distinct()
 
 
-def select_by_segments(members: DataFrame, chosen: DataFrame) -> DataFrame:
+def select_by_segments(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
     """Households in any chosen segment, with how many of them they are in and from which sources."""
-    hits = members.join(broadcast_if_small(chosen), list(SEGMENT), "left_semi")
+    hits = warehouse.members_of(chosen)
     # There are four sources, so the set stays tiny.
     sources = F.array_join(F.sort_array(F.collect_set("segment_source")), ",")
     return hits.groupBy("household_id").agg(F.count("*").alias("segments"), sources.alias("sources"))

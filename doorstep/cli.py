@@ -16,8 +16,23 @@ from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import CheckResult
 from doorstep.session import build_session
 from doorstep.sources.landing import land
+from doorstep.sources.reader import Sources
 from doorstep.sources.schemas import SCHEMAS
 from doorstep.sources.seeds import load_seed
+from doorstep.streaming.conversions import ConversionMatch
+from doorstep.streaming.delivery import DeviceSessions, HourlyDelivery
+from doorstep.streaming.exposure import CampaignExposure
+from doorstep.streaming.feeds import read_stream
+from doorstep.streaming.memberships import MembershipStatus, TaxonomySegments
+
+STREAM_JOBS = {
+    "campaign_exposure": CampaignExposure,
+    "conversion_match": ConversionMatch,
+    "device_sessions": DeviceSessions,
+    "hourly_delivery": HourlyDelivery,
+    "membership_status": MembershipStatus,
+    "taxonomy_segments": TaxonomySegments,
+}
 
 QUERY_PACKAGES = ("models", "plans", "sources", "quality", "audiences", "reports", "sketches", "learning", "streaming")
 
@@ -38,15 +53,22 @@ def _print_checks(results: Sequence[CheckResult]) -> None:
         print(f"{result.status:5} {result.table_name} {result.check_name}({result.column_name}): {result.failures}")
 
 
+def _landing_location(environment: Environment) -> str:
+    if not environment.landing_location:
+        raise SystemExit("the environment has no landing_location")
+    return environment.landing_location
+
+
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Verify the feeds and copy them to the target, partitioned for the jobs."""
-    land(warehouse.sources, options.feeds or list(SCHEMAS), warehouse.environment.target_location)
+    """Verify the delivered feeds and copy them to the landing location, partitioned for the jobs."""
+    delivered = Sources(warehouse.spark, warehouse.environment.source_location)
+    land(delivered, options.feeds or list(SCHEMAS), _landing_location(warehouse.environment))
     return True
 
 
 def _seed(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Load the persona code list from its CSV file into the target."""
-    load_seed(warehouse.spark, options.csv, warehouse.environment.target_location)
+    """Load the persona code list from its CSV file into the landing location."""
+    load_seed(warehouse.spark, options.csv, _landing_location(warehouse.environment))
     return True
 
 
@@ -98,6 +120,19 @@ def _update_conversions(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Keep a streaming table current from the files delivered into the feeds' folders."""
+    spark, environment = warehouse.spark, warehouse.environment
+    delivered = Sources(spark, environment.source_location)
+    job = STREAM_JOBS[options.name](warehouse, f"{environment.target_location}/streams/{options.name}")
+    streams = [
+        read_stream(spark, delivered.path(feed), feed, columns, options.files_per_batch)
+        for feed, columns in job.feeds.items()
+    ]
+    job.start(*streams, every=options.every).awaitTermination()
+    return True
+
+
 def _stale(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """List the data folders that no recent table version uses. Expire them only while no job is writing."""
     for name in filter(warehouse.is_stored, SPECS):
@@ -115,7 +150,7 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> bool:
         if name not in list(declared)[2:]:
             raise SystemExit(f"{options.name} has no parameter {name!r}, only {list(declared)[2:]}")
         arguments[name] = _parse_like(declared[name].default, text)
-    result = function(warehouse.spark, warehouse.environment.source_location, **arguments)
+    result = function(warehouse.spark, warehouse.environment, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -157,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     checking.add_argument("--skip-expensive", action="store_true")
     command("backfill", _backfill).add_argument("first_date", type=date.fromisoformat)
     command("update-conversions", _update_conversions)
+    streaming = command("stream", _stream)
+    streaming.add_argument("name", choices=list(STREAM_JOBS))
+    streaming.add_argument("--every", help="keep polling at an interval such as '1 hour' (default: catch up and stop)")
+    streaming.add_argument("--files-per-batch", type=int, default=10_000)
     command("stale", _stale).add_argument("--versions-kept", type=int, default=2)
     querying = command("query", _query)
     querying.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")

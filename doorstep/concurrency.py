@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def submit[T](pool: Executor, spark: SparkSession, job: Callable[..., T], *arguments) -> Future[T]:
-    """Run a job in the pool under the caller's job group, tags and scheduler pool."""
-    return pool.submit(inheritable_thread_target(spark)(job), *arguments)
+    """Run a job in the pool under the caller's job group, tags and scratch space."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)
 
 
 def concurrently[A, T](spark: SparkSession, job: Callable[[A], T], items: Iterable[A], threads: int = 8) -> list[T]:

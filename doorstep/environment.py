@@ -8,13 +8,15 @@ from dataclasses import dataclass
 class Environment:
     """Where a warehouse reads and writes, and how its consumers address it.
 
-    Without a `database` nothing is named in the Spark catalog. `household_column` and `group_column`
+    Without a `database` nothing is named in the Spark catalog. With a `landing_location`, jobs read the
+    feeds as they were landed there and not as they were delivered. `household_column` and `group_column`
     are the id column names that consumers expect. `threads` is how many tables a run builds at once.
     """
 
     source_location: str
     target_location: str
     database: str | None = None
+    landing_location: str | None = None
     household_column: str = "household_id"
     group_column: str = "hh_group_id"
     threads: int = 8
@@ -23,11 +25,19 @@ class Environment:
         if not self.source_location or not self.target_location:
             raise ValueError("an environment needs a source location and a target location")
 
+    @property
+    def feed_location(self) -> str:
+        return self.landing_location or self.source_location
+
     @property
     def id_names(self) -> dict[str, str]:
         """The stored id columns with the names that consumers know them by."""
         return {"household_id": self.household_column, "hh_group_id": self.group_column}
 
+    @classmethod
+    def of(cls, location: "Location") -> "Environment":
+        return location if isinstance(location, cls) else cls(str(location), str(location))
+
     @classmethod
     def from_file(cls, path: str, name: str) -> "Environment":
         """Read the section `name` of a TOML file whose keys are this class's fields."""
@@ -36,3 +46,7 @@ class Environment:
         if name not in sections:
             raise ValueError(f"{path} has no environment {name!r}, only {sorted(sections)}")
         return cls(**sections[name])
+
+
+# What a job runs on: an environment, or one folder that holds the feeds and any built tables.
+Location = str | Environment

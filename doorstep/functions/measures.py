@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def total(values: Column | str) -> Column:
-    """The sum, skipping nulls; 0 if nothing is left."""
-    return F.coalesce(F.sum(values), F.lit(0))
+def total(column: str, where: Column | None = None) -> Column:
+    """The sum over the rows that meet a condition, skipping nulls; 0 if nothing is left."""
+    return F.coalesce(F.sum(column if where is None else F.when(where, F.col(column))), F.lit(0))
+
+
+def totals(*columns: str) -> list[Column]:
+    """The total of each column, under the column's own name."""
+    return [total(column).alias(column) for column in columns]
 
 
 def set_fingerprint(*columns: str) -> Column:

@@ -38,7 +38,11 @@ def list_labels(labels: Column | str) -> Column:
 
 
 def pairs_to_map(pairs: Column | str, labels: Iterable[str]) -> Column:
-    """A 'label:value' list as a map. It is cut only before known labels, so values may hold ',' and ':'."""
-    before_label = f",(?=(?:{'|'.join(map(re.escape, labels))}):)"
-    entries = F.str_to_map(pairs, F.lit(before_label), F.lit(":"))
-    return F.map_filter(entries, lambda _, value: value.isNotNull())
+    """A 'label:value' list as a map.
+
+    It is cut only before known labels, so values may hold ',' and ':'. A label's first entry counts.
+    """
+    patterns = {label: re.escape(label) for label in labels}
+    value = rf":(.*?)(?:,(?:{'|'.join(patterns.values())}):|\z)"
+    values = [F.regexp_extract(pairs, f"(?s)(?:^|,){pattern}{value}", 1) for pattern in patterns.values()]
+    return F.map_filter(F.map_from_arrays(F.lit(list(patterns)), F.array(*values)), lambda _, found: found != "")

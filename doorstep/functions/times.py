@@ -29,8 +29,3 @@ def utc_hour(timestamp: Column | str) -> Column:
 
 def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date((floor_to(F.unix_micros(timestamp), DAY) / DAY).cast("int"))
-
-
-def whole_seconds(start: str, end: str) -> Column:
-    """The completed seconds from one timestamp column to a later one."""
-    return F.expr(f"(unix_micros({end}) - unix_micros({start})) DIV {SECOND}")

@@ -18,7 +18,8 @@ def lifestyle_groups(spine: DataFrame, attributes: Sequence[str], groups: int) -
     """Each household's number of labels, its group, and its squared distance to the group's mean."""
     households = _with_label_vectors(spine, attributes)
     if households.selectExpr("min(positions) < max(positions)").first()[0]:
-        assigned = KMeans(k=groups, predictionCol="cluster_id", maxIter=12, seed=1).fit(households).transform(households)
+        model = KMeans(k=groups, predictionCol="cluster_id", maxIter=12, seed=1).fit(households)
+        assigned = model.transform(households)
     else:
         # K-means needs at least two different households.
         assigned = households.withColumn("cluster_id", F.lit(0))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from doorstep.audiences.queries import LUXURY_CARS
 from doorstep.audiences.selection import Topic, select_by_topics
+from doorstep.environment import Location
 from doorstep.learning.features import FEATURES, MEASURES
 from doorstep.learning.lifestyles import lifestyle_groups
 from doorstep.learning.training import classify, regress
 from doorstep.models.spine import ATTRIBUTES, LIST_ATTRIBUTES, with_attributes
+from doorstep.operators.frames import row_count
 from doorstep.operators.running import aggregate_earlier
 from doorstep.plans.warehouse import Warehouse
 from doorstep.reports.campaigns import reached_households
@@ -16,13 +18,17 @@ from doorstep.sources import codebook
 from doorstep.storage.scratch import materialize, materialize_large
 
 
-def conversion_propensity(spark: SparkSession, location: str) -> DataFrame:
+def conversion_propensity(spark: SparkSession, location: Location) -> DataFrame:
     """Every exposed household's chance of converting, learned from its attributes and how much it was reached."""
     warehouse = Warehouse.at(spark, location)
-    exposed = reached_households(warehouse.exposure("has_conversion")).groupBy("household_id").agg(
-        F.bool_or("converted").alias("label"),
-        F.log(F.sum("exposures")).alias("log_exposures"),
-        F.log1p(F.count("campaign_id")).alias("log_campaigns"),
+    exposed = (
+        reached_households(warehouse.exposure("has_conversion"))
+        .groupBy("household_id")
+        .agg(
+            F.bool_or("converted").alias("label"),
+            F.log(F.sum("exposures")).alias("log_exposures"),
+            F.log1p(F.count("campaign_id")).alias("log_campaigns"),
+        )
     )
     households = materialize_large(exposed.join(warehouse.spine(), "household_id"))
     examples = materialize(with_attributes(households, warehouse.feed("consumer_attributes"), FEATURES))
@@ -30,7 +36,9 @@ def conversion_propensity(spark: SparkSession, location: str) -> DataFrame:
     return scored.withColumnRenamed("label", "converted")
 
 
-def lookalike_audience(spark: SparkSession, location: str, topic: Topic = LUXURY_CARS, one_in: int = 10) -> DataFrame:
+def lookalike_audience(
+    spark: SparkSession, location: Location, topic: Topic = LUXURY_CARS, one_in: int = 10
+) -> DataFrame:
     """Every household's resemblance to a topic's audience; the best one in ten outside it are its lookalikes."""
     warehouse = Warehouse.at(spark, location)
     members = select_by_topics(warehouse, [topic]).withColumn("label", F.lit(True))
@@ -38,19 +46,19 @@ def lookalike_audience(spark: SparkSession, location: str, topic: Topic = LUXURY
     examples = materialize(with_attributes(households, warehouse.feed("consumer_attributes"), FEATURES))
     scored = classify(examples, list(MEASURES)).report("lookalike audience").withColumnRenamed("label", "in_audience")
 
-    outside = scored.filter("NOT in_audience").select(F.count("*")).scalar()
+    outside = row_count(scored.filter("NOT in_audience"))
     best_first = [F.desc("score"), "household_id"]
-    ranked = aggregate_earlier(scored.withColumn("one", F.lit(1)), ["in_audience"], best_first, F.sum, {"ahead": "one"})
+    ranked = aggregate_earlier(scored.withColumn("one", F.lit(1)), ["in_audience"], best_first, F.sum, ahead="one")
     is_lookalike = ~F.col("in_audience") & (F.coalesce("ahead", F.lit(0)) * one_in < outside)
     return ranked.select(*scored.columns, is_lookalike.alias("is_lookalike"))
 
 
-def household_clusters(spark: SparkSession, location: str, groups: int = 8) -> DataFrame:
+def household_clusters(spark: SparkSession, location: Location, groups: int = 8) -> DataFrame:
     """Lifestyle groups of households, found from their interests, children, vehicles and finances."""
     return lifestyle_groups(Warehouse.at(spark, location).spine(*LIST_ATTRIBUTES), LIST_ATTRIBUTES, groups)
 
 
-def income_imputation(spark: SparkSession, location: str) -> DataFrame:
+def income_imputation(spark: SparkSession, location: Location) -> DataFrame:
     """Every household's income bucket, predicted from its other attributes where the code is missing."""
     warehouse = Warehouse.at(spark, location)
     inputs = {name: decoder for name, decoder in FEATURES.items() if codebook.INCOME_COLUMN not in decoder.columns}

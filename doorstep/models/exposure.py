@@ -83,7 +83,9 @@ def resolve_impressions(log: DataFrame, directory: DataFrame) -> DataFrame:
     return winners.drop(*MATCH_KEY, "least_household", "state_matched")
 
 
-def with_conversion_identity(conversions: DataFrame, bridge: DataFrame, maid: str = "maid", ip: str = "ip") -> DataFrame:
+def with_conversion_identity(
+    conversions: DataFrame, bridge: DataFrame, maid: str = "maid", ip: str = "ip"
+) -> DataFrame:
     """Add the match key that a conversion goes by: its device if the bridge knows it, else its IP."""
     devices = bridge.filter(F.col("id_type") != IP).selectExpr(f"identity AS {maid}", "true AS is_known").distinct()
     return skew_join(conversions, devices, [maid], "left", spread_by=[ip, "campaign_id"]).selectExpr(
@@ -95,7 +97,8 @@ def with_conversion_identity(conversions: DataFrame, bridge: DataFrame, maid: st
 
 def resolve_conversions(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
     """One row per converting household and campaign: a device match first, then the least supplier id."""
-    located = with_conversion_identity(conversions.select("maid", "ip", "campaign_id", "conversion_campaign_id"), bridge)
+    reported = conversions.select("maid", "ip", "campaign_id", "conversion_campaign_id")
+    located = with_conversion_identity(reported, bridge)
     preference = [F.col("match_type") != DEVICE, F.asc_nulls_first("conversion_campaign_id")]
     per_identity = first_per_group(located.drop("maid", "ip"), [*MATCH_KEY, "campaign_id"], preference)
     reached = spread_to_households(per_identity, match_keys(bridge), MATCH_KEY)
@@ -107,15 +110,15 @@ def resolve_conversions(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
 def flag_conversions(resolved: DataFrame, converted: DataFrame) -> DataFrame:
     """Mark the exposures whose household converted for their campaign, whenever that was."""
     outcomes = converted.selectExpr(*REACH, "conversion_campaign_id", "true AS has_conversion")
-    flagged = skew_join(resolved, outcomes, REACH, "left", spread_by=["transaction_id"])
+    flagged = skew_join(resolved, outcomes, REACH, "left")
     return flagged.withColumn("has_conversion", F.col("has_conversion").isNotNull())
 
 
 def complete_exposures(resolved: DataFrame, log: DataFrame, converted: DataFrame) -> DataFrame:
     """Turn resolved entries into full exposure rows, fetching the wide log columns only now."""
-    winners = materialize_large(resolved.select("unique_identifier", "transaction_id", *REACH))
-    flagged = flag_conversions(winners, converted).drop("transaction_id", "campaign_id")
-    entries = skew_join(select_named(log, LOG_COLUMNS), flagged, ["unique_identifier"], spread_by=[])
+    winners = materialize_large(resolved.select("unique_identifier", *REACH))
+    flagged = flag_conversions(winners, converted).drop("campaign_id")
+    entries = skew_join(select_named(log, LOG_COLUMNS), flagged, ["unique_identifier"])
     # Entries with the same identifier are exact copies, so any one of them will do.
     return select_named(first_per_group(entries, ["unique_identifier"], ["unique_identifier"]), COLUMNS)
 

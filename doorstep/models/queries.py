@@ -6,45 +6,46 @@ and returns the stored rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.environment import Location
 from doorstep.models import taxonomy
 from doorstep.plans.runs import run
 from doorstep.plans.tables import MEMBERSHIP_TABLES
 from doorstep.plans.warehouse import Warehouse
 
 
-def _build(spark: SparkSession, location: str, name: str) -> DataFrame:
+def _build(spark: SparkSession, location: Location, name: str) -> DataFrame:
     warehouse = Warehouse.one_off(spark, location)
     run(warehouse, select=[name])
     return warehouse.read(name)
 
 
-def household_spine(spark: SparkSession, location: str) -> DataFrame:
+def household_spine(spark: SparkSession, location: Location) -> DataFrame:
     """One row per household, with its chosen person's consumer record decoded."""
     return _build(spark, location, "household_spine")
 
 
-def individual_profile(spark: SparkSession, location: str) -> DataFrame:
+def individual_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's demographics and interests, with defaults for unknown values."""
     return _build(spark, location, "individual_profile")
 
 
-def household_profile(spark: SparkSession, location: str) -> DataFrame:
+def household_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's ownership, income, children and home value."""
     return _build(spark, location, "household_profile")
 
 
-def purchase_profile(spark: SparkSession, location: str) -> DataFrame:
+def purchase_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's purchase categories, spend levels, spend estimates and shopping habits."""
     return _build(spark, location, "purchase_profile")
 
 
-def media_profile(spark: SparkSession, location: str) -> DataFrame:
+def media_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's streaming services, TV providers, devices, genres and viewing habits."""
     return _build(spark, location, "media_profile")
 
 
 def spine_compatibility_view(
-    spark: SparkSession, location: str, household_column: str = "audience_id", group_column: str = "audience_hh_id"
+    spark: SparkSession, location: Location, household_column: str = "audience_id", group_column: str = "audience_hh_id"
 ) -> DataFrame:
     """The stored spine, read through the catalog view that renames its id columns for consumers."""
     warehouse = Warehouse.one_off(
@@ -54,41 +55,41 @@ def spine_compatibility_view(
     return spark.table(f"{warehouse.environment.database}.spine_compatibility_view")
 
 
-def identity_bridge(spark: SparkSession, location: str) -> DataFrame:
+def identity_bridge(spark: SparkSession, location: Location) -> DataFrame:
     """The distinct links from IP addresses and device ids to households."""
     return _build(spark, location, "identity_bridge")
 
 
-def persona_segments(spark: SparkSession, location: str) -> DataFrame:
+def persona_segments(spark: SparkSession, location: Location) -> DataFrame:
     """The persona segment of each household's chosen person."""
     return _build(spark, location, "persona_segments")
 
 
-def device_audience_copy(spark: SparkSession, location: str) -> DataFrame:
+def device_audience_copy(spark: SparkSession, location: Location) -> DataFrame:
     """The current members of the supplier's named device audiences."""
     return _build(spark, location, "device_audience_copy")
 
 
-def taxonomy_metadata(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_metadata(spark: SparkSession, location: Location) -> DataFrame:
     """The taxonomy's segments split into levels, and its parent and child links."""
     return _build(spark, location, "taxonomy_metadata")
 
 
-def taxonomy_categories(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_categories(spark: SparkSession, location: Location) -> DataFrame:
     """The taxonomy's top-level categories in order, read through a catalog view over the stored metadata."""
     warehouse = Warehouse.one_off(spark, location, in_catalog=True)
     run(warehouse, select=["taxonomy_metadata", "taxonomy_categories"])
     return spark.table(f"{warehouse.environment.database}.taxonomy_categories")
 
 
-def taxonomy_household_segments(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_household_segments(spark: SparkSession, location: Location) -> DataFrame:
     """Active memberships resolved to households, stored as one table per id type."""
     warehouse = Warehouse.one_off(spark, location)
     run(warehouse, select=list(MEMBERSHIP_TABLES.values()))
     return warehouse.memberships()
 
 
-def taxonomy_leaf_segments(spark: SparkSession, location: str, category: str | None = None) -> DataFrame:
+def taxonomy_leaf_segments(spark: SparkSession, location: Location, category: str | None = None) -> DataFrame:
     """Memberships of one category or of all, without the parent segments that an identity implies. Not stored."""
     warehouse = Warehouse.at(spark, location)
     return taxonomy.resolve_leaf_memberships(
@@ -96,26 +97,26 @@ def taxonomy_leaf_segments(spark: SparkSession, location: str, category: str | N
     )
 
 
-def known_identity_memberships(spark: SparkSession, location: str) -> DataFrame:
+def known_identity_memberships(spark: SparkSession, location: Location) -> DataFrame:
     """The membership feed cut down to the identities that belong to a household."""
     return _build(spark, location, "known_identity_memberships")
 
 
-def segment_fact(spark: SparkSession, location: str) -> DataFrame:
+def segment_fact(spark: SparkSession, location: Location) -> DataFrame:
     """Which households are in which segments, over all four audience sources."""
     return _build(spark, location, "segment_fact")
 
 
-def segment_lookup(spark: SparkSession, location: str) -> DataFrame:
+def segment_lookup(spark: SparkSession, location: Location) -> DataFrame:
     """The names, levels and descriptions of all segments."""
     return _build(spark, location, "segment_lookup")
 
 
-def campaign_exposure(spark: SparkSession, location: str) -> DataFrame:
+def campaign_exposure(spark: SparkSession, location: Location) -> DataFrame:
     """Every ad transaction that reached a household, with all log columns and its conversion flag."""
     return _build(spark, location, "campaign_exposure")
 
 
-def conversion_household_match(spark: SparkSession, location: str) -> DataFrame:
+def conversion_household_match(spark: SparkSession, location: Location) -> DataFrame:
     """One row per household and campaign that converted, matched by device or else by IP. Not stored."""
     return Warehouse.at(spark, location).converted()

@@ -7,18 +7,29 @@ from doorstep.functions.identities import IP
 from doorstep.functions.text import normalize_name
 from doorstep.models import taxonomy
 from doorstep.models.bridge import spread_to_households
-from doorstep.models.spine import choose_persons
 from doorstep.operators.frames import union_all
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
 
-SOURCES = ("viewing", taxonomy.SOURCE, "device", "persona")
+# Each audience source, with the feed and column that say which segments it has.
+SEGMENT_IDS = {
+    "viewing": ("viewing_segments", "segment_id"),
+    taxonomy.SOURCE: ("taxonomy_raw", "segment"),
+    "device": ("device_audiences", "audience_name"),
+    "persona": ("persona_codes", "persona_code"),
+}
+SOURCES = tuple(SEGMENT_IDS)
 
 # Ids are unique only within a source.
 SEGMENT = ("segment_source", "segment_id")
 
 
+def in_segments(rows: DataFrame) -> DataFrame:
+    """Without the rows that the viewing supplier sent with no segment id."""
+    return rows.filter("segment_id IS NOT NULL")
+
+
 def _from(source: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment_source", F.lit(source))
 
@@ -28,9 +39,8 @@ def copy_device_audiences(audiences: DataFrame) -> DataFrame:
     return audiences.filter("audience_name IS NOT NULL").select("device_id", "audience_name")
 
 
-def build_persona_segments(graph: DataFrame, consumers: DataFrame, codes: DataFrame) -> DataFrame:
+def build_persona_segments(persons: DataFrame, consumers: DataFrame, codes: DataFrame) -> DataFrame:
     """Each household's persona: that of its chosen person, if the code is a known one."""
-    persons = choose_persons(graph)
     known = broadcast_if_small(codes.selectExpr("persona_code AS segment_id"))
     personas = consumers.selectExpr(f"{codebook.PERSON_KEY} AS luid", f"{codebook.PERSONA_COLUMN} AS segment_id")
     held = skew_join(persons, personas.join(known, "segment_id", "left_semi"), ["luid"], spread_by=["household_id"])

@@ -1,6 +1,6 @@
 """The household spine: one row per household, with the wide consumer file decoded into analyst columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from doorstep.functions.times import as_utc
 from doorstep.operators.sizing import is_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
-from doorstep.storage.scratch import materialize_large
 
 
 def list_decoders(*names: str) -> dict[str, Decoder]:
@@ -74,7 +73,7 @@ DEMOGRAPHICS = (
 def choose_persons(graph: DataFrame) -> DataFrame:
     """Every household with the person who represents it: its least `luid`, or null if it has none."""
     members = graph.filter("hh_id IS NOT NULL").withColumnRenamed("hh_id", "household_id")
-    return materialize_large(members.groupBy("household_id").agg(F.min("luid").alias("luid")))
+    return members.groupBy("household_id").agg(F.min("luid").alias("luid"))
 
 
 def with_attributes(households: DataFrame, consumers: DataFrame, attributes: Mapping[str, Decoder]) -> DataFrame:
@@ -96,14 +95,8 @@ def with_attributes(households: DataFrame, consumers: DataFrame, attributes: Map
     return joined.selectExpr(*households.columns, *completed)
 
 
-def household_attributes(graph: DataFrame, consumers: DataFrame, names: Iterable[str]) -> DataFrame:
-    """`household_id`, `luid` and only the named attributes of the spine."""
-    persons = choose_persons(graph)
-    attributes = {name: ATTRIBUTES[name] for name in names}
-    return with_attributes(persons, consumers, attributes) if attributes else persons
-
-
-def build_spine(graph: DataFrame, consumers: DataFrame, run_time: datetime) -> DataFrame:
+def build_spine(persons: DataFrame, consumers: DataFrame, run_time: datetime) -> DataFrame:
     moment = as_utc(run_time)
-    stamps = {"hh_group_id": F.col("household_id"), "partition_date": F.lit(moment.date()), "updated_at": F.lit(moment)}
-    return household_attributes(graph, consumers, ATTRIBUTES).withColumns(stamps).selectExpr(*COLUMNS)
+    stamps = {"partition_date": F.lit(moment.date()), "updated_at": F.lit(moment)}
+    described = with_attributes(persons, consumers, ATTRIBUTES)
+    return described.withColumns({"hh_group_id": F.col("household_id"), **stamps}).selectExpr(*COLUMNS)

@@ -38,7 +38,7 @@ def ancestry(segments: DataFrame) -> DataFrame:
     A segment looks its own prefixes up by equality, so names are never compared pairwise and
     characters such as '_' and '%' mean nothing special.
     """
-    below = segments.select("segment", "category", "depth", F.explode(path_prefixes(F.col("segment_name"))).alias("path"))
+    below = segments.withColumn("path", F.explode(path_prefixes(F.col("segment_name"))))
     above = segments.selectExpr("segment_name AS path", "struct(segment, category, depth) AS above")
     return below.join(above, "path").selectExpr(
         "above.segment AS parent_segment",
@@ -81,7 +81,7 @@ def active_memberships(feed: DataFrame, segments: DataFrame, id_types: Sequence[
 
 
 def households_with(memberships: DataFrame, bridge: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The distinct households and labels that the memberships reach by identity and type.
+    """The households and labels that the memberships reach, once for each identity that brings them.
 
     An identity's labels travel as one set, which the taxonomy's size bounds however many rows the
     identity has. The set is built on the map side and arrives partitioned for the join, so the largest
@@ -90,14 +90,15 @@ def households_with(memberships: DataFrame, bridge: DataFrame, labels: Sequence[
     label, unpack = (F.col(labels[0]), F.explode) if len(labels) == 1 else (F.struct(*labels), F.inline)
     labelled = memberships.groupBy(*IDENTITY).agg(F.collect_set(label).alias("labels"))
     reached = spread_to_households(labelled, bridge, IDENTITY)
-    return reached.select("household_id", unpack("labels").alias(*labels)).distinct()
+    return reached.select("household_id", unpack("labels").alias(*labels))
 
 
 def resolve_memberships(
     feed: DataFrame, segments: DataFrame, bridge: DataFrame, id_types: Sequence[str] = ID_TYPES
 ) -> DataFrame:
     """One row per household and segment that it holds through an identity of the given types."""
-    held = households_with(active_memberships(feed, segments.select("segment"), id_types), bridge, ["segment"])
+    active = active_memberships(feed, segments.select("segment"), id_types)
+    held = households_with(active, bridge, ["segment"]).distinct()
     return held.selectExpr("household_id", "string(segment) AS segment_id", f"'{SOURCE}' AS segment_source")
 
 
@@ -119,8 +120,13 @@ def without_parents(held: DataFrame, holder: Sequence[str], links: DataFrame) ->
     One aggregation, combined on the map side, removes both repeats and parents, so the memberships are
     read once and never joined to themselves.
     """
-    segments = with_parents(held, holder, links).groupBy(*holder, "segment").agg(F.bool_or("is_parent").alias("implied"))
-    return segments.filter("NOT implied").drop("implied")
+    return (
+        with_parents(held, holder, links)
+        .groupBy(*holder, "segment")
+        .agg(F.bool_or("is_parent").alias("is_implied"))
+        .filter("NOT is_implied")
+        .drop("is_implied")
+    )
 
 
 def resolve_leaf_memberships(

@@ -34,6 +34,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows as a scalar subquery, for use in another frame."""
+    return rows.select(F.count("*")).scalar()
+
+
 def unpivot_as_text(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """One row per input row and column, with the column's name and its value as text, null included."""
     cells = ", ".join(f"{literal(column)}, string({quoted(column)})" for column in columns)

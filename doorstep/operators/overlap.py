@@ -33,7 +33,8 @@ def set_overlaps(rows: DataFrame, set_key: Sequence[str], member: str) -> DataFr
         .agg(F.sum("shared").alias("shared"))
     )
     for end in ("low", "high"):
-        counts = counts.join(sets.select(F.col("set_number").alias(end), F.struct(*set_key, "size").alias(f"{end}_set")), end)
+        described = sets.select(F.col("set_number").alias(end), F.struct(*set_key, "size").alias(f"{end}_set"))
+        counts = counts.join(described, end)
     return counts.selectExpr(
         "least(low_set, high_set) AS a",
         "greatest(low_set, high_set) AS b",

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import union_all, union_tagged
 from doorstep.operators.skew import find_hot_keys, pieces_of_key
 from doorstep.storage.scratch import materialize, materialize_large
 
@@ -15,25 +15,22 @@ def aggregate_earlier(
     group: Sequence[str],
     order: Sequence[Column | str],
     combine: Callable[[str], Column],
-    results: Mapping[str, str],
+    **results: str,
 ) -> DataFrame:
     """Give every row the sum, minimum or maximum of the rows before it in its group.
 
-    `results` maps new column names to the columns that `combine` aggregates; a group's first row gets
-    null. Ordinary groups pass through a plain window. A hot group is cut into consecutive slices, and
-    each slice is led by one stand-in row that holds the aggregate of all slices before it.
+    `results` names the new columns, each with the column that `combine` aggregates; a group's first row
+    gets null. Ordinary groups pass through a plain window. A hot group is cut into consecutive slices,
+    and each slice is led by one stand-in row that holds the aggregate of all slices before it.
     """
 
-    def before(partition: Sequence[str], ordering: Sequence[Column | str]):
-        return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-
-    def with_results(frame: DataFrame, window) -> DataFrame:
+    def with_results(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumns({name: combine(column).over(window) for name, column in results.items()})
 
     rows = materialize_large(rows)
     hot = find_hot_keys(rows, group)
     if not hot:
-        return with_results(rows, before(group, order))
+        return with_results(rows, _rows_before(group, order))
 
     is_hot = pieces_of_key(hot, group) > 1
     ranges = rows.filter(is_hot).repartitionByRange(sum(hot.values()), *group, *order)
@@ -43,14 +40,18 @@ def aggregate_earlier(
     stand_ins = (
         sliced.groupBy(*group, "_slice")
         .agg(*[combine(value).alias(value) for value in values])
-        .withColumns({value: combine(value).over(before(group, ["_slice"])) for value in values})
+        .withColumns({value: combine(value).over(_rows_before(group, ["_slice"])) for value in values})
         .withColumn("_stand_in", F.lit(True))
     )
-    window = before([*group, "_slice"], [F.desc_nulls_last("_stand_in"), *order])
+    window = _rows_before([*group, "_slice"], [F.desc_nulls_last("_stand_in"), *order])
     everything = union_all([rows.filter(~is_hot), sliced, stand_ins])
     return with_results(everything, window).filter("_stand_in IS NULL").drop("_slice", "_stand_in")
 
 
+def _rows_before(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def trailing_sums(
     points: DataFrame, events: DataFrame, group: Sequence[str], span: int, half_lives: Mapping[str, int | None]
 ) -> DataFrame:
@@ -63,7 +64,7 @@ def trailing_sums(
 
     Every point comes back as two rows, one per part; the caller's next aggregation adds them up.
     """
-    both = union_all([events.withColumn("_is_point", F.lit(False)), points.withColumn("_is_point", F.lit(True))])
+    both = union_tagged({False: events, True: points}, "_is_point")
     offset = f"pmod(at, {span}L)"
     # Heads run forwards through a block. Tails run backwards, and serve the points of the next block.
     parts = both.selectExpr(
@@ -81,7 +82,7 @@ def trailing_sums(
         [*group, "_part", "_block"],
         ["_step", "_is_point"],
         F.sum,
-        {name: name for name in half_lives},
+        **{name: name for name in half_lives},
     )
     sums = {name: F.coalesce(name, F.lit(0)) for name in half_lives}
     sums |= {name: sums[name] / growth[name] for name, half_life in half_lives.items() if half_life}

@@ -50,7 +50,7 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     fan_out: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which hot keys of `rows` are salted over many tasks.

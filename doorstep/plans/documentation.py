@@ -27,7 +27,7 @@ TABLES = {
     "taxonomy_metadata": "The behavioural taxonomy: a row per segment and a row per parent and child link.",
     "taxonomy_categories": "The top-level categories of the behavioural taxonomy.",
     **{
-        f"taxonomy_segments_{id_type}": f"Behavioural segments that households hold through identities of type {id_type}."
+        f"taxonomy_segments_{id_type}": f"Behavioural segments that households hold through {id_type} identities."
         for id_type in ID_TYPES
     },
     "known_identity_memberships": "The membership feed's rows whose identity belongs to a known household.",

@@ -1,5 +1,6 @@
 """Keeping the stored exposure table current: daily loads, backfills and late conversions."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,14 @@ from doorstep.models.exposure import (
     flag_conversions,
     resolve_impressions,
 )
+from doorstep.operators.sizing import is_small
 from doorstep.storage.merge import partitions_in, upsert
 from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Table
 
+# A load of so few days fills its files well without shuffling the wide rows a second time.
+FEW_DAYS = 3
+
 
 def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted: DataFrame) -> None:
     """Merge in the log's days after the table's latest date; the first run takes the whole log.
@@ -27,6 +32,8 @@ def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted:
     if table.exists():
         days = table.version().days
         log = log.filter(F.col("event_date") > F.lit(days[-1]) if days else F.lit(False))
+        if not is_small(log) and len(partitions_in(table, log)) <= FEW_DAYS:
+            table = replace(table, layout=replace(table.layout, gather=False))
     upsert(table, build_exposure(log, directory, converted), ["transaction_id", "household_id"])
 
 
@@ -36,8 +43,9 @@ def backfill(table: Table, log: DataFrame, directory: DataFrame, converted: Data
     days = table.version().days
     reloaded = [day for day in days if day >= first_date]
     settled = table.read(partitions=set(days) - set(reloaded)).select("transaction_id")
-    resolved = resolve_impressions(log.select(*DECIDING_COLUMNS), directory).join(settled, "transaction_id", "left_anti")
-    table.replace_partitions(complete_exposures(resolved, log, converted), reloaded)
+    resolved = resolve_impressions(log.select(*DECIDING_COLUMNS), directory)
+    unsettled = resolved.join(settled, "transaction_id", "left_anti")
+    table.replace_partitions(complete_exposures(unsettled, log, converted), reloaded)
 
 
 def update_conversions(table: Table, converted: DataFrame) -> DataFrame:

@@ -10,16 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.environment import Location
 from doorstep.models.exposure import SUMMARY_COLUMNS
 from doorstep.operators.frames import union_all, union_tagged
 from doorstep.plans import exposure_loads
 from doorstep.plans.dictionary import data_dictionary
-from doorstep.plans.runs import CADENCES, run
-from doorstep.plans.tables import MEMBERSHIP_TABLES, MONTHLY, NIGHTLY, scheduled
+from doorstep.plans.runs import run
+from doorstep.plans.tables import MEMBERSHIP_TABLES, MONTHLY, NIGHTLY, SPECS, scheduled
 from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import results_frame
 from doorstep.quality.profiling import compare_versions, measure_tables
-from doorstep.storage.scratch import materialize
 
 # The replayed earlier run sees what landed before this day.
 EARLIER_RUN = date(2026, 3, 16)
@@ -28,20 +28,16 @@ EARLIER_RUN = date(2026, 3, 16)
 MEMBERSHIPS_KEPT_SINCE = date(2026, 2, 15)
 
 
-def _as_of(warehouse: Warehouse, day: date | None) -> Warehouse:
-    return warehouse.seeing(warehouse.sources.arrived(before=day))
-
-
 def _after_withdrawals(warehouse: Warehouse, kept_since: date) -> Warehouse:
-    return warehouse.seeing(warehouse.sources.arrived(since=kept_since, feeds=["taxonomy_memberships"]))
+    return warehouse.arrived(since=kept_since, feeds=["taxonomy_memberships"])
 
 
 def taxonomy_insert_only_merge(
-    spark: SparkSession, location: str, earlier_run: date = EARLIER_RUN, kept_since: date = MEMBERSHIPS_KEPT_SINCE
+    spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN, kept_since: date = MEMBERSHIPS_KEPT_SINCE
 ) -> DataFrame:
     """The four membership tables after two nightly merges, with the run that added each row."""
     warehouse = Warehouse.one_off(spark, location)
-    for night in (_as_of(warehouse, earlier_run), _after_withdrawals(warehouse, kept_since)):
+    for night in (warehouse.arrived(before=earlier_run), _after_withdrawals(warehouse, kept_since)):
         run(night, "nightly", select=list(MEMBERSHIP_TABLES.values()))
 
     def by_run(name: str) -> DataFrame:
@@ -52,42 +48,45 @@ def taxonomy_insert_only_merge(
     return union_tagged({id_type: by_run(name) for id_type, name in MEMBERSHIP_TABLES.items()}, "id_type")
 
 
-def _load_exposures(warehouse: Warehouse, directory: DataFrame, run_days: Sequence[date | None]) -> None:
-    for day in run_days:
-        seen = _as_of(warehouse, day)
-        exposure_loads.load_new_days(seen.table("campaign_exposure"), seen.feed("impressions"), directory, seen.converted())
+def _load_exposures(warehouse: Warehouse, full_refresh: bool = False) -> None:
+    run(warehouse, "nightly", select=["campaign_exposure"], full_refresh=full_refresh, with_checks=False)
 
 
 def campaign_exposure_incremental(
-    spark: SparkSession, location: str, earlier_runs: Sequence[date] = (date(2026, 3, 1), EARLIER_RUN)
+    spark: SparkSession, location: Location, earlier_runs: Sequence[date] = (date(2026, 3, 1), EARLIER_RUN)
 ) -> DataFrame:
-    """The exposure table after loads on the given days and a last one that sees everything."""
+    """The exposure table after loads on the given days and a last one that sees everything.
+
+    The last load is asked for a full refresh, as on a weekly run, which the table is protected from.
+    """
     warehouse = Warehouse.one_off(spark, location)
-    _load_exposures(warehouse, materialize(warehouse.directory()), [*earlier_runs, None])
+    warehouse.keep_directory()
+    for day in earlier_runs:
+        _load_exposures(warehouse.arrived(before=day))
+    _load_exposures(warehouse, full_refresh=True)
     return warehouse.read("campaign_exposure").select(*SUMMARY_COLUMNS)
 
 
 def exposure_backfill(
-    spark: SparkSession, location: str, first_date: date = date(2026, 3, 12), earlier_run: date = EARLIER_RUN
+    spark: SparkSession, location: Location, first_date: date = date(2026, 3, 12), earlier_run: date = EARLIER_RUN
 ) -> DataFrame:
     """The exposure table after an earlier load and a backfill that picks up late rows from `first_date` on."""
     warehouse = Warehouse.one_off(spark, location)
-    directory = materialize(warehouse.directory())
-    _load_exposures(warehouse, directory, [earlier_run])
+    directory = warehouse.keep_directory()
+    _load_exposures(warehouse.arrived(before=earlier_run))
     table = warehouse.table("campaign_exposure")
     exposure_loads.backfill(table, warehouse.feed("impressions"), directory, warehouse.converted(), first_date)
     return table.read().select(*SUMMARY_COLUMNS)
 
 
-def exposure_conversion_update(spark: SparkSession, location: str, earlier_run: date = EARLIER_RUN) -> DataFrame:
+def exposure_conversion_update(spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN) -> DataFrame:
     """The stored exposures whose conversion flags change once the conversions that landed later are applied."""
     warehouse = Warehouse.one_off(spark, location)
-    early = warehouse.seeing(warehouse.sources.arrived(before=earlier_run, feeds=["conversions"]))
-    run(early, select=["campaign_exposure"], with_checks=False)
+    _load_exposures(warehouse.arrived(before=earlier_run, feeds=["conversions"]))
     return exposure_loads.update_conversions(warehouse.table("campaign_exposure"), warehouse.converted())
 
 
-def monthly_run(spark: SparkSession, location: str) -> DataFrame:
+def monthly_run(spark: SparkSession, location: Location) -> DataFrame:
     """The size, fill and date of the spine, the profiles and the compatibility view after a monthly run."""
     warehouse = Warehouse.one_off(spark, location, in_catalog=True)
     run(warehouse, "monthly")
@@ -95,14 +94,14 @@ def monthly_run(spark: SparkSession, location: str) -> DataFrame:
     return measure_tables(published, "max(partition_date) AS partition_date")
 
 
-def _after_first_night(spark: SparkSession, location: str, day: date, with_checks: bool) -> Warehouse:
+def _after_first_night(spark: SparkSession, location: Location, day: date, with_checks: bool) -> Warehouse:
     warehouse = Warehouse.one_off(spark, location)
     run(warehouse, "monthly", select=["household_spine"], with_checks=False)
-    run(_as_of(warehouse, day), "nightly", with_checks=with_checks)
+    run(warehouse.arrived(before=day), "nightly", with_checks=with_checks)
     return warehouse
 
 
-def nightly_run(spark: SparkSession, location: str, earlier_run: date = EARLIER_RUN) -> DataFrame:
+def nightly_run(spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN) -> DataFrame:
     """The rows and households of every nightly table after each of two nightly runs."""
     warehouse = _after_first_night(spark, location, earlier_run, with_checks=True)
     first = warehouse.snapshot(scheduled(NIGHTLY))
@@ -120,7 +119,7 @@ def nightly_run(spark: SparkSession, location: str, earlier_run: date = EARLIER_
 
 
 def weekly_full_refresh(
-    spark: SparkSession, location: str, earlier_run: date = EARLIER_RUN, kept_since: date = MEMBERSHIPS_KEPT_SINCE
+    spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN, kept_since: date = MEMBERSHIPS_KEPT_SINCE
 ) -> DataFrame:
     """How a weekly full refresh changes each nightly table: memberships shed rows, exposures only load."""
     warehouse = _after_first_night(spark, location, earlier_run, with_checks=False)
@@ -130,13 +129,13 @@ def weekly_full_refresh(
     return union_tagged({name: compare_versions(before[name], after[name]) for name in after}, "table_name")
 
 
-def warehouse_checks(spark: SparkSession, location: str) -> DataFrame:
+def warehouse_checks(spark: SparkSession, location: Location) -> DataFrame:
     """The result of every declared check, expensive ones included, on a freshly built warehouse."""
     return results_frame(spark, run(Warehouse.one_off(spark, location)).checks)
 
 
-def table_documentation(spark: SparkSession, location: str) -> DataFrame:
+def table_documentation(spark: SparkSession, location: Location) -> DataFrame:
     """The descriptions, tags and fill of every column, as stored with a freshly built warehouse."""
     warehouse = Warehouse.one_off(spark, location, in_catalog=True)
     run(warehouse, with_checks=False)
-    return data_dictionary({name: warehouse.table(name) for name in CADENCES["all"].tables if warehouse.is_stored(name)})
+    return data_dictionary({name: warehouse.table(name) for name in filter(warehouse.is_stored, SPECS)})

@@ -69,7 +69,8 @@ def check(warehouse: Warehouse, names: Sequence[str], *, expensive: bool = True)
     """Run the declared checks of the named tables, optionally without the expensive ones."""
 
     def check_table(name: str) -> list[CheckResult]:
-        return run_checks(name, [rule for rule in SPECS[name].checks if expensive or not rule.expensive], warehouse.read)
+        rules = [rule for rule in SPECS[name].checks if expensive or not rule.expensive]
+        return run_checks(name, rules, warehouse.read)
 
     per_table = concurrently(warehouse.spark, check_table, names, warehouse.environment.threads)
     return [result for results in per_table for result in results]
@@ -119,6 +120,7 @@ def run(
     report = RunReport(run_id, attempt, finished, {name: str(error) for name, error in errors.items()}, results)
     outcome = {"finished": finished, "failed": report.failed, "checks": [result._asdict() for result in results]}
     files.create_json(spark, f"{log_folder}/attempt-{attempt}/report.json", outcome)
+    logger.log(logging.INFO if report.passed else logging.WARNING, "run %s passed: %s", run_id, report.passed)
     if errors:
         raise BuildError(report) from next(iter(errors.values()))
     return report
@@ -160,6 +162,7 @@ def name_in_catalog(warehouse: Warehouse, name: str) -> None:
     if not spark.catalog.tableExists(table_name):
         name_in_catalog(warehouse, table)
     query = spec.sql(environment).format(table=table_name)
-    notes = {environment.id_names.get(column, column): note for column, note in documentation.column_notes(table).items()}
+    notes = documentation.column_notes(table)
+    notes |= {renamed: notes[stored] for stored, renamed in environment.id_names.items()}
     schema = StructType([StructField(c.name, c.dataType, True, notes[c.name]) for c in spark.sql(query).schema])
     catalog.create_view(spark, view_name, query, schema, documentation.table_notes(name))

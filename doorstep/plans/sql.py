@@ -108,7 +108,7 @@ _CHECKED = {
     "campaign_exposure": ("transaction_id", "household_id has_conversion transaction_id event_date"),
 }
 
-_KNOWN_SOURCES = "('viewing', 'taxonomy', 'device', 'persona')"
+_UNKNOWN_SOURCES = "WHERE segment_source NOT IN ('viewing', 'taxonomy', 'device', 'persona') GROUP BY segment_source"
 
 # Table, check, column, what follows FROM to give the failures, and whether the check is expensive.
 _CHECKS = [
@@ -117,10 +117,7 @@ _CHECKS = [
         (t, "unique", "*", f"GROUP BY {key} HAVING count(*) > 1", t in ("segment_fact", "campaign_exposure"))
         for t, (key, _) in _CHECKED.items()
     ],
-    *[
-        (t, "accepted_values", "segment_source", f"WHERE segment_source NOT IN {_KNOWN_SOURCES} GROUP BY segment_source", False)
-        for t in ("segment_lookup", "segment_fact")
-    ],
+    *[(t, "accepted_values", "segment_source", _UNKNOWN_SOURCES, False) for t in ("segment_lookup", "segment_fact")],
     ("household_spine", "accepted_range", "income", "WHERE income NOT BETWEEN 0 AND 200000", False),
     ("campaign_exposure", "relationships", "household_id", "ANTI JOIN household_spine USING (household_id)", True),
 ]

@@ -101,7 +101,7 @@ _SPECS = [
     TableSpec(
         "household_spine",
         MONTHLY,
-        lambda w: spine.build_spine(w.feed("id_graph_raw"), w.feed("consumer_attributes"), w.run_time),
+        lambda w: spine.build_spine(w.persons(), w.feed("consumer_attributes"), w.run_time),
         feeds=["id_graph_raw", "consumer_attributes"],
         layout=Layout(cluster_by=("household_id",)),
         checks=[
@@ -132,9 +132,7 @@ _SPECS = [
     TableSpec(
         "persona_segments",
         NIGHTLY,
-        lambda w: segments.build_persona_segments(
-            w.feed("id_graph_raw"), w.feed("consumer_attributes"), w.feed("persona_codes")
-        ),
+        lambda w: segments.build_persona_segments(w.persons(), w.feed("consumer_attributes"), w.feed("persona_codes")),
         feeds=["id_graph_raw", "consumer_attributes", "persona_codes"],
     ),
     TableSpec(
@@ -167,7 +165,9 @@ _SPECS = [
             accepted_values("segment_source", segments.SOURCES),
         ],
     ),
-    _profile("individual_profile", "household_id", lambda w: profiles.build_individual_profile(w.read("household_spine"))),
+    _profile(
+        "individual_profile", "household_id", lambda w: profiles.build_individual_profile(w.read("household_spine"))
+    ),
     _profile("household_profile", "hh_group_id", lambda w: profiles.build_household_profile(w.read("household_spine"))),
     _consumer_profile("purchase_profile", profiles.PURCHASE_ATTRIBUTES),
     _consumer_profile("media_profile", profiles.MEDIA_ATTRIBUTES),

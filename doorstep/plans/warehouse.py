@@ -1,14 +1,16 @@
 """Access to a warehouse's tables: stored where they are, derived from the feeds where they aren't."""
 
+import copy
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.environment import Environment
+from doorstep.environment import Environment, Location
 from doorstep.models import exposure, segments, spine, taxonomy
 from doorstep.operators.frames import union_all, union_tagged
 from doorstep.operators.sizing import broadcast_if_small
@@ -27,6 +29,9 @@ class Warehouse:
 
     Jobs ask for what they need and get the stored table if it is published, else its definition over
     the feeds. The same job therefore runs on a built warehouse and directly on a raw delivery.
+
+    An instance has one run time and keeps what it derives from the identity graph, so open a new one
+    when new feeds have arrived.
     """
 
     def __init__(
@@ -39,34 +44,43 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.environment = environment
-        self.sources = sources or Sources(spark, environment.source_location)
+        self.sources = sources or Sources(spark, environment.feed_location)
         self.run_time = run_time or datetime.now(UTC)
-        self._derived_bridge: DataFrame | None = None
-        self._bridge_lock = threading.Lock()
+        self._kept: dict[str, DataFrame] = {}
+        self._keeping = threading.RLock()
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Warehouse":
-        """Read a location that holds the feeds and possibly the built tables."""
-        return cls(spark, Environment(location, location))
+    def at(cls, spark: SparkSession, location: Location) -> Self:
+        return cls(spark, Environment.of(location))
 
     @classmethod
-    def one_off(cls, spark: SparkSession, source_location: str, *, in_catalog: bool = False, **settings) -> "Warehouse":
+    def one_off(cls, spark: SparkSession, location: Location, *, in_catalog: bool = False, **settings) -> Self:
         """An empty warehouse in shared scratch space, for building tables without touching a deployment."""
+        feeds, target = Environment.of(location).feed_location, scratch_location(spark, "warehouse")
         database = f"doorstep_{uuid.uuid4().hex[:12]}" if in_catalog else None
-        environment = Environment(source_location, scratch_location(spark, "warehouse"), database, **settings)
-        return cls(spark, environment, run_time=ONE_OFF_RUN_TIME)
+        return cls(spark, Environment(feeds, target, database, **settings), run_time=ONE_OFF_RUN_TIME)
+
+    def arrived(self, **period) -> Self:
+        """The same warehouse, seeing only the deliveries that `Sources.arrived` selects."""
+        narrowed = copy.copy(self)
+        narrowed.sources = self.sources.arrived(**period)
+        return narrowed
 
-    def seeing(self, sources: Sources) -> "Warehouse":
-        """The same tables, fed from other sources."""
-        return Warehouse(self.spark, self.environment, sources=sources, run_time=self.run_time)
+    def using(self, **feeds: DataFrame) -> Self:
+        """The same tables, with some feeds taken from elsewhere."""
+        return type(self)(self.spark, self.environment, sources=self.sources.using(**feeds), run_time=self.run_time)
 
     def feed(self, name: str) -> DataFrame:
         return self.sources.read(name)
 
     def table(self, name: str) -> Table:
-        location = f"{self.environment.target_location}/{name}"
-        notes = documentation.table_notes(name), documentation.column_notes(name)
-        return Table(self.spark, location, SPECS[name].layout, *notes)
+        return Table(
+            self.spark,
+            f"{self.environment.target_location}/{name}",
+            SPECS[name].layout,
+            documentation.table_notes(name),
+            documentation.column_notes(name),
+        )
 
     def is_stored(self, name: str) -> bool:
         return isinstance(SPECS[name], TableSpec) and self.table(name).exists()
@@ -90,27 +104,39 @@ class Warehouse:
         """The named tables' stored rows as they are now, with the four membership tables counted as one."""
         memberships = set(MEMBERSHIP_TABLES.values())
         tables = {name: self.read(name) for name in names if name not in memberships and self.is_stored(name)}
-        return tables | ({"taxonomy_household_segments": self.memberships()} if memberships <= set(names) else {})
+        if memberships <= set(names):
+            tables["taxonomy_household_segments"] = self.memberships()
+        return tables
+
+    def persons(self) -> DataFrame:
+        """Every household of the identity graph with the `luid` that represents it."""
+        return self._once("persons", lambda: materialize_large(spine.choose_persons(self.feed("id_graph_raw"))))
 
     def spine(self, *attributes: str) -> DataFrame:
         """`household_id`, `luid` and the named attributes of every household."""
         if self.is_stored("household_spine"):
             return self.read("household_spine").select("household_id", "luid", *attributes)
-        return spine.household_attributes(self.feed("id_graph_raw"), self.feed("consumer_attributes"), attributes)
+        if not attributes:
+            return self.persons()
+        decoders = {name: spine.ATTRIBUTES[name] for name in attributes}
+        return spine.with_attributes(self.persons(), self.feed("consumer_attributes"), decoders)
 
     def bridge(self) -> DataFrame:
-        """The identity bridge. Most jobs use it several times, so a large one is never derived twice."""
+        """The links between identities and households."""
         if self.is_stored("identity_bridge"):
             return self.read("identity_bridge")
-        with self._bridge_lock:
-            if self._derived_bridge is None:
-                self._derived_bridge = materialize_large(self.read("identity_bridge").drop("hh_group_id"))
-            return self._derived_bridge
+        return self._once("bridge", lambda: materialize_large(self.read("identity_bridge").drop("hh_group_id")))
 
     def directory(self) -> DataFrame:
         """The best household for each identity and viewer state."""
+        if "directory" in self._kept:
+            return self._kept["directory"]
         return exposure.household_directory(self.bridge(), self.spine("state"))
 
+    def keep_directory(self) -> DataFrame:
+        """Work the directory out now, ahead of several loads that will all use it."""
+        return self._once("directory", lambda: materialize(self.directory()))
+
     def converted(self) -> DataFrame:
         """The households that converted, per campaign."""
         return exposure.resolve_conversions(self.feed("conversions"), self.bridge())
@@ -125,8 +151,7 @@ class Warehouse:
         rows = exposure.resolve_impressions(self.feed("impressions").select(*carried), self.directory())
         unflagged = [name for name in wanted if name not in exposure.CONVERSION_COLUMNS]
         if unflagged != wanted:
-            narrow = rows.select(*dict.fromkeys(["transaction_id", *unflagged]))
-            rows = exposure.flag_conversions(materialize_large(narrow), self.converted())
+            rows = exposure.flag_conversions(materialize_large(rows.select(*unflagged)), self.converted())
         return rows.select(*wanted)
 
     def taxonomy(self) -> DataFrame:
@@ -140,10 +165,10 @@ class Warehouse:
         return union_tagged({id_type: self.read(name) for id_type, name in MEMBERSHIP_TABLES.items()}, "id_type")
 
     def taxonomy_members(self, *labels: str, where: Column | None = None) -> DataFrame:
-        """Distinct households with columns of the taxonomy segments they hold, such as `category`.
+        """Households with columns of the taxonomy segments they hold, such as `category`.
 
-        `where` selects segments. It applies before anything is shuffled, and so does the reduction
-        from segments to the coarser labels.
+        `where` selects segments before anything is shuffled. Rows may repeat, because most callers go
+        on to an aggregation that doesn't mind, and removing repeats would cost a shuffle.
         """
         chosen = self.taxonomy() if where is None else self.taxonomy().filter(where)
         chosen = chosen.selectExpr("bigint(segment) AS segment", *[label for label in labels if label != "segment"])
@@ -151,7 +176,8 @@ class Warehouse:
             active = taxonomy.active_memberships(self.feed("taxonomy_memberships"), chosen)
             return taxonomy.households_with(active, self.bridge(), labels)
         by_id = broadcast_if_small(chosen.withColumn("segment_id", F.col("segment").cast("string")))
-        return self.segment_members(taxonomy.SOURCE).join(by_id, "segment_id").select("household_id", *labels).distinct()
+        held = self.segment_members(taxonomy.SOURCE).join(by_id, "segment_id")
+        return held.select("household_id", *labels)
 
     def segment_members(self, *sources: str) -> DataFrame:
         """The segment fact's rows of the named audience sources, by default of all."""
@@ -160,6 +186,17 @@ class Warehouse:
             return self.read("segment_fact").filter(F.col("segment_source").isin(*sources))
         return self.derive_segment_members(sources)
 
+    def members_of(self, chosen: DataFrame) -> DataFrame:
+        """The segment fact's rows of the chosen segments. If it isn't stored, only those are resolved."""
+        chosen = broadcast_if_small(materialize(chosen))
+        warehouse = self
+        if not self.is_stored("segment_fact"):
+            for source, (feed, column) in segments.SEGMENT_IDS.items():
+                ids = chosen.filter(F.col("segment_source") == source).selectExpr("segment_id AS chosen_id")
+                wanted = self.feed(feed).join(ids, F.expr(f"string({column}) = chosen_id"), "left_semi")
+                warehouse = warehouse.using(**{feed: wanted})
+        return warehouse.segment_members().join(chosen, list(segments.SEGMENT), "left_semi")
+
     def derive_segment_members(self, sources: Sequence[str]) -> DataFrame:
         """Resolve audience sources to households afresh. Sources can't collide, so they are only stacked."""
         resolvers = {
@@ -174,3 +211,9 @@ class Warehouse:
         if any(map(self.is_stored, MEMBERSHIP_TABLES.values())):
             return self.memberships().drop("id_type").distinct()
         return taxonomy.resolve_memberships(self.feed("taxonomy_memberships"), self.taxonomy(), self.bridge())
+
+    def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        with self._keeping:
+            if name not in self._kept:
+                self._kept[name] = derive()
+            return self._kept[name]

@@ -76,7 +76,9 @@ def unique(*key: str, expensive: bool = False) -> Check:
 
 
 def accepted_values(column: str, accepted: Sequence) -> Check:
-    return Check(name="accepted_values", column=column, search=lambda rows, _: unexpected_values(rows, column, accepted))
+    return Check(
+        name="accepted_values", column=column, search=lambda rows, _: unexpected_values(rows, column, accepted)
+    )
 
 
 def accepted_range(column: str, low: float | None, high: float | None, severity: str = ERROR) -> Check:

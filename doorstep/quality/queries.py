@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.environment import Location
 from doorstep.functions.identities import ID_TYPES
+from doorstep.functions.measures import total
+from doorstep.functions.times import utc_date
 from doorstep.operators.frames import union_all, union_tagged
+from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import count_by, is_unexpected, orphans, range_violation, repeated_keys
 from doorstep.quality.profiling import missing_values
 from doorstep.sources import codebook
-from doorstep.sources.reader import Sources
 
 LARGE_FEEDS = (
     "id_graph_raw",
@@ -56,15 +59,15 @@ FOREIGN_KEYS = {
 }
 
 
-def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+def check_not_null(spark: SparkSession, location: Location) -> DataFrame:
     """The null and empty values of every column of the large feeds."""
-    sources = Sources(spark, location)
+    sources = Warehouse.at(spark, location).sources
     return union_tagged({name: missing_values(sources.read(name)) for name in LARGE_FEEDS}, "table_name")
 
 
-def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Keys that occur more than once. A null is ignored as a whole key, but counts as part of one."""
-    sources = Sources(spark, location)
+    sources = Warehouse.at(spark, location).sources
 
     def repeats(name: str, key: tuple[str, ...]) -> DataFrame:
         rows = sources.read(name)
@@ -77,35 +80,60 @@ def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
     return found.select("table_name", "key_1", "key_2", "key_3", "row_count")
 
 
-def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, location: Location) -> DataFrame:
     """Codes that the jobs would silently drop or decode to null. Each feed is scanned once."""
-    sources = Sources(spark, location)
+    sources = Warehouse.at(spark, location).sources
 
     def bad_values(name: str, accepted: dict) -> DataFrame:
-        bad = [F.when(is_unexpected(column, values), F.col(column)).alias(column) for column, values in accepted.items()]
+        bad = [
+            F.when(is_unexpected(column, values), F.col(column)).alias(column) for column, values in accepted.items()
+        ]
         cells = sources.read(name).select(*bad).unpivot([], list(accepted), "column_name", "bad_value")
         return count_by(cells.filter("bad_value IS NOT NULL"), "column_name", "bad_value")
 
     return union_tagged({name: bad_values(name, rules) for name, rules in ACCEPTED_VALUES.items()}, "table_name")
 
 
-def check_accepted_ranges(spark: SparkSession, location: str) -> DataFrame:
+def check_accepted_ranges(spark: SparkSession, location: Location) -> DataFrame:
     """Log entries whose money, duration or time values are implausible, as warnings."""
     verdicts = [
-        range_violation(column, F.expr(low), F.expr(high)).alias(column) for column, (low, high) in ACCEPTED_RANGES.items()
+        range_violation(
+            column, F.expr(low), F.expr(high)
+        ).alias(column) for column, (low, high) in ACCEPTED_RANGES.items()
     ]
     entry = ["unique_identifier", "transaction_id"]
-    log = Sources(spark, location).read("impressions")
-    broken = log.select(*entry, *verdicts).unpivot(entry, list(ACCEPTED_RANGES), "column_name", "violation")
-    return broken.filter("violation IS NOT NULL").select("unique_identifier", "column_name", "transaction_id", "violation").distinct()
+    log = Warehouse.at(spark, location).feed("impressions")
+    return (
+        log.select(*entry, *verdicts)
+        .unpivot(entry, list(ACCEPTED_RANGES), "column_name", "violation")
+        .filter("violation IS NOT NULL")
+        .select("unique_identifier", "column_name", "transaction_id", "violation")
+        .distinct()
+    )
 
 
-def check_relationships(spark: SparkSession, location: str) -> DataFrame:
+def check_relationships(spark: SparkSession, location: Location) -> DataFrame:
     """Values in one feed that should occur in another and don't."""
-    sources = Sources(spark, location)
+    sources = Warehouse.at(spark, location).sources
     return union_all(
         orphans(sources.read(feed), column, sources.read(parent), parent_column).selectExpr(
             f"'{feed}' AS table_name", f"'{column}' AS column_name", f"string({column}) AS missing_value", "row_count"
         )
         for (feed, column), (parent, parent_column) in FOREIGN_KEYS.items()
     )
+
+
+def late_arrival_audit(spark: SparkSession, location: Location) -> DataFrame:
+    """Per day, the log entries and revenue that a load at its end would miss, and when the last of them landed.
+
+    This tells from which date to backfill, and how long to wait before doing so.
+    """
+    log = Warehouse.at(spark, location).feed("impressions")
+    entries = log.select("unique_identifier", "event_date", "revenue", utc_date("loaded_at").alias("landed")).distinct()
+    is_missed = F.col("landed") > F.col("event_date")
+    return entries.groupBy("event_date").agg(
+        F.count("*").alias("entries"),
+        F.count_if(is_missed).alias("missed_entries"),
+        total("revenue", where=is_missed).alias("missed_revenue"),
+        F.max("landed").alias("complete_on"),
+    )

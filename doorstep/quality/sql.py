@@ -62,3 +62,10 @@ CHECK_RELATIONSHIPS = union_all(
         ("conversions", "campaign_id", "impressions.campaign_id"),
     ]
 )
+
+LATE_ARRIVAL_AUDIT = """
+SELECT event_date, count(*) AS entries, count(*) FILTER (loaded_at >= event_date + 1) AS missed_entries,
+    coalesce(sum(revenue) FILTER (loaded_at >= event_date + 1), 0) AS missed_revenue,
+    max(loaded_at)::DATE AS complete_on
+FROM (SELECT DISTINCT * FROM impressions) GROUP BY 1
+"""

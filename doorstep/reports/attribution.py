@@ -7,12 +7,12 @@ reads what it needs from a running aggregate.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import concurrently
 from doorstep.functions.identities import is_specific
-from doorstep.functions.measures import total
+from doorstep.functions.measures import total, totals
 from doorstep.functions.times import DAY, SECOND
 from doorstep.models.bridge import MATCH_KEY, match_keys, spread_to_households
 from doorstep.models.exposure import REACH, with_conversion_identity
@@ -83,10 +83,11 @@ def last_touch(timelines: Timelines, lookback_days: int) -> DataFrame:
         *TIMELINE, "at", "struct(-at AS recency, transaction_id, household_id, placement_id) AS touch"
     )
     events = union_all([touches, timelines.place(timelines.conversions).drop(*MATCH_KEY)])
-    latest = aggregate_earlier(events, TIMELINE, ["at", F.col("touch").isNull()], F.min, {"latest": "touch"})
+    latest = aggregate_earlier(events, TIMELINE, ["at", F.col("touch").isNull()], F.min, latest="touch")
     in_time = latest.filter(f"touch IS NULL AND at + latest.recency <= {lookback_days * DAY}L")
     options = union_all([timelines.conversions.select(*CONVERSION), in_time.select(*CONVERSION, "latest")])
-    return options.groupBy(*CONVERSION).agg(F.min("latest").alias("latest")).selectExpr(
+    credited = options.groupBy(*CONVERSION).agg(F.min("latest").alias("latest"))
+    return credited.selectExpr(
         *CONVERSION,
         "latest.transaction_id",
         "latest.household_id",
@@ -95,6 +96,18 @@ def last_touch(timelines: Timelines, lookback_days: int) -> DataFrame:
     )
 
 
+def lag_distribution(credited: DataFrame) -> DataFrame:
+    """Each campaign's credited conversions by the whole days since their last touch, with the running share."""
+    counts = (
+        credited.filter("lag_seconds IS NOT NULL")
+        .groupBy("campaign_id", F.expr(f"int(lag_seconds DIV {DAY // SECOND})").alias("lag_days"))
+        .agg(F.count("*").alias("conversions"))
+    )
+    campaign = Window.partitionBy("campaign_id")
+    so_far = F.sum("conversions").over(campaign.orderBy("lag_days"))
+    return counts.withColumn("cumulative_share", so_far / F.sum("conversions").over(campaign))
+
+
 def multi_touch(timelines: Timelines, lookback_days: int, half_life_days: int) -> DataFrame:
     """Each placement's credit when conversions are shared among their touches evenly, and by recency.
 
@@ -126,7 +139,7 @@ def multi_touch(timelines: Timelines, lookback_days: int, half_life_days: int) -
         span,
         credits,
     )
-    return earned.filter("touches > 0").groupBy("campaign_id", "placement_id").agg(*[F.sum(name).alias(name) for name in credits])
+    return earned.filter("touches > 0").groupBy("campaign_id", "placement_id").agg(*totals(*credits))
 
 
 def site_removal(exposure: DataFrame) -> DataFrame:
@@ -139,21 +152,20 @@ def site_removal(exposure: DataFrame) -> DataFrame:
         *REACH, "has_conversion", "struct(event_start_time, transaction_id, site_id) AS visit"
     )
     order = ["visit.event_start_time", "visit.transaction_id"]
-    moves = aggregate_earlier(visits, REACH, order, F.max, {"previous": "visit"}).selectExpr(
+    moves = aggregate_earlier(visits, REACH, order, F.max, previous="visit").selectExpr(
         *REACH, "has_conversion", "previous.site_id AS source", "visit.site_id AS target"
     )
     moves = materialize(moves.groupBy(*moves.columns).agg(F.count("*").alias("steps")))
     steps = moves.groupBy("source", "target").agg(
-        F.sum("steps").alias("steps"), total(F.expr("IF(has_conversion, steps, 0)")).alias("converting")
+        F.sum("steps").alias("steps"), total("steps", where=F.col("has_conversion")).alias("converting")
     )
     # A converting journey ends at a site as often as it enters the site without leaving it again.
     flows = steps.selectExpr(
         """stack(2, target, steps, IF(source IS NULL, steps, 0L), converting,
                     source, 0L, 0L, -converting) AS (state, visits, starts, conversions)"""
     )
-    sites = materialize(
-        flows.filter("state IS NOT NULL").groupBy("state").agg(*[F.sum(name).alias(name) for name in flows.columns[1:]])
-    )
+    sites = flows.filter("state IS NOT NULL").groupBy("state").agg(*totals("visits", "starts", "conversions"))
+    sites = materialize(sites)
     journeys, conversions = sites.select(total("starts"), total("conversions")).first()
     chances = steps.join(sites.selectExpr("state AS source", "visits"), "source").selectExpr(
         "source", "target", "steps / visits AS p"

@@ -6,14 +6,14 @@ combined on the map side, so neither a large campaign nor a busy household loads
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.measures import total
+from doorstep.functions.measures import total, totals
 from doorstep.functions.times import HOUR
 from doorstep.models.exposure import REACH
-from doorstep.models.segments import SEGMENT
-from doorstep.operators.frames import local_frame, top_per_group, union_all
+from doorstep.models.segments import SEGMENT, in_segments
+from doorstep.operators.frames import local_frame, row_count, top_per_group, union_all
 from doorstep.operators.overlap import set_overlaps
 from doorstep.operators.running import aggregate_earlier
 from doorstep.reports.households import by_attribute, with_base_counts
@@ -28,43 +28,48 @@ def in_campaigns(exposure: DataFrame) -> DataFrame:
 def reached_households(exposure: DataFrame, *summed: str) -> DataFrame:
     """One row per campaign and household, with its `exposures`, whether it `converted`, and any sums."""
     return exposure.groupBy(*REACH).agg(
-        F.count("*").alias("exposures"),
-        F.bool_or("has_conversion").alias("converted"),
-        *[F.sum(column).alias(column) for column in summed],
+        F.count("*").alias("exposures"), F.bool_or("has_conversion").alias("converted"), *totals(*summed)
     )
 
 
-def _response() -> list:
+def _response() -> list[Column]:
     return [F.count("*").alias("households"), F.count_if("converted").alias("converted_households")]
 
 
 def performance(exposure: DataFrame) -> DataFrame:
     """Delivery, reach, frequency, revenue and conversions of each campaign."""
-    sums = [total(column).alias(column) for column in ("exposures", "revenue", "net_value")]
-    totals = reached_households(exposure, "revenue", "net_value").groupBy("campaign_id").agg(*sums, *_response())
-    return totals.selectExpr(
-        "campaign_id",
-        "exposures",
-        "households",
-        "exposures / households AS avg_frequency",
-        "revenue",
-        "net_value",
-        "converted_households",
-        "converted_households / households AS conversion_rate",
-        "try_divide(revenue, converted_households) AS revenue_per_conversion",
+    return (
+        reached_households(exposure, "revenue", "net_value")
+        .groupBy("campaign_id")
+        .agg(*totals("exposures", "revenue", "net_value"), *_response())
+        .selectExpr(
+            "campaign_id",
+            "exposures",
+            "households",
+            "exposures / households AS avg_frequency",
+            "revenue",
+            "net_value",
+            "converted_households",
+            "converted_households / households AS conversion_rate",
+            "try_divide(revenue, converted_households) AS revenue_per_conversion",
+        )
     )
 
 
 def frequency_response(exposure: DataFrame) -> DataFrame:
     """Households and their conversion rate by how often they saw a campaign."""
-    reached = reached_households(in_campaigns(exposure)).withColumnRenamed("exposures", "frequency")
-    return reached.groupBy("campaign_id", "frequency").agg(*_response()).selectExpr(
-        "campaign_id",
-        "frequency",
-        "households",
-        "sum(households) OVER (PARTITION BY campaign_id ORDER BY frequency DESC) AS households_at_least",
-        "converted_households",
-        "converted_households / households AS conversion_rate",
+    return (
+        reached_households(in_campaigns(exposure))
+        .groupBy("campaign_id", F.col("exposures").alias("frequency"))
+        .agg(*_response())
+        .selectExpr(
+            "campaign_id",
+            "frequency",
+            "households",
+            "sum(households) OVER (PARTITION BY campaign_id ORDER BY frequency DESC) AS households_at_least",
+            "converted_households",
+            "converted_households / households AS conversion_rate",
+        )
     )
 
 
@@ -75,86 +80,93 @@ def reach_curve(exposure: DataFrame) -> DataFrame:
     is seen again. Summing these changes gives exact distinct counts without a pass per day. Windows
     run over days, so the calendar bounds them.
     """
-    days = in_campaigns(exposure).groupBy(*REACH, "event_date").agg(F.count("*").alias("exposures"))
-    history = "OVER (PARTITION BY campaign_id, household_id ORDER BY event_date)"
-    visits = days.selectExpr(
-        "*",
-        f"lag(event_date) {history} IS NULL AS is_new",
-        f"least(lead(event_date) {history}, date_add(event_date, 7)) AS leaves_on",
+    history = Window.partitionBy(*REACH).orderBy("event_date")
+    so_far = Window.partitionBy("campaign_id").orderBy("event_date")
+    visits = (
+        in_campaigns(exposure)
+        .groupBy(*REACH, "event_date")
+        .agg(F.count("*").alias("exposures"))
+        .withColumn("is_new", F.lag("event_date").over(history).isNull())
+        .withColumn("leaves_on", F.least(F.lead("event_date").over(history), F.date_add("event_date", 7)))
     )
     changes = visits.selectExpr(
         "campaign_id",
-        "stack(2, event_date, exposures, is_new, 1, leaves_on, 0L, false, -1) AS (event_date, exposures, is_new, change)",
-    )
-    daily = changes.groupBy("campaign_id", "event_date").agg(
-        F.sum("exposures").alias("exposures"),
-        F.expr("count_if(change > 0) AS households"),
-        F.count_if("is_new").alias("new_households"),
-        F.sum("change").alias("net_change"),
+        """stack(2, event_date, exposures, is_new, 1,
+                    leaves_on, 0L, false, -1) AS (event_date, exposures, is_new, change)""",
     )
-    so_far = "OVER (PARTITION BY campaign_id ORDER BY event_date)"
-    curve = daily.selectExpr(
-        "* EXCEPT (net_change)",
-        f"sum(net_change) {so_far} AS households_7d",
-        f"sum(new_households) {so_far} AS cumulative_households",
+    return (
+        changes.groupBy("campaign_id", "event_date")
+        .agg(
+            F.sum("exposures").alias("exposures"),
+            F.expr("count_if(change > 0) AS households"),
+            F.count_if("is_new").alias("new_households"),
+            F.sum("change").alias("net_change"),
+        )
+        .withColumn("households_7d", F.sum("net_change").over(so_far))
+        .withColumn("cumulative_households", F.sum("new_households").over(so_far))
+        .filter("households > 0")
+        .drop("net_change")
     )
-    return curve.filter("households > 0")
 
 
 def delivery_rollup(exposure: DataFrame) -> DataFrame:
     """Exposures, deduplicated reach and revenue in total and by advertiser, campaign and market."""
     levels = ["advertiser", "campaign_id", "visitor_dma"]
-    finest = exposure.groupBy(*levels, "household_id").agg(F.count("*").alias("exposures"), F.sum("revenue").alias("revenue"))
-    subtotals = finest.rollup(*levels).agg(
-        F.expr("elt(bit_count(grouping_id()) + 1, 'market', 'campaign', 'advertiser', 'total') AS grain"),
-        F.sum("exposures").alias("exposures"),
-        F.count_distinct("household_id").alias("households"),
-        F.sum("revenue").alias("revenue"),
+    subtotals = (
+        exposure.groupBy(*levels, "household_id")
+        .agg(F.count("*").alias("exposures"), *totals("revenue"))
+        .rollup(*levels)
+        .agg(
+            F.expr("elt(bit_count(grouping_id()) + 1, 'market', 'campaign', 'advertiser', 'total') AS grain"),
+            F.count_distinct("household_id").alias("households"),
+            *totals("exposures", "revenue"),
+        )
     )
     # A rollup of no rows has no total, and the report always has one.
     padded = union_all([subtotals, local_frame(exposure.sparkSession, [("total",)], "grain string")])
-    return padded.groupBy("grain", *levels).agg(*[total(name).alias(name) for name in ("exposures", "households", "revenue")])
+    return padded.groupBy("grain", *levels).agg(*totals("exposures", "households", "revenue"))
 
 
 def flight_audit(log: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every booked or logged placement, with the entries and revenue that fall outside its flight dates."""
-    entries = log.filter("placement_id IS NOT NULL").select("unique_identifier", "placement_id", "event_date", "revenue")
-    daily = entries.distinct().groupBy("placement_id", "event_date").agg(
-        F.count("*").alias("logged"), F.sum("revenue").alias("revenue")
-    )
-    flights = bookings.selectExpr(
-        "server_placement_id AS placement_id", "campaign_id", "placement_start_date", "placement_end_date", "true AS booked"
+    daily = (
+        log.filter("placement_id IS NOT NULL")
+        .select("unique_identifier", "placement_id", "event_date", "revenue")
+        .distinct()
+        .groupBy("placement_id", "event_date")
+        .agg(F.count("*").alias("logged"), *totals("revenue"))
     )
-    days = daily.join(flights, "placement_id", "full").selectExpr(
-        "*",
-        "CASE WHEN booked IS NULL THEN 'unbooked' WHEN logged IS NULL THEN 'undelivered' ELSE 'delivered' END AS status",
-        """CASE WHEN event_date < placement_start_date THEN 'before'
-                WHEN event_date > placement_end_date THEN 'after' END AS outside""",
-    )
-    return days.groupBy("placement_id", "campaign_id", "status").agg(
-        total("logged").alias("entries"),
-        total(F.expr("IF(outside = 'before', logged, 0)")).alias("before_flight"),
-        total(F.expr("IF(outside = 'after', logged, 0)")).alias("after_flight"),
-        total(F.expr("IF(outside IS NULL, 0, revenue)")).alias("revenue_outside"),
+    status = F.when(F.isnull("server_placement_id"), "unbooked").when(F.isnull("logged"), "undelivered")
+    is_early = F.expr("(event_date < placement_start_date) IS TRUE")
+    is_late = ~is_early & F.expr("event_date > placement_end_date")
+    return (
+        daily.join(bookings.withColumn("placement_id", F.col("server_placement_id")), "placement_id", "full")
+        .groupBy("placement_id", "campaign_id", status.otherwise("delivered").alias("status"))
+        .agg(
+            total("logged").alias("entries"),
+            total("logged", where=is_early).alias("before_flight"),
+            total("logged", where=is_late).alias("after_flight"),
+            total("revenue", where=is_early | is_late).alias("revenue_outside"),
+        )
     )
 
 
 def platform_reach(exposure: DataFrame) -> DataFrame:
     """Per campaign and platform, the households reached there at all, only there, and there first."""
-    firsts = (
+    # When this window runs, a household has one row per platform.
+    platforms = Window.partitionBy(*REACH)
+    return (
         in_campaigns(exposure)
         .groupBy(*REACH, "platform_group")
         .agg(F.min(F.struct("event_start_time", "transaction_id")).alias("first_seen"))
-    )
-    # By now a household has one row per platform.
-    platforms = "OVER (PARTITION BY campaign_id, household_id)"
-    marked = firsts.selectExpr(
-        "*", f"count(*) {platforms} = 1 AS is_only", f"first_seen = min(first_seen) {platforms} AS is_first"
-    )
-    return marked.groupBy("campaign_id", "platform_group").agg(
-        F.count("*").alias("households"),
-        F.count_if("is_only").alias("exclusive_households"),
-        F.count_if("is_first").alias("first_reached_households"),
+        .withColumn("is_only", F.count("*").over(platforms) == 1)
+        .withColumn("is_first", F.col("first_seen") == F.min("first_seen").over(platforms))
+        .groupBy("campaign_id", "platform_group")
+        .agg(
+            F.count("*").alias("households"),
+            F.count_if("is_only").alias("exclusive_households"),
+            F.count_if("is_first").alias("first_reached_households"),
+        )
     )
 
 
@@ -177,9 +189,10 @@ def demographics(exposure: DataFrame, spine: DataFrame, attributes: Sequence[str
     counts = (
         by_attribute(reached, ["campaign_id", "exposures", "converted"], attributes)
         .groupBy("campaign_id", "attribute", "attribute_value")
-        .agg(F.sum("exposures").alias("exposures"), *_response())
+        .agg(*totals("exposures"), *_response())
     )
-    return with_base_counts(counts, spine, attributes).selectExpr(*counts.columns, "households / base_households AS penetration")
+    compared = with_base_counts(counts, spine, attributes)
+    return compared.selectExpr(*counts.columns, "households / base_households AS penetration")
 
 
 def best_segments(exposure: DataFrame, members: DataFrame, limit: int, min_households: int) -> DataFrame:
@@ -188,12 +201,13 @@ def best_segments(exposure: DataFrame, members: DataFrame, limit: int, min_house
     rate = F.expr("count_if(converted) / count(*)")
     campaign_rates = reached.groupBy("campaign_id").agg(rate.alias("campaign_rate"))
     qualified = (
-        reached.join(members, "household_id")
+        reached.join(in_segments(members), "household_id")
         .groupBy("campaign_id", *SEGMENT)
         .agg(*_response(), rate.alias("rate"))
         .filter(f"households >= {min_households} AND converted_households > 0")
     )
-    best = top_per_group(qualified, ["campaign_id"], [F.desc("rate"), F.desc("households"), *SEGMENT], limit, "segment_rank")
+    best_first = [F.desc("rate"), F.desc("households"), *SEGMENT]
+    best = top_per_group(qualified, ["campaign_id"], best_first, limit, "segment_rank")
     return best.join(campaign_rates, "campaign_id").selectExpr(
         "campaign_id",
         "segment_rank",
@@ -214,16 +228,17 @@ def cap_breaches(exposure: DataFrame, cap: int, hours: int) -> DataFrame:
     changes = ads.selectExpr(
         *REACH, "transaction_id", "revenue", f"stack(2, start, 1, start + {hours * HOUR}L, -1) AS (at, change)"
     )
-    loads = aggregate_earlier(changes, REACH, ["at", "change", "transaction_id"], F.sum, {"earlier": "change"})
+    is_excess = F.col("load") > cap
     return (
-        loads.filter("change > 0")
+        aggregate_earlier(changes, REACH, ["at", "change", "transaction_id"], F.sum, earlier="change")
+        .filter("change > 0")
         .withColumn("load", F.expr("ifnull(earlier, 0) + 1"))
         .groupBy(*REACH)
         .agg(
             F.count("*").alias("exposures"),
-            F.expr(f"count_if(load > {cap}) AS excess_exposures"),
+            F.count_if(is_excess).alias("excess_exposures"),
             F.max("load").alias("peak_load"),
-            total(F.expr(f"IF(load > {cap}, revenue, 0)")).alias("excess_revenue"),
+            total("revenue", where=is_excess).alias("excess_revenue"),
         )
         .filter("excess_exposures > 0")
     )
@@ -234,38 +249,38 @@ def lift(exposure: DataFrame, converted: DataFrame, spine: DataFrame, stratum: s
 
     Controls are never listed: their numbers are the stratum's totals minus the exposed households.
     """
-    marks = union_all(
-        [
-            exposure.selectExpr(*REACH, "true AS exposed", "false AS converted"),
-            converted.selectExpr(*REACH, "false AS exposed", "true AS converted"),
-        ]
-    )
-    touched = in_campaigns(marks).groupBy(*REACH).agg(*[F.bool_or(name).alias(name) for name in ("exposed", "converted")])
+    marks = [
+        exposure.selectExpr(*REACH, "true AS exposed", "false AS converted"),
+        converted.selectExpr(*REACH, "false AS exposed", "true AS converted"),
+    ]
     # Wrapping the value in a struct makes null a stratum like any other.
     households = spine.select("household_id", F.struct(stratum).alias("stratum"))
-    sizes = households.groupBy("stratum").agg(F.count("*").alias("size"))
     cells = (
-        touched.join(households, "household_id")
+        in_campaigns(union_all(marks))
+        .groupBy(*REACH)
+        .agg(F.bool_or("exposed").alias("exposed"), F.bool_or("converted").alias("converted"))
+        .join(households, "household_id")
         .groupBy("campaign_id", "stratum")
         .agg(
-            F.count_if("exposed").alias("reached"),
-            F.expr("count_if(exposed AND converted) AS reached_converted"),
-            F.expr("count_if(NOT exposed) AS others_converted"),
+            F.count_if("exposed").alias("exposed_households"),
+            F.expr("count_if(exposed AND converted) AS exposed_converted"),
+            F.expr("count_if(NOT exposed) AS control_converted"),
         )
-        .join(sizes, "stratum")
-    )
-    campaigns = cells.groupBy("campaign_id").agg(
-        F.sum("reached").alias("exposed_households"),
-        F.sum("reached_converted").alias("exposed_converted"),
-        F.sum("others_converted").alias("control_converted"),
-        total(F.expr("reached * try_divide(others_converted, size - reached)")).alias("expected_converted"),
+        .join(households.groupBy("stratum").agg(F.count("*").alias("size")), "stratum")
+        .withColumn("control_rate", F.expr("try_divide(control_converted, size - exposed_households)"))
+        .withColumn("expected_converted", F.col("exposed_households") * F.col("control_rate"))
     )
-    return campaigns.filter("exposed_households > 0").select(
-        "campaign_id",
-        "exposed_households",
-        "exposed_converted",
-        (spine.select(F.count("*")).scalar() - F.col("exposed_households")).alias("control_households"),
-        "control_converted",
-        "expected_converted",
-        F.try_divide("exposed_converted", "expected_converted").alias("lift"),
+    return (
+        cells.groupBy("campaign_id")
+        .agg(*totals("exposed_households", "exposed_converted", "control_converted", "expected_converted"))
+        .filter("exposed_households > 0")
+        .select(
+            "campaign_id",
+            "exposed_households",
+            "exposed_converted",
+            (row_count(spine) - F.col("exposed_households")).alias("control_households"),
+            "control_converted",
+            "expected_converted",
+            F.try_divide("exposed_converted", "expected_converted").alias("lift"),
+        )
     )

@@ -55,7 +55,9 @@ def crosswalk(bridge: DataFrame, second_graph: DataFrame, crowded_above: int = C
         direct = pairs.selectExpr(side, f"struct(-shared AS rank, {other} AS match) AS best", "candidates")
         options = union_all([direct, members[side].join(per_circle, CIRCLES[side])])
         best = options.groupBy(side).agg(F.min("best").alias("best"), F.sum("candidates").alias("candidate_households"))
-        return best.selectExpr(side, f"best.match AS {other}", "-best.rank AS shared_identities", "candidate_households")
+        return best.selectExpr(
+            side, f"best.match AS {other}", "-best.rank AS shared_identities", "candidate_households"
+        )
 
     forward = best_matches(THEIRS, OURS)
     backward = best_matches(OURS, THEIRS).selectExpr(THEIRS, OURS, "true AS is_mutual")

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.decode import raw
+from doorstep.functions.decode import coded, raw
 from doorstep.functions.sql_text import quoted
-from doorstep.functions.text import list_labels
+from doorstep.functions.text import list_labels, pairs_to_map
 from doorstep.models.spine import ATTRIBUTES, with_attributes
 from doorstep.operators.frames import local_frame, unpivot_as_text
 from doorstep.quality.checks import count_by
@@ -44,6 +44,12 @@ def unfold_lists(spine: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return labels.selectExpr("household_id", "attribute", "col AS label", "pos + 1 AS ordinal")
 
 
+def unfold_spend_levels(profile: DataFrame) -> DataFrame:
+    """One row per household and purchase category for which its profile gives a spend level."""
+    levels = pairs_to_map("purchase_buckets", codebook.SPEND_LEVELS.values())
+    return profile.select("household_id", F.explode(levels).alias("category", "spend_level"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], lists: Sequence[str]) -> DataFrame:
     """The distinct non-null values of columns with their row counts; `lists` count label by label."""
     cells = unpivot_as_text(rows, [], columns, "column_name", "cell").filter("cell IS NOT NULL")
@@ -75,9 +81,9 @@ def identifier_counts(graph: DataFrame) -> DataFrame:
 
     Six distinct counts would copy every row six times; a row holds only two things to count.
     """
-    kinds = " ".join(f"WHEN '{id_type}' THEN '{kind}'" for id_type, kind in IDENTIFIER_KINDS.items())
+    kind = coded(IDENTIFIER_KINDS, "id_type").sql
     things = graph.filter("hh_id IS NOT NULL").selectExpr(
-        "hh_id AS household_id", f"stack(2, 'persons', luid, CASE id_type {kinds} END, nullif(identity, '')) AS (kind, id)"
+        "hh_id AS household_id", f"stack(2, 'persons', luid, {kind}, nullif(identity, '')) AS (kind, id)"
     )
     counted = ["persons", *dict.fromkeys(IDENTIFIER_KINDS.values())]
     counts = [F.expr(f"count(id) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in counted]

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.decode import coded
 from doorstep.functions.identities import DEVICE, ID_TYPES, IP, is_specific, match_type
-from doorstep.functions.measures import set_fingerprint, total
+from doorstep.functions.measures import set_fingerprint, total, totals
 from doorstep.models.bridge import IDENTITY, MATCH_KEY, match_keys
 from doorstep.models.exposure import PROBES, best_households
 from doorstep.operators.components import connected_components
@@ -16,7 +17,7 @@ from doorstep.storage.scratch import materialize, materialize_large
 
 # One bit per id type, so that a number says under which types an identity is known or may match.
 TYPE_BITS = {id_type: 1 << place for place, id_type in enumerate(ID_TYPES)}
-OWN_TYPE = f"CASE id_type {' '.join(f"WHEN '{name}' THEN {bit}" for name, bit in TYPE_BITS.items())} ELSE 0 END"
+OWN_TYPE = coded(TYPE_BITS, "id_type").sql
 ANY_TYPE = sum(TYPE_BITS.values())
 IP_TYPE = TYPE_BITS[IP]
 DEVICE_TYPES = ANY_TYPE - IP_TYPE
@@ -50,18 +51,22 @@ def match_rates(read_feed: Callable[[str], DataFrame], bridge: DataFrame) -> Dat
         .join(known, "identity", "left")
         .withColumn("matched", F.expr("ifnull(accepted & known, 0) > 0"))
     )
-    per_identity = values.groupBy(*column, "identity").agg(
-        F.sum("rows").alias("rows"), F.expr("sum(rows) FILTER (WHERE matched) AS matched_rows")
-    )
-    rates = per_identity.groupBy(*column).agg(
-        F.sum("rows").alias("row_count"),
-        total("matched_rows").alias("matched_rows"),
-        F.count("identity").alias("identities"),
-        F.count(per_identity["matched_rows"]).alias("matched_identities"),
+    rates = (
+        values.groupBy(*column, "identity")
+        .agg(F.sum("rows").alias("row_count"), total("rows", where=F.col("matched")).alias("matched_rows"))
+        .withColumn("is_matched", F.col("matched_rows") > 0)
+        .groupBy(*column)
+        .agg(
+            *totals("row_count", "matched_rows"),
+            F.count("identity").alias("identities"),
+            F.count_if("is_matched").alias("matched_identities"),
+        )
     )
-    reached = skew_join(links, values.filter("matched"), ["identity"], spread_by=["household_id"])
-    households = reached.filter("accepted & type_bit > 0").groupBy(*column).agg(
-        F.count_distinct("household_id").alias("households")
+    households = (
+        skew_join(links, values.filter("matched"), ["identity"], spread_by=["household_id"])
+        .filter("(accepted & type_bit) > 0")
+        .groupBy(*column)
+        .agg(F.count_distinct("household_id").alias("households"))
     )
     columns = local_frame(bridge.sparkSession, MATCHED_COLUMNS, "table_name string, column_name string")
     report = columns.join(rates, column, "left").join(households, column, "left").fillna(0)
@@ -86,7 +91,8 @@ def shared_identities(bridge: DataFrame, spine: DataFrame, log: DataFrame) -> Da
         .groupBy(*MATCH_KEY)
         .agg(F.count_distinct("unique_identifier").alias("log_entries"))
     )
-    return keyed.join(traffic, list(MATCH_KEY), "left").selectExpr(*shared.columns, "ifnull(log_entries, 0) AS log_entries")
+    report = keyed.join(traffic, list(MATCH_KEY), "left")
+    return report.selectExpr(*shared.columns, "ifnull(log_entries, 0) AS log_entries")
 
 
 def explain_resolution(log: DataFrame, directory: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -114,8 +120,13 @@ def explain_resolution(log: DataFrame, directory: DataFrame, bridge: DataFrame)
     several = outcomes.filter("best.tier < 2 AND widest.identity <> narrowest.identity").selectExpr(
         "transaction_id", "best.tier", "widest.identity AS widest"
     )
-    others = skew_join(options, several, ["transaction_id", "tier"], spread_by=["identity"]).filter("identity <> widest")
-    further = _households_beyond_widest(others.select("transaction_id", *MATCH_KEY, "widest").distinct(), links)
+    others = (
+        skew_join(options, several, ["transaction_id", "tier"], spread_by=["identity"])
+        .filter("identity <> widest")
+        .select("transaction_id", *MATCH_KEY, "widest")
+        .distinct()
+    )
+    further = _households_beyond_widest(others, links)
     return outcomes.join(further, "transaction_id", "left").selectExpr(
         "transaction_id",
         "best.household_id",
@@ -138,7 +149,8 @@ def _households_beyond_widest(others: DataFrame, links: DataFrame) -> DataFrame:
     reached = skew_join(links, identities, MATCH_KEY, spread_by=["household_id"])
     of_widest = links.withColumnRenamed("identity", "widest")
     beyond = reached.join(of_widest, ["match_type", "widest", "household_id"], "left_anti")
-    return cases.join(beyond.groupBy("case").agg(F.count_distinct("household_id").alias("further")), "case").drop("case")
+    counts = beyond.groupBy("case").agg(F.count_distinct("household_id").alias("further"))
+    return cases.join(counts, "case").drop("case")
 
 
 def second_graph_links(second_graph: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.environment import Location
 from doorstep.models import taxonomy
 from doorstep.models.spine import DEMOGRAPHICS, LIST_ATTRIBUTES
 from doorstep.operators.frames import union_tagged
@@ -16,23 +17,28 @@ from doorstep.reports.crosswalk import crosswalk
 from doorstep.storage.scratch import materialize
 
 
-def household_attribute_values(spark: SparkSession, location: str) -> DataFrame:
+def household_attribute_values(spark: SparkSession, location: Location) -> DataFrame:
     """The spine's comma-separated lists as one row per household and label."""
     return households.unfold_lists(Warehouse.at(spark, location).spine(*LIST_ATTRIBUTES), LIST_ATTRIBUTES)
 
 
-def household_identifier_counts(spark: SparkSession, location: str) -> DataFrame:
+def household_spend_levels(spark: SparkSession, location: Location) -> DataFrame:
+    """The purchase profile's category:level pairs as one row per household and category."""
+    return households.unfold_spend_levels(Warehouse.at(spark, location).read("purchase_profile"))
+
+
+def household_identifier_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's number of persons, mobile ids, IP addresses, TV sets, e-mail addresses and phones."""
     return households.identifier_counts(Warehouse.at(spark, location).feed("id_graph_raw"))
 
 
-def purchase_bucket_levels(spark: SparkSession, location: str) -> DataFrame:
+def purchase_bucket_levels(spark: SparkSession, location: Location) -> DataFrame:
     """The distribution of spend levels by income bucket and purchase category."""
     warehouse = Warehouse.at(spark, location)
     return households.spend_levels(warehouse.spine(), warehouse.feed("consumer_attributes"))
 
 
-def column_value_catalog(spark: SparkSession, location: str) -> DataFrame:
+def column_value_catalog(spark: SparkSession, location: Location) -> DataFrame:
     """The distinct values of the columns that are tagged for the analytics platform's pick lists."""
     warehouse = Warehouse.at(spark, location)
     readers = {
@@ -49,7 +55,7 @@ def column_value_catalog(spark: SparkSession, location: str) -> DataFrame:
     return union_tagged({table: values(table) for table in readers}, "table_name")
 
 
-def viewing_panel_weights(spark: SparkSession, location: str, sweeps: int = 20) -> DataFrame:
+def viewing_panel_weights(spark: SparkSession, location: Location, sweeps: int = 20) -> DataFrame:
     """Weights that make the TV viewing households resemble all households in age, income and ownership."""
     warehouse = Warehouse.at(spark, location)
     panel = warehouse.segment_members("viewing").selectExpr("household_id", "true AS in_panel").distinct()
@@ -57,43 +63,54 @@ def viewing_panel_weights(spark: SparkSession, location: str, sweeps: int = 20)
     return households.rake_panel(materialize(everyone), sweeps)
 
 
-def segment_name_conflicts(spark: SparkSession, location: str) -> DataFrame:
+def segment_name_conflicts(spark: SparkSession, location: Location) -> DataFrame:
     """Segment ids with several names and names with several ids, which mislead a search."""
     return segments.name_conflicts(Warehouse.at(spark, location).reusable("segment_lookup"))
 
 
-def segment_sizes(spark: SparkSession, location: str) -> DataFrame:
+def segment_sizes(spark: SparkSession, location: Location) -> DataFrame:
     """The size of every segment in households, empty segments too."""
     warehouse = Warehouse.at(spark, location)
     return segments.sizes(warehouse.segment_members(), warehouse.read("segment_lookup"), warehouse.spine())
 
 
-def segment_affinity_top(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
+def segment_affinity_top(spark: SparkSession, location: Location, limit: int = 10) -> DataFrame:
     """For every segment, the segments whose households overlap most with its own."""
     warehouse = Warehouse.at(spark, location)
     return segments.top_affinities(warehouse.reusable("segment_fact"), warehouse.spine(), limit)
 
 
-def taxonomy_rollup_reach(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_rollup_reach(spark: SparkSession, location: Location) -> DataFrame:
     """The distinct households at and under every node of the taxonomy."""
     warehouse = Warehouse.at(spark, location)
     return segments.rollup_reach(warehouse.taxonomy_members("segment"), warehouse.taxonomy())
 
 
-def taxonomy_deepest_segments(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_deepest_segments(spark: SparkSession, location: Location) -> DataFrame:
     """Each household's deepest segment in every taxonomy branch, across all its identities."""
     warehouse = Warehouse.at(spark, location)
     return segments.deepest(warehouse.taxonomy_members("segment"), warehouse.taxonomy())
 
 
-def segment_source_coverage(spark: SparkSession, location: str) -> DataFrame:
+def taxonomy_leaf_reduction(spark: SparkSession, location: Location) -> DataFrame:
+    """How much of each category's memberships leaf filtering saves, to tell where it is worth its cost."""
+    warehouse = Warehouse.at(spark, location)
+    named = warehouse.taxonomy()
+    feed = warehouse.feed("taxonomy_memberships").filter("identity IS NOT NULL")
+    return segments.leaf_reduction(taxonomy.active_memberships(feed, named.select("segment", "category")), named)
+
+
+def segment_source_coverage(spark: SparkSession, location: Location) -> DataFrame:
     """How the four audience sources overlap in the households they cover, state by state."""
     warehouse = Warehouse.at(spark, location)
     return segments.source_coverage(warehouse.segment_members(), warehouse.spine("state"))
 
 
 def segment_membership_changes(
-    spark: SparkSession, location: str, earlier_before: date = EARLIER_RUN, later_since: date = MEMBERSHIPS_KEPT_SINCE
+    spark: SparkSession,
+    location: Location,
+    earlier_before: date = EARLIER_RUN,
+    later_since: date = MEMBERSHIPS_KEPT_SINCE,
 ) -> DataFrame:
     """Household churn per segment between two deliveries of the membership feed, resolved in one pass."""
     warehouse = Warehouse.at(spark, location)
@@ -104,120 +121,130 @@ def segment_membership_changes(
     return segments.churn(taxonomy.households_with(active, warehouse.bridge(), ["segment", *marks]))
 
 
-def identity_match_rates(spark: SparkSession, location: str) -> DataFrame:
+def identity_match_rates(spark: SparkSession, location: Location) -> DataFrame:
     """How much of each supplier's feed the identity bridge resolves to households."""
     warehouse = Warehouse.at(spark, location)
     return identity.match_rates(warehouse.feed, warehouse.bridge())
 
 
-def shared_identities(spark: SparkSession, location: str) -> DataFrame:
+def shared_identities(spark: SparkSession, location: Location) -> DataFrame:
     """Identities that belong to several households, with the ad traffic that they make ambiguous."""
     warehouse = Warehouse.at(spark, location)
     return identity.shared_identities(warehouse.bridge(), warehouse.spine("state"), warehouse.feed("impressions"))
 
 
-def impression_household_match(spark: SparkSession, location: str) -> DataFrame:
+def impression_household_match(spark: SparkSession, location: Location) -> DataFrame:
     """How each ad transaction was resolved to a household, including those that found none."""
     warehouse = Warehouse.at(spark, location)
     return identity.explain_resolution(warehouse.feed("impressions"), warehouse.directory(), warehouse.bridge())
 
 
-def graph_household_crosswalk(spark: SparkSession, location: str) -> DataFrame:
+def graph_household_crosswalk(spark: SparkSession, location: Location) -> DataFrame:
     """The warehouse household with which each of the second supplier's households shares most identities."""
     warehouse = Warehouse.at(spark, location)
     return crosswalk(warehouse.bridge(), warehouse.feed("second_id_graph"))
 
 
-def second_graph_match_gain(spark: SparkSession, location: str) -> DataFrame:
+def second_graph_match_gain(spark: SparkSession, location: Location) -> DataFrame:
     """How many more log entries the second supplier's identity graph would resolve."""
     warehouse = Warehouse.at(spark, location)
     return identity.match_gain(warehouse.feed("impressions"), warehouse.bridge(), warehouse.feed("second_id_graph"))
 
 
-def household_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
+def household_identity_clusters(spark: SparkSession, location: Location) -> DataFrame:
     """Households that are connected through shared identities, which exposes duplicates and over-linking."""
     warehouse = Warehouse.at(spark, location)
     return identity.household_clusters(warehouse.bridge(), warehouse.spine())
 
 
-def campaign_performance(spark: SparkSession, location: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, location: Location) -> DataFrame:
     """Delivery, household reach, frequency, revenue and conversions of each campaign."""
     return campaigns.performance(Warehouse.at(spark, location).exposure("has_conversion", "revenue", "net_value"))
 
 
-def campaign_frequency_response(spark: SparkSession, location: str) -> DataFrame:
+def campaign_frequency_response(spark: SparkSession, location: Location) -> DataFrame:
     """How often households saw each campaign, and how conversion varies with that."""
     return campaigns.frequency_response(Warehouse.at(spark, location).exposure("has_conversion"))
 
 
-def campaign_reach_curve(spark: SparkSession, location: str) -> DataFrame:
+def campaign_reach_curve(spark: SparkSession, location: Location) -> DataFrame:
     """Each campaign's daily, new, trailing and cumulative household reach."""
     return campaigns.reach_curve(Warehouse.at(spark, location).exposure("event_date"))
 
 
-def delivery_rollup(spark: SparkSession, location: str) -> DataFrame:
+def delivery_rollup(spark: SparkSession, location: Location) -> DataFrame:
     """Exposures, reach and revenue by advertiser, campaign and media market, with subtotals."""
     return campaigns.delivery_rollup(Warehouse.at(spark, location).exposure("advertiser", "visitor_dma", "revenue"))
 
 
-def placement_flight_audit(spark: SparkSession, location: str) -> DataFrame:
+def placement_flight_audit(spark: SparkSession, location: Location) -> DataFrame:
     """The ad log against the bookings: delivery outside flight dates, unbooked and undelivered placements."""
     warehouse = Warehouse.at(spark, location)
     return campaigns.flight_audit(warehouse.feed("impressions"), warehouse.feed("placement_mapping"))
 
 
-def campaign_platform_reach(spark: SparkSession, location: str) -> DataFrame:
+def campaign_platform_reach(spark: SparkSession, location: Location) -> DataFrame:
     """Which households TV, mobile and desktop each add to a campaign."""
     exposure = Warehouse.at(spark, location).exposure("platform_group", "event_start_time", "transaction_id")
     return campaigns.platform_reach(exposure)
 
 
-def campaign_overlap(spark: SparkSession, location: str) -> DataFrame:
+def campaign_overlap(spark: SparkSession, location: Location) -> DataFrame:
     """The duplicated household reach of every two campaigns."""
     return campaigns.overlap(Warehouse.at(spark, location).exposure())
 
 
-def campaign_demographics(spark: SparkSession, location: str) -> DataFrame:
+def campaign_demographics(spark: SparkSession, location: Location) -> DataFrame:
     """Each campaign's reach and conversions by household demographics."""
     warehouse = Warehouse.at(spark, location)
     return campaigns.demographics(warehouse.exposure("has_conversion"), warehouse.spine(*DEMOGRAPHICS), DEMOGRAPHICS)
 
 
-def campaign_segment_index(spark: SparkSession, location: str, limit: int = 20, min_households: int = 5) -> DataFrame:
+def campaign_segment_index(
+    spark: SparkSession, location: Location, limit: int = 20, min_households: int = 5
+) -> DataFrame:
     """The segments that convert best in each campaign, among those with enough exposed households."""
     warehouse = Warehouse.at(spark, location)
-    return campaigns.best_segments(warehouse.exposure("has_conversion"), warehouse.segment_members(), limit, min_households)
+    exposure = warehouse.exposure("has_conversion")
+    return campaigns.best_segments(exposure, warehouse.segment_members(), limit, min_households)
 
 
-def frequency_cap_breaches(spark: SparkSession, location: str, cap: int = 3, hours: int = 24) -> DataFrame:
+def frequency_cap_breaches(spark: SparkSession, location: Location, cap: int = 3, hours: int = 24) -> DataFrame:
     """Exposures beyond a cap per household, campaign and period, and what they cost."""
     exposure = Warehouse.at(spark, location).exposure("event_start_time", "transaction_id", "revenue")
     return campaigns.cap_breaches(exposure, cap, hours)
 
 
-def conversion_lift(spark: SparkSession, location: str, stratum: str = "income_bucket") -> DataFrame:
+def conversion_lift(spark: SparkSession, location: Location, stratum: str = "income_bucket") -> DataFrame:
     """Each campaign's conversions among exposed households against those of like unexposed households."""
     warehouse = Warehouse.at(spark, location)
     return campaigns.lift(warehouse.exposure(), warehouse.converted(), warehouse.spine(stratum), stratum)
 
 
-def _timelines(spark: SparkSession, location: str) -> attribution.Timelines:
+def _timelines(spark: SparkSession, location: Location) -> attribution.Timelines:
     warehouse = Warehouse.at(spark, location)
     exposure = warehouse.exposure("transaction_id", "placement_id", "event_start_time")
     return attribution.build_timelines(exposure, warehouse.feed("conversions"), warehouse.bridge())
 
 
-def last_touch_attribution(spark: SparkSession, location: str, lookback_days: int = 14) -> DataFrame:
+def last_touch_attribution(spark: SparkSession, location: Location, lookback_days: int = 14) -> DataFrame:
     """Each conversion with the last ad of its campaign that its household saw within the lookback."""
     return attribution.last_touch(_timelines(spark, location), lookback_days)
 
 
-def multi_touch_attribution(spark: SparkSession, location: str, lookback_days: int = 14, half_life_days: int = 7) -> DataFrame:
+def conversion_lag_distribution(spark: SparkSession, location: Location, lookback_days: int = 14) -> DataFrame:
+    """How many days after their last ad each campaign's conversions come, to choose a lookback by."""
+    return attribution.lag_distribution(last_touch_attribution(spark, location, lookback_days))
+
+
+def multi_touch_attribution(
+    spark: SparkSession, location: Location, lookback_days: int = 14, half_life_days: int = 7
+) -> DataFrame:
     """Each placement's share of the conversions that its ads preceded, evenly and by recency."""
     return attribution.multi_touch(_timelines(spark, location), lookback_days, half_life_days)
 
 
-def path_removal_attribution(spark: SparkSession, location: str) -> DataFrame:
+def path_removal_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """Each site's credit by how much the chance of conversion falls when it is removed from journeys."""
     exposure = Warehouse.at(spark, location).exposure("has_conversion", "site_id", "event_start_time", "transaction_id")
     return attribution.site_removal(exposure)

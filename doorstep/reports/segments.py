@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import total
-from doorstep.models.segments import SEGMENT, SOURCES
+from doorstep.models.bridge import IDENTITY
+from doorstep.models.segments import SEGMENT, SOURCES, in_segments
 from doorstep.models.taxonomy import ancestry, with_parents, without_parents
-from doorstep.operators.frames import top_per_group
+from doorstep.operators.frames import row_count, top_per_group
 from doorstep.operators.overlap import set_overlaps
 from doorstep.operators.sizing import broadcast_if_small
 
@@ -24,19 +25,19 @@ def name_conflicts(lookup: DataFrame) -> DataFrame:
 
 def sizes(members: DataFrame, lookup: DataFrame, spine: DataFrame) -> DataFrame:
     """Every segment's households, their share of all households and its rank within its source."""
-    named = lookup.filter("segment_id IS NOT NULL").groupBy(*SEGMENT).agg(F.min("segment_name").alias("segment_name"))
+    named = in_segments(lookup).groupBy(*SEGMENT).agg(F.min("segment_name").alias("segment_name"))
     counts = members.groupBy(*SEGMENT).agg(F.count("*").alias("households"))
     return (
         named.join(counts, list(SEGMENT), "left")
         .fillna({"households": 0})
-        .withColumn("penetration", F.try_divide("households", spine.select(F.count("*")).scalar()))
+        .withColumn("penetration", F.try_divide("households", row_count(spine)))
         .withColumn("size_rank", F.rank().over(Window.partitionBy("segment_source").orderBy(F.desc("households"))))
     )
 
 
 def top_affinities(members: DataFrame, spine: DataFrame, limit: int) -> DataFrame:
     """For every segment, the segments that overlap it most by Jaccard similarity."""
-    pairs = set_overlaps(members.filter("segment_id IS NOT NULL"), SEGMENT, "household_id")
+    pairs = set_overlaps(in_segments(members), SEGMENT, "household_id")
     directed = pairs.selectExpr("stack(2, a, b, b, a) AS (own, other)", "shared", "jaccard").selectExpr(
         "own.segment_source",
         "own.segment_id",
@@ -47,7 +48,7 @@ def top_affinities(members: DataFrame, spine: DataFrame, limit: int) -> DataFram
         "double(own.size) * other.size AS size_product",
     )
     closest = top_per_group(directed, SEGMENT, [F.desc("jaccard"), "other_source", "other_id"], limit, "affinity_rank")
-    lift = F.col("shared_households").cast("double") * spine.select(F.count("*")).scalar() / F.col("size_product")
+    lift = F.col("shared_households").cast("double") * row_count(spine) / F.col("size_product")
     return closest.select(
         *SEGMENT, "affinity_rank", "other_source", "other_id", "shared_households", "jaccard", lift.alias("lift")
     )
@@ -75,13 +76,25 @@ def deepest(held: DataFrame, segments: DataFrame) -> DataFrame:
     return kept.join(broadcast_if_small(depths), "segment").select("household_id", "segment_id", "depth")
 
 
+def leaf_reduction(memberships: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per category, the distinct memberships of identities and the share that a direct child makes redundant."""
+    holder = [*IDENTITY, "category"]
+    return (
+        with_parents(memberships, holder, ancestry(segments).filter("is_direct"))
+        .groupBy(*holder, "segment")
+        .agg(F.bool_and("is_parent").alias("only_implied"), F.bool_or("is_parent").alias("is_implied"))
+        .filter("NOT only_implied")
+        .groupBy("category")
+        .agg(F.count("*").alias("memberships"), F.expr("count_if(NOT is_implied) AS leaves"))
+        .withColumn("reduction", 1 - F.col("leaves") / F.col("memberships"))
+    )
+
+
 def source_coverage(members: DataFrame, spine: DataFrame) -> DataFrame:
     """Households per state and combination of audience sources that know them."""
     flags = [f"in_{source}" for source in SOURCES]
-    covered = members.filter("segment_id IS NOT NULL").groupBy("household_id").agg(
-        *[F.expr(f"bool_or(segment_source = '{source}') AS in_{source}") for source in SOURCES],
-        F.count("*").alias("memberships"),
-    )
+    has_source = [F.bool_or(F.col("segment_source") == source).alias(f"in_{source}") for source in SOURCES]
+    covered = in_segments(members).groupBy("household_id").agg(*has_source, F.count("*").alias("memberships"))
     return (
         spine.join(covered, "household_id", "left")
         .fillna(False, flags)

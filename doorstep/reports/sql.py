@@ -46,6 +46,18 @@ FROM (SELECT household_id, {_unpivoted(LIST_ATTRIBUTES, "attribute", "labels")}
 WHERE labels <> ''
 """
 
+_BEFORE_CATEGORY = f",({'|'.join(codebook.SPEND_LEVELS.values())}):"
+
+HOUSEHOLD_SPEND_LEVELS = rf"""
+SELECT household_id, split_part(pair, ':', 1) AS category, arg_min(pair[strpos(pair, ':') + 1:], place) AS spend_level
+FROM (SELECT household_id, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place
+      FROM (SELECT household_id,
+                string_split(regexp_replace(purchase_buckets, '{_BEFORE_CATEGORY}', chr(1) || '\1:', 'g'), chr(1))
+                    AS pairs
+            FROM ({TABLES["purchase_profile"]}) WHERE purchase_buckets <> ''))
+GROUP BY 1, 2
+"""
+
 HOUSEHOLD_IDENTIFIER_COUNTS = """
 SELECT hh_id AS household_id, count(DISTINCT luid) AS persons,
     count(DISTINCT id) FILTER (id_type IN ('aaid', 'idfa')) AS maids,
@@ -78,7 +90,8 @@ COLUMN_VALUE_CATALOG = given(
     ) WHERE column_value IS NOT NULL GROUP BY ALL
     """,
     cells=union_all(
-        f"SELECT '{name}' AS table_name, {_unpivoted(columns.split(), 'column_name', 'column_value')} FROM ({TABLES[name]})"
+        f"""SELECT '{name}' AS table_name, {_unpivoted(columns.split(), "column_name", "column_value")}
+            FROM ({TABLES[name]})"""
         for name, columns in _PICK_LISTS.items()
     ),
 )
@@ -161,6 +174,22 @@ TAXONOMY_DEEPEST_SEGMENTS = given(
     links=TAXONOMY_ANCESTRY,
 )
 
+TAXONOMY_LEAF_REDUCTION = given(
+    """
+    SELECT category, count(*) AS memberships, count(*) FILTER (is_parent IS NULL) AS leaves,
+        count(is_parent) / count(*) AS reduction
+    FROM held
+    LEFT JOIN (SELECT DISTINCT identity, id_type, parent_segment AS segment, true AS is_parent
+               FROM held JOIN links ON child_segment = segment AND is_direct) USING (identity, id_type, segment)
+    GROUP BY 1
+    """,
+    held=f"""SELECT DISTINCT identity, id_type, named.segment, category
+             FROM taxonomy_memberships feed JOIN ({TAXONOMY_SEGMENTS}) named ON named.segment = feed.segment::VARCHAR
+             WHERE starts_with(active_status, 'true') AND identity IS NOT NULL
+                 AND id_type IN ('ip', 'aaid', 'idfa', 'ctv')""",
+    links=TAXONOMY_ANCESTRY,
+)
+
 SEGMENT_SOURCE_COVERAGE = f"""
 SELECT state, in_viewing, in_taxonomy, in_device, in_persona, count(*) AS households, sum(held)::BIGINT AS memberships
 FROM (SELECT household_id, state, count(segment_id) AS held,
@@ -413,6 +442,14 @@ LAST_TOUCH_ATTRIBUTION = given(
     **_TOUCHES,
 )
 
+CONVERSION_LAG_DISTRIBUTION = f"""
+SELECT campaign_id, lag_days, count(*) AS conversions, max(share) AS cumulative_share
+FROM (SELECT campaign_id, (lag_seconds // 86400)::INT AS lag_days,
+          cume_dist() OVER (PARTITION BY campaign_id ORDER BY lag_seconds) AS share
+      FROM ({LAST_TOUCH_ATTRIBUTION}) WHERE transaction_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 MULTI_TOUCH_ATTRIBUTION = given(
     """
     SELECT campaign_id, placement_id, count(*) AS touches, sum(even) AS linear_credit, sum(recent) AS decay_credit
@@ -428,7 +465,8 @@ HOUSEHOLD_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE
 links AS (FROM ({IDENTITY_BRIDGE}) WHERE identity NOT IN {_PLACEHOLDERS}),
 neighbours AS (
-    SELECT DISTINCT a.household_id AS here, b.household_id AS there FROM links a JOIN links b USING (identity, id_type)),
+    SELECT DISTINCT a.household_id AS here, b.household_id AS there
+    FROM links a JOIN links b USING (identity, id_type)),
 reachable(household_id, other) AS (
     SELECT hh_id, hh_id FROM id_graph_raw WHERE hh_id IS NOT NULL
     UNION

@@ -1,9 +1,12 @@
 """Heavy hitters and quantiles in bounded memory."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.models.segments import SEGMENT
+from doorstep.models.segments import SEGMENT, in_segments
+from doorstep.operators.frames import union_tagged
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -11,34 +14,35 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 QUANTILE_ACCURACY = 1000
 
 
-def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values that hold at least `share` of a column's non-null rows, with their exact counts.
 
     A Misra-Gries summary names candidates and misses no such value. A second scan counts just those,
-    so the column's billions of distinct values are never shuffled.
+    so the columns' billions of distinct values are never shuffled.
     """
-    values = rows.selectExpr(f"{column} AS identity").filter("identity IS NOT NULL")
-    # The summary holds at most 2 / share values.
-    candidates = values.freqItems(["identity"], share / 2).selectExpr("explode(identity_freqItems) AS candidate")
-    counts = (
-        values.join(F.broadcast(candidates), F.expr("identity = candidate"), "left")
-        .groupBy("candidate")
+
+    def candidate_or_null(column: str) -> DataFrame:
+        values = rows.selectExpr(f"{column} AS value").filter("value IS NOT NULL")
+        # The summary holds at most 2 / share values.
+        candidates = values.freqItems(["value"], share / 2).selectExpr("explode(value_freqItems) AS identity")
+        return values.join(F.broadcast(candidates), F.expr("value = identity"), "left")
+
+    return (
+        union_tagged({column: candidate_or_null(column) for column in columns}, "column_name")
+        .groupBy("column_name", "identity")
         .agg(F.count("*").alias("rows_estimate"))
-        .selectExpr("candidate AS identity", "rows_estimate", "sum(rows_estimate) OVER () AS total_rows")
+        .withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy("column_name")))
+        .filter(f"identity IS NOT NULL AND rows_estimate >= {share} * total_rows")
     )
-    return counts.filter(f"identity IS NOT NULL AND rows_estimate >= {share} * total_rows")
 
 
 def spend_quantiles(members: DataFrame, spends: DataFrame) -> DataFrame:
     """Quantiles of `spend` within every segment, over the households whose spend is a plain number."""
-    amounts = spends.filter(F.col("spend").rlike(r"\A[0-9]{1,9}\z")).selectExpr("household_id", "bigint(spend) AS spend")
-    summaries = (
-        members.filter("segment_id IS NOT NULL")
-        .join(amounts, "household_id")
+    numbers = spends.filter(F.col("spend").rlike(r"\A[0-9]{1,9}\z"))
+    quantiles = F.percentile_approx("spend", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        in_segments(members)
+        .join(numbers.selectExpr("household_id", "bigint(spend) AS spend"), "household_id")
         .groupBy(*SEGMENT)
-        .agg(
-            F.count("*").alias("households"),
-            F.percentile_approx("spend", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        .agg(F.count("*").alias("households"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)])
     )
-    return summaries.selectExpr(*SEGMENT, "households", *[f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)])

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.environment import Location
 from doorstep.models.profiles import PURCHASE_ATTRIBUTES
 from doorstep.models.spine import with_attributes
-from doorstep.operators.frames import union_tagged
 from doorstep.plans.warehouse import Warehouse
 from doorstep.sketches import distributions, reach, similarity
 from doorstep.storage.scratch import scratch_location
@@ -18,31 +18,30 @@ def _stored(summaries: DataFrame, target: str | None) -> DataFrame:
     return table.read()
 
 
-def approx_campaign_reach(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, location: Location, target: str | None = None) -> DataFrame:
     """Store a sketch per campaign and day, and estimate weekly, monthly and overall reach from them."""
     daily = reach.daily_reach_sketches(Warehouse.at(spark, location).exposure("event_date"))
     return reach.reach_by_period(_stored(daily, target))
 
 
-def approx_audience_overlap(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, location: Location, target: str | None = None) -> DataFrame:
     """Store a sketch per category, and estimate the combined and shared size of every two from them."""
     sketches = reach.category_sketches(Warehouse.at(spark, location).taxonomy_members("category"))
     return reach.category_overlaps(_stored(sketches, target))
 
 
-def approx_similar_segments(spark: SparkSession, location: str, threshold: float = 0.5) -> DataFrame:
+def approx_similar_segments(spark: SparkSession, location: Location, threshold: float = 0.5) -> DataFrame:
     """Segments, within and across suppliers, whose households are largely the same."""
     return similarity.similar_segments(Warehouse.at(spark, location).reusable("segment_fact"), threshold)
 
 
-def approx_heavy_identities(spark: SparkSession, location: str, share: float = 0.002) -> DataFrame:
+def approx_heavy_identities(spark: SparkSession, location: Location, share: float = 0.002) -> DataFrame:
     """The IP addresses and device ids with an outsized share of the ad log: gateways, placeholders and bots."""
     log = Warehouse.at(spark, location).feed("impressions")
-    heavy = {column: distributions.heavy_values(log, column, share) for column in ("ip_address", "device_id")}
-    return union_tagged(heavy, "column_name")
+    return distributions.heavy_values(log, ["ip_address", "device_id"], share)
 
 
-def approx_spend_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """The distribution of households' discretionary spend within every segment."""
     warehouse = Warehouse.at(spark, location)
     spend = {"spend": PURCHASE_ATTRIBUTES["total_discretionary_spend"]}

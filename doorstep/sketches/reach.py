@@ -1,6 +1,6 @@
 """Distinct households from stored sketches: reach for any period, and overlap of any two audiences."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 registers or entries: a standard error below 1%, in at most 16 KB for HLL and 256 KB for theta.
@@ -36,20 +36,17 @@ def category_overlaps(sketches: DataFrame) -> DataFrame:
     """The combined and the shared size of every two categories.
 
     The categories are the first level of a hand-kept sheet, a few dozen whatever the size of the data.
-    Only their names are numbered in one place; each then fetches the sketches of those after it.
+    Each takes the list of their names and fetches the sketches of those after it.
     """
-    places = sketches.select(
-        "category",
-        F.row_number().over(Window.orderBy("category")).alias("place"),
-        F.count("*").over(Window.partitionBy()).alias("last_place"),
+    names = sketches.select(F.collect_list("category")).scalar()
+    firsts = (
+        sketches.withColumn("names", names)
+        .selectExpr("category AS category_a", "households AS a", "explode(names) AS category_b")
+        .filter("category_a < category_b")
     )
-    numbered = sketches.join(places, "category")
-    firsts = numbered.filter("place < last_place").selectExpr(
-        "category AS category_a", "households AS a", "explode(sequence(place + 1, last_place)) AS place"
-    )
-    seconds = numbered.selectExpr("category AS category_b", "households AS b", "place")
+    seconds = sketches.selectExpr("category AS category_b", "households AS b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return firsts.join(seconds, "place").select(
+    return firsts.join(seconds, "category_b").select(
         "category_a", "category_b", either.alias("union_estimate"), F.least(both, either).alias("shared_estimate")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.models.segments import SEGMENT
+from doorstep.models.segments import SEGMENT, in_segments
 from doorstep.operators.overlap import set_overlaps
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.storage.scratch import materialize
@@ -21,7 +21,7 @@ def similar_segments(members: DataFrame, threshold: float) -> DataFrame:
     least hash in each bin. That is a map-side aggregate, so screening shuffles signatures and not
     memberships; only the shortlisted segments' memberships are shuffled for the exact figure.
     """
-    members = members.filter("segment_id IS NOT NULL")
+    members = in_segments(members)
     hashed = F.xxhash64("household_id")
     bins = members.groupBy(*SEGMENT, F.pmod(hashed, F.lit(SIGNATURE_BINS))).agg(F.min(hashed).alias("least_hash"))
     signatures = materialize(bins.select(*SEGMENT, "least_hash"))
@@ -31,6 +31,11 @@ def similar_segments(members: DataFrame, threshold: float) -> DataFrame:
     )
     shortlist = materialize(promising.selectExpr("inline(array(a, b))").select(*SEGMENT).distinct())
     candidates = members.join(broadcast_if_small(shortlist), list(SEGMENT), "left_semi")
-    return set_overlaps(candidates, SEGMENT, "household_id").filter(F.col("jaccard") >= threshold).selectExpr(
-        "a.segment_source AS source_a", "a.segment_id AS id_a", "b.segment_source AS source_b", "b.segment_id AS id_b", "jaccard"
+    similar = set_overlaps(candidates, SEGMENT, "household_id").filter(F.col("jaccard") >= threshold)
+    return similar.selectExpr(
+        "a.segment_source AS source_a",
+        "a.segment_id AS id_a",
+        "b.segment_source AS source_b",
+        "b.segment_id AS id_b",
+        "jaccard",
     )

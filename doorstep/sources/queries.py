@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.environment import Location
 from doorstep.operators.frames import union_tagged
 from doorstep.plans.tables import SPECS, feeds_of
+from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.profiling import fill_measures
 from doorstep.sources.landing import land
-from doorstep.sources.reader import LANDED_PARTITIONS, Sources
+from doorstep.sources.reader import LANDED_PARTITIONS
 from doorstep.storage.scratch import scratch_location
 
 
-def source_landing(spark: SparkSession, location: str) -> DataFrame:
+def source_landing(spark: SparkSession, location: Location) -> DataFrame:
     """Land every feed that the warehouse reads, and report the rows and filled cells of each partition."""
     feeds = feeds_of(list(SPECS))
-    landed = land(Sources(spark, location), feeds, scratch_location(spark, "landing"))
+    landed = land(Warehouse.at(spark, location).sources, feeds, scratch_location(spark, "landing"))
 
     def slices(name: str) -> DataFrame:
         rows = landed.read(name)

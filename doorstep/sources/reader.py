@@ -27,7 +27,7 @@ def landed_table(spark: SparkSession, location: str, name: str) -> Table:
 
 @dataclass(frozen=True)
 class Sources:
-    """The feeds at a location: each either as delivered, in `<name>.parquet`, or as a landed table."""
+    """The feeds at a location: each either as delivered or as a landed table."""
 
     spark: SparkSession
     location: str
@@ -40,14 +40,14 @@ class Sources:
         if name in self.overrides:
             return self.overrides[name]
         landed = landed_table(self.spark, self.location, name)
-        return landed.read() if landed.exists() else self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return landed.read() if landed.exists() else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def verify(self, name: str) -> None:
         """Fail if the feed doesn't match its declaration. Parquet would read a missing column as nulls."""
         if name in self.overrides or landed_table(self.spark, self.location, name).exists():
             delivered = self.read(name).schema
         else:
-            delivered = self.spark.read.parquet(self._path(name)).schema
+            delivered = self.spark.read.parquet(self.path(name)).schema
         # Timestamps without a zone are UTC.
         types = {c.name.lower(): TimestampType() if c.dataType == TimestampNTZType() else c.dataType for c in delivered}
         problems = [
@@ -79,5 +79,6 @@ class Sources:
             snapshots[name] = rows
         return self.using(**snapshots)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """The file or folder that a feed is delivered as."""
         return f"{self.location}/{name}.parquet"

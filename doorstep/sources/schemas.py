@@ -56,7 +56,9 @@ IMPRESSIONS = _schema(
 
 SCHEMAS = {
     "id_graph_raw": _schema("luid identity id_type hh_id"),
-    "second_id_graph": _schema("person_id identity id_type second_hh_id", person_id=LongType(), second_hh_id=LongType()),
+    "second_id_graph": _schema(
+        "person_id identity id_type second_hh_id", person_id=LongType(), second_hh_id=LongType()
+    ),
     "consumer_attributes": _schema(" ".join(codebook.COLUMNS)),
     "impressions": IMPRESSIONS,
     "conversions": _schema(

@@ -52,7 +52,9 @@ def _create_external_table(table: Table, version: Version, name: str, folder_col
     spark = table.spark
     types = {column.name: column.dataType.simpleString() for column in version.schema} | {LOAD_COLUMN: "string"}
     if spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) != types:
-        # The table is external, so this forgets its old definition and touches no files.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and doesn't belong to this warehouse")
+        # Dropping an external table forgets its old definition and touches no files.
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
     spark.sql(

@@ -43,11 +43,16 @@ def create_json(spark: SparkSession, file: str, content: Any) -> None:
         raise FileExistsError(f"{file} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder under `parent`, to be removed when the application ends."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    system, path = _resolve(spark, folder)
-    if not system.mkdirs(path):
-        raise OSError(f"cannot create {folder}")
-    system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A newly made, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/doorstep-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"cannot create {self.location}")
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -3,11 +3,16 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.sizing import is_small
-from doorstep.storage import files
+from doorstep.storage.files import TemporaryFolder
+
+_short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,13 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return files.create_temporary_folder(spark, shared, "doorstep")
+def _application_folder(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused shared location that lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused shared location that lasts until the application ends, or the enclosing `short_lived_scratch`."""
+    folder = _short_lived.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.location}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, so that a stream can run for months."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -32,32 +32,39 @@ LOAD_COLUMN = "load"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged in folders and files."""
+    """How a table's rows are arranged in folders and files.
+
+    With `gather`, a partition's rows are shuffled together first, so that not every task writes a small
+    file into every partition.
+    """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    gather: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort the rows for writing."""
         if self.partition_by:
-            if is_small(rows):
-                # The cost lies in opening a file per partition, so let every core open some.
-                rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition_by)
-            else:
-                rows = rows.hint("rebalance", self.partition_by)
+            rows = self._gathered(rows) if self.gather else rows
             return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        if self.cluster_by:
-            if is_small(rows):
-                # One file comes out either way, which isn't worth a pass to sample range bounds.
-                rows = rows.hint("rebalance", *self.cluster_by)
-            else:
-                # The origin comes last in the order and lets a hot key span several ranges.
-                rows = rows.withColumn("_origin", F.spark_partition_id())
-                rows = rows.repartitionByRange(*self.cluster_by, "_origin").drop("_origin")
-            return rows.sortWithinPartitions(*self.cluster_by)
-        return rows
+        return self._clustered(rows).sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if is_small(rows):
+            # The cost lies in opening a file per partition, so let every core open some.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition_by)
+        # Rebalancing splits a large partition over several tasks.
+        return rows.hint("rebalance", self.partition_by)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if is_small(rows):
+            # A file or two come out either way, which isn't worth a pass to sample range bounds.
+            return rows.hint("rebalance", *self.cluster_by)
+        # The origin comes last in the order and lets a hot key span several ranges.
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        return marked.repartitionByRange(*self.cluster_by, "_origin").drop("_origin")
 
 
 @dataclass(frozen=True)
@@ -161,9 +168,9 @@ class Table:
 
     def amend(self, base: Version, added: Sequence[Version], dropped: Collection[Any] = ()) -> None:
         """Publish the successor of `base`, with written folders added and some partitions dropped."""
-        for written in added:
-            if written.schema.simpleString() != base.schema.simpleString():
-                raise TypeError(f"{self.location} holds {base.schema.simpleString()}, not {written.schema.simpleString()}")
+        stored = base.schema.simpleString()
+        if other := {written.schema.simpleString() for written in added} - {stored}:
+            raise TypeError(f"{self.location} holds {stored}, not {other.pop()}")
         gone = {str(value) for value in dropped}
         kept = [folder for folder in base.folders if partition_of(folder) not in gone]
         self._publish(base.number + 1, base.schema, kept + [f for written in added for f in written.folders])

@@ -3,14 +3,15 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import concurrently
 from doorstep.functions.identities import is_specific_device
-from doorstep.functions.times import DAY, floor_to, utc_date, whole_seconds
-from doorstep.operators.frames import union_all
+from doorstep.functions.times import DAY, SECOND, floor_to, utc_date
+from doorstep.operators.frames import union_tagged
 from doorstep.operators.skew import skew_join
+from doorstep.plans.warehouse import Warehouse
 from doorstep.streaming.job import StreamJob, record_unseen
 
 DEVICE_IN_CAMPAIGN = ("maid", "campaign_id")
@@ -23,26 +24,30 @@ class ConversionMatch(StreamJob):
     of the other side that lie within the window.
     """
 
-    def __init__(self, spark: SparkSession, location: str, window_days: int = 7) -> None:
-        super().__init__(spark, location)
+    feeds = {
+        "impressions": ("device_id", "campaign_id", "event_start_time", "unique_identifier"),
+        "conversions": ("maid", "campaign_id", "conversion_time"),
+    }
+
+    def __init__(self, warehouse: Warehouse, location: str, window_days: int = 7) -> None:
+        super().__init__(warehouse, location)
         self.window_days = window_days
         self.ads = self.ledger("ads", "day")
         self.conversions = self.ledger("conversions", "day")
 
     def prepare(self, log: DataFrame, conversions: DataFrame) -> DataFrame:
-        events = union_all(
-            [
-                log.selectExpr("true AS is_ad", "device_id AS maid", "campaign_id", "event_start_time AS at", "unique_identifier"),
-                conversions.selectExpr("false AS is_ad", "maid", "campaign_id", "conversion_time AS at"),
-            ]
-        )
+        sides = {
+            True: log.withColumnsRenamed({"device_id": "maid", "event_start_time": "at"}),
+            False: conversions.withColumnRenamed("conversion_time", "at"),
+        }
         matchable = is_specific_device("maid") & F.col("campaign_id").isNotNull() & F.col("at").isNotNull()
-        return events.filter(matchable).withColumn("day", utc_date("at"))
+        return union_tagged(sides, "is_ad").filter(matchable).withColumn("day", utc_date("at"))
 
     def apply(self, batch: DataFrame) -> None:
+        event = [*DEVICE_IN_CAMPAIGN, "at"]
         sides = [
             (self.ads, batch.filter("is_ad").drop("is_ad"), ["unique_identifier"]),
-            (self.conversions, batch.filter("NOT is_ad").drop("is_ad", "unique_identifier"), [*DEVICE_IN_CAMPAIGN, "at"]),
+            (self.conversions, batch.filter("NOT is_ad").select(*event, "day"), event),
         ]
         concurrently(self.spark, lambda side: record_unseen(*side), sides)
 
@@ -63,15 +68,17 @@ class ConversionMatch(StreamJob):
         """A conversion's ads lie in its own window-long period or the one before, which makes time a join key."""
         window = self.window_days * DAY
         period = floor_to(F.unix_micros("at"), window)
-        ads = ads.select("unique_identifier", *DEVICE_IN_CAMPAIGN, F.col("at").alias("event_start_time"), period.alias("period"))
-        conversions = conversions.select(
-            *DEVICE_IN_CAMPAIGN, F.col("at").alias("conversion_time"), F.explode(F.array(period, period - window)).alias("period")
+        pairs = skew_join(
+            ads.withColumn("period", period).withColumnRenamed("at", "event_start_time"),
+            conversions.withColumn("period", F.explode(F.array(period, period - window))),
+            [*DEVICE_IN_CAMPAIGN, "period"],
+            spread_by=["unique_identifier"],
         )
-        pairs = skew_join(ads, conversions, [*DEVICE_IN_CAMPAIGN, "period"], spread_by=["unique_identifier"])
-        return pairs.filter(f"unix_micros(conversion_time) - unix_micros(event_start_time) BETWEEN 0 AND {window}L").select(
+        lag = "unix_micros(at) - unix_micros(event_start_time)"
+        return pairs.filter(f"{lag} BETWEEN 0 AND {window}L").selectExpr(
             "unique_identifier",
-            "conversion_time",
+            "at AS conversion_time",
             *DEVICE_IN_CAMPAIGN,
             "event_start_time",
-            whole_seconds("event_start_time", "conversion_time").alias("lag_seconds"),
+            f"({lag}) DIV {SECOND} AS lag_seconds",
         )

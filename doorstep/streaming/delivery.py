@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.identities import is_specific_device
-from doorstep.functions.measures import total
+from doorstep.functions.measures import totals
 from doorstep.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date, utc_hour
+from doorstep.plans.warehouse import Warehouse
 from doorstep.storage.table import Layout
 from doorstep.streaming.job import StreamJob, record_unseen
 
@@ -15,10 +16,11 @@ from doorstep.streaming.job import StreamJob, record_unseen
 class HourlyDelivery(StreamJob):
     """Entries, late entries and revenue per hour and campaign. A redelivered entry counts once."""
 
+    feeds = {"impressions": ("unique_identifier", "event_start_time", "loaded_at", "campaign_id", "revenue")}
     layout = Layout(partition_by="day")
 
-    def __init__(self, spark: SparkSession, location: str, late_after_hours: int = 24) -> None:
-        super().__init__(spark, location)
+    def __init__(self, warehouse: Warehouse, location: str, late_after_hours: int = 24) -> None:
+        super().__init__(warehouse, location)
         self.late_after = late_after_hours * HOUR
         self.entries = self.ledger("entries", "day")
 
@@ -41,28 +43,29 @@ class HourlyDelivery(StreamJob):
         )
         if self.result.exists():
             parts = parts.unionByName(self.result.read(partitions=fresh.days))
-        sums = [total(name).alias(name) for name in ("entries", "late_entries", "revenue")]
-        totals = parts.groupBy("day", "hour_start", "campaign_id").agg(*sums)
-        self.result.noting(entries=fresh.number).replace_partitions(totals, fresh.days)
+        hours = parts.groupBy("day", "hour_start", "campaign_id").agg(*totals("entries", "late_entries", "revenue"))
+        self.result.noting(entries=fresh.number).replace_partitions(hours, fresh.days)
 
     def read(self) -> DataFrame:
         return self.result.read().drop("day")
 
 
 class DeviceSessions(StreamJob):
-    """Each device's ads grouped into sessions. A late entry extends or unites the stored sessions."""
+    """Each device's ads grouped into sessions. A late entry extends or unites the stored sessions.
 
+    A session keeps the set of its campaigns, which the bookings bound however many entries it has.
+    """
+
+    feeds = {"impressions": ("unique_identifier", "device_id", "event_start_time", "campaign_id")}
     layout = Layout(partition_by="end_day")
 
-    def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30) -> None:
-        super().__init__(spark, location)
+    def __init__(self, warehouse: Warehouse, location: str, gap_minutes: int = 30) -> None:
+        super().__init__(warehouse, location)
         self.gap = gap_minutes * MINUTE
         self.entries = self.ledger("entries", "day")
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return log.filter(is_specific_device("device_id")).select(
-            "unique_identifier", "device_id", "event_start_time", "campaign_id", utc_date("event_start_time").alias("day")
-        )
+        return log.filter(is_specific_device("device_id")).withColumn("day", utc_date("event_start_time"))
 
     def apply(self, batch: DataFrame) -> None:
         record_unseen(self.entries, batch, ["unique_identifier"])
@@ -83,25 +86,30 @@ class DeviceSessions(StreamJob):
 
     def _stretches(self, entries: DataFrame) -> DataFrame:
         """Entries within one gap-long slot always share a session, so even a bot has only a row per slot."""
-        slot = floor_to(F.unix_micros("event_start_time"), self.gap).alias("slot")
-        return entries.groupBy("device_id", slot).agg(
-            F.min("event_start_time").alias("session_start"),
-            F.max("event_start_time").alias("session_end"),
-            F.count("*").alias("entries"),
-            # At most the booked campaigns, however many entries there are.
-            F.collect_set("campaign_id").alias("campaign_ids"),
-        ).drop("slot")
+        return (
+            entries.groupBy("device_id", floor_to(F.unix_micros("event_start_time"), self.gap).alias("slot"))
+            .agg(
+                F.min("event_start_time").alias("session_start"),
+                F.max("event_start_time").alias("session_end"),
+                F.count("*").alias("entries"),
+                F.collect_set("campaign_id").alias("campaign_ids"),
+            )
+            .drop("slot")
+        )
 
     def _unite(self, stretches: DataFrame) -> DataFrame:
-        in_order = "PARTITION BY device_id ORDER BY session_start"
-        covered_until = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        numbered = stretches.withColumn(
-            "opens", F.expr(f"unix_micros(session_start) - unix_micros({covered_until}) > {self.gap}L")
-        ).withColumn("session", F.expr(f"count_if(opens) OVER ({in_order})"))
-        per_campaign = numbered.selectExpr("*", "posexplode_outer(campaign_ids) AS (place, campaign_id)")
-        return per_campaign.groupBy("device_id", "session").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.expr("sum(IF(place > 0, 0, entries)) AS entries"),
-            F.collect_set("campaign_id").alias("campaign_ids"),
-        ).drop("session")
+        in_order = Window.partitionBy("device_id").orderBy("session_start")
+        covered_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            stretches.withColumn("opens", F.unix_micros("session_start") - F.unix_micros(covered_until) > self.gap)
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .selectExpr("*", "posexplode_outer(campaign_ids) AS (place, campaign_id)")
+            .groupBy("device_id", "session")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.expr("sum(IF(place > 0, 0, entries)) AS entries"),
+                F.collect_set("campaign_id").alias("campaign_ids"),
+            )
+            .drop("session")
+        )

@@ -1,8 +1,10 @@
 """The exposure table kept current from the ad log stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from doorstep.models.exposure import DECIDING_COLUMNS, complete_exposures, resolve_impressions
+from doorstep.concurrency import concurrently
+from doorstep.models.exposure import DECIDING_COLUMNS, LOG_COLUMNS, complete_exposures, resolve_impressions
+from doorstep.plans.warehouse import Warehouse
 from doorstep.storage.merge import upsert
 from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Layout
@@ -13,28 +15,30 @@ class CampaignExposure(StreamJob):
     """One exposure per transaction, with no row lost for being late.
 
     A stored row competes again with the batch's entries of its transaction, so a better entry replaces
-    it even under another household or date. `directory` and `converted` are read for every batch and
-    should be stored.
+    it even under another household or date. Households and conversions are those of the job's start.
     """
 
+    feeds = {"impressions": LOG_COLUMNS}
     layout = Layout(partition_by="event_date")
 
-    def __init__(self, spark: SparkSession, location: str, directory: DataFrame, converted: DataFrame) -> None:
-        super().__init__(spark, location)
-        self.directory = directory
-        self.converted = converted
+    def __init__(self, warehouse: Warehouse, location: str) -> None:
+        super().__init__(warehouse, location)
+        static = [warehouse.directory(), warehouse.converted()]
+        self.directory, self.converted = concurrently(self.spark, materialize, static)
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return log.filter("transaction_id IS NOT NULL").drop("loaded_at")
+        return log.filter("transaction_id IS NOT NULL")
 
     def apply(self, batch: DataFrame) -> None:
         # A batch can't be read by column, so its few deciding columns are taken out once.
         entries = materialize(batch.select(*DECIDING_COLUMNS))
+        upsert(self.result, complete_exposures(self._new_winners(entries), batch, self.converted), ["transaction_id"])
+
+    def _new_winners(self, entries: DataFrame) -> DataFrame:
         if not self.result.exists():
-            winners = resolve_impressions(entries, self.directory)
-        else:
-            stored = self.result.read().select(*DECIDING_COLUMNS)
-            holders = materialize(stored.join(entries.select("transaction_id").distinct(), "transaction_id", "left_semi"))
-            winners = resolve_impressions(entries.unionByName(holders), self.directory)
-            winners = winners.join(holders, "unique_identifier", "left_anti")
-        upsert(self.result, complete_exposures(winners, batch, self.converted), ["transaction_id"])
+            return resolve_impressions(entries, self.directory)
+        contested = entries.select("transaction_id").distinct()
+        stored = self.result.read().select(*DECIDING_COLUMNS)
+        holders = materialize(stored.join(contested, "transaction_id", "left_semi"))
+        winners = resolve_impressions(entries.unionByName(holders), self.directory)
+        return winners.join(holders, "unique_identifier", "left_anti")

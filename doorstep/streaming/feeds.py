@@ -1,22 +1,30 @@
 """Supplier feeds as streams of files."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from doorstep.operators.frames import select_named
 from doorstep.sources.reader import Sources
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from doorstep.storage.scratch import scratch_location
 
 
-def read_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, read with the feed's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[feed])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+def _declared(feed: str, columns: Sequence[str]) -> StructType:
+    return StructType([SCHEMAS[feed][name] for name in columns])
 
 
-def replay(sources: Sources, feed: str, batches: int) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, feed: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+    """Declared columns of the feed's Parquet files that land anywhere under a folder."""
+    # By default Spark ignores a file whose modification time is a week behind the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "3650d"}
+    return spark.readStream.schema(_declared(feed, columns)).options(**options).parquet(folder)
+
+
+def replay(sources: Sources, feed: str, columns: Sequence[str], batches: int) -> DataFrame:
     """A feed's whole history as a stream, cut into equal periods by when its rows landed.
 
     This starts a streaming table from an archive whose files don't follow the deliveries.
@@ -26,6 +34,6 @@ def replay(sources: Sources, feed: str, batches: int) -> DataFrame:
     first, last = rows.select(F.min(landed), F.max(landed)).first()
     period = F.lit(0) if first is None else F.floor((landed - first) * batches / (last - first + 1))
     folder = scratch_location(spark, feed)
-    rows.withColumn("period", period).write.partitionBy("period").parquet(folder)
-    files = len(spark.read.schema(SCHEMAS[feed]).parquet(folder).inputFiles())
-    return read_stream(spark, folder, feed, max(1, math.ceil(files / batches)))
+    select_named(rows.withColumn("period", period), [*columns, "period"]).write.partitionBy("period").parquet(folder)
+    files = len(spark.read.schema(_declared(feed, columns)).parquet(folder).inputFiles())
+    return read_stream(spark, folder, feed, columns, max(1, math.ceil(files / batches)))

@@ -1,34 +1,40 @@
 """What all streaming jobs share: applying micro-batches so that a repeated one changes nothing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.operators.frames import local_frame
+from doorstep.plans.warehouse import Warehouse
 from doorstep.storage.merge import partitions_in
+from doorstep.storage.scratch import short_lived_scratch
 from doorstep.storage.table import Layout, Table
 
 
 class StreamJob(ABC):
     """A stream that maintains the table `result` under a location, along with its checkpoint.
 
+    `feeds` names the streams that the job takes, in order, with the columns that it needs of each.
+
     Spark hands a batch over again after a stop, so `apply` must be safe to repeat. A job that has to
     remember rows appends the unseen ones to a ledger, which is safe by itself, and publishes each
     version of the result together with the ledger version that it has absorbed.
     """
 
-    layout = Layout()
+    feeds: ClassVar[Mapping[str, Sequence[str]]]
+    layout: ClassVar[Layout] = Layout()
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, location: str) -> None:
+        self.spark = warehouse.spark
         self.location = location
-        self.result = Table(spark, f"{location}/result", self.layout)
+        self.result = Table(self.spark, f"{location}/result", self.layout)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Select the rows and columns that the job needs, where Spark can push that down to the files."""
+        """Filter and shape the streams row by row, where Spark can push that down to the files."""
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -38,9 +44,9 @@ class StreamJob(ABC):
         return self.result.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Poll at an interval such as '5 minutes', or by default take what has landed and stop."""
+        """Poll at an interval such as '1 hour', or by default take what has landed and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -57,6 +63,10 @@ class StreamJob(ABC):
         """The version of a ledger that the result reflects, or 0."""
         return self.result.version().notes[ledger_name] if self.result.exists() else 0
 
+    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.apply(batch)
+
 
 def record_unseen(ledger: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append one copy of each row that the ledger lacks. Copies share their day, so only those days are read."""

@@ -1,11 +1,12 @@
 """Streams over the taxonomy membership feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models import taxonomy
 from doorstep.operators.sizing import input_bytes
 from doorstep.plans.tables import MEMBERSHIP_KEY
+from doorstep.plans.warehouse import Warehouse
 from doorstep.storage.merge import insert_missing
 from doorstep.streaming.job import StreamJob
 
@@ -13,15 +14,17 @@ MEMBERSHIP = ("identity", "id_type", "segment")
 
 
 class TaxonomySegments(StreamJob):
-    """Household and segment pairs, each added once. `segments` and `bridge` are read for every batch."""
+    """Household and segment pairs, each added once. The bridge and the taxonomy are those of the job's start."""
 
-    def __init__(self, spark: SparkSession, location: str, segments: DataFrame, bridge: DataFrame) -> None:
-        super().__init__(spark, location)
-        self.segments = segments
-        self.bridge = bridge
+    feeds = {"taxonomy_memberships": (*MEMBERSHIP, "active_status")}
+
+    def __init__(self, warehouse: Warehouse, location: str) -> None:
+        super().__init__(warehouse, location)
+        self.segments = warehouse.taxonomy()
+        self.bridge = warehouse.bridge()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.filter(taxonomy.IS_ACTIVE).select(*MEMBERSHIP, "active_status")
+        return feed.filter(taxonomy.IS_ACTIVE)
 
     def apply(self, batch: DataFrame) -> None:
         insert_missing(self.result, taxonomy.resolve_memberships(batch, self.segments, self.bridge), MEMBERSHIP_KEY)
@@ -35,8 +38,10 @@ class MembershipStatus(StreamJob):
     work proportional to the feed. `read` includes the waiting changes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, upsert_share: float = 0.1) -> None:
-        super().__init__(spark, location)
+    feeds = {"taxonomy_memberships": (*MEMBERSHIP, "active_status", "load_date")}
+
+    def __init__(self, warehouse: Warehouse, location: str, upsert_share: float = 0.1) -> None:
+        super().__init__(warehouse, location)
         self.upsert_share = upsert_share
         self.changes = self.ledger("changes", None)
 

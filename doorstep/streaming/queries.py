@@ -1,56 +1,57 @@
-"""The streaming jobs, started from the history of the feeds at a location and run until they have caught up."""
+"""The streaming jobs, started from the history of the feeds and run until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.concurrency import concurrently
+from doorstep.environment import Location
 from doorstep.models.exposure import SUMMARY_COLUMNS
 from doorstep.plans.warehouse import Warehouse
-from doorstep.sources.reader import Sources
-from doorstep.storage.scratch import materialize, scratch_location
+from doorstep.storage.scratch import scratch_location
 from doorstep.streaming.conversions import ConversionMatch
 from doorstep.streaming.delivery import DeviceSessions, HourlyDelivery
 from doorstep.streaming.exposure import CampaignExposure
 from doorstep.streaming.feeds import replay
+from doorstep.streaming.job import StreamJob
 from doorstep.streaming.memberships import MembershipStatus, TaxonomySegments
 
 BATCHES = 3
 
 
-def stream_campaign_exposure(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
-    """The exposure table as maintained from the ad log stream, late rows included."""
+def _from_history(spark: SparkSession, location: Location, job_class: type[StreamJob], batches: int) -> DataFrame:
     warehouse = Warehouse.at(spark, location)
-    directory, converted = concurrently(spark, materialize, [warehouse.directory(), warehouse.converted()])
-    job = CampaignExposure(spark, scratch_location(spark, "exposure"), directory, converted)
-    return job.catch_up(replay(warehouse.sources, "impressions", batches)).select(*SUMMARY_COLUMNS)
 
+    def stream(feed: str) -> DataFrame:
+        return replay(warehouse.sources, feed, job_class.feeds[feed], batches)
+
+    job = job_class(warehouse, scratch_location(spark, "stream"))
+    return job.catch_up(*concurrently(spark, stream, job.feeds))
 
-def stream_taxonomy_segments(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+
+def stream_campaign_exposure(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
+    """The exposure table as maintained from the ad log stream, late rows included."""
+    return _from_history(spark, location, CampaignExposure, batches).select(*SUMMARY_COLUMNS)
+
+
+def stream_taxonomy_segments(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
     """The household and segment pairs gathered from the membership stream."""
-    warehouse = Warehouse.at(spark, location)
-    job = TaxonomySegments(spark, scratch_location(spark, "segments"), warehouse.taxonomy(), warehouse.bridge())
-    return job.catch_up(replay(warehouse.sources, "taxonomy_memberships", batches))
+    return _from_history(spark, location, TaxonomySegments, batches)
 
 
-def stream_membership_status(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+def stream_membership_status(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
     """The current status of every membership, with the first and last day on which it was delivered."""
-    job = MembershipStatus(spark, scratch_location(spark, "status"))
-    return job.catch_up(replay(Sources(spark, location), "taxonomy_memberships", batches))
+    return _from_history(spark, location, MembershipStatus, batches)
 
 
-def stream_hourly_delivery(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+def stream_hourly_delivery(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
     """Entries and revenue per hour and campaign, with redelivered entries counted once."""
-    job = HourlyDelivery(spark, scratch_location(spark, "hourly"))
-    return job.catch_up(replay(Sources(spark, location), "impressions", batches))
+    return _from_history(spark, location, HourlyDelivery, batches)
 
 
-def stream_conversion_match(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+def stream_conversion_match(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
     """Ads and the conversions that followed them on the same device within a week."""
-    sources = Sources(spark, location)
-    streams = concurrently(spark, lambda feed: replay(sources, feed, batches), ["impressions", "conversions"])
-    return ConversionMatch(spark, scratch_location(spark, "matches")).catch_up(*streams)
+    return _from_history(spark, location, ConversionMatch, batches)
 
 
-def stream_device_sessions(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+def stream_device_sessions(spark: SparkSession, location: Location, batches: int = BATCHES) -> DataFrame:
     """Each device's viewing sessions, with their ad load and number of campaigns."""
-    job = DeviceSessions(spark, scratch_location(spark, "sessions"))
-    return job.catch_up(replay(Sources(spark, location), "impressions", batches))
+    return _from_history(spark, location, DeviceSessions, batches)

@@ -4,7 +4,9 @@ from doorstep.functions.identities import ZERO_ID
 from doorstep.models.exposure import SUMMARY_COLUMNS
 from doorstep.models.sql import CAMPAIGN_EXPOSURE, TAXONOMY_PAIRS
 
-_ENTRIES = "SELECT DISTINCT unique_identifier, device_id, campaign_id, event_start_time, loaded_at, revenue FROM impressions"
+_ENTRIES = """
+SELECT DISTINCT unique_identifier, device_id, campaign_id, event_start_time, loaded_at, revenue FROM impressions
+"""
 
 STREAM_CAMPAIGN_EXPOSURE = f"SELECT {', '.join(SUMMARY_COLUMNS)} FROM ({CAMPAIGN_EXPOSURE})"
 

@@ -10,6 +10,9 @@ from doorstep.operators.sizing import SMALL_INPUT_SETTING
 from doorstep.operators.skew import HOT_KEY_SETTING
 from tests.feeds import write_feeds
 
+# Tests are many short jobs, for which the optimizing compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
@@ -27,8 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
-            # Tests are many short jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -93,9 +93,13 @@ def messy_feeds(seed: int) -> dict[str, list]:
 
     def consumer(luid: str) -> dict:
         record = {column: dirty("ABCDEFG", "", "a", "Z") for column in codebook.COLUMNS}
-        record |= {f.column: f.yes if rng.random() < 0.2 else pick([None, "", "N", "y", "A "]) for f in codebook.ALL_FLAGS}
+        record |= {
+            f.column: f.yes if rng.random() < 0.2 else pick([None, "", "N", "y", "A "]) for f in codebook.ALL_FLAGS
+        }
         record |= {column: dirty(["Low", "Top"], "", "x,Travel:y") for column in codebook.SPEND_LEVELS}
-        record |= {c: dirty(["0", "120", "007", "4500"], "", "n/a", "-1", "12\n", "9" * 12) for c in codebook.SPEND_ESTIMATES}
+        record |= {
+            c: dirty(["0", "120", "007", "4500"], "", "n/a", "-1", "12\n", "9" * 12) for c in codebook.SPEND_ESTIMATES
+        }
         return record | {
             "recd_luid": luid,
             "stat_abbr": dirty(["CA", "NY", "TX"], "", "ca"),
@@ -151,13 +155,21 @@ def messy_feeds(seed: int) -> dict[str, list]:
         "conversions": with_copies([action() for _ in range(45)]),
         "taxonomy_raw": [(number, path, dirty(["About"], "", "two\nlines")) for number, path in enumerate(paths, 5)],
         "taxonomy_memberships": with_copies(
-            [(*identity(), dirty(range(4, 24)), dirty(["true", "true\r", "false"], "TRUE", ""), pick(days)) for _ in range(260)]
+            [
+                (*identity(), dirty(range(4, 24)), dirty(["true", "true\r", "false"], "TRUE", ""), pick(days))
+                for _ in range(260)
+            ]
         ),
         "viewing_segments": with_copies([(dirty(ips), dirty(["5", "6", "70"], ""), dirty(names)) for _ in range(25)]),
         "device_audiences": with_copies([(dirty(devices + ips), dirty(names)) for _ in range(30)]),
         "persona_codes": [("A01", 'Luxury "Early Birds"'), ("B02", " Überland, mostly\n"), ("007", "")],
         "placement_mapping": [
-            {"server_placement_id": f"p{n}", "campaign_id": "c1", "placement_start_date": start, "placement_end_date": end}
+            {
+                "server_placement_id": f"p{n}",
+                "campaign_id": "c1",
+                "placement_start_date": start,
+                "placement_end_date": end,
+            }
             for n, start, end in [(1, days[2], days[5]), (2, days[5], days[2]), (3, days[3], None), (4, None, None)]
         ],
     }

@@ -17,7 +17,9 @@ from tests.feeds import messy_feeds, write_feeds
 
 def _sql_of(query) -> str | None:
     module = query.__module__.replace(".queries", ".sql")
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 QUERIES = {name: query for name, query in available_queries().items() if _sql_of(query)}

@@ -24,7 +24,9 @@ def test_last_touch_includes_both_ends_of_the_lookback_and_ignores_placeholders(
         conversion(GATEWAY_IP, supplier_id="gateway"),
     ]
     location = feeds(id_graph_raw=GRAPH, impressions=[ad("t9", "home"), ad("t10", "home")], conversions=conversions * 2)
-    credited = reports.last_touch_attribution(spark, location).select("conversion_campaign_id", "transaction_id", "lag_seconds")
+    credited = reports.last_touch_attribution(spark, location).select(
+        "conversion_campaign_id", "transaction_id", "lag_seconds"
+    )
     assert rows_of(credited) == [
         ("at once", "t10", 0),
         ("before", None, None),
@@ -71,7 +73,9 @@ def removal_by_brute_force(location: str) -> list[tuple]:
     whole = chance()
     effects = {site: 1 - chance(site) / whole for site in steps if site is not None}
     share = sum(converted for _, converted in journeys) / sum(effects.values())
-    return [(site, sum(site in sites for sites, _ in journeys), effect, effect * share) for site, effect in effects.items()]
+    return [
+        (site, sum(site in sites for sites, _ in journeys), effect, effect * share) for site, effect in effects.items()
+    ]
 
 
 def test_removal_effects_equal_brute_force_on_the_sample(spark, data_dir):
@@ -91,7 +95,9 @@ def test_removal_effects_equal_brute_force_on_messy_feeds(large_spark, feeds):
         ([], [("dead end", 1, None, None), ("useful", 1, None, None)]),
     ],
 )
-def test_removal_effect_is_zero_without_a_way_to_convert_and_null_without_conversions(spark, feeds, conversions, expected):
+def test_removal_effect_is_zero_without_a_way_to_convert_and_null_without_conversions(
+    spark, feeds, conversions, expected
+):
     log = [ad("t1", "home", site_id="useful"), ad("t2", "away", site_id="dead end")]
     location = feeds(id_graph_raw=GRAPH, impressions=log, conversions=conversions)
     assert rows_of(reports.path_removal_attribution(spark, location)) == expected

@@ -103,7 +103,9 @@ def test_a_table_without_rows_takes_nothing_until_it_is_backfilled(load):
 def test_backfill_replaces_its_dates_and_leaves_earlier_ones_untouched(load, warehouse_over):
     table = load(ad("settled", "home"), ad("withdrawn", "home", at=day(2))).table("campaign_exposure")
     settled = table.read(partitions=[NOON.date()]).inputFiles()
-    log = [ad("too early", "home"), ad("late", "home", at=day(1)), ad("again", "home", at=day(1), transaction_id="settled")]
+    log = [
+        ad("too early", "home"), ad("late", "home", at=day(1)), ad("again", "home", at=day(1), transaction_id="settled")
+    ]
     warehouse = warehouse_over(impressions=log, **HOUSEHOLDS)
     for _ in range(2):
         backfill(table, warehouse.feed("impressions"), warehouse.directory(), warehouse.converted(), day(1).date())
@@ -115,7 +117,9 @@ def test_late_conversions_rewrite_only_their_dates_and_only_once(load, warehouse
     table = load(ad("converts", "home"), ad("doesn't", "other home", at=day(1))).table("campaign_exposure")
     untouched = table.read(partitions=[day(1).date()]).inputFiles()
     converted = warehouse_over(conversions=[conversion("home", at=day(-5))], **HOUSEHOLDS).converted()
-    assert rows_of(update_conversions(table, converted)) == [("converts", "h3", "c", NOON.date(), False, None, True, "s")]
+    assert rows_of(update_conversions(table, converted)) == [
+        ("converts", "h3", "c", NOON.date(), False, None, True, "s")
+    ]
     assert rows_of(table.read().select("transaction_id", "has_conversion")) == [("converts", True), ("doesn't", False)]
     assert table.read(partitions=[day(1).date()]).inputFiles() == untouched
     assert update_conversions(table, converted).isEmpty() and table.version().number == 2

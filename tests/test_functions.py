@@ -14,7 +14,9 @@ def evaluate(frame, expression, *values, schema="value string"):
 
 
 def test_codebook_names_exactly_the_columns_of_the_consumer_file(data_dir):
-    assert sorted(codebook.COLUMNS) == sorted(pq.read_schema(data_dir / "sf0.001" / "consumer_attributes.parquet").names)
+    assert sorted(codebook.COLUMNS) == sorted(
+        pq.read_schema(data_dir / "sf0.001" / "consumer_attributes.parquet").names
+    )
 
 
 def test_flags_count_only_with_their_exact_yes_value(frame):
@@ -45,7 +47,9 @@ def test_pair_lists_turn_back_into_maps(frame):
 
 
 def test_names_lose_their_spaces_before_slashes_and_hyphens_are_tidied(frame):
-    cases = {"Food & Drink": "food-and-drink", "A / B": "a-/-b", "A - B": "a---b", "A\t/\nB\t-C\tÜ": "a/b-c\tü", None: None}
+    cases = {
+        "Food & Drink": "food-and-drink", "A / B": "a-/-b", "A - B": "a---b", "A\t/\nB\t-C\tÜ": "a/b-c\tü", None: None
+    }
     assert evaluate(frame, text.normalize_name("value"), *cases) == list(cases.values())
 
 

@@ -1,7 +1,6 @@
 from datetime import date, datetime
 
-from doorstep import Warehouse
-from doorstep.models.spine import build_spine
+from doorstep import Environment, Warehouse
 from tests.comparing import rows_of
 from tests.feeds import link, person
 
@@ -42,8 +41,7 @@ def test_spine_decodes_a_record_and_defaults_a_missing_one(spark, feeds):
         rc_actint_wine_lovers="Y",
     )
     location = feeds(id_graph_raw=[link("h", "a", luid="1"), link("bare", "b")], consumer_attributes=[consumer])
-    feed = Warehouse.at(spark, location).feed
-    spine = build_spine(feed("id_graph_raw"), feed("consumer_attributes"), datetime(2026, 5, 20, 23, 30))
+    spine = Warehouse(spark, Environment.of(location), run_time=datetime(2026, 5, 20, 23, 30)).read("household_spine")
     expected = {
         "partition_date": date(2026, 5, 20),
         "gender": "F",
@@ -97,7 +95,9 @@ def test_profiles_rename_and_default_as_the_platform_expects(spark, feeds):
 
 
 def test_bridge_keeps_addressable_links_once_and_unchanged(spark, feeds):
-    graph = [link("h", "a", luid="1"), link("h", "a", luid="2"), link("h", "A "), link("h", None), link("h", "a", "ctv")]
+    graph = [
+        link("h", "a", luid="1"), link("h", "a", luid="2"), link("h", "A "), link("h", None), link("h", "a", "ctv")
+    ]
     graph += [link("h", "b", "IP"), link("h", "c", "email"), link(None, "d")]
     bridge = Warehouse.at(spark, feeds(id_graph_raw=graph)).read("identity_bridge")
     assert rows_of(bridge.select("identity", "id_type")) == [(None, "ip"), ("A ", "ip"), ("a", "ctv"), ("a", "ip")]

@@ -64,7 +64,9 @@ def test_imputed_income_beats_the_median(spark, sample):
 
 def test_a_holdout_income_is_neither_learned_from_nor_a_feature(spark, feeds):
     def predictions(holdout_code: str) -> list:
-        consumers = [person(str(n), fin_fla_income=code, cfinet_asset_score=code) for n, code in enumerate("ABCDEFG", 2)]
+        consumers = [
+            person(str(n), fin_fla_income=code, cfinet_asset_score=code) for n, code in enumerate("ABCDEFG", 2)
+        ]
         location = feeds(
             id_graph_raw=[link(f"h{n}", "a", luid=str(n)) for n in range(1, 10)],
             consumer_attributes=[*consumers, person("1", fin_fla_income=holdout_code)],
@@ -91,13 +93,17 @@ def test_with_nothing_to_learn_from_every_prediction_is_the_same(spark, frame, f
         impressions=[ad("t1", "holdout"), ad("t2", "training")],
         conversions=[conversion("holdout")],
     )
-    assert rows_of(queries.conversion_propensity(spark, location)) == [("h1", True, True, 0.0), ("h2", False, False, 0.0)]
+    assert rows_of(queries.conversion_propensity(spark, location)) == [
+        ("h1", True, True, 0.0), ("h2", False, False, 0.0)
+    ]
     examples = frame("household_id string, label int, flags string", ("h1", 7, ""), ("h2", None, ""))
     assert rows_of(regress(examples, [], 1, 7).rows.select("score")) == [(4,), (4,)]
 
 
 def distances_to_group_means(location: str, grouped: pd.DataFrame) -> tuple[pd.Series, float]:
-    labels = pd.DataFrame(sql_rows(location, f"SELECT household_id, attribute || label FROM ({HOUSEHOLD_ATTRIBUTE_VALUES})"))
+    labels = pd.DataFrame(
+        sql_rows(location, f"SELECT household_id, attribute || label FROM ({HOUSEHOLD_ATTRIBUTE_VALUES})")
+    )
     vectors = labels.value_counts().unstack(fill_value=0).reindex(grouped.index, fill_value=0)
     assert (grouped.labels == vectors.sum(axis=1)).all()
     distances = ((vectors - vectors.groupby(grouped.cluster_id).transform("mean")) ** 2).sum(axis=1)

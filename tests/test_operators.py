@@ -54,19 +54,22 @@ def test_salted_join_spreads_a_key_with_half_the_rows(spark):
 
 def test_salting_refuses_joins_that_keep_the_copied_side(frame):
     with pytest.raises(ValueError):
-        skew_join(frame("key int"), frame("key int"), ["key"], "full", spread_by=[])
+        skew_join(frame("key int"), frame("key int"), ["key"], "full")
 
 
 @pytest.mark.parametrize("combine, reduce", [(F.sum, sum), (F.max, max)])
 def test_running_aggregates_equal_brute_force(session, combine, reduce):
     rng = random.Random(1)
-    rows = [(group, n, rng.choice([None, *range(-9, 99)])) for n, group in enumerate(["hot"] * 50 + [None] * 9 + list("aab"))]
+    rows = [
+        (group, n, rng.choice([None, *range(-9, 99)]))
+        for n, group in enumerate(["hot"] * 50 + [None] * 9 + list("aab"))
+    ]
     expected = []
     for group, n, value in rows:
         earlier = [v for g, m, v in rows if g == group and m > n and v is not None]
         expected.append((group, n, value, reduce(earlier) if earlier else None))
     frame = local_frame(session, rows, "team string, n int, value long")
-    assert rows_of(aggregate_earlier(frame, ["team"], [F.desc("n")], combine, {"result": "value"})) == in_order(expected)
+    assert rows_of(aggregate_earlier(frame, ["team"], [F.desc("n")], combine, result="value")) == in_order(expected)
 
 
 def test_trailing_sums_equal_brute_force(session):

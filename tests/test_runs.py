@@ -13,6 +13,7 @@ from doorstep.models.sql import TABLES
 from doorstep.plans.dictionary import data_dictionary
 from doorstep.plans.runs import CADENCES, check, checks_passed
 from doorstep.plans.tables import SPECS
+from doorstep.plans.warehouse import ONE_OFF_RUN_TIME
 from doorstep.quality import checks
 from doorstep.reports import queries as reports
 from doorstep.reports import sql as reports_sql
@@ -24,7 +25,7 @@ from tests.feeds import link, membership, messy_feeds, write_feeds
 def restarted(spark, tmp_path_factory):
     """A warehouse beside its feeds whose first attempt stopped between writing and publishing the segment fact."""
     location = write_feeds(tmp_path_factory.mktemp("built"), **messy_feeds(seed=2))
-    warehouse = Warehouse(spark, Environment(location, location, "built"), run_time=Warehouse.one_off(spark, location).run_time)
+    warehouse = Warehouse(spark, Environment(location, location, "built"), run_time=ONE_OFF_RUN_TIME)
     spec = SPECS["segment_fact"]
 
     def write_and_stop(warehouse, table):
@@ -102,7 +103,10 @@ def test_a_switch_skips_the_expensive_checks(restarted):
 
 def test_the_view_and_the_documentation_outlast_a_rebuild(spark, warehouse_over):
     settings = {"database": "consumers", "household_column": "audience-id"}
-    run(warehouse_over(settings, id_graph_raw=[link("old", "a")]), select=["household_spine", "spine_compatibility_view"])
+    run(
+        warehouse_over(settings, id_graph_raw=[link("old", "a")]),
+        select=["household_spine", "spine_compatibility_view"],
+    )
     rebuilt = warehouse_over(settings, id_graph_raw=[link("new", "a")])
     run(rebuilt, select=["household_spine"])
     assert rows_of(spark.sql("SELECT `audience-id` FROM consumers.spine_compatibility_view")) == [("new",)]
@@ -113,7 +117,9 @@ def test_the_view_and_the_documentation_outlast_a_rebuild(spark, warehouse_over)
 def test_departed_memberships_stay_at_night_and_leave_on_the_weekly_run(warehouse_over):
     def segments_after(cadence: str, segment: int) -> list:
         warehouse = warehouse_over(
-            id_graph_raw=[link("h", "a")], taxonomy_raw=[(1, "A"), (2, "B")], taxonomy_memberships=[membership("a", segment)]
+            id_graph_raw=[link("h", "a")], taxonomy_raw=[(1, "A"), (2, "B")], taxonomy_memberships=[
+                membership("a", segment)
+            ]
         )
         run(warehouse, cadence, select=["taxonomy_segments_ip"])
         assert not warehouse.is_stored("taxonomy_segments_ctv")
@@ -130,14 +136,16 @@ def test_a_failed_table_stays_readable_and_holds_back_only_its_readers(warehouse
     broken = warehouse.feed("device_audiences").withColumn("device_id", F.raise_error("unreadable").cast("string"))
     selection = ["device_audience_copy", "segment_lookup", "identity_bridge"]
     with pytest.raises(BuildError) as stopped:
-        run(warehouse.seeing(warehouse.sources.using(device_audiences=broken)), select=selection)
+        run(warehouse.using(device_audiences=broken), select=selection)
     assert list(stopped.value.report.finished) == ["identity_bridge"]
     assert stopped.value.report.failed["segment_lookup"] == "needs device_audience_copy"
     assert rows_of(warehouse.read("device_audience_copy")) == [("d", "Cafés")]
 
 
 def test_checks_count_failures_and_a_broken_one_stops_no_other(frame):
-    tables = {"child": frame("id int", (1,), (None,), (None,), (7,), (7,), (9,)), "parent": frame("id int", (1,), (None,))}
+    tables = {
+        "child": frame("id int", (1,), (None,), (None,), (7,), (7,), (9,)), "parent": frame("id int", (1,), (None,))
+    }
     declared = [
         *checks.not_null("id", "no_such_column"),
         checks.unique("id"),
@@ -167,5 +175,7 @@ def test_command_line_builds_checks_and_queries(spark, feeds, tmp_path, capsys):
     assert main([*prod, "run", "nightly", "--select", "device_audience_copy", "--no-checks"]) == 0
     assert main([*prod, "check"]) == 1
     assert "error device_audience_copy unique(*): 1" in capsys.readouterr().out
-    assert main([*prod, "query", "audience_by_category", "--set", "category=Garden", "--output", f"{tmp_path}/out"]) == 0
+    assert main(
+        [*prod, "query", "audience_by_category", "--set", "category=Garden", "--output", f"{tmp_path}/out"]
+    ) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("h",)]

@@ -66,6 +66,8 @@ def test_an_ip_shared_by_everything_is_never_paired_out(spark, feeds):
     matched = reports.impression_household_match(spark, location)
     assert rows_of(matched.groupBy("household_id", "candidate_households").count()) == [("h00000", size, size)]
     mapped = reports.graph_household_crosswalk(spark, location)
-    assert rows_of(mapped.groupBy("candidate_households", "is_mutual").count()) == [(size, False, size - 1), (size, True, 1)]
+    assert rows_of(mapped.groupBy("candidate_households", "is_mutual").count()) == [
+        (size, False, size - 1), (size, True, 1)
+    ]
     (credit,) = reports.multi_touch_attribution(spark, location).collect()
     assert (credit.touches, credit.linear_credit) == (size * size, pytest.approx(size))

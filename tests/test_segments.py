@@ -5,9 +5,9 @@ from doorstep.audiences import queries as audiences
 from doorstep.audiences.selection import AudienceRule, has_label, select_by_topics
 from doorstep.models.queries import taxonomy_leaf_segments
 from doorstep.models.taxonomy import links_in
-from doorstep.reports.queries import taxonomy_deepest_segments, taxonomy_rollup_reach
+from doorstep.reports.queries import campaign_segment_index, taxonomy_deepest_segments, taxonomy_rollup_reach
 from tests.comparing import rows_of
-from tests.feeds import link, membership, person
+from tests.feeds import ad, conversion, link, membership, person
 
 SHEET = [(1, "Auto"), (2, "Auto > Luxury"), (3, "Auto > Luxury > Coupé"), (4, "Kids' Stuff"), (5, None)]
 
@@ -72,6 +72,16 @@ def test_viewing_matches_ips_only_and_device_audiences_any_type(spark, feeds):
     assert rows_of(names) == [(None, None), ("7", "7"), ("7", "news-and-talk")]
 
 
+def test_a_null_segment_id_is_no_segment_to_target(spark, feeds):
+    location = feeds(
+        id_graph_raw=[link("h", "x")],
+        viewing_segments=[("x", "7", "News"), ("x", None, "Unnamed")],
+        impressions=[ad("t", "x")],
+        conversions=[conversion("x")],
+    )
+    assert rows_of(campaign_segment_index(spark, location, min_households=1)) == [("c", 1, "viewing", "7", 1, 1, 100.0)]
+
+
 def test_topics_combine_freely(spark, location):
     warehouse = Warehouse.at(spark, location)
     assert rows_of(select_by_topics(warehouse, [[None, "Luxury"], ["Kids' Stuff"]])) == [("gap",)]

@@ -43,12 +43,16 @@ def test_overlap_of_every_two_categories(spark, location):
 
 
 def test_sketches_of_large_audiences_stay_small_and_accurate(spark):
-    members = spark.range(600_000).selectExpr("string(id % 2) AS category", "string(id DIV 2 + id % 2 * 200000) AS household_id")
+    members = spark.range(600_000).selectExpr(
+        "string(id % 2) AS category", "string(id DIV 2 + id % 2 * 200000) AS household_id"
+    )
     sketches = reach.category_sketches(members)
     assert all(len(row.households) < 300_000 for row in sketches.collect())
     (pair,) = reach.category_overlaps(sketches).collect()
     assert (pair.union_estimate, pair.shared_estimate) == pytest.approx((500_000, 100_000), abs=15_000)
-    exposure = members.selectExpr("'c' AS campaign_id", "DATE'2026-03-02' + int(category) AS event_date", "household_id")
+    exposure = members.selectExpr(
+        "'c' AS campaign_id", "DATE'2026-03-02' + int(category) AS event_date", "household_id"
+    )
     for period in reach.reach_by_period(reach.daily_reach_sketches(exposure)).collect():
         assert period.households_estimate == pytest.approx(500_000, rel=0.03)
 
@@ -77,8 +81,12 @@ def test_large_segments_right_at_the_threshold_are_found_and_those_just_below_ar
 def test_heavy_identities_are_exactly_those_with_the_share(spark, location):
     expected = []
     for column in ("device_id", "ip_address"):
-        counts = Counter(value for (value,) in sql_rows(location, f"SELECT {column} FROM impressions") if value is not None)
-        expected += [(column, value, n, counts.total()) for value, n in sorted(counts.items()) if n * 500 >= counts.total()]
+        counts = Counter(
+            value for (value,) in sql_rows(location, f"SELECT {column} FROM impressions") if value is not None
+        )
+        expected += [
+            (column, value, n, counts.total()) for value, n in sorted(counts.items()) if n * 500 >= counts.total()
+        ]
     assert rows_of(queries.approx_heavy_identities(spark, location)) == expected
 
 

@@ -21,7 +21,9 @@ def test_a_bad_delivery_is_named_and_nothing_is_landed(spark, feeds, tmp_path):
 
 def test_landing_partitions_large_feeds_and_drops_undeclared_columns(spark, feeds, tmp_path):
     location = feeds(impressions=[ad("u1"), ad("u1")], taxonomy_memberships=[membership("d", 1, "ctv")])
-    pq.write_table(pa.table({"audience_name": ["A"], "extra": [1], "device_id": ["d"]}), f"{location}/device_audiences.parquet")
+    pq.write_table(
+        pa.table({"audience_name": ["A"], "extra": [1], "device_id": ["d"]}), f"{location}/device_audiences.parquet"
+    )
     landed = land(Sources(spark, location), ["impressions", "taxonomy_memberships", "device_audiences"], str(tmp_path))
     assert rows_of(landed.read("device_audiences")) == [("d", "A")]
     assert rows_of(landed.read("impressions")) == rows_of(Sources(spark, location).read("impressions"))
@@ -36,9 +38,13 @@ def test_a_period_of_arrivals_includes_its_start_and_not_its_end(spark, feeds):
 
 
 def test_any_text_survives_a_seed_file_and_a_second_load_adds_nothing(spark, frame, tmp_path):
-    names = ["a,b", 'say "hi"', '"', "two\nlines", "crlf\r\nend", "cr\r", " padded ", " ", "", "Überland", "back\\slash"]
+    names = [
+        "a,b", 'say "hi"', '"', "two\nlines", "crlf\r\nend", "cr\r", " padded ", " ", "", "Überland", "back\\slash"
+    ]
     names += ["#no comment", "\\N", "null", '""']
-    codes = [(f"{n:03d}", name) for n, name in enumerate(names)] + [("persona_code", "persona_name"), ("#1", "x"), ("", "")]
+    codes = [(f"{n:03d}", name) for n, name in enumerate(names)] + [
+        ("persona_code", "persona_name"), ("#1", "x"), ("", "")
+    ]
     csv_path = str(tmp_path / "codes.csv")
     frame("persona_code string, persona_name string", *codes).write.options(**CSV_OPTIONS).csv(csv_path)
     for _ in range(2):

@@ -1,13 +1,16 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.concurrency import concurrently
 from doorstep.storage import catalog
 from doorstep.storage.merge import insert_missing, upsert
-from doorstep.storage.scratch import materialize, shared_folder
+from doorstep.storage.scratch import materialize, shared_folder, short_lived_scratch
 from doorstep.storage.table import Layout, Table
 from tests.comparing import rows_of
 
@@ -122,6 +125,15 @@ def test_scratch_rows_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_its_own_rows_and_nothing_else(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (passing,) = concurrently(spark, materialize, [spark.range(3)])
+        written = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert all(file.exists() for file in written)
+    assert not any(file.exists() for file in written) and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,43 +8,50 @@ from pyspark.errors import StreamingQueryException
 
 from doorstep import Warehouse
 from doorstep.models.sql import CAMPAIGN_EXPOSURE
-from doorstep.sources.schemas import SCHEMAS
 from doorstep.storage import files
-from doorstep.storage.scratch import materialize
 from doorstep.streaming import sql
 from doorstep.streaming.conversions import ConversionMatch
 from doorstep.streaming.delivery import DeviceSessions, HourlyDelivery
 from doorstep.streaming.exposure import CampaignExposure
-from doorstep.streaming.feeds import read_stream
+from doorstep.streaming.feeds import read_stream, replay
 from doorstep.streaming.memberships import MembershipStatus, TaxonomySegments
 from tests.comparing import assert_matches_sql, rows_of
 from tests.feeds import NOON, ad, membership, messy_feeds, write_feed
 
 JOBS = {
-    HourlyDelivery: (["impressions"], sql.STREAM_HOURLY_DELIVERY, lambda w: []),
-    DeviceSessions: (["impressions"], sql.STREAM_DEVICE_SESSIONS, lambda w: []),
-    ConversionMatch: (["impressions", "conversions"], sql.STREAM_CONVERSION_MATCH, lambda w: []),
-    MembershipStatus: (["taxonomy_memberships"], sql.STREAM_MEMBERSHIP_STATUS, lambda w: []),
-    TaxonomySegments: (["taxonomy_memberships"], sql.STREAM_TAXONOMY_SEGMENTS, lambda w: [w.taxonomy(), w.bridge()]),
-    CampaignExposure: (["impressions"], CAMPAIGN_EXPOSURE, lambda w: map(materialize, [w.directory(), w.converted()])),
+    HourlyDelivery: sql.STREAM_HOURLY_DELIVERY,
+    DeviceSessions: sql.STREAM_DEVICE_SESSIONS,
+    ConversionMatch: sql.STREAM_CONVERSION_MATCH,
+    MembershipStatus: sql.STREAM_MEMBERSHIP_STATUS,
+    TaxonomySegments: sql.STREAM_TAXONOMY_SEGMENTS,
+    CampaignExposure: CAMPAIGN_EXPOSURE,
 }
 
 
+@pytest.fixture
+def apply_batch(warehouse_over):
+    def apply(job, *rows) -> None:
+        ((feed, columns),) = job.feeds.items()
+        job.apply(job.prepare(warehouse_over(**{feed: rows}).feed(feed).select(*columns)))
+
+    return apply
+
+
 @pytest.mark.parametrize("job_class", JOBS)
-def test_shuffled_deliveries_and_stops_around_publishing_change_nothing(spark, feeds, tmp_path, monkeypatch, job_class):
-    names, expected, static_inputs = JOBS[job_class]
+def test_disorder_and_stops_while_publishing_change_nothing(spark, feeds, tmp_path, monkeypatch, job_class):
     rows = messy_feeds(seed=5)
     location = feeds(**rows)
-    job = job_class(spark, str(tmp_path / "job"), *static_inputs(Warehouse.at(spark, location)))
+    job = job_class(Warehouse.at(spark, location), str(tmp_path / "job"))
 
     def deliver(number: int) -> None:
-        for name in names:
+        for name in job.feeds:
             (tmp_path / name).mkdir(exist_ok=True)
             redelivered = random.Random(number).sample(rows[name], 10)
             write_feed(tmp_path / name / f"{number}.parquet", name, rows[name][number::2] + redelivered)
 
     def catch_up():
-        return job.catch_up(*[read_stream(spark, str(tmp_path / name), name, 1) for name in names])
+        streams = [read_stream(spark, str(tmp_path / name), name, columns, 1) for name, columns in job.feeds.items()]
+        return job.catch_up(*streams)
 
     def catch_up_and_stop(after_publishing: bool) -> None:
         def create_json(session, file, content, create=files.create_json):
@@ -62,23 +69,30 @@ def test_shuffled_deliveries_and_stops_around_publishing_change_nothing(spark, f
     deliver(1)
     catch_up_and_stop(after_publishing=False)
     catch_up_and_stop(after_publishing=True)
-    assert assert_matches_sql(catch_up(), location, expected) > 0
+    assert assert_matches_sql(catch_up(), location, JOBS[job_class]) > 0
 
 
-def test_a_late_entry_unites_two_stored_sessions_across_midnight(spark, feeds, tmp_path):
+def test_a_late_entry_unites_two_stored_sessions_across_midnight(warehouse_over, apply_batch, tmp_path):
     midnight, gap = NOON.replace(hour=0), timedelta(minutes=30)
-    job = DeviceSessions(spark, str(tmp_path))
-    early = [ad("u1", device="d", at=midnight - gap), ad("u3", device="d", at=midnight + gap, campaign_id="other")]
-    for batch, sessions in ((early, 2), ([ad("u2", device="d", at=midnight)], 1)):
-        job.apply(job.prepare(Warehouse.at(spark, feeds(impressions=batch)).feed("impressions")))
-        assert job.read().count() == sessions
+    job = DeviceSessions(warehouse_over(), str(tmp_path))
+    apply_batch(job, ad("u1", device="d", at=midnight - gap), ad("u3", device="d", at=midnight + gap, campaign_id="b"))
+    assert job.read().count() == 2
+    apply_batch(job, ad("u2", device="d", at=midnight))
     assert rows_of(job.read()) == [("d", midnight - gap, midnight + gap, 3, 2)]
 
 
-def test_status_changes_show_while_they_wait_and_an_older_row_never_overrides(spark, frame, tmp_path):
-    job = MembershipStatus(spark, str(tmp_path), upsert_share=100)
+def test_status_changes_show_while_they_wait_and_an_older_row_never_overrides(warehouse_over, apply_batch, tmp_path):
+    job = MembershipStatus(warehouse_over(), str(tmp_path), upsert_share=100)
     for status, day in (("true", 2), ("false", 3), ("true", 1)):
-        batch = frame(SCHEMAS["taxonomy_memberships"], membership("a", 1, status=status, landed=date(2026, 3, day)))
-        job.apply(job.prepare(batch))
+        apply_batch(job, membership("a", 1, status=status, landed=date(2026, 3, day)))
     assert job.result.version().number == 1
     assert rows_of(job.read()) == [("a", "ip", 1, False, date(2026, 3, 1), date(2026, 3, 3))]
+
+
+def test_history_is_replayed_whole_and_in_order_of_arrival(warehouse_over, tmp_path):
+    log = [ad(f"u{day}", loaded_at=NOON + timedelta(days=day)) for day in (5, 0, 3, 1, 1)]
+    stream = replay(warehouse_over(impressions=log).sources, "impressions", ["unique_identifier"], batches=3)
+    batches = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([entry for (entry,) in rows_of(batch)]))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert batches == [["u0", "u1", "u1"], ["u3"], ["u5"]]
