@@ -13,16 +13,14 @@ SPEND_LEVEL_ORDER = ("Low", "Medium", "High", "Top")
 HOME_VALUE_ORDER = "ABCDEFGHIJKL"
 FINANCIAL_HEALTH_ORDER = "1234"
 
-# The supplier's way of saying that a spend is unknown.
-UNKNOWN_SPEND = 9_999_999
-
 
 def _rank(column: str, scale: Iterable[str]) -> Decoder:
     return coded({code: place for place, code in enumerate(scale, start=1)}, column)
 
 
 def _log_dollars(column: str) -> Decoder:
-    return Decoder(f"ln(nullif(try_cast({column} AS INT), {UNKNOWN_SPEND}) + 1D)", (column,))
+    """Anything but up to six digits is one of the supplier's ways of saying that the spend is unknown."""
+    return Decoder(f"IF({column} RLIKE '^[0-9]{{1,6}}$', log1p(int({column})), NULL)", (column,))
 
 
 def indicator_vectors(positions: str, size: int, output: str) -> CountVectorizerModel:

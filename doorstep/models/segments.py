@@ -11,6 +11,7 @@ from doorstep.operators.frames import union_all
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
+from doorstep.storage.scratch import materialize_large
 
 # Each audience source, with the feed and column that say which segments it has.
 SEGMENT_IDS = {
@@ -64,9 +65,10 @@ def device_members(audiences: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def build_lookup(segments: DataFrame, viewing: DataFrame, audiences: DataFrame, codes: DataFrame) -> DataFrame:
-    """The searchable dimension of all segments. Names are normalized only after repeats are removed."""
-    spellings = viewing.select("segment_id", "segment_name").distinct()
-    places = audiences.selectExpr("audience_name AS segment_id").distinct()
+    """The searchable dimension of all segments."""
+    # The few distinct names are set aside first, or Spark would move normalizing down to every feed row.
+    spellings = materialize_large(viewing.select("segment_id", "segment_name").distinct())
+    places = materialize_large(audiences.selectExpr("audience_name AS segment_id").distinct())
     personas = codes.selectExpr(
         "persona_code AS segment_id", "persona_name AS segment_name", "persona_name AS segment_description"
     )

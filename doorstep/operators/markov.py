@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from doorstep.operators.frames import local_frame
 from doorstep.storage.scratch import materialize
 
-# A dense matrix of this many states takes 8 MB.
-MAX_DENSE_STATES = 1000
+# A dense matrix of this many states takes 50 MB. Larger chains are solved with joins.
+MAX_DENSE_STATES = 2500
 NEGLIGIBLE = 1e-15
 
 
@@ -31,8 +31,8 @@ def success_through(steps: DataFrame, states: DataFrame, max_dense_states: int =
 def _by_inversion(steps: DataFrame, states: list) -> DataFrame:
     index = {row.state: place for place, row in enumerate(states)}
     chances = np.zeros((len(states), len(states)))
-    for source, target, p in steps.select("source", "target", "p").collect():
-        chances[index[source], index[target]] = p
+    cells = steps.toArrow().to_pandas()
+    chances[cells.source.map(index).to_numpy(int), cells.target.map(index).to_numpy(int)] = cells.p
     first = np.array([row.first for row in states], float)
     success = np.array([row.success for row in states], float)
     visits = np.linalg.inv(np.eye(len(states)) - chances)

@@ -13,8 +13,8 @@ from doorstep.storage.scratch import materialize
 def set_overlaps(rows: DataFrame, set_key: Sequence[str], member: str) -> DataFrame:
     """One row per two sets that share a member, from distinct (set, member) rows without nulls.
 
-    `a` and `b` are structs of a set's key columns and its `size`, with `a` the lesser; `shared` and
-    `jaccard` measure the overlap. The rows are read twice, so they should be stored.
+    `a` and `b` are structs of a set's key columns, `size` and `set_number`, with `a` the lesser;
+    `shared` and `jaccard` measure the overlap. The rows are read twice, so they should be stored.
 
     A household is in hundreds of segments, so a self-join would produce hundreds of rows for each row
     read. Here rows are shuffled once by member, each task intersects bitmaps of its own members, and
@@ -33,8 +33,8 @@ def set_overlaps(rows: DataFrame, set_key: Sequence[str], member: str) -> DataFr
         .agg(F.sum("shared").alias("shared"))
     )
     for end in ("low", "high"):
-        described = sets.select(F.col("set_number").alias(end), F.struct(*set_key, "size").alias(f"{end}_set"))
-        counts = counts.join(described, end)
+        described = sets.select(F.struct(*set_key, "size", "set_number").alias(f"{end}_set"))
+        counts = counts.join(described, F.col(end) == F.col(f"{end}_set.set_number"))
     return counts.selectExpr(
         "least(low_set, high_set) AS a",
         "greatest(low_set, high_set) AS b",

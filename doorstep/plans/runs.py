@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql.types import StructField, StructType
 
@@ -67,13 +69,13 @@ def checks_passed(results: Sequence[CheckResult]) -> bool:
 
 def check(warehouse: Warehouse, names: Sequence[str], *, expensive: bool = True) -> list[CheckResult]:
     """Run the declared checks of the named tables, optionally without the expensive ones."""
+    job = partial(_check_table, warehouse, expensive=expensive)
+    return list(chain.from_iterable(concurrently(warehouse.spark, job, names, warehouse.environment.threads)))
 
-    def check_table(name: str) -> list[CheckResult]:
-        rules = [rule for rule in SPECS[name].checks if expensive or not rule.expensive]
-        return run_checks(name, rules, warehouse.read)
 
-    per_table = concurrently(warehouse.spark, check_table, names, warehouse.environment.threads)
-    return [result for results in per_table for result in results]
+def _check_table(warehouse: Warehouse, name: str, expensive: bool) -> list[CheckResult]:
+    rules = [rule for rule in SPECS[name].checks if expensive or not rule.expensive]
+    return run_checks(name, rules, warehouse.read)
 
 
 def run(
@@ -108,15 +110,20 @@ def run(
         name_in_catalog(warehouse, spec.name)
         return finished_by
 
+    def check_once_built(name: str, built: Future) -> list[CheckResult]:
+        return [] if built.exception() else _check_table(warehouse, name, plan.expensive_checks)
+
+    # A job waits only for jobs that were submitted before it, so the pool can't lock up.
     builds: dict[str, Future] = {}
     with ThreadPoolExecutor(environment.threads) as pool:
         for name in names:
             inputs = {table: builds[table] for table in _upstream(name) if table in builds}
             builds[name] = submit(pool, spark, build, SPECS[name], inputs)
+        checking = [submit(pool, spark, check_once_built, name, builds[name]) for name in names if with_checks]
 
     errors = {name: future.exception() for name, future in builds.items() if future.exception()}
     finished = {name: future.result() for name, future in builds.items() if name not in errors}
-    results = check(warehouse, list(finished), expensive=plan.expensive_checks) if with_checks else []
+    results = [result for future in checking for result in future.result()]
     report = RunReport(run_id, attempt, finished, {name: str(error) for name, error in errors.items()}, results)
     outcome = {"finished": finished, "failed": report.failed, "checks": [result._asdict() for result in results]}
     files.create_json(spark, f"{log_folder}/attempt-{attempt}/report.json", outcome)

@@ -1,10 +1,10 @@
 """Mapping a second supplier's households to the warehouse's by the identities they share.
 
 A gateway has very many households in both graphs, and pairing them all would be quadratic. So
-identities are split in two. For ordinary ones, with few households on at least one side, pairs are
-counted directly, which is linear. For crowded ones, households with the same set of crowded identities
-form a circle; two circles' overlap holds for all their members and is worked out once. Both parts add
-up to the exact answer.
+identities are split in two. For ordinary ones, which cause a bounded number of pairs, pairs are counted
+directly. For crowded ones, households with the same set of crowded identities form a circle; two
+circles' overlap holds for all their members and is worked out once. Both parts add up to the exact
+answer.
 """
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,13 @@ from doorstep.storage.scratch import materialize, materialize_large
 OURS, THEIRS = "household_id", "second_hh_id"
 CIRCLES = {OURS: "our_circle", THEIRS: "their_circle"}
 
-# An identity is crowded if each graph gives it more households than this.
-CROWDED_ABOVE = 8
+# An identity is crowded if its pairs of households would outnumber its links by this many.
+CROWDED_FROM = 100_000
 
 
-def crosswalk(bridge: DataFrame, second_graph: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def crosswalk(bridge: DataFrame, second_graph: DataFrame, crowded_from: int = CROWDED_FROM) -> DataFrame:
     """Each second household's best match, how many candidates it had, and whether the choice is mutual."""
-    links = _links_of_common_identities(bridge, second_graph, crowded_above)
+    links = _links_of_common_identities(bridge, second_graph, crowded_from)
     sides = {side: links.filter(F.col(side).isNotNull()).select(*IDENTITY, side, "is_crowded") for side in CIRCLES}
     members = {
         side: rows.filter("is_crowded").groupBy(side).agg(set_fingerprint(*IDENTITY).alias(CIRCLES[side]))
@@ -64,13 +64,16 @@ def crosswalk(bridge: DataFrame, second_graph: DataFrame, crowded_above: int = C
     return forward.join(backward, [THEIRS, OURS], "left").fillna({"is_mutual": False})
 
 
-def _links_of_common_identities(bridge: DataFrame, second_graph: DataFrame, crowded_above: int) -> DataFrame:
+def _links_of_common_identities(bridge: DataFrame, second_graph: DataFrame, crowded_from: int) -> DataFrame:
     """Both graphs' links, one household id filled on each row, for the identities that both know."""
     ours = bridge.filter("identity IS NOT NULL").select(*IDENTITY, OURS)
     links = materialize_large(union_all([ours, second_graph_links(second_graph).distinct()]))
-    lesser_side = F.least(F.count(OURS), F.count(THEIRS))
-    common = links.groupBy(*IDENTITY).agg(lesser_side.alias("lesser_side")).filter("lesser_side > 0")
-    marked = common.selectExpr(*IDENTITY, f"lesser_side > {crowded_above} AS is_crowded")
+    marked = (
+        links.groupBy(*IDENTITY)
+        .agg(F.count(OURS).alias("ours"), F.count(THEIRS).alias("theirs"))
+        .filter("ours > 0 AND theirs > 0")
+        .selectExpr(*IDENTITY, f"(ours - 1D) * (theirs - 1D) >= {crowded_from} AS is_crowded")
+    )
     return materialize(skew_join(links, marked, IDENTITY, spread_by=[OURS, THEIRS]))
 
 
@@ -79,9 +82,9 @@ def _circle_pairs(sides: dict[str, DataFrame], members: dict[str, DataFrame]) ->
 
     def identities_of_circles(side: str) -> DataFrame:
         links = skew_join(sides[side].filter("is_crowded"), members[side], [side], spread_by=["identity"])
-        return links.groupBy(CIRCLES[side], *IDENTITY).agg(
-            F.count("*").alias(f"{side}_count"), F.min(side).alias(f"{side}_least")
-        )
+        summary = F.count("*").alias(f"{side}_count"), F.min(side).alias(f"{side}_least")
+        return links.groupBy(CIRCLES[side], *IDENTITY).agg(*summary)
 
-    meetings = identities_of_circles(OURS).join(identities_of_circles(THEIRS), list(IDENTITY)).drop(*IDENTITY)
+    ours, theirs = materialize_large(identities_of_circles(OURS)), identities_of_circles(THEIRS)
+    meetings = skew_join(ours, theirs, IDENTITY, spread_by=[CIRCLES[OURS]]).drop(*IDENTITY)
     return materialize(meetings.groupBy(*meetings.columns).agg(F.count("*").alias("overlap")))

@@ -39,6 +39,7 @@ def top_affinities(members: DataFrame, spine: DataFrame, limit: int) -> DataFram
     """For every segment, the segments that overlap it most by Jaccard similarity."""
     pairs = set_overlaps(in_segments(members), SEGMENT, "household_id")
     directed = pairs.selectExpr("stack(2, a, b, b, a) AS (own, other)", "shared", "jaccard").selectExpr(
+        "own.set_number",
         "own.segment_source",
         "own.segment_id",
         "other.segment_source AS other_source",
@@ -47,7 +48,8 @@ def top_affinities(members: DataFrame, spine: DataFrame, limit: int) -> DataFram
         "jaccard",
         "double(own.size) * other.size AS size_product",
     )
-    closest = top_per_group(directed, SEGMENT, [F.desc("jaccard"), "other_source", "other_id"], limit, "affinity_rank")
+    closest_first = [F.desc("jaccard"), "other_source", "other_id"]
+    closest = top_per_group(directed, ["set_number"], closest_first, limit, "affinity_rank")
     lift = F.col("shared_households").cast("double") * row_count(spine) / F.col("size_product")
     return closest.select(
         *SEGMENT, "affinity_rank", "other_source", "other_id", "shared_households", "jaccard", lift.alias("lift")

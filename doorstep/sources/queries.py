@@ -1,13 +1,12 @@
 """Landing a delivery, as a job on the feeds at a location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.environment import Location
 from doorstep.operators.frames import union_tagged
 from doorstep.plans.tables import SPECS, feeds_of
 from doorstep.plans.warehouse import Warehouse
-from doorstep.quality.profiling import fill_measures
+from doorstep.quality.profiling import fill_counts, fill_totals
 from doorstep.sources.landing import land
 from doorstep.sources.reader import LANDED_PARTITIONS
 from doorstep.storage.scratch import scratch_location
@@ -19,8 +18,7 @@ def source_landing(spark: SparkSession, location: Location) -> DataFrame:
     landed = land(Warehouse.at(spark, location).sources, feeds, scratch_location(spark, "landing"))
 
     def slices(name: str) -> DataFrame:
-        rows = landed.read(name)
-        partition = F.expr(f"string({LANDED_PARTITIONS.get(name, 'NULL')})").alias("slice")
-        return rows.groupBy(partition).agg(*map(F.expr, fill_measures(rows)))
+        counts = fill_counts(landed.read(name), f"string({LANDED_PARTITIONS.get(name, 'NULL')}) AS slice")
+        return counts.groupBy("slice").agg(*fill_totals())
 
     return union_tagged({name: slices(name) for name in feeds}, "table_name")

@@ -143,13 +143,13 @@ class Table:
     def write(self, rows: DataFrame) -> Version:
         """Write rows to a fresh folder. Readers see nothing of them until they are published."""
         load = f"{LOAD_COLUMN}=v{uuid.uuid4().hex}"
-        path = f"{self.data_location}/{load}"
-        writer = self.layout.arrange(rows).write.format(self.layout.file_format).options(**self.layout.options)
-        if not self.layout.partition_by:
-            writer.save(path)
-            return Version(rows.schema, (load,))
-        writer.partitionBy(self.layout.partition_by).save(path)
-        return Version(rows.schema, tuple(f"{load}/{name}" for name in files.list_names(self.spark, path)))
+        self.layout.arrange(rows).write.save(
+            f"{self.data_location}/{load}",
+            self.layout.file_format,
+            partitionBy=self.layout.partition_by,
+            **self.layout.options,
+        )
+        return Version(rows.schema, self._folders_of(load))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -176,12 +176,21 @@ class Table:
         self._publish(base.number + 1, base.schema, kept + [f for written in added for f in written.folders])
 
     def stale_folders(self, versions_kept: int = 2) -> list[str]:
-        """Loads that none of the newest versions uses: superseded ones, and those of stopped jobs."""
+        """Folders that none of the newest versions uses: superseded ones, and those of stopped jobs."""
+        if versions_kept < 1:
+            raise ValueError("the newest version must be kept")
         latest = self._latest_number()
         recent = [self.version(number) for number in range(max(1, latest - versions_kept + 1), latest + 1)]
-        used = {folder.partition("/")[0] for version in recent for folder in version.folders}
-        loads = files.list_names(self.spark, self.data_location)
-        return [f"{self.data_location}/{load}" for load in loads if load not in used]
+        used = {folder for version in recent for folder in version.folders}
+        used_loads = {folder.partition("/")[0] for folder in used}
+        stale = set(files.list_names(self.spark, self.data_location)) - used_loads
+        stale |= {folder for load in used_loads for folder in self._folders_of(load)} - used
+        return [f"{self.data_location}/{folder}" for folder in sorted(stale)]
+
+    def _folders_of(self, load: str) -> tuple[str, ...]:
+        if not self.layout.partition_by:
+            return (load,)
+        return tuple(f"{load}/{name}" for name in files.list_names(self.spark, f"{self.data_location}/{load}"))
 
     def _publish(self, number: int, schema: StructType, folders: Sequence[str]) -> None:
         columns = [

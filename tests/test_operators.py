@@ -112,7 +112,8 @@ def test_oversized_bitmaps_are_split_by_member(monkeypatch):
 def test_set_overlaps_skip_disjoint_sets_and_order_each_pair(session):
     sets = {"z": range(200), "a": range(150, 250), "alone": [999]}
     rows = local_frame(session, [(name, m) for name, members in sets.items() for m in members], "name string, id int")
-    assert rows_of(set_overlaps(rows, ["name"], "id")) == [(("a", 100), ("z", 200), 50, 0.2)]
+    overlaps = set_overlaps(rows, ["name"], "id").select("a.name", "a.size", "b.name", "b.size", "shared", "jaccard")
+    assert rows_of(overlaps) == [("a", 100, "z", 200, 50, 0.2)]
 
 
 @settings(deadline=None, database=None)

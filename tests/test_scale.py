@@ -46,11 +46,11 @@ def test_nothing_is_broadcast_unless_its_size_was_checked(spark, large_spark, ca
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcasts
 
 
-@pytest.mark.parametrize("crowded_above", [0, 1])
-def test_crosswalk_is_exact_wherever_the_line_to_crowded_identities_is_drawn(spark, feeds, crowded_above):
+@pytest.mark.parametrize("crowded_from", [0, 4])
+def test_crosswalk_is_exact_wherever_the_line_to_crowded_identities_is_drawn(large_spark, feeds, crowded_from):
     location = feeds(**messy_feeds(seed=4))
-    warehouse = Warehouse.at(spark, location)
-    mapping = crosswalk(warehouse.bridge(), warehouse.feed("second_id_graph"), crowded_above)
+    warehouse = Warehouse.at(large_spark, location)
+    mapping = crosswalk(warehouse.bridge(), warehouse.feed("second_id_graph"), crowded_from)
     assert_matches_sql(mapping, location, GRAPH_HOUSEHOLD_CROSSWALK)
 
 

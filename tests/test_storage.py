@@ -60,6 +60,7 @@ def test_replaced_partitions_vanish_even_without_new_rows(table, frame):
     table.replace_partitions(frame(DATED, (4, TUE, "d")), [TUE, WED])
     assert rows_of(table.read()) == [(1, MON, "a"), (4, TUE, "d")]
     assert table.version().days == [MON, TUE]
+    assert [Path(folder).name for folder in table.stale_folders(1)] == [f"day={TUE}", f"day={WED}"]
 
 
 def test_upsert_moves_a_row_and_rewrites_only_the_partition_that_loses_it(table, frame):
