@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.identities import ID_TYPES, match_type
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.skew import skew_join
 
 IDENTITY = ("identity", "id_type")
@@ -27,6 +28,11 @@ def match_keys(bridge: DataFrame) -> DataFrame:
     return links.select(match_type("id_type").alias("match_type"), "identity", "household_id")
 
 
+def for_identities_in(known: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The bridge, or anything else by `identity`, cut down to about what some columns of a batch can match."""
+    return narrowed_to(known, rows.select(F.explode(F.array(*columns)).alias("identity")), ["identity"])
+
+
 def spread_to_households(labels: DataFrame, bridge: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each labelled identity's rows to all its households.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.identities import DEVICE, IP
-from doorstep.models.bridge import MATCH_KEY, match_keys, spread_to_households
+from doorstep.models.bridge import MATCH_KEY, for_identities_in, match_keys, spread_to_households
 from doorstep.operators.frames import first_per_group, select_named
 from doorstep.operators.skew import skew_join
 from doorstep.sources.schemas import IMPRESSIONS
@@ -52,15 +52,18 @@ def household_directory(bridge: DataFrame, spine: DataFrame) -> DataFrame:
     states = spine.select("household_id", "state")
     located = skew_join(match_keys(bridge), states, ["household_id"], "left", spread_by=["identity"])
     per_state = located.groupBy(*MATCH_KEY, "state").agg(F.min("household_id").alias("household_id"))
+    # One entry per state at most, however many households the identity has.
+    entries = F.expr("collect_list(struct(state, household_id)) FILTER (WHERE state IS NOT NULL)")
     return per_state.groupBy(*MATCH_KEY).agg(
-        F.min("household_id").alias("least_household"),
-        # One entry per state at most, however many households the identity has.
-        F.expr("map_from_entries(collect_list(struct(state, household_id)) FILTER (WHERE state IS NOT NULL))").alias(
-            "least_in_state"
-        ),
+        F.min("household_id").alias("least_household"), F.map_from_entries(entries).alias("least_in_state")
     )
 
 
+def directory_for(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """The part of the directory that a few days of the log need."""
+    return for_identities_in(directory, log, "ip_address", "device_id")
+
+
 def best_households(log: DataFrame, directory: DataFrame, how: str = "inner") -> DataFrame:
     """For each log entry, the best household of its IP and the best of its device: up to two rows."""
     probes = log.filter("transaction_id IS NOT NULL").selectExpr("*", PROBES)
@@ -98,6 +101,7 @@ def with_conversion_identity(
 def resolve_conversions(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
     """One row per converting household and campaign: a device match first, then the least supplier id."""
     reported = conversions.select("maid", "ip", "campaign_id", "conversion_campaign_id")
+    bridge = for_identities_in(bridge, reported, "maid", "ip")
     located = with_conversion_identity(reported, bridge)
     preference = [F.col("match_type") != DEVICE, F.asc_nulls_first("conversion_campaign_id")]
     per_identity = first_per_group(located.drop("maid", "ip"), [*MATCH_KEY, "campaign_id"], preference)

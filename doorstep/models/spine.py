@@ -1,6 +1,6 @@
 """The household spine: one row per household, with the wide consumer file decoded into analyst columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -95,8 +95,16 @@ def with_attributes(households: DataFrame, consumers: DataFrame, attributes: Map
     return joined.selectExpr(*households.columns, *completed)
 
 
-def build_spine(persons: DataFrame, consumers: DataFrame, run_time: datetime) -> DataFrame:
+def build_spine(
+    persons: DataFrame, consumers: DataFrame, run_time: datetime, columns: Sequence[str] = COLUMNS
+) -> DataFrame:
+    """The spine, or some of its columns. Only the attributes among them are decoded."""
+    attributes = {name: ATTRIBUTES[name] for name in columns if name in ATTRIBUTES}
+    households = with_attributes(persons, consumers, attributes) if attributes else persons
     moment = as_utc(run_time)
-    stamps = {"partition_date": F.lit(moment.date()), "updated_at": F.lit(moment)}
-    described = with_attributes(persons, consumers, ATTRIBUTES)
-    return described.withColumns({"hh_group_id": F.col("household_id"), **stamps}).selectExpr(*COLUMNS)
+    others = {
+        "hh_group_id": "household_id",
+        "partition_date": f"DATE '{moment.date()}'",
+        "updated_at": f"TIMESTAMP '{moment.isoformat()}'",
+    }
+    return households.selectExpr(*[f"{others[name]} AS {name}" if name in others else name for name in columns])

@@ -1,6 +1,5 @@
 """Keeping the stored exposure table current: daily loads, backfills and late conversions."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,11 @@ from doorstep.models.exposure import (
     DECIDING_COLUMNS,
     build_exposure,
     complete_exposures,
+    directory_for,
     flag_conversions,
     resolve_impressions,
 )
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.sizing import is_small
 from doorstep.storage.merge import partitions_in, upsert
 from doorstep.storage.scratch import materialize
@@ -32,8 +33,9 @@ def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted:
     if table.exists():
         days = table.version().days
         log = log.filter(F.col("event_date") > F.lit(days[-1]) if days else F.lit(False))
+        directory = directory_for(log, directory)
         if not is_small(log) and len(partitions_in(table, log)) <= FEW_DAYS:
-            table = replace(table, layout=replace(table.layout, gather=False))
+            table = table.without_gathering()
     upsert(table, build_exposure(log, directory, converted), ["transaction_id", "household_id"])
 
 
@@ -43,8 +45,8 @@ def backfill(table: Table, log: DataFrame, directory: DataFrame, converted: Data
     days = table.version().days
     reloaded = [day for day in days if day >= first_date]
     settled = table.read(partitions=set(days) - set(reloaded)).select("transaction_id")
-    resolved = resolve_impressions(log.select(*DECIDING_COLUMNS), directory)
-    unsettled = resolved.join(settled, "transaction_id", "left_anti")
+    resolved = resolve_impressions(log.select(*DECIDING_COLUMNS), directory_for(log, directory))
+    unsettled = resolved.join(narrowed_to(settled, log, ["transaction_id"]), "transaction_id", "left_anti")
     table.replace_partitions(complete_exposures(unsettled, log, converted), reloaded)
 
 

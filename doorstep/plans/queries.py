@@ -91,7 +91,7 @@ def monthly_run(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.one_off(spark, location, in_catalog=True)
     run(warehouse, "monthly")
     published = {name: spark.table(f"{warehouse.environment.database}.{name}") for name in scheduled(MONTHLY)}
-    return measure_tables(published, "max(partition_date) AS partition_date")
+    return measure_tables(published, "partition_date")
 
 
 def _after_first_night(spark: SparkSession, location: Location, day: date, with_checks: bool) -> Warehouse:

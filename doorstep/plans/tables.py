@@ -71,7 +71,7 @@ def _profile(name: str, key: str, build: Callable[[Warehouse], DataFrame], feeds
 
 def _consumer_profile(name: str, attributes: dict) -> TableSpec:
     def build(w: Warehouse) -> DataFrame:
-        return profiles.build_consumer_profile(w.read("household_spine"), w.feed("consumer_attributes"), attributes)
+        return profiles.build_consumer_profile(w.spine("partition_date"), w.feed("consumer_attributes"), attributes)
 
     return _profile(name, "household_id", build, ["consumer_attributes"])
 

@@ -114,12 +114,10 @@ class Warehouse:
 
     def spine(self, *attributes: str) -> DataFrame:
         """`household_id`, `luid` and the named attributes of every household."""
+        columns = ["household_id", "luid", *attributes]
         if self.is_stored("household_spine"):
-            return self.read("household_spine").select("household_id", "luid", *attributes)
-        if not attributes:
-            return self.persons()
-        decoders = {name: spine.ATTRIBUTES[name] for name in attributes}
-        return spine.with_attributes(self.persons(), self.feed("consumer_attributes"), decoders)
+            return self.read("household_spine").select(*columns)
+        return spine.build_spine(self.persons(), self.feed("consumer_attributes"), self.run_time, columns)
 
     def bridge(self) -> DataFrame:
         """The links between identities and households."""

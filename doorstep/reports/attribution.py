@@ -14,7 +14,7 @@ from doorstep.concurrency import concurrently
 from doorstep.functions.identities import is_specific
 from doorstep.functions.measures import total, totals
 from doorstep.functions.times import DAY, SECOND
-from doorstep.models.bridge import MATCH_KEY, match_keys, spread_to_households
+from doorstep.models.bridge import MATCH_KEY, for_identities_in, match_keys, spread_to_households
 from doorstep.models.exposure import REACH, with_conversion_identity
 from doorstep.operators.frames import union_all
 from doorstep.operators.markov import success_through
@@ -52,6 +52,7 @@ def build_timelines(exposure: DataFrame, conversions: DataFrame, bridge: DataFra
     usable = conversions.filter("campaign_id IS NOT NULL AND conversion_time IS NOT NULL").select(
         *CONVERSION, *[F.when(is_specific(name), F.col(name)).alias(f"usable_{name}") for name in ("maid", "ip")]
     )
+    bridge = for_identities_in(bridge, usable, "usable_maid", "usable_ip")
     located = with_conversion_identity(usable, bridge, "usable_maid", "usable_ip")
     distinct, ads = concurrently(
         exposure.sparkSession,

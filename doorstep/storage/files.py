@@ -21,6 +21,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last file that matches a pattern, found without fetching all the others."""
+    system, path = _resolve(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def read_json(spark: SparkSession, file: str) -> Any:
     system, path = _resolve(spark, file)
     stream = system.open(path)

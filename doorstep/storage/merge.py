@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doorstep.operators.frames import select_named
+from doorstep.operators.narrowing import narrowed_to
+from doorstep.operators.sizing import broadcast_if_small, is_small
+from doorstep.storage.scratch import materialize, materialize_large
 from doorstep.storage.table import Table
 
 
@@ -13,10 +16,17 @@ def partitions_in(table: Table, rows: DataFrame) -> list:
     return [row[0] for row in rows.select(table.layout.partition_by).distinct().collect()]
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Add the rows whose key the table lacks. Stored rows never change. Keys are unique and not null."""
+def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], *, is_increment: bool = False) -> None:
+    """Add the rows whose key the table lacks. Stored rows never change. Keys are unique and not null.
+
+    If the batch is an increment and not a whole snapshot, most stored keys needn't be shuffled.
+    """
     if table.exists():
-        batch = batch.join(table.read().select(*key), list(key), "left_anti")
+        stored = table.read().select(*key)
+        if is_increment:
+            batch = materialize_large(batch)
+            stored = narrowed_to(stored, batch, key)
+        batch = batch.join(stored, list(key), "left_anti")
     table.append(batch)
 
 
@@ -31,8 +41,12 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     base = table.version()
     added = [table.write(select_named(batch, base.schema.names))]
     new_keys = table.read(added[0]).select(*key)
-    losing = partitions_in(table, table.read(base).join(new_keys, list(key), "left_semi"))
+    stored_keys = narrowed_to(table.read(base).select(*key, table.layout.partition_by), new_keys, key)
+    replaced = materialize(stored_keys.join(new_keys, list(key), "left_semi"))
+    losing = partitions_in(table, replaced)
     if losing:
-        survivors = table.read(base, losing).join(new_keys, list(key), "left_anti")
-        added.append(table.write(select_named(survivors, base.schema.names)))
+        survivors = table.read(base, losing).join(broadcast_if_small(replaced), list(key), "left_anti")
+        # Usually few rows are replaced, and the survivors then go from file to file without a shuffle.
+        target = table.without_gathering() if is_small(replaced) else table
+        added.append(target.write(select_named(survivors, base.schema.names)))
     table.amend(base, added, losing)

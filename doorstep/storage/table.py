@@ -105,6 +105,10 @@ class Table:
         """The same table, recording these notes too."""
         return dataclasses.replace(self, notes={**self.notes, **notes})
 
+    def without_gathering(self) -> "Table":
+        """The same table, for rows of which each task holds only a few partitions anyway."""
+        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, gather=False))
+
     def exists(self) -> bool:
         return self._latest_number() > 0
 
@@ -201,8 +205,8 @@ class Table:
         files.create_json(self.spark, self._record_path(number), record)
 
     def _latest_number(self) -> int:
-        names = files.list_names(self.spark, f"{self.location}/versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = files.last_name(self.spark, f"{self.location}/versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _record_path(self, number: int) -> str:
         return f"{self.location}/versions/{number:08d}.json"

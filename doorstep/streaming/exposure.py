@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from doorstep.concurrency import concurrently
-from doorstep.models.exposure import DECIDING_COLUMNS, LOG_COLUMNS, complete_exposures, resolve_impressions
+from doorstep.models import exposure
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.plans.warehouse import Warehouse
 from doorstep.storage.merge import upsert
 from doorstep.storage.scratch import materialize
@@ -18,7 +19,7 @@ class CampaignExposure(StreamJob):
     it even under another household or date. Households and conversions are those of the job's start.
     """
 
-    feeds = {"impressions": LOG_COLUMNS}
+    feeds = {"impressions": exposure.LOG_COLUMNS}
     layout = Layout(partition_by="event_date")
 
     def __init__(self, warehouse: Warehouse, location: str) -> None:
@@ -31,14 +32,17 @@ class CampaignExposure(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         # A batch can't be read by column, so its few deciding columns are taken out once.
-        entries = materialize(batch.select(*DECIDING_COLUMNS))
-        upsert(self.result, complete_exposures(self._new_winners(entries), batch, self.converted), ["transaction_id"])
+        entries = materialize(batch.select(*exposure.DECIDING_COLUMNS))
+        rows = exposure.complete_exposures(self._new_winners(entries), batch, self.converted)
+        upsert(self.result, rows, ["transaction_id"])
 
     def _new_winners(self, entries: DataFrame) -> DataFrame:
         if not self.result.exists():
-            return resolve_impressions(entries, self.directory)
+            return self._resolve(entries)
         contested = entries.select("transaction_id").distinct()
-        stored = self.result.read().select(*DECIDING_COLUMNS)
+        stored = narrowed_to(self.result.read().select(*exposure.DECIDING_COLUMNS), entries, ["transaction_id"])
         holders = materialize(stored.join(contested, "transaction_id", "left_semi"))
-        winners = resolve_impressions(entries.unionByName(holders), self.directory)
-        return winners.join(holders, "unique_identifier", "left_anti")
+        return self._resolve(entries.unionByName(holders)).join(holders, "unique_identifier", "left_anti")
+
+    def _resolve(self, entries: DataFrame) -> DataFrame:
+        return exposure.resolve_impressions(entries, exposure.directory_for(entries, self.directory))

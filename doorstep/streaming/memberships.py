@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models import taxonomy
+from doorstep.models.bridge import for_identities_in
 from doorstep.operators.sizing import input_bytes
 from doorstep.plans.tables import MEMBERSHIP_KEY
 from doorstep.plans.warehouse import Warehouse
@@ -27,7 +28,8 @@ class TaxonomySegments(StreamJob):
         return feed.filter(taxonomy.IS_ACTIVE)
 
     def apply(self, batch: DataFrame) -> None:
-        insert_missing(self.result, taxonomy.resolve_memberships(batch, self.segments, self.bridge), MEMBERSHIP_KEY)
+        pairs = taxonomy.resolve_memberships(batch, self.segments, for_identities_in(self.bridge, batch, "identity"))
+        insert_missing(self.result, pairs, MEMBERSHIP_KEY, is_increment=True)
 
 
 class MembershipStatus(StreamJob):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from doorstep.operators import components, kernels
+from doorstep.operators import components, kernels, narrowing
 from doorstep.operators.frames import local_frame
 from doorstep.operators.markov import success_through
 from doorstep.operators.overlap import set_overlaps
@@ -57,6 +57,15 @@ def test_salting_refuses_joins_that_keep_the_copied_side(frame):
         skew_join(frame("key int"), frame("key int"), ["key"], "full")
 
 
+@pytest.mark.parametrize("filter_words, most_kept", [(1024, 7_500), (1, 100_000)])
+def test_narrowing_keeps_every_wanted_key_however_full_the_filter(large_spark, monkeypatch, filter_words, most_kept):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", filter_words)
+    rows = large_spark.range(100_000).selectExpr("string(id) AS key", "id % 20 = 0 AS is_wanted")
+    narrowed = narrowing.narrowed_to(rows, rows.filter("is_wanted"), ["key"])
+    kept, wanted = narrowed.selectExpr("count(*)", "count_if(is_wanted)").first()
+    assert wanted == 5_000 and kept <= most_kept
+
+
 @pytest.mark.parametrize("combine, reduce", [(F.sum, sum), (F.max, max)])
 def test_running_aggregates_equal_brute_force(session, combine, reduce):
     rng = random.Random(1)

@@ -47,6 +47,13 @@ def test_unpublished_and_superseded_folders_are_invisible_and_listed_as_stale(ta
     assert [len(table.stale_folders(versions_kept)) for versions_kept in (1, 2)] == [2, 1]
 
 
+def test_the_newest_of_many_versions_is_found(table, frame):
+    table.replace(frame(DATED))
+    for _ in range(25):
+        table.amend(table.version(), [])
+    assert table.version().number == 26
+
+
 def test_the_slower_of_two_writers_is_refused(table, frame):
     table.replace(frame(DATED, (1, MON, "a")))
     base = table.version()
