@@ -8,9 +8,10 @@ from dataclasses import dataclass
 class Environment:
     """Where a warehouse reads and writes, and how its consumers address it.
 
-    Without a `database` nothing is named in the Spark catalog. With a `landing_location`, jobs read the
-    feeds as they were landed there and not as they were delivered. `household_column` and `group_column`
-    are the id column names that consumers expect. `threads` is how many tables a run builds at once.
+    `source_location` is a folder, or 'catalog:<database>' for feeds that are catalog tables. With a
+    `landing_location`, jobs read the feeds as they were landed there and not as they were delivered.
+    With a `database`, tables are named in the Spark catalog, where their id columns are called
+    `household_column` and `group_column`. `threads` is how many tables a run builds at once.
     """
 
     source_location: str

@@ -8,10 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql.types import StructField, StructType
-
 from doorstep.concurrency import concurrently, submit
-from doorstep.functions.sql_text import quoted
 from doorstep.plans import documentation
 from doorstep.plans.tables import MONTHLY, NIGHTLY, SPECS, TableSpec, ViewSpec, scheduled
 from doorstep.plans.warehouse import Warehouse
@@ -158,18 +155,17 @@ def _publish_table(warehouse: Warehouse, spec: TableSpec, full_refresh: bool, ru
 def name_in_catalog(warehouse: Warehouse, name: str) -> None:
     """Make a table's newest version, or a view, available to SQL if the environment has a database."""
     spark, environment, spec = warehouse.spark, warehouse.environment, SPECS[name]
-    if not environment.database:
+    database = environment.database
+    if not database:
         return
-    catalog.create_database(spark, environment.database, f"{environment.target_location}/catalog")
+    catalog.create_database(spark, database, f"{environment.target_location}/catalog")
     if isinstance(spec, TableSpec):
-        return catalog.register(warehouse.table(name), environment.database, name)
-
-    (table,) = spec.reads
-    table_name, view_name = (f"{quoted(environment.database)}.{quoted(short)}" for short in (table, name))
-    if not spark.catalog.tableExists(table_name):
-        name_in_catalog(warehouse, table)
-    query = spec.sql(environment).format(table=table_name)
-    notes = documentation.column_notes(table)
-    notes |= {renamed: notes[stored] for stored, renamed in environment.id_names.items()}
-    schema = StructType([StructField(c.name, c.dataType, True, notes[c.name]) for c in spark.sql(query).schema])
-    catalog.create_view(spark, view_name, query, schema, documentation.table_notes(name))
+        catalog.register(warehouse.table(name), database, name, environment.id_names)
+        return
+
+    table = catalog.qualified(database, spec.table)
+    if not spark.catalog.tableExists(table):
+        name_in_catalog(warehouse, spec.table)
+    columns = {column.name: column.metadata for column in warehouse.read(name).schema}
+    notes = documentation.table_notes(name)
+    catalog.create_view(spark, catalog.qualified(database, name), spec.sql.format(table=table), notes, columns)

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, ClassVar
 
 from pyspark.sql import DataFrame
 
-from doorstep.environment import Environment
 from doorstep.functions.identities import ID_TYPES
-from doorstep.functions.sql_text import quoted
 from doorstep.models import bridge, exposure, profiles, segments, spine, taxonomy
 from doorstep.plans.exposure_loads import load_new_days
 from doorstep.quality.checks import WARN, Check, accepted_range, accepted_values, not_null, relationships, unique
@@ -47,14 +45,19 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class ViewSpec:
-    """A named query that copies no data. Its SQL says `{table}` for the one table that it reads."""
+    """A named query that copies no data. Its SQL says `{table}` for the table as consumers see it."""
 
     name: str
     cadence: str
-    sql: Callable[[Environment], str]
-    reads: Sequence[str]
-    feeds: Sequence[str] = ()
-    checks: Sequence[Check] = ()
+    table: str
+    sql: str
+
+    feeds: ClassVar[Sequence[str]] = ()
+    checks: ClassVar[Sequence[Check]] = ()
+
+    @property
+    def reads(self) -> Sequence[str]:
+        return (self.table,)
 
 
 def _profile(name: str, key: str, build: Callable[[Warehouse], DataFrame], feeds: Sequence[str] = ()) -> TableSpec:
@@ -90,12 +93,6 @@ def _memberships(id_type: str) -> TableSpec:
     )
 
 
-def _spine_for_consumers(environment: Environment) -> str:
-    names = environment.id_names
-    columns = [f"{name} AS {quoted(names[name])}" if name in names else name for name in spine.COLUMNS]
-    return f"SELECT {', '.join(columns)} FROM {{table}}"
-
-
 # Every entry comes after those that it reads.
 _SPECS = [
     TableSpec(
@@ -191,12 +188,12 @@ _SPECS = [
         feeds=["taxonomy_memberships"],
         reads=["identity_bridge"],
     ),
-    ViewSpec("spine_compatibility_view", MONTHLY, _spine_for_consumers, reads=["household_spine"]),
+    ViewSpec("spine_compatibility_view", MONTHLY, "household_spine", "SELECT * FROM {table}"),
     ViewSpec(
         "taxonomy_categories",
         NIGHTLY,
-        lambda _: "SELECT category FROM {table} WHERE record_type = 'segment' GROUP BY category ORDER BY category",
-        reads=["taxonomy_metadata"],
+        "taxonomy_metadata",
+        "SELECT category FROM {table} WHERE record_type = 'segment' GROUP BY category ORDER BY category",
     ),
 ]
 

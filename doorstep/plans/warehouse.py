@@ -89,7 +89,7 @@ class Warehouse:
         """All rows and columns of a table or view."""
         spec = SPECS[name]
         if isinstance(spec, ViewSpec):
-            return self.spark.sql(spec.sql(self.environment), table=self.read(spec.reads[0]))
+            return self.spark.sql(spec.sql, table=self.read_for_consumers(spec.table))
         return self.table(name).read() if self.is_stored(name) else spec.build(self)
 
     def reusable(self, name: str) -> DataFrame:

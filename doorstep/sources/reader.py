@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType
 
 from doorstep.functions.times import as_utc
 from doorstep.session import apply_defaults
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from doorstep.storage.table import Layout, Table
 
+CATALOG_PREFIX = "catalog:"
+
 # Landed feeds are partitioned by the column that their jobs select on.
 LANDED_PARTITIONS = {"impressions": "event_date", "taxonomy_memberships": "id_type"}
 
@@ -27,7 +29,7 @@ def landed_table(spark: SparkSession, location: str, name: str) -> Table:
 
 @dataclass(frozen=True)
 class Sources:
-    """The feeds at a location: each either as delivered or as a landed table."""
+    """The feeds at a location: delivered files, landed tables, or with 'catalog:<database>' catalog tables."""
 
     spark: SparkSession
     location: str
@@ -36,32 +38,30 @@ class Sources:
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
+    def path(self, name: str) -> str:
+        """The file or folder that a feed is delivered as."""
+        return f"{self.location}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
+        """A feed's declared columns. Timestamps without a zone are taken as UTC."""
         if name in self.overrides:
             return self.overrides[name]
+        if self.location.startswith(CATALOG_PREFIX):
+            return self._from_catalog(name)
         landed = landed_table(self.spark, self.location, name)
         return landed.read() if landed.exists() else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def verify(self, name: str) -> None:
         """Fail if the feed doesn't match its declaration. Parquet would read a missing column as nulls."""
-        if name in self.overrides or landed_table(self.spark, self.location, name).exists():
-            delivered = self.read(name).schema
-        else:
-            delivered = self.spark.read.parquet(self.path(name)).schema
-        # Timestamps without a zone are UTC.
-        types = {c.name.lower(): TimestampType() if c.dataType == TimestampNTZType() else c.dataType for c in delivered}
-        problems = [
-            f"{column.name} is {types[column.name].simpleString()}, not {column.dataType.simpleString()}"
-            if column.name in types
-            else f"{column.name} is missing"
-            for column in SCHEMAS[name]
-            if types.get(column.name) != column.dataType
-        ]
-        if problems:
-            raise SourceSchemaError(f"{name} at {self.location}: {'; '.join(problems)}")
+        has_own_schema = (
+            name in self.overrides
+            or self.location.startswith(CATALOG_PREFIX)
+            or landed_table(self.spark, self.location, name).exists()
+        )
+        self._compare(name, self.read(name) if has_own_schema else self.spark.read.parquet(self.path(name)))
 
     def using(self, **feeds: DataFrame) -> "Sources":
-        """The same sources, with some feeds taken from elsewhere, such as a catalog table."""
+        """The same sources, with some feeds replaced by the given rows."""
         return replace(self, overrides={**self.overrides, **feeds})
 
     def arrived(
@@ -79,6 +79,19 @@ class Sources:
             snapshots[name] = rows
         return self.using(**snapshots)
 
-    def path(self, name: str) -> str:
-        """The file or folder that a feed is delivered as."""
-        return f"{self.location}/{name}.parquet"
+    def _from_catalog(self, name: str) -> DataFrame:
+        rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+        self._compare(name, rows)
+        declared = rows.selectExpr(*SCHEMAS[name].names)
+        zoneless = [column for column, kind in declared.dtypes if kind == "timestamp_ntz"]
+        return declared.withColumns({column: F.expr(f"timestamp(string({column}) || 'Z')") for column in zoneless})
+
+    def _compare(self, name: str, rows: DataFrame) -> None:
+        delivered = {column.lower(): kind.removesuffix("_ntz") for column, kind in rows.dtypes}
+        problems = []
+        for column in SCHEMAS[name]:
+            found, declared = delivered.get(column.name), column.dataType.simpleString()
+            if found != declared:
+                problems.append(f"{column.name} is {found}, not {declared}" if found else f"{column.name} is missing")
+        if problems:
+            raise SourceSchemaError(f"{name} at {self.location}: {'; '.join(problems)}")

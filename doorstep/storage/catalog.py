@@ -1,54 +1,50 @@
 """Names in the Spark catalog, so that published tables can be queried with SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from doorstep.functions.sql_text import literal, quoted
 from doorstep.storage.table import LOAD_COLUMN, Table, Version
 
 
+def qualified(database: str, name: str) -> str:
+    return f"{quoted(database)}.{quoted(name)}"
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
 
 
-def create_view(spark: SparkSession, name: str, query: str, schema: StructType, notes: Mapping) -> None:
-    """Create or replace a view that carries the descriptions and tags of its table and columns."""
-    columns = ", ".join(f"{quoted(c.name)} COMMENT {literal(c.metadata.get('comment', ''))}" for c in schema)
+def create_view(spark: SparkSession, name: str, query: str, notes: Mapping, columns: Mapping[str, Mapping]) -> None:
+    """Create or replace a view with its description and tags. `columns` names and annotates its columns."""
+    comments = ", ".join(f"{quoted(c)} COMMENT {literal(note.get('comment', ''))}" for c, note in columns.items())
     tags = {"tags": notes.get("tags", ())}
-    tags |= {f"tags.{column.name}": column.metadata["tags"] for column in schema if column.metadata.get("tags")}
+    tags |= {f"tags.{column}": note["tags"] for column, note in columns.items() if note.get("tags")}
     properties = ", ".join(f"{literal(key)} = {literal(','.join(values))}" for key, values in tags.items())
     spark.sql(
-        f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {literal(notes.get('description', ''))} "
+        f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {literal(notes.get('description', ''))} "
         f"TBLPROPERTIES ({properties}) AS {query}"
     )
 
 
-def register(table: Table, database: str, name: str) -> None:
-    """Point the catalog name at the table's newest version.
+def register(table: Table, database: str, name: str, renamed: Mapping[str, str]) -> None:
+    """Point the catalog name at the table's newest version, with some columns renamed.
 
     The folders become partitions of an external table, and the name is a view that selects the
     current ones. Replacing the view switches SQL readers over in one step.
     """
-    spark, version = table.spark, table.version()
-    backing = f"{quoted(database)}.{quoted(name + '__files')}"
+    version, backing = table.version(), qualified(database, f"{name}__files")
     folder_columns = [LOAD_COLUMN, *filter(None, [table.layout.partition_by])]
     _create_external_table(table, version, backing, folder_columns)
-
-    folders = [[unquote(part.partition("=")[2]) for part in folder.split("/")] for folder in version.folders]
-    current = "false"
-    if folders:
-        specs = (", ".join(f"{quoted(c)} = {literal(v)}" for c, v in zip(folder_columns, f)) for f in folders)
-        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in specs))
-        address = ", ".join(f"string({quoted(column)})" for column in folder_columns)
-        current = f"concat_ws('/', {address}) IN ({', '.join(literal('/'.join(folder)) for folder in folders)})"
-    query = f"SELECT {', '.join(map(quoted, version.schema.names))} FROM {backing} WHERE {current}"
-    create_view(spark, f"{quoted(database)}.{quoted(name)}", query, version.schema, version.notes)
+    is_current = _add_partitions(table.spark, version, backing, folder_columns)
+    query = f"SELECT {', '.join(map(quoted, version.schema.names))} FROM {backing} WHERE {is_current}"
+    columns = {renamed.get(column.name, column.name): column.metadata for column in version.schema}
+    create_view(table.spark, qualified(database, name), query, version.notes, columns)
 
 
-def _create_external_table(table: Table, version: Version, name: str, folder_columns: list[str]) -> None:
+def _create_external_table(table: Table, version: Version, name: str, folder_columns: Sequence[str]) -> None:
     spark = table.spark
     types = {column.name: column.dataType.simpleString() for column in version.schema} | {LOAD_COLUMN: "string"}
     if spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) != types:
@@ -61,3 +57,18 @@ def _create_external_table(table: Table, version: Version, name: str, folder_col
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(map(quoted, folder_columns))}) LOCATION {literal(table.data_location)}"
     )
+
+
+def _add_partitions(spark: SparkSession, version: Version, name: str, folder_columns: Sequence[str]) -> str:
+    """Add the version's folders to the external table, and return the SQL condition that selects just them."""
+    if not version.folders:
+        return "false"
+    specs, addresses = [], []
+    for folder in version.folders:
+        values = [unquote(part.partition("=")[2]) for part in folder.split("/")]
+        pairs = (f"{quoted(column)} = {literal(value)}" for column, value in zip(folder_columns, values, strict=True))
+        specs.append(f"PARTITION ({', '.join(pairs)})")
+        addresses.append(literal("/".join(values)))
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    address = ", ".join(f"string({quoted(column)})" for column in folder_columns)
+    return f"concat_ws('/', {address}) IN ({', '.join(addresses)})"

@@ -37,7 +37,8 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     scanned, and only partitions that lose a row are rewritten. Keys are unique and not null.
     """
     if not table.exists():
-        return table.replace(batch)
+        table.replace(batch)
+        return
     base = table.version()
     added = [table.write(select_named(batch, base.schema.names))]
     new_keys = table.read(added[0]).select(*key)

@@ -166,7 +166,8 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> None:
         """In one step drop the named partitions and add the rows, cut down to the stored columns."""
         if not self.exists():
-            return self.replace(rows)
+            self.replace(rows)
+            return
         base = self.version()
         self.amend(base, [self.write(select_named(rows, base.schema.names))], partitions)
 

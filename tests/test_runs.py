@@ -110,7 +110,8 @@ def test_the_view_and_the_documentation_outlast_a_rebuild(spark, warehouse_over)
     rebuilt = warehouse_over(settings, id_graph_raw=[link("new", "a")])
     run(rebuilt, select=["household_spine"])
     assert rows_of(spark.sql("SELECT `audience-id` FROM consumers.spine_compatibility_view")) == [("new",)]
-    assert rebuilt.read("spine_compatibility_view").columns == rebuilt.read_for_consumers("household_spine").columns
+    assert rebuilt.read("spine_compatibility_view").columns == spark.table("consumers.household_spine").columns
+    assert all(column.description for column in spark.catalog.listColumns("consumers.spine_compatibility_view"))
     assert rebuilt.read("household_spine").schema["income"].metadata["tags"] == ["preview"]
 
 

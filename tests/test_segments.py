@@ -3,7 +3,7 @@ import pytest
 from doorstep import Warehouse
 from doorstep.audiences import queries as audiences
 from doorstep.audiences.selection import AudienceRule, has_label, select_by_topics
-from doorstep.models.queries import taxonomy_leaf_segments
+from doorstep.models.queries import taxonomy_categories, taxonomy_leaf_segments
 from doorstep.models.taxonomy import links_in
 from doorstep.reports.queries import campaign_segment_index, taxonomy_deepest_segments, taxonomy_rollup_reach
 from tests.comparing import rows_of
@@ -33,6 +33,12 @@ def test_links_are_literal_and_need_the_middle_level(spark, feeds):
     assert rows_of(links.select("parent_segment", "child_segment")) == [("1", "3"), ("4", "3")]
 
 
+def test_categories_come_untrimmed_and_in_byte_order(spark, feeds):
+    sheet = list(enumerate(["travel > A", "Été", "Travel  > B", "Travel", "Travel > C", " > D", None]))
+    categories = taxonomy_categories(spark, feeds(taxonomy_raw=sheet)).collect()
+    assert [row.category for row in categories] == ["", "Travel", "Travel ", "travel", "Été"]
+
+
 def test_a_membership_needs_an_active_status_a_named_segment_and_the_same_type(spark, feeds):
     feed = [membership("a", 1, status="true\r"), membership("a", 1, status="false"), membership("a", 2, status="TRUE")]
     feed += [membership("a", 3, "ctv"), membership("a", 5), membership("a", 99), membership(None, 4)]

@@ -8,7 +8,7 @@ from doorstep.sources.landing import land
 from doorstep.sources.reader import Sources, SourceSchemaError
 from doorstep.sources.seeds import CSV_OPTIONS, load_seed
 from tests.comparing import in_order, rows_of
-from tests.feeds import ad, membership
+from tests.feeds import ad, conversion, membership
 
 
 def test_a_bad_delivery_is_named_and_nothing_is_landed(spark, feeds, tmp_path):
@@ -31,6 +31,19 @@ def test_landing_partitions_large_feeds_and_drops_undeclared_columns(spark, feed
     assert "id_type=ctv" in landed.read("taxonomy_memberships").inputFiles()[0]
 
 
+def test_feeds_may_be_catalog_tables(spark, feeds, tmp_path):
+    location = feeds(conversions=[conversion("ip")])
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Denver")
+    session.sql(f"CREATE DATABASE supplier LOCATION '{tmp_path}'")
+    for name in ("conversions", "device_audiences"):
+        session.catalog.createTable(f"supplier.{name}", f"{location}/conversions.parquet")
+    shared = Sources(session, "catalog:supplier")
+    assert rows_of(shared.read("conversions")) == [conversion("ip")]
+    with pytest.raises(SourceSchemaError, match="device_id is missing"):
+        shared.read("device_audiences")
+
+
 def test_a_period_of_arrivals_includes_its_start_and_not_its_end(spark, feeds):
     log = [ad(f"u{day}", loaded_at=datetime(2026, 3, day)) for day in (1, 2, 3)]
     sources = Sources(spark, feeds(impressions=log)).arrived(since=date(2026, 3, 2), before=date(2026, 3, 3))

@@ -124,7 +124,7 @@ def test_catalog_name_follows_versions_and_schema_changes(spark, table, frame, t
         lambda: table.replace(frame("day date, amount double")),
     ):
         change()
-        catalog.register(table, "storage_test", "facts")
+        catalog.register(table, "storage_test", "facts", {})
         assert rows_of(spark.table("storage_test.facts")) == rows_of(table.read())
     assert table.read(table.version(1)).count() == 2
 
