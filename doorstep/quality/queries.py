@@ -97,9 +97,8 @@ def check_accepted_values(spark: SparkSession, location: Location) -> DataFrame:
 def check_accepted_ranges(spark: SparkSession, location: Location) -> DataFrame:
     """Log entries whose money, duration or time values are implausible, as warnings."""
     verdicts = [
-        range_violation(
-            column, F.expr(low), F.expr(high)
-        ).alias(column) for column, (low, high) in ACCEPTED_RANGES.items()
+        range_violation(column, F.expr(low), F.expr(high)).alias(column)
+        for column, (low, high) in ACCEPTED_RANGES.items()
     ]
     entry = ["unique_identifier", "transaction_id"]
     log = Warehouse.at(spark, location).feed("impressions")

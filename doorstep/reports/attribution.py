@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from doorstep.concurrency import concurrently
 from doorstep.functions.identities import is_specific
-from doorstep.functions.measures import total, totals
+from doorstep.functions.measures import totals
 from doorstep.functions.times import DAY, SECOND
 from doorstep.models.bridge import MATCH_KEY, for_identities_in, match_keys, spread_to_households
 from doorstep.models.exposure import REACH, with_conversion_identity
 from doorstep.operators.frames import union_all
-from doorstep.operators.markov import success_through
 from doorstep.operators.running import aggregate_earlier, trailing_sums
 from doorstep.operators.skew import skew_join
 from doorstep.storage.scratch import materialize
@@ -39,6 +38,7 @@ class Timelines:
     routes: DataFrame
 
     def place(self, conversions: DataFrame) -> DataFrame:
+        """Repeat each conversion on every timeline of its identity."""
         return skew_join(conversions, self.routes, CONVERTER, spread_by=["at"])
 
 
@@ -54,16 +54,12 @@ def build_timelines(exposure: DataFrame, conversions: DataFrame, bridge: DataFra
     )
     bridge = for_identities_in(bridge, usable, "usable_maid", "usable_ip")
     located = with_conversion_identity(usable, bridge, "usable_maid", "usable_ip")
-    distinct, ads = concurrently(
-        exposure.sparkSession,
-        materialize,
-        [
-            located.selectExpr(*CONVERSION, *MATCH_KEY, "unix_micros(conversion_time) AS at").distinct(),
-            exposure.filter("campaign_id IS NOT NULL").selectExpr(
-                *REACH, "transaction_id", "placement_id", "unix_micros(event_start_time) AS at"
-            ),
-        ],
+    distinct = located.selectExpr(*CONVERSION, *MATCH_KEY, "unix_micros(conversion_time) AS at").distinct()
+    ads = exposure.filter("campaign_id IS NOT NULL").selectExpr(
+        *REACH, "transaction_id", "placement_id", "unix_micros(event_start_time) AS at"
     )
+    distinct, ads = concurrently(exposure.sparkSession, materialize, [distinct, ads])
+
     converters = distinct.groupBy(*CONVERTER).agg(F.count("*").alias("conversions"))
     links = materialize(
         spread_to_households(converters, match_keys(bridge), MATCH_KEY)
@@ -80,6 +76,7 @@ def build_timelines(exposure: DataFrame, conversions: DataFrame, bridge: DataFra
 
 def last_touch(timelines: Timelines, lookback_days: int) -> DataFrame:
     """Every distinct conversion with its latest touch, if it has one. Ties go to the least transaction id."""
+    # With the time negated, the least touch is the one that wins.
     touches = timelines.ads.selectExpr(
         *TIMELINE, "at", "struct(-at AS recency, transaction_id, household_id, placement_id) AS touch"
     )
@@ -141,41 +138,3 @@ def multi_touch(timelines: Timelines, lookback_days: int, half_life_days: int) -
         credits,
     )
     return earned.filter("touches > 0").groupBy("campaign_id", "placement_id").agg(*totals(*credits))
-
-
-def site_removal(exposure: DataFrame) -> DataFrame:
-    """Credit sites by how much the chance of conversion falls without them, in a Markov chain of journeys.
-
-    A journey is the sites on which a household saw a campaign, in order. Only the counts of steps
-    between sites leave the distributed part, so the chain's size depends on the number of sites alone.
-    """
-    visits = exposure.filter("campaign_id IS NOT NULL AND site_id IS NOT NULL").selectExpr(
-        *REACH, "has_conversion", "struct(event_start_time, transaction_id, site_id) AS visit"
-    )
-    order = ["visit.event_start_time", "visit.transaction_id"]
-    moves = aggregate_earlier(visits, REACH, order, F.max, previous="visit").selectExpr(
-        *REACH, "has_conversion", "previous.site_id AS source", "visit.site_id AS target"
-    )
-    moves = materialize(moves.groupBy(*moves.columns).agg(F.count("*").alias("steps")))
-    steps = moves.groupBy("source", "target").agg(
-        F.sum("steps").alias("steps"), total("steps", where=F.col("has_conversion")).alias("converting")
-    )
-    # A converting journey ends at a site as often as it enters the site without leaving it again.
-    flows = steps.selectExpr(
-        """stack(2, target, steps, IF(source IS NULL, steps, 0L), converting,
-                    source, 0L, 0L, -converting) AS (state, visits, starts, conversions)"""
-    )
-    sites = flows.filter("state IS NOT NULL").groupBy("state").agg(*totals("visits", "starts", "conversions"))
-    sites = materialize(sites)
-    journeys, conversions = sites.select(total("starts"), total("conversions")).first()
-    chances = steps.join(sites.selectExpr("state AS source", "visits"), "source").selectExpr(
-        "source", "target", "steps / visits AS p"
-    )
-    states = sites.selectExpr("state", f"starts / {max(journeys, 1)}L AS first", "conversions / visits AS success")
-    # A chain fitted to whole journeys converts with exactly the share of the journeys that converted.
-    effects = success_through(chances, states).selectExpr(
-        "state AS site_id", f"try_divide(probability * {journeys}L, {conversions}L) AS removal_effect"
-    )
-    seen = moves.groupBy(F.col("target").alias("site_id")).agg(F.count_distinct(*REACH).alias("journeys"))
-    share = F.try_divide("removal_effect", effects.select(F.sum("removal_effect")).scalar())
-    return seen.join(effects, "site_id").withColumn("credited_conversions", share * conversions)

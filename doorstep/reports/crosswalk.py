@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.measures import set_fingerprint
 from doorstep.models.bridge import IDENTITY
 from doorstep.operators.frames import union_all
+from doorstep.operators.sizing import broadcast_if_small
 from doorstep.operators.skew import skew_join
 from doorstep.reports.identity import second_graph_links
 from doorstep.storage.scratch import materialize, materialize_large
@@ -33,35 +34,11 @@ def crosswalk(bridge: DataFrame, second_graph: DataFrame, crowded_from: int = CR
         for side, rows in sides.items()
     }
     circle_pairs = _circle_pairs(sides, members)
-
-    ordinary = {side: rows.filter("NOT is_crowded").drop("is_crowded") for side, rows in sides.items()}
-    pairs = materialize(
-        skew_join(ordinary[OURS], ordinary[THEIRS], IDENTITY, spread_by=[OURS])
-        .groupBy(OURS, THEIRS)
-        .agg(F.count("*").alias("direct"))
-        .join(members[OURS], OURS, "left")
-        .join(members[THEIRS], THEIRS, "left")
-        .transform(materialize_large)
-        .transform(skew_join, circle_pairs, list(CIRCLES.values()), "left", spread_by=[OURS, THEIRS])
-        .selectExpr(OURS, THEIRS, "direct + ifnull(overlap, 0) AS shared", "bigint(overlap IS NULL) AS candidates")
-    )
-
-    def best_matches(side: str, other: str) -> DataFrame:
-        """A circle is represented by its least member, which also shows up in `pairs` if it shares more."""
-        per_circle = circle_pairs.groupBy(CIRCLES[side]).agg(
-            F.expr(f"min(struct(-overlap AS rank, {other}_least AS match)) AS best"),
-            F.sum(f"{other}_count").alias("candidates"),
-        )
-        direct = pairs.selectExpr(side, f"struct(-shared AS rank, {other} AS match) AS best", "candidates")
-        options = union_all([direct, members[side].join(per_circle, CIRCLES[side])])
-        best = options.groupBy(side).agg(F.min("best").alias("best"), F.sum("candidates").alias("candidate_households"))
-        return best.selectExpr(
-            side, f"best.match AS {other}", "-best.rank AS shared_identities", "candidate_households"
-        )
-
-    forward = best_matches(THEIRS, OURS)
-    backward = best_matches(OURS, THEIRS).selectExpr(THEIRS, OURS, "true AS is_mutual")
-    return forward.join(backward, [THEIRS, OURS], "left").fillna({"is_mutual": False})
+    pairs = _household_pairs(sides, members, circle_pairs)
+    forward = _best_matches(THEIRS, OURS, pairs, members[THEIRS], circle_pairs)
+    backward = _best_matches(OURS, THEIRS, pairs, members[OURS], circle_pairs)
+    mutual = backward.selectExpr(THEIRS, OURS, "true AS is_mutual")
+    return forward.join(mutual, [THEIRS, OURS], "left").fillna({"is_mutual": False})
 
 
 def _links_of_common_identities(bridge: DataFrame, second_graph: DataFrame, crowded_from: int) -> DataFrame:
@@ -88,3 +65,40 @@ def _circle_pairs(sides: dict[str, DataFrame], members: dict[str, DataFrame]) ->
     ours, theirs = materialize_large(identities_of_circles(OURS)), identities_of_circles(THEIRS)
     meetings = skew_join(ours, theirs, IDENTITY, spread_by=[CIRCLES[OURS]]).drop(*IDENTITY)
     return materialize(meetings.groupBy(*meetings.columns).agg(F.count("*").alias("overlap")))
+
+
+def _household_pairs(sides: dict[str, DataFrame], members: dict[str, DataFrame], circle_pairs: DataFrame) -> DataFrame:
+    """Households that share an ordinary identity, with all that they share.
+
+    `candidates` is 0 for a pair that its circles already count.
+    """
+    ours, theirs = (sides[side].filter("NOT is_crowded").drop("is_crowded") for side in (OURS, THEIRS))
+    pairs = materialize_large(
+        skew_join(ours, theirs, IDENTITY, spread_by=[OURS])
+        .groupBy(OURS, THEIRS)
+        .agg(F.count("*").alias("direct"))
+        .join(members[OURS], OURS, "left")
+        .join(members[THEIRS], THEIRS, "left")
+    )
+    completed = skew_join(pairs, circle_pairs, list(CIRCLES.values()), "left", spread_by=[OURS, THEIRS]).selectExpr(
+        OURS, THEIRS, "direct + ifnull(overlap, 0) AS shared", "bigint(overlap IS NULL) AS candidates"
+    )
+    return materialize(completed)
+
+
+def _best_matches(side: str, other: str, pairs: DataFrame, members: DataFrame, circle_pairs: DataFrame) -> DataFrame:
+    """For each household of one side, the other side's household that it shares most with.
+
+    A circle is represented by its least member, which also shows up in `pairs` if it shares more.
+    """
+    per_circle = circle_pairs.groupBy(CIRCLES[side]).agg(
+        F.expr(f"min(struct(-overlap AS rank, {other}_least AS match)) AS best"),
+        F.sum(f"{other}_count").alias("candidates"),
+    )
+    direct = pairs.selectExpr(side, f"struct(-shared AS rank, {other} AS match) AS best", "candidates")
+    return (
+        union_all([direct, members.join(broadcast_if_small(per_circle), CIRCLES[side])])
+        .groupBy(side)
+        .agg(F.min("best").alias("best"), F.sum("candidates").alias("candidate_households"))
+        .selectExpr(side, f"best.match AS {other}", "-best.rank AS shared_identities", "candidate_households")
+    )

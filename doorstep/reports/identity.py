@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.decode import coded
-from doorstep.functions.identities import DEVICE, ID_TYPES, IP, is_specific, match_type
-from doorstep.functions.measures import set_fingerprint, total, totals
-from doorstep.models.bridge import IDENTITY, MATCH_KEY, match_keys
-from doorstep.models.exposure import PROBES, best_households
+from doorstep.functions.identities import ID_TYPES, IP, is_specific, match_type
+from doorstep.functions.measures import total, totals
+from doorstep.models.bridge import IDENTITY, MATCH_KEY
+from doorstep.models.exposure import PROBES
 from doorstep.operators.components import connected_components
 from doorstep.operators.frames import local_frame, union_all, union_tagged
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.skew import skew_join
 from doorstep.storage.scratch import materialize, materialize_large
 
@@ -77,80 +78,19 @@ def shared_identities(bridge: DataFrame, spine: DataFrame, log: DataFrame) -> Da
     """Identities of several households, with the states they span and the log entries that carry them."""
     links = bridge.filter("identity IS NOT NULL")
     states = spine.selectExpr("household_id", "nullif(state, '') AS state")
-    shared = (
+    shared = materialize_large(
         skew_join(links, states, ["household_id"], "left", spread_by=["identity"])
         .groupBy("id_type", "identity")
         .agg(F.count("*").alias("households"), F.count_distinct("state").alias("states"))
         .filter("households > 1")
+        .withColumn("match_type", match_type("id_type"))
     )
-    probes = log.selectExpr("unique_identifier", PROBES)
-    keyed = shared.withColumn("match_type", match_type("id_type"))
     # Few identities are shared, so the log is cut down to them before its entries are deduplicated.
-    traffic = (
-        skew_join(probes, keyed, MATCH_KEY, "left_semi", spread_by=["unique_identifier"])
-        .groupBy(*MATCH_KEY)
-        .agg(F.count_distinct("unique_identifier").alias("log_entries"))
+    probes = narrowed_to(log.selectExpr("unique_identifier", PROBES), shared, MATCH_KEY)
+    traffic = probes.groupBy(*MATCH_KEY).agg(F.count_distinct("unique_identifier").alias("log_entries"))
+    return shared.join(traffic, list(MATCH_KEY), "left").selectExpr(
+        "id_type", "identity", "households", "states", "ifnull(log_entries, 0) AS log_entries"
     )
-    report = keyed.join(traffic, list(MATCH_KEY), "left")
-    return report.selectExpr(*shared.columns, "ifnull(log_entries, 0) AS log_entries")
-
-
-def explain_resolution(log: DataFrame, directory: DataFrame, bridge: DataFrame) -> DataFrame:
-    """For every transaction, matched or not: its household, the rivals it had, and whether the state decided."""
-    links = materialize_large(match_keys(bridge).distinct())
-    sized = directory.join(links.groupBy(*MATCH_KEY).agg(F.count("*").alias("households")), list(MATCH_KEY))
-    entries = log.select("transaction_id", "ip_address", "device_id", "visitor_state_province")
-    options = materialize(
-        best_households(entries, sized, "left").selectExpr(
-            "transaction_id",
-            f"CASE WHEN household_id IS NULL THEN 2 WHEN match_type = '{DEVICE}' THEN 1 ELSE 0 END AS tier",
-            *MATCH_KEY,
-            "households",
-            "least_household",
-            "household_id",
-            "state_matched",
-        )
-    )
-    outcomes = options.groupBy("transaction_id").agg(
-        F.expr("min(struct(tier, NOT state_matched AS elsewhere, household_id, match_type)) AS best"),
-        F.expr("min(struct(tier, least_household)).least_household AS least_household"),
-        F.expr("max(struct(-tier AS merit, households, identity)) AS widest"),
-        F.expr("min(struct(tier, households, identity)) AS narrowest"),
-    )
-    several = outcomes.filter("best.tier < 2 AND widest.identity <> narrowest.identity").selectExpr(
-        "transaction_id", "best.tier", "widest.identity AS widest"
-    )
-    others = (
-        skew_join(options, several, ["transaction_id", "tier"], spread_by=["identity"])
-        .filter("identity <> widest")
-        .select("transaction_id", *MATCH_KEY, "widest")
-        .distinct()
-    )
-    further = _households_beyond_widest(others, links)
-    return outcomes.join(further, "transaction_id", "left").selectExpr(
-        "transaction_id",
-        "best.household_id",
-        "IF(best.tier = 2, 'none', best.match_type) AS match_type",
-        "ifnull(widest.households, 0) + ifnull(further, 0) AS candidate_households",
-        "NOT best.elsewhere AS state_matched",
-        "best.household_id IS DISTINCT FROM least_household AS decided_by_state",
-    )
-
-
-def _households_beyond_widest(others: DataFrame, links: DataFrame) -> DataFrame:
-    """Count the households that a transaction's other identities add to those of its widest one.
-
-    The widest identity, such as a gateway, is never expanded into its households, and transactions with
-    the same identities are worked out once.
-    """
-    others = materialize(others)
-    cases = others.groupBy("transaction_id").agg(set_fingerprint(*MATCH_KEY, "widest").alias("case"))
-    identities = skew_join(others, cases, ["transaction_id"], spread_by=["identity"]).drop("transaction_id").distinct()
-    reached = skew_join(links, identities, MATCH_KEY, spread_by=["household_id"])
-    of_widest = links.withColumnRenamed("identity", "widest")
-    beyond = reached.join(of_widest, ["match_type", "widest", "household_id"], "left_anti")
-    counts = beyond.groupBy("case").agg(F.count_distinct("household_id").alias("further"))
-    return cases.join(counts, "case").drop("case")
 
 
 def second_graph_links(second_graph: DataFrame) -> DataFrame:
@@ -161,6 +101,7 @@ def second_graph_links(second_graph: DataFrame) -> DataFrame:
 
 def match_gain(log: DataFrame, bridge: DataFrame, second_graph: DataFrame) -> DataFrame:
     """Per day and platform, the log entries that only one graph, both or neither can resolve."""
+    # Each graph is one bit, so 3 means both.
     graphs = union_tagged({1: bridge.select(*IDENTITY), 2: second_graph_links(second_graph).select(*IDENTITY)}, "graph")
     known = graphs.groupBy(match_type("id_type").alias("match_type"), "identity").agg(F.bit_or("graph").alias("graphs"))
     group = ["event_date", "platform_group"]
@@ -187,9 +128,8 @@ def household_clusters(bridge: DataFrame, spine: DataFrame) -> DataFrame:
     edges = skew_join(links, hubs.filter("households > 1"), IDENTITY, spread_by=["household_id"])
     members = connected_components(edges.select("household_id", "hub")).toDF("household_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = skew_join(members, sizes, ["cluster_id"], spread_by=["household_id"]).unionByName(
-        sizes.withColumn("household_id", F.col("cluster_id"))
-    )
+    heads = sizes.withColumn("household_id", F.col("cluster_id"))
+    clustered = skew_join(members, sizes, ["cluster_id"], spread_by=["household_id"]).unionByName(heads)
     return spine.join(clustered, "household_id", "left").selectExpr(
         "household_id", "ifnull(cluster_id, household_id) AS cluster_id", "ifnull(cluster_size, 1) AS cluster_size"
     )

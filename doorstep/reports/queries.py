@@ -14,6 +14,8 @@ from doorstep.plans.queries import EARLIER_RUN, MEMBERSHIPS_KEPT_SINCE
 from doorstep.plans.warehouse import Warehouse
 from doorstep.reports import attribution, campaigns, households, identity, segments
 from doorstep.reports.crosswalk import crosswalk
+from doorstep.reports.journeys import site_removal
+from doorstep.reports.resolution import explain_resolution
 from doorstep.storage.scratch import materialize
 
 
@@ -136,7 +138,7 @@ def shared_identities(spark: SparkSession, location: Location) -> DataFrame:
 def impression_household_match(spark: SparkSession, location: Location) -> DataFrame:
     """How each ad transaction was resolved to a household, including those that found none."""
     warehouse = Warehouse.at(spark, location)
-    return identity.explain_resolution(warehouse.feed("impressions"), warehouse.directory(), warehouse.bridge())
+    return explain_resolution(warehouse.feed("impressions"), warehouse.directory(), warehouse.bridge())
 
 
 def graph_household_crosswalk(spark: SparkSession, location: Location) -> DataFrame:
@@ -247,4 +249,4 @@ def multi_touch_attribution(
 def path_removal_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """Each site's credit by how much the chance of conversion falls when it is removed from journeys."""
     exposure = Warehouse.at(spark, location).exposure("has_conversion", "site_id", "event_start_time", "transaction_id")
-    return attribution.site_removal(exposure)
+    return site_removal(exposure)
