@@ -40,18 +40,32 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
     assert rows_of(skew_join(rows, other, ["key"], how, spread_by=["n"])) == rows_of(rows.join(other, "key", how))
 
 
-def test_salted_join_spreads_a_key_with_half_the_rows(spark):
+@pytest.fixture
+def half_on_one_key(spark):
+    """80,000 rows, half of them with one key, after a salted shuffle join."""
     session = spark.newSession()
     session.conf.set("spark.doorstep.smallInputBytes", "0")
     session.conf.set("spark.doorstep.hotKeyRows", "500")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(80_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
-    joined = skew_join(rows, session.range(80_000).toDF("key"), ["key"], spread_by=["id"])
-    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    rows = session.range(80_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id").repartition("id")
+    return skew_join(rows, session.range(80_000).toDF("key"), ["key"], spread_by=["id"])
+
+
+def test_salted_join_spreads_a_key_with_half_the_rows(half_on_one_key):
+    sizes = [row[1] for row in half_on_one_key.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 80_000 and max(sizes) < 16_000
 
 
+def test_salted_join_loses_and_doubles_nothing_when_its_shuffles_are_lost_half_way(spark, half_on_one_key):
+    context, partitions = spark.sparkContext, half_on_one_key.select("id").rdd
+    first_half = context.runJob(partitions, list, [0, 1, 2, 3])
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = context.runJob(partitions, list, [4, 5, 6, 7])
+    assert sorted(row.id for row in first_half + second_half) == list(range(80_000))
+
+
 def test_salting_refuses_joins_that_keep_the_copied_side(frame):
     with pytest.raises(ValueError):
         skew_join(frame("key int"), frame("key int"), ["key"], "full")

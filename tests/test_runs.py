@@ -176,7 +176,6 @@ def test_command_line_builds_checks_and_queries(spark, feeds, tmp_path, capsys):
     assert main([*prod, "run", "nightly", "--select", "device_audience_copy", "--no-checks"]) == 0
     assert main([*prod, "check"]) == 1
     assert "error device_audience_copy unique(*): 1" in capsys.readouterr().out
-    assert main(
-        [*prod, "query", "audience_by_category", "--set", "category=Garden", "--output", f"{tmp_path}/out"]
-    ) == 0
+    query = ["query", "audience_by_category", "--set", "category=Garden", "--output", f"{tmp_path}/out"]
+    assert main([*prod, *query]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("h",)]
