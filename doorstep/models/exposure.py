@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from doorstep.functions.identities import DEVICE, IP
 from doorstep.models.bridge import MATCH_KEY, for_identities_in, match_keys, spread_to_households
 from doorstep.operators.frames import first_per_group, select_named
-from doorstep.operators.skew import skew_join
+from doorstep.operators.skew import lookup_join, skew_join
 from doorstep.sources.schemas import IMPRESSIONS
-from doorstep.storage.scratch import materialize_large
 
 LOG_COLUMNS = tuple(name for name in IMPRESSIONS.names if name != "loaded_at")
 CONVERSION_COLUMNS = ("conversion_campaign_id", "has_conversion")
@@ -111,17 +110,16 @@ def resolve_conversions(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
-def flag_conversions(resolved: DataFrame, converted: DataFrame) -> DataFrame:
+def flag_conversions(exposures: DataFrame, converted: DataFrame, *, are_stored: bool = False) -> DataFrame:
     """Mark the exposures whose household converted for their campaign, whenever that was."""
     outcomes = converted.selectExpr(*REACH, "conversion_campaign_id", "true AS has_conversion")
-    flagged = skew_join(resolved, outcomes, REACH, "left")
+    flagged = skew_join(exposures, outcomes, REACH, "left") if are_stored else lookup_join(exposures, outcomes, REACH)
     return flagged.withColumn("has_conversion", F.col("has_conversion").isNotNull())
 
 
 def complete_exposures(resolved: DataFrame, log: DataFrame, converted: DataFrame) -> DataFrame:
     """Turn resolved entries into full exposure rows, fetching the wide log columns only now."""
-    winners = materialize_large(resolved.select("unique_identifier", *REACH))
-    flagged = flag_conversions(winners, converted).drop("campaign_id")
+    flagged = flag_conversions(resolved.select("unique_identifier", *REACH), converted).drop("campaign_id")
     entries = skew_join(select_named(log, LOG_COLUMNS), flagged, ["unique_identifier"])
     # Entries with the same identifier are exact copies, so any one of them will do.
     return select_named(first_per_group(entries, ["unique_identifier"], ["unique_identifier"]), COLUMNS)

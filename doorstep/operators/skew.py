@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.sql_text import quoted
 from doorstep.operators.sizing import is_small
+from doorstep.storage.scratch import materialize
 
 HOT_KEY_SETTING = "spark.doorstep.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -68,3 +69,17 @@ def skew_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join of rows that are costly to compute to a lookup that usually, but not always, is small.
+
+    The lookup is computed and measured first. If it can be broadcast, the rows stream past it and need
+    not be stored, sampled or shuffled.
+    """
+    if is_small(rows):
+        return rows.join(lookup, list(on), "left")
+    lookup = materialize(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return skew_join(materialize(rows), lookup, on, "left")

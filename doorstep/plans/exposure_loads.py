@@ -15,7 +15,7 @@ from doorstep.models.exposure import (
     resolve_impressions,
 )
 from doorstep.operators.narrowing import narrowed_to
-from doorstep.operators.sizing import is_small
+from doorstep.operators.sizing import broadcast_if_small, is_small
 from doorstep.storage.merge import partitions_in, upsert
 from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Table
@@ -59,13 +59,16 @@ def update_conversions(table: Table, converted: DataFrame) -> DataFrame:
     stored = table.read().selectExpr(
         *identifying, "has_conversion AS old_has_conversion", "conversion_campaign_id AS old_conversion_campaign_id"
     )
+    converted = broadcast_if_small(materialize(converted))
     changes = materialize(
-        flag_conversions(stored, converted)
+        flag_conversions(stored, converted, are_stored=True)
         .filter(" OR ".join(f"{column} IS DISTINCT FROM old_{column}" for column in CONVERSION_COLUMNS))
         .select(*stored.columns, "has_conversion", "conversion_campaign_id")
     )
     days = partitions_in(table, changes)
     if days:
         outdated = table.read(partitions=days).drop(*CONVERSION_COLUMNS)
-        table.replace_partitions(flag_conversions(outdated, converted), days)
+        # With the conversions broadcast, the wide rows go from file to file without a shuffle.
+        target = table.without_gathering() if is_small(converted) else table
+        target.replace_partitions(flag_conversions(outdated, converted, are_stored=True), days)
     return changes

@@ -149,7 +149,7 @@ class Warehouse:
         rows = exposure.resolve_impressions(self.feed("impressions").select(*carried), self.directory())
         unflagged = [name for name in wanted if name not in exposure.CONVERSION_COLUMNS]
         if unflagged != wanted:
-            rows = exposure.flag_conversions(materialize_large(rows.select(*unflagged)), self.converted())
+            rows = exposure.flag_conversions(rows.select(*unflagged), self.converted())
         return rows.select(*wanted)
 
     def taxonomy(self) -> DataFrame:
@@ -186,14 +186,15 @@ class Warehouse:
 
     def members_of(self, chosen: DataFrame) -> DataFrame:
         """The segment fact's rows of the chosen segments. If it isn't stored, only those are resolved."""
-        chosen = broadcast_if_small(materialize(chosen))
         warehouse = self
         if not self.is_stored("segment_fact"):
+            chosen = materialize(chosen)
             for source, (feed, column) in segments.SEGMENT_IDS.items():
                 ids = chosen.filter(F.col("segment_source") == source).selectExpr("segment_id AS chosen_id")
-                wanted = self.feed(feed).join(ids, F.expr(f"string({column}) = chosen_id"), "left_semi")
+                is_chosen = F.expr(f"string({column}) = chosen_id")
+                wanted = self.feed(feed).join(broadcast_if_small(ids), is_chosen, "left_semi")
                 warehouse = warehouse.using(**{feed: wanted})
-        return warehouse.segment_members().join(chosen, list(segments.SEGMENT), "left_semi")
+        return warehouse.segment_members().join(broadcast_if_small(chosen), list(segments.SEGMENT), "left_semi")
 
     def derive_segment_members(self, sources: Sequence[str]) -> DataFrame:
         """Resolve audience sources to households afresh. Sources can't collide, so they are only stacked."""

@@ -14,7 +14,7 @@ from doorstep.operators.frames import local_frame
 from doorstep.operators.markov import success_through
 from doorstep.operators.overlap import set_overlaps
 from doorstep.operators.running import aggregate_earlier, trailing_sums
-from doorstep.operators.skew import find_hot_keys, skew_join
+from doorstep.operators.skew import find_hot_keys, lookup_join, skew_join
 from tests.comparing import assert_same_rows, in_order, rows_of
 
 
@@ -66,6 +66,17 @@ def test_salted_join_loses_and_doubles_nothing_when_its_shuffles_are_lost_half_w
     assert sorted(row.id for row in first_half + second_half) == list(range(80_000))
 
 
+@pytest.mark.parametrize("lookup_rows, is_broadcast", [(10, True), (20_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, capsys, lookup_rows, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.doorstep.smallInputBytes", "20000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = lookup_join(session.range(30_000), session.range(lookup_rows).selectExpr("id", "-id AS found"), ["id"])
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert tuple(joined.selectExpr("count(*)", "count_if(found = -id)").first()) == (30_000, lookup_rows)
+
+
 def test_salting_refuses_joins_that_keep_the_copied_side(frame):
     with pytest.raises(ValueError):
         skew_join(frame("key int"), frame("key int"), ["key"], "full")

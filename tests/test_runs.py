@@ -17,8 +17,9 @@ from doorstep.plans.warehouse import ONE_OFF_RUN_TIME
 from doorstep.quality import checks
 from doorstep.reports import queries as reports
 from doorstep.reports import sql as reports_sql
+from doorstep.storage.table import Table
 from tests.comparing import assert_matches_sql, rows_of
-from tests.feeds import link, membership, messy_feeds, write_feeds
+from tests.feeds import ad, link, membership, messy_feeds, write_feed, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +163,26 @@ def test_checks_count_failures_and_a_broken_one_stops_no_other(frame):
     assert rows_of(declared[4].failing(tables["child"], tables.get)) == [(9,)]
 
 
+def test_command_line_lands_streams_and_backfills(spark, feeds, tmp_path, capsys):
+    delivered = Path(feeds(id_graph_raw=[link("h", "a")], impressions=[ad("on time", "a")]))
+    config = tmp_path / "environments.toml"
+    locations = {"source": delivered, "landing": tmp_path / "landed", "target": tmp_path / "tables"}
+    config.write_text("[staging]\n" + "".join(f'{kind}_location = "{path}"\n' for kind, path in locations.items()))
+
+    def command(line: str) -> None:
+        assert main(["--config", str(config), *line.split()]) == 0
+
+    command("land")
+    command("run nightly --select campaign_exposure --no-checks")
+    write_feed(delivered / "impressions.parquet", "impressions", [ad("on time", "a"), ad("late", "a")])
+    for line in ("land --feeds impressions", "backfill 2026-03-10", "update-conversions", "stream hourly_delivery"):
+        command(line)
+    assert Table(spark, f"{tmp_path}/tables/campaign_exposure").read().count() == 2
+    assert Table(spark, f"{tmp_path}/tables/streams/hourly_delivery/result").read().first().entries == 2
+    command("stale --versions-kept 1")
+    assert "campaign_exposure/data/load=" in capsys.readouterr().out
+
+
 def test_command_line_builds_checks_and_queries(spark, feeds, tmp_path, capsys):
     location = feeds(
         id_graph_raw=[link("h", "a")],

@@ -1,6 +1,6 @@
 import pytest
 
-from doorstep import Warehouse
+from doorstep import Warehouse, run
 from doorstep.audiences import queries as audiences
 from doorstep.audiences.selection import AudienceRule, has_label, select_by_topics
 from doorstep.models.queries import taxonomy_categories, taxonomy_leaf_segments
@@ -94,6 +94,11 @@ def test_topics_combine_freely(spark, location):
     assert rows_of(select_by_topics(warehouse, [["Auto"]], none_of=[["Auto", "Luxury", "Coupé"]])) == [("split",)]
 
 
+def test_search_works_on_a_partly_built_warehouse(spark, location):
+    run(Warehouse.at(spark, location), select=["taxonomy_segments_ip"])
+    assert rows_of(audiences.audience_by_search(spark, location, "KIDS'")) == [("gap", 1, "taxonomy")]
+
+
 def test_rules_match_whole_labels_and_never_a_null(spark, location):
     rules = [
         AudienceRule("golf", has_label("sports_interests", "Golf")),
