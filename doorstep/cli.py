@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
 
 from doorstep.environment import Environment
@@ -159,9 +160,16 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _parse_like(default: object, text: str) -> object:
+    """A parameter's value in the form of its default: text as it is, dates in ISO form, anything else as JSON."""
+    if default is None or isinstance(default, str):
+        return text
     if isinstance(default, date):
         return date.fromisoformat(text)
-    return text if default is None or isinstance(default, str) else json.loads(text)
+    value = json.loads(text)
+    example = default[0] if isinstance(default, tuple) else None
+    if isinstance(example, date):
+        return [date.fromisoformat(day) for day in value]
+    return [type(example)(**fields) for fields in value] if is_dataclass(example) else value
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,6 +3,8 @@
 import tomllib
 from dataclasses import dataclass
 
+CATALOG_PREFIX = "catalog:"
+
 
 @dataclass(frozen=True)
 class Environment:
@@ -25,6 +27,8 @@ class Environment:
     def __post_init__(self) -> None:
         if not self.source_location or not self.target_location:
             raise ValueError("an environment needs a source location and a target location")
+        if self.target_location.startswith(CATALOG_PREFIX):
+            raise ValueError("feeds in a catalog need a folder as their target location")
 
     @property
     def feed_location(self) -> str:

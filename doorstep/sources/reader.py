@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from doorstep.environment import CATALOG_PREFIX
 from doorstep.functions.times import as_utc
 from doorstep.session import apply_defaults
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from doorstep.storage.table import Layout, Table
 
-CATALOG_PREFIX = "catalog:"
-
 # Landed feeds are partitioned by the column that their jobs select on.
 LANDED_PARTITIONS = {"impressions": "event_date", "taxonomy_memberships": "id_type"}
 
@@ -40,6 +39,8 @@ class Sources:
 
     def path(self, name: str) -> str:
         """The file or folder that a feed is delivered as."""
+        if self.location.startswith(CATALOG_PREFIX):
+            raise ValueError(f"the feeds of {self.location} are tables, not files")
         return f"{self.location}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

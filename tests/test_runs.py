@@ -197,6 +197,16 @@ def test_command_line_builds_checks_and_queries(spark, feeds, tmp_path, capsys):
     assert main([*prod, "run", "nightly", "--select", "device_audience_copy", "--no-checks"]) == 0
     assert main([*prod, "check"]) == 1
     assert "error device_audience_copy unique(*): 1" in capsys.readouterr().out
-    query = ["query", "audience_by_category", "--set", "category=Garden", "--output", f"{tmp_path}/out"]
-    assert main([*prod, *query]) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("h",)]
+    queries = {
+        "audience_by_category": ("category=Garden", ("h",)),
+        "audience_rule_batch": ('rules=[{"name": "gardeners", "in_categories": ["Garden"]}]', ("gardeners", "h")),
+    }
+    for name, (setting, row) in queries.items():
+        assert main([*prod, "query", name, "--set", setting, "--output", f"{tmp_path}/{name}"]) == 0
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")) == [row]
+
+
+@pytest.mark.parametrize("location", ["", "catalog:supplier"])
+def test_an_environment_needs_a_folder_to_write_to(location):
+    with pytest.raises(ValueError, match="target location"):
+        Environment.of(location)
