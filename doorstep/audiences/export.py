@@ -1,5 +1,7 @@
 """Turning an audience of households back into identities that an ad server can target."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from doorstep.operators.skew import skew_join
 from doorstep.sources.seeds import CSV_OPTIONS
 from doorstep.storage.table import Layout, Table
 
+logger = logging.getLogger(__name__)
+
 EXPORT_LAYOUT = Layout(partition_by="id_type", file_format="csv", options=CSV_OPTIONS)
 
 
@@ -24,7 +28,11 @@ def targetable_identities(audience: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def export_identities(identities: DataFrame, location: str) -> Table:
-    """Publish CSV files with headers, one folder per id type, in place of the previous export."""
+    """Publish CSV files with headers, one folder per id type, in place of the previous export.
+
+    The newest record under `<location>/versions` names the folders to hand to the ad server.
+    """
     export = Table(identities.sparkSession, location, EXPORT_LAYOUT)
     export.replace(identities)
+    logger.info("exported to %s under %s", ", ".join(export.version().folders), export.data_location)
     return export

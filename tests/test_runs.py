@@ -132,6 +132,14 @@ def test_departed_memberships_stay_at_night_and_leave_on_the_weekly_run(warehous
     assert segments_after("weekly", 2) == [("2",)]
 
 
+def test_departed_audience_members_vanish_and_repeats_are_only_reported(warehouse_over):
+    run(warehouse_over(device_audiences=[("gone", "Cafés")]), select=["device_audience_copy"], with_checks=False)
+    warehouse = warehouse_over(device_audiences=[("d", ""), ("d", ""), (None, "Cafés"), ("d", None)])
+    report = run(warehouse, "nightly", select=["device_audience_copy"])
+    assert rows_of(warehouse.read("device_audience_copy")) == [(None, "Cafés"), ("d", ""), ("d", "")]
+    assert [result.failures for result in report.checks] == [1, 0, 1] and not report.passed
+
+
 def test_a_failed_table_stays_readable_and_holds_back_only_its_readers(warehouse_over):
     warehouse = warehouse_over(device_audiences=[("d", "Cafés")])
     run(warehouse, select=["device_audience_copy"])
