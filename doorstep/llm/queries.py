@@ -1,16 +1,33 @@
 """Each corpus operator applied to a folder of tables: `documents`, `labels` and `embeddings`."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import mixing
+from doorstep.llm import mixing, pieces, search
+from doorstep.llm.arrays import list_parts
 from doorstep.llm.exact_duplicates import ExactDeduplicator
+from doorstep.llm.labels import is_held_out, training_sample
 from doorstep.llm.licenses import LicenseScan
 from doorstep.llm.minhash import MinHash
 from doorstep.llm.near_duplicates import near_duplicate_groups
+from doorstep.llm.quality import fit_quality, quality_score
 from doorstep.llm.repeats import remove_repeats
+from doorstep.llm.token_files import TextEncoder, read_tokens, write_tokens
+from doorstep.llm.toxicity import fit_toxicity
 from doorstep.storage.scratch import materialize, scratch_location
 
+# A classifier is fitted on at most so many labelled documents. It scores all documents.
+TRAINING_DOCUMENTS = 25_000
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 # Weights at the start and end of training. They average 5, 2 and 1, and the light sources gain towards the end.
 CURRICULUM = mixing.in_rotation([(7.0, 3.0), (2.0, 2.0), (0.5, 1.5)])
 
@@ -19,6 +36,47 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in the given folder, or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest quantised inner product."""
+    vectors = search.quantised(read_table(spark, location, "embeddings"), scale=256)
+    return search.top_k(search.build_index(vectors), vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, location: str, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """How likely each document is toxic, by a model of at most `max_documents` labels outside the held-out fold."""
+    docs, labels = read_table(spark, location, "documents"), read_table(spark, location, "labels")
+    model = fit_toxicity(training_sample(docs, labels, "toxic", max_documents))
+    return _predictions(docs, model.score("text"), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, location: str, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """How likely each document is good, by a model of at most `max_documents` labels outside the held-out fold."""
+    docs, labels = read_table(spark, location, "documents"), read_table(spark, location, "labels")
+    model = fit_quality(training_sample(docs, labels, "quality", max_documents))
+    return _predictions(docs, quality_score(model, "text"), GOOD_FROM)
+
+
+def piece_encoding(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizers))
+    encoded = pieces.encode(read_table(spark, location, "documents"), model)
+    return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
+
+
+def token_file_digests(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' byte-level BPE ids as token files, and give each one's place and checksum as read back."""
+    encoder = TextEncoder.load(tokenizer_file(BYTE_TOKENIZER, tokenizers), END_ID)
+    target = scratch_location(spark, "tokens")
+    write_tokens(read_table(spark, location, "documents"), encoder, target)
+    checksum = F.arrow_udf(_crc32_of_ids, "long")("ids")
+    return read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+
+
 def license_scan(spark: SparkSession, location: str) -> DataFrame:
     """Each document's license phrases, and the labels of the notices that its blocks match."""
     return LicenseScan(read_table(spark, location, "documents")).summary()
@@ -60,3 +118,13 @@ def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     stream = ExactDeduplicator(spark, f"{location}/documents.parquet", scratch_location(spark, "deduplication"))
     return stream.catch_up().selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _crc32_of_ids(lists: pa.Array) -> pa.Array:
+    ids, offsets = list_parts(lists)
+    return pa.array([zlib.crc32(own.astype("<u4")) for own in np.split(ids, offsets[1:])[:-1]], pa.int64())
