@@ -36,22 +36,6 @@ class PieceModel:
     keeps_text: bool
     splits_at_spaces: bool
 
-    @classmethod
-    def load(cls, path: str) -> "PieceModel":
-        """Read a model file on the machine that submits the job. User-defined and unused pieces aren't supported."""
-        serialized = Path(path).read_bytes()
-        proto = ModelProto.FromString(serialized)
-        ids = {piece.piece.replace(SPACE_MARK, " "): n for n, piece in enumerate(proto.pieces) if piece.type == Piece.NORMAL}
-        normalizer = proto.normalizer_spec
-        return cls(
-            serialized,
-            _vocabulary(proto, ids),
-            Texts.of(pa.array([_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces])),
-            adds_space=normalizer.add_dummy_prefix,
-            keeps_text=not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
-            splits_at_spaces=" " in ids and not any(" " in piece.lstrip(" ") for piece in ids),
-        )
-
     def encode(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         cache = WordCache(Segmenter(self.vocabulary).segment)
         for batch in slices(batches, limit=ENCODED_BYTES):
@@ -81,6 +65,22 @@ class PieceModel:
         return pa.array([text.removeprefix(added).decode(errors="replace") for text in texts], pa.string())
 
 
+def load_model(path: str) -> PieceModel:
+    """Read a model file on the machine that submits the job. User-defined and unused pieces aren't supported."""
+    serialized = Path(path).read_bytes()
+    proto = ModelProto.FromString(serialized)
+    ids = {piece.piece.replace(SPACE_MARK, " "): n for n, piece in enumerate(proto.pieces) if piece.type == Piece.NORMAL}
+    normalizer = proto.normalizer_spec
+    return PieceModel(
+        serialized,
+        _vocabulary(proto, ids),
+        Texts.of(pa.array([_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces])),
+        adds_space=normalizer.add_dummy_prefix,
+        keeps_text=not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
+        splits_at_spaces=" " in ids and not any(" " in piece.lstrip(" ") for piece in ids),
+    )
+
+
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: `doc_id`, the `ids` of its whole text, and whether decoding them gives the text back (`lossless`).
 

@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, location: str, max_documents: int = TRAI
 
 def piece_encoding(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
-    model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizers))
+    model = pieces.load_model(tokenizer_file(PIECE_MODEL, tokenizers))
     encoded = pieces.encode(read_table(spark, location, "documents"), model)
     return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
