@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row, repeated ones too, its SentencePiece ids, checked by decoding them."""
-    return pieces.encode(docs, pieces.PieceModel.load(queries.tokenizer_file(queries.PIECE_MODEL)))
+    return pieces.encode(docs, pieces.load_model(queries.tokenizer_file(queries.PIECE_MODEL)))
 
 
 STAGES = [
