@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.sql_text import quoted
 from doorstep.llm.frames import measured, settings
 from doorstep.operators.frames import local_frame
 from doorstep.operators.skew import skew_join
@@ -139,7 +140,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `ExactDeduplicator` keeps, with all their columns. They are stored first, to have locators."""
     spark = docs.sparkSession
     location = scratch_location(spark, "deduplication")
-    others = F.struct(*[docs[index] for index, name in enumerate(docs.columns) if name != "text"])
+    others = F.struct(*[quoted(name) for name in docs.columns if name != "text"])
     staged = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others.alias("others"))
     staged.write.parquet(f"{location}/documents")
     decisions = ExactDeduplicator(spark, f"{location}/documents", location).catch_up()
