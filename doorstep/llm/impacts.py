@@ -17,7 +17,7 @@ import numpy as np
 from doorstep.llm.arrays import offsets_of, ranges
 from doorstep.llm.batches import runs
 
-LEVELS = 32
+LEVELS = 64
 IMPACT_BITS = 30
 OUT = -(1 << 62)
 # The shares of all postings after which the proof is tried.
