@@ -15,8 +15,8 @@ from doorstep.functions.sql_text import quoted
 from doorstep.llm.frames import measured, settings
 from doorstep.operators.frames import local_frame
 from doorstep.operators.skew import skew_join
-from doorstep.storage.files import list_names
 from doorstep.storage.scratch import materialize, scratch_location, short_lived_scratch
+from doorstep.storage.table import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -105,14 +105,16 @@ class ExactDeduplicator:
         return states.unionByName(rows, allowMissingColumns=True)
 
     def _record(self, batch: DataFrame, number: int) -> None:
-        """Check a batch's hits and log it. A repeated batch replaces its own earlier attempt."""
+        """Check a batch's hits and log it. A repeated batch adds only what its earlier attempt didn't."""
         with short_lived_scratch(self.spark):
             changes = materialize(batch)
             rows = changes.filter("group_size IS NULL").select("digest", "doc_id", "locator")
             states = changes.filter("group_size IS NOT NULL").select("digest", "group_size", "keeper", "witness")
             entries = {"collisions": self._collisions(rows, states), "states": states, "rows": rows}
             for name, entry in entries.items():
-                entry.write.mode("overwrite").parquet(f"{self.location}/{name}/{number}")
+                log = Table(self.spark, f"{self.location}/{name}")
+                if not log.last_published_with(batch=number):
+                    log.noting(batch=number).append(entry)
 
     def _collisions(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         """The rows whose bytes differ from those of their digest's witness. Only files with a hit are read."""
@@ -129,11 +131,9 @@ class ExactDeduplicator:
         return compared.filter("binary(text) <> binary(expected)").select("digest", "locator", "text")
 
     def _log(self, name: str) -> DataFrame:
-        """The entries of all finished batches. A batch writes its rows last."""
-        folders = [f"{self.location}/{name}/{number}" for number in list_names(self.spark, f"{self.location}/rows")]
-        if not folders:
-            return local_frame(self.spark, [], LOG_SCHEMAS[name])
-        return self.spark.read.schema(LOG_SCHEMAS[name]).parquet(*folders)
+        """The entries of all batches. A batch logs its rows last, so every row has its state."""
+        log = Table(self.spark, f"{self.location}/{name}")
+        return log.read() if log.exists() else local_frame(self.spark, [], LOG_SCHEMAS[name])
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
