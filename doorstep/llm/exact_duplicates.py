@@ -41,8 +41,8 @@ class ExactDeduplicator:
     """Deduplicates the Parquet files of `doc_id` and `text` at `source`, and those that land there later.
 
     State, checkpoint and log are kept under `location`, and a stopped run resumes from there. Files must
-    stay where they landed. A micro-batch takes about `batch_bytes` of them. `digest` may be any function
-    from a text to a string: a weak one costs time, but not correctness.
+    stay where they landed. A micro-batch takes about `batch_bytes` of them, by default all. `digest` may be any
+    function from a text to a string: a weak one costs time, but not correctness.
 
     Of equal texts, the row with the largest id stays. A null text equals an empty one, and a null id is
     the smallest. Of rows that tie on the id, the last in file order stays, so repeated rows are duplicates
@@ -54,7 +54,7 @@ class ExactDeduplicator:
         spark: SparkSession,
         source: str,
         location: str,
-        batch_bytes: int = 256 << 30,
+        batch_bytes: int | None = None,
         digest: Callable[[Column], Column] = sha256,
     ) -> None:
         self.spark = spark
@@ -66,7 +66,9 @@ class ExactDeduplicator:
     def catch_up(self) -> DataFrame:
         """Process the files that are new, and return the decisions on all rows so far."""
         writer = self._changes().writeStream.outputMode("update").foreachBatch(self._record)
-        with settings(self.spark, STATE_SETTINGS):
+        # An open store holds disk and memory on its executor, which pays only if another batch follows.
+        closing = {f"{STATE_STORE}.unloadOnCommit": str(not self.batch_bytes)}
+        with settings(self.spark, STATE_SETTINGS | closing):
             stream = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.location}/checkpoint")
         stream.awaitTermination()
         return self.decisions()
@@ -90,7 +92,8 @@ class ExactDeduplicator:
         """A stream of each batch's rows, without their texts, and of the states that they changed."""
         # A stream takes a single file only as a pattern, and by default skips files with an old modification time.
         folder, slash, name = self.source.rpartition("/")
-        reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="365000d")
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = self.spark.readStream.options(maxFileAge="365000d", **limit)
         rows = _located(reader.schema(DOCUMENT_SCHEMA).parquet(f"{folder}{slash}{{{name}}}"))
         rows = rows.select(self.digest(F.col("text")).alias("digest"), "doc_id", "locator")
         states = (
