@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from doorstep.functions.identities import is_specific
 from doorstep.operators.skew import skew_join
 from doorstep.sources.seeds import CSV_OPTIONS
-from doorstep.storage.table import Layout, Table
+from doorstep.storage import files
+from doorstep.storage.scratch import materialize
+from doorstep.storage.table import Layout
 
 logger = logging.getLogger(__name__)
 
-EXPORT_LAYOUT = Layout(partition_by="id_type", file_format="csv", options=CSV_OPTIONS)
+BY_ID_TYPE = Layout(partition_by="id_type")
 
 
 def targetable_identities(audience: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -27,12 +29,17 @@ def targetable_identities(audience: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
-def export_identities(identities: DataFrame, location: str) -> Table:
-    """Publish CSV files with headers, one folder per id type, in place of the previous export.
+def export_identities(identities: DataFrame, location: str) -> DataFrame:
+    """Write CSV files with headers, one folder per id type, in place of the previous export, and read them back.
 
-    The newest record under `<location>/versions` names the folders to hand to the ad server.
+    The rows are computed first, so a failure there leaves the previous export whole. Spark's `_SUCCESS` marker
+    tells the ad server that the new one is. A location that holds anything but an export is refused.
     """
-    export = Table(identities.sparkSession, location, EXPORT_LAYOUT)
-    export.replace(identities)
-    logger.info("exported to %s under %s", ", ".join(export.version().folders), export.data_location)
-    return export
+    spark = identities.sparkSession
+    if foreign := [name for name in files.list_names(spark, location) if not name.startswith("id_type=")]:
+        raise FileExistsError(f"{location} holds {foreign[0]}, which is not part of an export")
+    staged = BY_ID_TYPE.arrange(materialize(identities))
+    writer = staged.write.options(partitionOverwriteMode="static", **CSV_OPTIONS).partitionBy("id_type")
+    writer.csv(location, mode="overwrite")
+    logger.info("exported to %s", location)
+    return spark.read.schema(identities.schema).options(**CSV_OPTIONS).csv(location).select(*identities.columns)

@@ -74,7 +74,7 @@ def audience_identity_export(
     """Export a category's IP addresses and device ids as CSV, and return what the files hold."""
     warehouse = Warehouse.at(spark, location)
     identities = export.targetable_identities(selection.select_by_topics(warehouse, [[category]]), warehouse.bridge())
-    return export.export_identities(identities, target or scratch_location(spark, "export")).read()
+    return export.export_identities(identities, target or scratch_location(spark, "export"))
 
 
 def audience_profile_index(spark: SparkSession, location: Location) -> DataFrame:

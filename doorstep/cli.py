@@ -12,7 +12,7 @@ from datetime import date, datetime
 from doorstep.environment import Environment
 from doorstep.plans import exposure_loads
 from doorstep.plans.runs import CADENCES, BuildError, check, checks_passed, name_in_catalog, run
-from doorstep.plans.tables import SPECS, feeds_of
+from doorstep.plans.tables import SPECS
 from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import CheckResult
 from doorstep.session import build_session
@@ -20,6 +20,7 @@ from doorstep.sources.landing import land
 from doorstep.sources.reader import Sources
 from doorstep.sources.schemas import SCHEMAS
 from doorstep.sources.seeds import load_seed
+from doorstep.storage.table import tables_in
 from doorstep.streaming.conversions import ConversionMatch
 from doorstep.streaming.delivery import DeviceSessions, HourlyDelivery
 from doorstep.streaming.exposure import CampaignExposure
@@ -61,8 +62,8 @@ def _landing_location(environment: Environment) -> str:
 
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Verify the delivered feeds and copy them to the landing location, partitioned for the jobs."""
-    delivered = Sources(warehouse.spark, warehouse.environment.source_location)
+    """Verify the delivered feeds and copy what is new to the landing location, partitioned for the jobs."""
+    delivered = Sources.delivered(warehouse.spark, warehouse.environment)
     land(delivered, options.feeds or list(SCHEMAS), _landing_location(warehouse.environment))
     return True
 
@@ -75,8 +76,6 @@ def _seed(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Build and check the tables of a cadence, or selected ones."""
-    for feed in feeds_of(options.select or CADENCES[options.cadence].tables):
-        warehouse.sources.verify(feed)
     try:
         report = run(
             warehouse,
@@ -124,10 +123,10 @@ def _update_conversions(warehouse: Warehouse, _: argparse.Namespace) -> bool:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Keep a streaming table current from the files delivered into the feeds' folders."""
     spark, environment = warehouse.spark, warehouse.environment
-    delivered = Sources(spark, environment.source_location)
+    delivered = Sources.delivered(spark, environment)
     job = STREAM_JOBS[options.name](warehouse, f"{environment.target_location}/streams/{options.name}")
     streams = [
-        read_stream(spark, delivered.path(feed), feed, columns, options.files_per_batch)
+        read_stream(spark, delivered.path(feed), feed, columns, options.files_per_batch, delivered.delivery(feed))
         for feed, columns in job.feeds.items()
     ]
     job.start(*streams, every=options.every).awaitTermination()
@@ -135,10 +134,14 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _stale(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """List the data folders that no recent table version uses. Expire them only while no job is writing."""
-    for name in filter(warehouse.is_stored, SPECS):
-        for folder in warehouse.table(name).stale_folders(options.versions_kept):
-            print(folder)
+    """List superseded folders of tables, landed feeds and streams. Expire them only while no job is writing."""
+    spark, environment = warehouse.spark, warehouse.environment
+    streams = f"{environment.target_location}/streams"
+    parents = [environment.target_location, environment.landing_location, *[f"{streams}/{job}" for job in STREAM_JOBS]]
+    for parent in dict.fromkeys(filter(None, parents)):
+        for table in tables_in(spark, parent):
+            for folder in table.stale_folders(options.versions_kept):
+                print(folder)
     return True
 
 

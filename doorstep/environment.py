@@ -1,11 +1,27 @@
 """What differs between deployments, such as staging and production."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 CATALOG_PREFIX = "catalog:"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """How a supplier departs from a feed's declaration: its own `location`, its own `name`, its own `columns`.
+
+    `columns` maps declared names to delivered ones.
+    """
+
+    location: str | None = None
+    name: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def column(self, declared: str) -> str:
+        return self.columns.get(declared, declared)
+
+
 @dataclass(frozen=True)
 class Environment:
     """Where a warehouse reads and writes, and how its consumers address it.
@@ -13,7 +29,8 @@ class Environment:
     `source_location` is a folder, or 'catalog:<database>' for feeds that are catalog tables. With a
     `landing_location`, jobs read the feeds as they were landed there and not as they were delivered.
     With a `database`, tables are named in the Spark catalog, where their id columns are called
-    `household_column` and `group_column`. `threads` is how many tables a run builds at once.
+    `household_column` and `group_column`. `threads` is how many tables a run builds at once. `deliveries`
+    describes the feeds that don't come to the source location under their declared names.
     """
 
     source_location: str
@@ -23,6 +40,7 @@ class Environment:
     household_column: str = "household_id"
     group_column: str = "hh_group_id"
     threads: int = 8
+    deliveries: Mapping[str, Delivery] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.source_location or not self.target_location:
@@ -30,10 +48,6 @@ class Environment:
         if self.target_location.startswith(CATALOG_PREFIX):
             raise ValueError("feeds in a catalog need a folder as their target location")
 
-    @property
-    def feed_location(self) -> str:
-        return self.landing_location or self.source_location
-
     @property
     def id_names(self) -> dict[str, str]:
         """The stored id columns with the names that consumers know them by."""
@@ -50,7 +64,8 @@ class Environment:
             sections = tomllib.load(file)
         if name not in sections:
             raise ValueError(f"{path} has no environment {name!r}, only {sorted(sections)}")
-        return cls(**sections[name])
+        deliveries = {feed: Delivery(**entry) for feed, entry in sections[name].pop("deliveries", {}).items()}
+        return cls(**sections[name], deliveries=deliveries)
 
 
 # What a job runs on: an environment, or one folder that holds the feeds and any built tables.

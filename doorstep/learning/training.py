@@ -8,14 +8,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.concurrency import concurrently
 from doorstep.learning.features import FLAGS, indicator_vectors
 from doorstep.storage.scratch import materialize
 
@@ -24,10 +26,11 @@ logger = logging.getLogger(__name__)
 # A fifth of the households, and the same ones in every run.
 IS_HOLDOUT = "right(household_id, 1) IN ('0', '1')"
 
-# The penalty weighs as much as this many households without signal, so it fades as the data grows.
-# A yes or no says far less about a household than an amount does.
-CLASSIFIER_PRIOR = 1000
-REGRESSION_PRIOR = 100
+# A quarter of the training households, on which the penalty is chosen.
+IS_VALIDATION = "pmod(xxhash64(household_id), 4) = 0"
+
+# Penalties to choose from. Each weighs as much as so many households without signal, so it fades as the data grows.
+PRIORS = (10, 100, 1000, 10_000)
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,26 @@ def _prepare(examples: DataFrame, measures: Sequence[str]) -> _Prepared:
     rows = rows.selectExpr("household_id", "label", "is_holdout", "target", "split(flags, ',') AS positions", *filled)
     rows = indicator_vectors("positions", len(FLAGS), "indicators").transform(rows)
     rows = VectorAssembler(inputCols=["indicators", *measures], outputCol="features").transform(rows)
-    return _Prepared(rows, rows.filter(is_training).select("features", "target"), size, mean_label, bool(varies))
+    training = rows.filter(is_training).selectExpr("features", "target", f"{IS_VALIDATION} AS is_validation")
+    return _Prepared(rows, training, size, mean_label, bool(varies))
+
+
+def _fit(learner: Estimator, data: _Prepared, loss: Column) -> Model:
+    """Choose the penalty with the least loss on the validation households, then fit on all training households.
+
+    If they are too few to split, or penalties tie, the weakest is taken.
+    """
+    training = materialize(data.training)
+    fitting, validation = training.filter("NOT is_validation"), training.filter("is_validation")
+    fitting_size, can_fit = fitting.selectExpr("count(*)", "min(target) < max(target)").first()
+
+    def validation_loss(prior: int) -> float:
+        model = learner.fit(fitting, {learner.regParam: prior / fitting_size})
+        return model.transform(validation).select(F.sum(loss)).first()[0] or 0.0
+
+    losses = concurrently(training.sparkSession, validation_loss, PRIORS) if can_fit else [0.0]
+    _, prior = min(zip(losses, PRIORS))
+    return learner.fit(training, {learner.regParam: prior / data.size})
 
 
 def _scored(rows: DataFrame, score) -> DataFrame:
@@ -77,8 +99,10 @@ def classify(examples: DataFrame, measures: Sequence[str]) -> Predictions:
     data = _prepare(examples, measures)
     if not data.label_varies:
         return Predictions(_scored(data.rows, F.lit(data.mean_label or 0.0)), "auc", None)
-    learner = LogisticRegression(labelCol="target", regParam=CLASSIFIER_PRIOR / data.size, maxIter=50, tol=1e-3)
-    rows = _scored(learner.fit(data.training).transform(data.rows), vector_to_array("probability")[1])
+    learner = LogisticRegression(labelCol="target", maxIter=50, tol=1e-3)
+    chances = vector_to_array("probability")
+    model = _fit(learner, data, loss=(chances[1] - F.col("target")) ** 2)
+    rows = _scored(model.transform(data.rows), chances[1])
     holdout = rows.filter("is_holdout").selectExpr("double(label) AS label", "score")
     has_both_labels = holdout.selectExpr("min(label) < max(label)").first()[0]
     auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(holdout) if has_both_labels else None
@@ -89,8 +113,8 @@ def regress(examples: DataFrame, measures: Sequence[str], low: int, high: int) -
     """Predict a whole number between two bounds by ridge regression; with nothing to learn from, their middle."""
     data = _prepare(examples, measures)
     if data.label_varies:
-        learner = LinearRegression(labelCol="target", regParam=REGRESSION_PRIOR / data.size, solver="normal")
-        estimated = learner.fit(data.training).transform(data.rows)
+        learner = LinearRegression(labelCol="target", solver="normal")
+        estimated = _fit(learner, data, loss=F.expr("power(prediction - target, 2)")).transform(data.rows)
     else:
         estimated = data.rows.withColumn("prediction", F.lit((low + high) / 2 if data.size == 0 else data.mean_label))
     rows = _scored(estimated, F.expr(f"int(least(greatest(rint(prediction), {low}), {high}))"))

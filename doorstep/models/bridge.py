@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.identities import ID_TYPES, match_type
 from doorstep.operators.narrowing import narrowed_to
-from doorstep.operators.skew import skew_join
+from doorstep.operators.skew import skew_join, split_join
 
 IDENTITY = ("identity", "id_type")
 MATCH_KEY = ("match_type", "identity")
@@ -16,9 +16,14 @@ MATCH_KEY = ("match_type", "identity")
 LABELS_PER_IDENTITY = 50
 
 
-def build_bridge(graph: DataFrame) -> DataFrame:
-    """The distinct links between addressable identities and households. Identities stay as they come."""
+def build_bridge(graph: DataFrame, spine: DataFrame | None = None) -> DataFrame:
+    """The distinct links between addressable identities and households. Identities stay as they come.
+
+    A stored `spine` may be older than the graph. Households that it lacks wait for its next build.
+    """
     links = graph.filter(F.col("hh_id").isNotNull() & F.col("id_type").isin(*ID_TYPES)).select(*IDENTITY, "hh_id")
+    if spine is not None:
+        links = skew_join(links, spine.selectExpr("household_id AS hh_id"), ["hh_id"], "left_semi", spread_by=["identity"])
     return links.distinct().selectExpr(*IDENTITY, "hh_id AS household_id", "hh_id AS hh_group_id")
 
 
@@ -40,4 +45,4 @@ def spread_to_households(labels: DataFrame, bridge: DataFrame, on: Sequence[str]
     feed row. An identity with very many households is salted.
     """
     links = bridge.select(*on, "household_id")
-    return skew_join(links, labels, on, spread_by=["household_id"], fan_out=LABELS_PER_IDENTITY)
+    return split_join(links, labels, on, spread_by="household_id", fan_out=LABELS_PER_IDENTITY)

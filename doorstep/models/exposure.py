@@ -6,13 +6,16 @@ depends only on the viewer's state, so it is made once per identity and state, a
 meets exactly one row.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.identities import DEVICE, IP
 from doorstep.models.bridge import MATCH_KEY, for_identities_in, match_keys, spread_to_households
-from doorstep.operators.frames import first_per_group, select_named
-from doorstep.operators.skew import lookup_join, skew_join
+from doorstep.operators.frames import first_per_group, select_named, union_all
+from doorstep.operators.sizing import shuffle_partitions
+from doorstep.operators.skew import find_hot_keys, is_hot_key, lookup_join, skew_join
 from doorstep.sources.schemas import IMPRESSIONS
 
 LOG_COLUMNS = tuple(name for name in IMPRESSIONS.names if name != "loaded_at")
@@ -23,6 +26,7 @@ COLUMNS = ("household_id", *CONVERSION_COLUMNS, *LOG_COLUMNS)
 DECIDING_COLUMNS = (
     "transaction_id",
     "unique_identifier",
+    "event_date",
     "ip_address",
     "device_id",
     "visitor_state_province",
@@ -41,6 +45,7 @@ SUMMARY_COLUMNS = (
 )
 
 REACH = ("campaign_id", "household_id")
+ENTRY = ("event_date", "unique_identifier")
 
 # Unfolds a log entry into its two match keys, so that one join looks up both.
 PROBES = f"stack(2, '{IP}', ip_address, '{DEVICE}', device_id) AS (match_type, identity)"
@@ -118,11 +123,35 @@ def flag_conversions(exposures: DataFrame, converted: DataFrame, *, are_stored:
 
 
 def complete_exposures(resolved: DataFrame, log: DataFrame, converted: DataFrame) -> DataFrame:
-    """Turn resolved entries into full exposure rows, fetching the wide log columns only now."""
-    flagged = flag_conversions(resolved.select("unique_identifier", *REACH), converted).drop("campaign_id")
-    entries = skew_join(select_named(log, LOG_COLUMNS), flagged, ["unique_identifier"])
-    # Entries with the same identifier are exact copies, so any one of them will do.
-    return select_named(first_per_group(entries, ["unique_identifier"], ["unique_identifier"]), COLUMNS)
+    """Turn resolved entries into full exposure rows, fetching the wide log columns only now.
+
+    The wide rows are shuffled once, by date and a lane within it, which is also how they are stored. There each
+    resolved entry sorts just ahead of its log rows, and hands its outcome to the first of these exact copies.
+    """
+    flagged = flag_conversions(resolved.select(*ENTRY, *REACH), converted)
+    outcomes = flagged.select(*ENTRY, F.struct("household_id", *CONVERSION_COLUMNS).alias("outcome"))
+    both = union_all([_without_floods(select_named(log, LOG_COLUMNS)), outcomes])
+    placed = both.withColumn("lane", _lane(log)).repartition("event_date", "lane")
+    entry = Window.partitionBy("event_date", "lane", "unique_identifier").orderBy(F.isnull("outcome"))
+    matched = placed.withColumn("outcome", F.lag("outcome").over(entry)).filter("outcome IS NOT NULL")
+    return matched.selectExpr("outcome.*", *LOG_COLUMNS)
+
+
+def _lane(log: DataFrame) -> Column:
+    """Cut each day into lanes by its share of the log, about four to a shuffle partition in all."""
+    days = dict(log.groupBy("event_date").count().collect())
+    lane_rows = sum(days.values()) / (4 * shuffle_partitions(log.sparkSession))
+    lanes = ", ".join(f"DATE '{day}', {math.ceil(rows / lane_rows)}" for day, rows in days.items() if day)
+    return F.expr(f"pmod(xxhash64(unique_identifier), CAST(map({lanes}) AS map<date, int>)[event_date])")
+
+
+def _without_floods(log: DataFrame) -> DataFrame:
+    """The log, with only one copy of any entry whose copies would overload a task."""
+    hot = find_hot_keys(log, ["unique_identifier"])
+    if not hot:
+        return log
+    is_flood = is_hot_key(hot, ["unique_identifier"])
+    return log.filter(~is_flood).union(first_per_group(log.filter(is_flood), ["unique_identifier"], ["event_date"]))
 
 
 def build_exposure(log: DataFrame, directory: DataFrame, converted: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def with_attributes(households: DataFrame, consumers: DataFrame, attributes: Map
     ]
     if not is_small(consumers):
         # Spark sizes a projection by its share of the columns, and would take the decoded file for small.
-        households = households.hint("shuffle_hash")
+        households = households.hint("merge")
     joined = skew_join(households, decoded, ["luid"], "left", spread_by=["household_id"])
     return joined.selectExpr(*households.columns, *completed)
 

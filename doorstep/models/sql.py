@@ -59,22 +59,24 @@ SPINE_COMPATIBILITY_VIEW = f"""
 SELECT * RENAME (household_id AS audience_id, hh_group_id AS audience_hh_id) FROM ({HOUSEHOLD_SPINE})
 """
 
-_HOMEOWNER = "(list_position(['Renter', 'Homeowner'], home_ownership) - 1)::INT AS homeowner"
+_HOMEOWNER = "CASE home_ownership WHEN 'Homeowner' THEN 1 WHEN 'Renter' THEN 0 END AS homeowner"
 
 INDIVIDUAL_PROFILE = f"""
 SELECT household_id, hh_group_id, 1::DOUBLE AS weight, coalesce(gender, 'UNDETERMINED') AS gender, age, age_bucket,
     coalesce(ethnicity, 'Unknown') AS ethnicity_prediction, coalesce(education_level, 'Unknown') AS education,
     coalesce(marital_status, 'Unknown') AS marital_status, if(length(state) > 0, state, 'Unknown') AS state,
     NULL::VARCHAR AS zip_code, occupation, {_HOMEOWNER}, income, income_bucket, net_worth_bucket,
-    COLUMNS('_interests$'), vehicle_makes AS make, vehicle_styles AS vehicle_style, vehicle_class, fuel_code,
+    general_interests, sports_interests, reading_interests, travel_interests,
+    vehicle_makes AS make, vehicle_styles AS vehicle_style, vehicle_class, fuel_code,
     financial_health_bucket, credit_card_info, investment_type, NULL::VARCHAR AS maids, NULL::VARCHAR AS ips,
     NULL::VARCHAR AS emails, NULL::VARCHAR AS phones, partition_date
 FROM ({HOUSEHOLD_SPINE})
 """
 
 HOUSEHOLD_PROFILE = f"""
-SELECT hh_group_id, 1::DOUBLE AS weight, 1::DOUBLE AS hh_weight, {_HOMEOWNER}, income, income_bucket, COLUMNS('child'),
-    num_people_in_household_group, home_value_range AS median_home_value_by_state, partition_date
+SELECT hh_group_id, 1::DOUBLE AS weight, 1::DOUBLE AS hh_weight, {_HOMEOWNER}, income, income_bucket,
+    child_age_group, number_of_children, presence_of_children, num_people_in_household_group,
+    home_value_range AS median_home_value_by_state, partition_date
 FROM ({HOUSEHOLD_SPINE})
 """
 

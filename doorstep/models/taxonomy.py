@@ -10,7 +10,6 @@ from doorstep.functions.text import path_levels, path_prefixes
 from doorstep.models.bridge import IDENTITY, spread_to_households
 from doorstep.operators.frames import union_tagged
 from doorstep.operators.sizing import broadcast_if_small
-from doorstep.operators.skew import skew_join
 
 SOURCE = "taxonomy"
 LEVELS = ("l1", "l2", "l3", "l4", "l5")
@@ -98,17 +97,21 @@ def resolve_memberships(
 ) -> DataFrame:
     """One row per household and segment that it holds through an identity of the given types."""
     active = active_memberships(feed, segments.select("segment"), id_types)
-    held = households_with(active, bridge, ["segment"]).distinct()
+    held = households_with(active, bridge.filter(F.col("id_type").isin(*id_types)), ["segment"]).distinct()
     return held.selectExpr("household_id", "string(segment) AS segment_id", f"'{SOURCE}' AS segment_source")
 
 
-def with_parents(held: DataFrame, holder: Sequence[str], links: DataFrame) -> DataFrame:
-    """The held segments, each followed by a row marked `is_parent` for every parent that `links` gives it."""
+def _with_parent_lists(held: DataFrame, links: DataFrame) -> DataFrame:
     # The lists come from the hand-kept sheet and hold about one entry per level.
     parents = links.groupBy(F.col("child_segment").cast("long").alias("segment")).agg(
         F.collect_list(F.col("parent_segment").cast("long")).alias("parents")
     )
-    family = held.join(broadcast_if_small(parents), "segment", "left").selectExpr(
+    return held.join(broadcast_if_small(parents), "segment", "left")
+
+
+def with_parents(held: DataFrame, holder: Sequence[str], links: DataFrame) -> DataFrame:
+    """The held segments, each followed by a row marked `is_parent` for every parent that `links` gives it."""
+    family = _with_parent_lists(held, links).selectExpr(
         *holder, "posexplode(concat(array(segment), ifnull(parents, array()))) AS (place, segment)"
     )
     return family.selectExpr(*holder, "segment", "place > 0 AS is_parent")
@@ -134,13 +137,16 @@ def resolve_leaf_memberships(
 ) -> DataFrame:
     """Described memberships per id type and household, without the parents that an identity implies.
 
-    Links never leave a category, so one pass over all categories gives the rows of each alone.
+    Links never leave a category, so one pass over all categories gives the rows of each alone. As in
+    `households_with`, an identity's segments travel as one set, and the feed is shuffled once.
     """
     if category is not None:
         metadata = metadata.filter(F.col("category") == category)
     segments = segments_in(metadata)
-    leaves = without_parents(active_memberships(feed, segments.select("segment")), IDENTITY, links_in(metadata))
-    held = spread_to_households(leaves, bridge, IDENTITY).select("id_type", "household_id", "segment").distinct()
+    active = _with_parent_lists(active_memberships(feed, segments.select("segment")), links_in(metadata))
+    leaves = F.array_except(F.collect_set("segment"), F.flatten(F.collect_set("parents")))
+    reached = spread_to_households(active.groupBy(*IDENTITY).agg(leaves.alias("leaves")), bridge, IDENTITY)
+    held = reached.select("id_type", "household_id", F.explode("leaves").alias("segment")).distinct()
     described = describe_segments(segments)
     return (
         held.withColumn("segment_id", F.col("segment").cast("string"))
@@ -150,7 +156,9 @@ def resolve_leaf_memberships(
 
 
 def keep_known_identities(feed: DataFrame, bridge: DataFrame) -> DataFrame:
-    """The feed's rows whose identity belongs to some household, each as often as it came."""
+    """The feed's rows whose identity belongs to some household, each as often as it came.
+
+    Both sides go straight from their scan into the join, which lets Spark split a hot identity at run time.
+    """
     addressable = feed.filter(F.col("id_type").isin(*ID_TYPES))
-    known = bridge.select(*IDENTITY).distinct()
-    return skew_join(addressable, known, IDENTITY, "left_semi", spread_by=["segment"]).select(*feed.columns)
+    return addressable.join(bridge, list(IDENTITY), "left_semi").select(*feed.columns)

@@ -2,68 +2,90 @@
 
 With N[i, j] the expected number of visits to j when starting at i, a walk reaches state s with
 probability N[start, s] / N[s, s]. Removing s loses exactly the walks that reach it and then succeed,
-so one matrix gives the effect of every state and no chain has to be solved per state.
+so a state's effect needs only its own column of N. Tasks solve for the columns of their share of the
+states by sparse iteration, and N is never stored.
 """
 
+import math
+import sys
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.frames import local_frame
-from doorstep.storage.scratch import materialize
+from doorstep.operators.sizing import shuffle_partitions
+
+# The functions travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A dense matrix of this many states takes 50 MB. Larger chains are solved with joins.
-MAX_DENSE_STATES = 2500
-NEGLIGIBLE = 1e-15
+BLOCK_STATES = 64
+TOLERANCE = 1e-13
 
 
-def success_through(steps: DataFrame, states: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def success_through(steps: DataFrame, states: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """For each `state`, the `probability` that a walk passes through it and ends in success.
 
     `steps` has the chance `p` of moving from `source` to `target`. `states` has each `state` with its
     chance of being `first` and of leading straight to `success`. Every walk must be able to end.
-    States from which success is out of reach get exactly 0.
+    States from which success is out of reach get exactly 0. Each block of at least `block_states` gets
+    a copy of the chain, which has one row per distinct step however many walks took it.
     """
-    small = states.limit(max_dense_states + 1).collect()
-    return _by_inversion(steps, small) if len(small) <= max_dense_states else _by_squaring(steps, states)
-
-
-def _by_inversion(steps: DataFrame, states: list) -> DataFrame:
-    index = {row.state: place for place, row in enumerate(states)}
-    chances = np.zeros((len(states), len(states)))
-    cells = steps.toArrow().to_pandas()
-    chances[cells.source.map(index).to_numpy(int), cells.target.map(index).to_numpy(int)] = cells.p
-    first = np.array([row.first for row in states], float)
-    success = np.array([row.success for row in states], float)
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-
-    can_succeed = success > 0
-    while (grown := can_succeed | (chances @ can_succeed > 0)).sum() > can_succeed.sum():
-        can_succeed = grown
-    through = np.where(can_succeed, first @ visits / visits.diagonal() * (visits @ success), 0.0)
-    return local_frame(steps.sparkSession, zip(index, through.tolist()), "state string, probability double")
-
-
-def _by_squaring(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """Sum the series I + Q + Q^2 + ... with sparse joins, doubling the length of the walks in each pass."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("source", "via", "p").join(right.toDF("via", "target", "q"), "via")
-        return joined.selectExpr("source", "target", "p * q AS p")
-
-    def summed(cells: DataFrame) -> DataFrame:
-        return materialize(cells.groupBy("source", "target").agg(F.sum("p").alias("p")))
-
-    power = summed(steps)
-    visits = states.selectExpr("state AS source", "state AS target", "1.0D AS p")
-    while not power.filter(F.col("p") > NEGLIGIBLE).isEmpty():
-        visits = summed(visits.union(product(visits, power)))
-        power = summed(product(power, power))
-    ends = visits.join(states.selectExpr("state AS source", "first"), "source").join(
-        states.selectExpr("state AS target", "success"), "target"
+    tasks = shuffle_partitions(steps.sparkSession)
+    blocks = max(1, min(tasks, math.ceil(states.count() / block_states)))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    nodes, edges = (rows.withColumn("block", copies).repartition(tasks, "block").groupBy("block") for rows in (states, steps))
+    return nodes.cogroup(edges).applyInArrow(
+        lambda states, steps: _solve_block(states.sort_by("state"), steps, blocks), "state string, probability double"
     )
-    terms = ends.selectExpr(
-        """stack(2, target, first * p, IF(source = target, p, 0D), 0D,
-                    source, 0D, 0D, p * success) AS (state, from_start, from_itself, onwards)"""
-    )
-    return terms.groupBy("state").agg(F.expr("sum(from_start) / sum(from_itself) * sum(onwards)").alias("probability"))
+
+
+def _solve_block(states: pa.Table, steps: pa.Table, blocks: int) -> pa.Table:
+    sources, targets = (pc.index_in(steps[end], states["state"]).to_numpy() for end in ("source", "target"))
+    chain = _Chain(sources, targets, steps["p"].to_numpy())
+    first, onwards = states["first"].to_numpy(), chain.expected_total(states["success"].to_numpy())
+
+    def through(state: int) -> float:
+        visits = chain.expected_total(np.arange(len(first)) == state)
+        return first @ visits / visits[state] * onwards[state]
+
+    own = np.arange(states["block"][0].as_py(), len(first), blocks)
+    return pa.table({"state": states["state"].take(own), "probability": pa.array(map(through, own), pa.float64())})
+
+
+@dataclass(frozen=True)
+class _Chain:
+    sources: np.ndarray
+    targets: np.ndarray
+    chances: np.ndarray
+
+    def expected_total(self, rewards: np.ndarray) -> np.ndarray:
+        """What a walk from each state collects if every visit pays that state's reward.
+
+        This solves (I - Q) x = rewards by restarted GMRES. Unlike plain iteration it stays quick when walks
+        circle for very long, and as each restart doubles its steps it can't stall.
+        """
+        totals, residual, steps = np.zeros(len(rewards)), rewards.astype(float), 16
+        while np.linalg.norm(residual) > TOLERANCE * np.linalg.norm(totals):
+            basis, images = self._krylov_basis(residual, min(steps, len(rewards)))
+            totals += np.linalg.lstsq(images.T, residual)[0] @ basis
+            residual, steps = rewards - self._less_one_step(totals), 2 * steps
+        return totals
+
+    def _krylov_basis(self, vector: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Orthonormal vectors that span where the steps lead from a vector, and their images under I - Q."""
+        basis, images = np.zeros((2, steps, len(vector)))
+        for step in range(steps):
+            basis[step] = vector / np.linalg.norm(vector)
+            vector = images[step] = self._less_one_step(basis[step])
+            for _ in range(2):
+                vector = vector - (basis[: step + 1] @ vector) @ basis[: step + 1]
+            if np.linalg.norm(vector) <= TOLERANCE * np.linalg.norm(images[step]):
+                break
+        return basis, images
+
+    def _less_one_step(self, values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(self.sources, self.chances * values[self.targets], len(values))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doorstep.operators.frames import union_all, union_tagged
-from doorstep.operators.skew import find_hot_keys, pieces_of_key
+from doorstep.operators.skew import find_hot_keys, is_hot_key
 from doorstep.storage.scratch import materialize, materialize_large
 
 
@@ -32,7 +32,7 @@ def aggregate_earlier(
     if not hot:
         return with_results(rows, _rows_before(group, order))
 
-    is_hot = pieces_of_key(hot, group) > 1
+    is_hot = is_hot_key(hot, group)
     ranges = rows.filter(is_hot).repartitionByRange(sum(hot.values()), *group, *order)
     # Range bounds are sampled anew on every evaluation, so the slices are stored before they are reused.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

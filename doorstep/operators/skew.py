@@ -37,12 +37,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dic
     return {key: min(MAX_PIECES, math.ceil(count / sampled_piece)) for key, count in hottest.collect()}
 
 
+def is_hot_key(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    hashes = ", ".join(f"{hashed}L" for hashed in hot)
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({hashes})")
+
+
 def pieces_of_key(hot: dict[int, int], keys: Sequence[str]) -> Column:
     """Into how many pieces a row's key is cut: 1 unless it is hot."""
-    key = f"xxhash64({', '.join(map(quoted, keys))})"
-    hashes = ", ".join(f"{hashed}L" for hashed in hot)
     pieces = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
-    return F.expr(f"IF({key} IN ({hashes}), map({pieces})[{key}], 1)")
+    return F.when(is_hot_key(hot, keys), F.expr(f"map({pieces})")[F.xxhash64(*map(quoted, keys))]).otherwise(1)
 
 
 def skew_join(
@@ -65,12 +68,32 @@ def skew_join(
     hot = find_hot_keys(rows, on, fan_out)
     if not hot:
         return rows.join(other, list(on), how)
-    pieces = pieces_of_key(hot, on)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted, copied = with_salt(rows, other, pieces_of_key(hot, on), F.hash(F.spark_partition_id(), *spread_by))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def with_salt(
+    rows: DataFrame, other: DataFrame, pieces: Column, spread: Column, name: str = "_salt"
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each of the rows to one of its key's pieces, and copy the other side's rows to all of them."""
+    return rows.withColumn(name, F.pmod(spread, pieces)), other.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def split_join(rows: DataFrame, grouped: DataFrame, on: Sequence[str], spread_by: str, fan_out: int = 1) -> DataFrame:
+    """An inner join to a large aggregate by the join key, in which only the hot keys of `rows` are salted.
+
+    The other keys join unsalted, so the aggregate stays where its own shuffle put it. For that it is scanned
+    a second time, for the hot keys alone. A hot key's rows must differ in `spread_by`.
+    """
+    hot = find_hot_keys(rows, on, fan_out)
+    if not hot:
+        return rows.join(grouped, list(on))
+    hot_key = is_hot_key(hot, on)
+    salted, copied = with_salt(rows.filter(hot_key), grouped.filter(hot_key), pieces_of_key(hot, on), F.hash(spread_by))
+    cold = rows.filter(~hot_key).join(grouped.filter(~hot_key), list(on))
+    return cold.unionByName(salted.join(copied, [*on, "_salt"]).drop("_salt"))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join of rows that are costly to compute to a lookup that usually, but not always, is small.
 

@@ -1,30 +1,33 @@
 """The data dictionary that the analytics platform imports."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from doorstep.operators.frames import local_frame, union_tagged
+from doorstep.plans.documentation import table_notes
+from doorstep.plans.tables import SPECS, ViewSpec
+from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.profiling import missing_values
-from doorstep.storage.table import Table
 
 _ENTRY = """
-    table_name string, table_description string, table_tags string, position int, column_name string,
-    data_type string, display_name string, description string, tags string
+    table_name string, short_name string, table_description string, table_tags string, position int,
+    column_name string, data_type string, display_name string, description string, tags string
 """
 
 
-def data_dictionary(tables: Mapping[str, Table]) -> DataFrame:
-    """One row per column, with the documentation stored in its table and how many rows fill it."""
-    entries = []
-    for name, table in tables.items():
-        version = table.version()
-        about_table = name, version.notes.get("description"), ",".join(version.notes.get("tags", ()))
-        for position, column in enumerate(version.schema, start=1):
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """One row per column of the stored tables and their views, with its stored documentation and how many rows fill it."""
+    tables = {name: warehouse.table(name).version().notes for name in filter(warehouse.is_stored, SPECS)}
+    views = [name for name, spec in SPECS.items() if isinstance(spec, ViewSpec) and spec.table in tables]
+    entries, counts = [], {}
+    for name, about in (tables | {view: table_notes(view) for view in views}).items():
+        rows = warehouse.read(name)
+        about_table = name, about.get("short_name"), about.get("description"), ",".join(about.get("tags", ()))
+        for position, column in enumerate(rows.schema if name in views else warehouse.table(name).version().schema, 1):
             notes = column.metadata
             about_column = notes.get("display_name"), notes.get("comment"), ",".join(notes.get("tags", ()))
             entries.append((*about_table, position, column.name, column.dataType.simpleString(), *about_column))
-    fill = union_tagged({name: missing_values(table.read()) for name, table in tables.items()}, "table_name")
+        counts[name] = missing_values(rows)
+    fill = union_tagged(counts, "table_name")
     documented = local_frame(fill.sparkSession, entries, _ENTRY)
     return documented.join(fill, ["table_name", "column_name"]).selectExpr(
         *documented.columns, "row_count", "row_count - null_count - empty_count AS filled_rows"

@@ -8,6 +8,7 @@ The analytics platform acts on the tags:
     preview         shown when an audience is previewed
     not_a_feature   left out of models
     bookkeeping     says when the row was built, and nothing about the household
+    lower_case      its values are in lower case, and filters should be too
     audience_source a table that audiences are defined over
 """
 
@@ -40,6 +41,15 @@ TABLES = {
 
 AUDIENCE_SOURCES = ("household_spine", "spine_compatibility_view", "segment_fact", "segment_lookup")
 
+# What the platform's users call the tables that they query most.
+SHORT_NAMES = {
+    "household_spine": "audience_attributes",
+    "spine_compatibility_view": "audience_attributes",
+    "campaign_exposure": "campaign_exposure",
+    "segment_lookup": "segment_lookup",
+    "segment_fact": "audience_segments",
+}
+
 _HOUSEHOLD_COLUMNS = {
     "household_id": "The household.",
     "hh_group_id": "The household's group, which is the household itself.",
@@ -223,6 +233,7 @@ _GENERAL_TAGS = {
     """.split(),
     "not_a_feature": ("luid", "general_interests", "sports_interests", "vehicle_makes", "make", "updated_at"),
     "bookkeeping": ("partition_date", "updated_at"),
+    "lower_case": ("id_type",),
 }
 
 # Tags that a column has in one table only.
@@ -253,7 +264,8 @@ def tagged(table: str, tag: str) -> tuple[str, ...]:
 
 
 def table_notes(table: str) -> dict:
-    return {"description": TABLES[table], "tags": ["audience_source"] if table in AUDIENCE_SOURCES else []}
+    tags = ["audience_source"] if table in AUDIENCE_SOURCES else []
+    return {"description": TABLES[table], "short_name": SHORT_NAMES.get(table), "tags": tags}
 
 
 def column_notes(table: str) -> dict[str, dict]:

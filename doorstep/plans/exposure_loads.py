@@ -20,9 +20,6 @@ from doorstep.storage.merge import partitions_in, upsert
 from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Table
 
-# A load of so few days fills its files well without shuffling the wide rows a second time.
-FEW_DAYS = 3
-
 
 def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted: DataFrame) -> None:
     """Merge in the log's days after the table's latest date; the first run takes the whole log.
@@ -34,8 +31,6 @@ def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted:
         days = table.version().days
         log = log.filter(F.col("event_date") > F.lit(days[-1]) if days else F.lit(False))
         directory = directory_for(log, directory)
-        if not is_small(log) and len(partitions_in(table, log)) <= FEW_DAYS:
-            table = table.without_gathering()
     upsert(table, build_exposure(log, directory, converted), ["transaction_id", "household_id"])
 
 
@@ -69,6 +64,6 @@ def update_conversions(table: Table, converted: DataFrame) -> DataFrame:
     if days:
         outdated = table.read(partitions=days).drop(*CONVERSION_COLUMNS)
         # With the conversions broadcast, the wide rows go from file to file without a shuffle.
-        target = table.without_gathering() if is_small(converted) else table
+        target = table.gathering(not is_small(converted))
         target.replace_partitions(flag_conversions(outdated, converted, are_stored=True), days)
     return changes

@@ -15,8 +15,9 @@ from doorstep.models.exposure import SUMMARY_COLUMNS
 from doorstep.operators.frames import union_all, union_tagged
 from doorstep.plans import exposure_loads
 from doorstep.plans.dictionary import data_dictionary
+from doorstep.plans.rehearsals import after_first_night
 from doorstep.plans.runs import run
-from doorstep.plans.tables import MEMBERSHIP_TABLES, MONTHLY, NIGHTLY, SPECS, scheduled
+from doorstep.plans.tables import MEMBERSHIP_TABLES, MONTHLY, NIGHTLY, scheduled
 from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import results_frame
 from doorstep.quality.profiling import compare_versions, measure_tables
@@ -94,16 +95,9 @@ def monthly_run(spark: SparkSession, location: Location) -> DataFrame:
     return measure_tables(published, "partition_date")
 
 
-def _after_first_night(spark: SparkSession, location: Location, day: date, with_checks: bool) -> Warehouse:
-    warehouse = Warehouse.one_off(spark, location)
-    run(warehouse, "monthly", select=["household_spine"], with_checks=False)
-    run(warehouse.arrived(before=day), "nightly", with_checks=with_checks)
-    return warehouse
-
-
 def nightly_run(spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN) -> DataFrame:
     """The rows and households of every nightly table after each of two nightly runs."""
-    warehouse = _after_first_night(spark, location, earlier_run, with_checks=True)
+    warehouse = after_first_night(spark, location, earlier_run, with_checks=True)
     first = warehouse.snapshot(scheduled(NIGHTLY))
     run(warehouse, "nightly")
     second = warehouse.snapshot(scheduled(NIGHTLY))
@@ -122,7 +116,7 @@ def weekly_full_refresh(
     spark: SparkSession, location: Location, earlier_run: date = EARLIER_RUN, kept_since: date = MEMBERSHIPS_KEPT_SINCE
 ) -> DataFrame:
     """How a weekly full refresh changes each nightly table: memberships shed rows, exposures only load."""
-    warehouse = _after_first_night(spark, location, earlier_run, with_checks=False)
+    warehouse = after_first_night(spark, location, earlier_run, with_checks=False)
     before = warehouse.snapshot(scheduled(NIGHTLY))
     run(_after_withdrawals(warehouse, kept_since), "weekly")
     after = warehouse.snapshot(scheduled(NIGHTLY))
@@ -138,4 +132,4 @@ def table_documentation(spark: SparkSession, location: Location) -> DataFrame:
     """The descriptions, tags and fill of every column, as stored with a freshly built warehouse."""
     warehouse = Warehouse.one_off(spark, location, in_catalog=True)
     run(warehouse, with_checks=False)
-    return data_dictionary({name: warehouse.table(name) for name in filter(warehouse.is_stored, SPECS)})
+    return data_dictionary(warehouse)

@@ -10,7 +10,7 @@ from itertools import chain
 
 from doorstep.concurrency import concurrently, submit
 from doorstep.plans import documentation
-from doorstep.plans.tables import MONTHLY, NIGHTLY, SPECS, TableSpec, ViewSpec, scheduled
+from doorstep.plans.tables import MONTHLY, NIGHTLY, SPECS, TableSpec, ViewSpec, feeds_of, scheduled
 from doorstep.plans.warehouse import Warehouse
 from doorstep.quality.checks import ERROR, CheckResult, run_checks
 from doorstep.storage import catalog, files
@@ -86,6 +86,7 @@ def run(
 ) -> RunReport:
     """Build the cadence's tables, or the selected ones, each after those that it reads.
 
+    Every feed that they need is verified first, so a bad delivery raises `SourceSchemaError` and changes nothing.
     A table is published together with the id of the run that built it, so passing the `run_id` of a
     stopped run skips what that run finished. A failed table holds back only the tables that read it
     and raises `BuildError` at the end. Failed checks are reported and hold back nothing.
@@ -93,6 +94,7 @@ def run(
     plan = CADENCES[cadence]
     names = _in_building_order(plan.tables if select is None else select)
     spark, environment = warehouse.spark, warehouse.environment
+    concurrently(spark, warehouse.sources.verify, feeds_of(_with_derived_inputs(warehouse, names)))
     run_id = run_id or f"{cadence}-{warehouse.run_time:%Y%m%d}-{uuid.uuid4().hex[:8]}"
     log_folder = f"{environment.target_location}/runs/{run_id}"
     attempt = len(files.list_names(spark, log_folder)) + 1
@@ -137,7 +139,17 @@ def _in_building_order(names: Sequence[str]) -> list[str]:
 
 
 def _upstream(name: str) -> set[str]:
-    return {table for direct in SPECS[name].reads for table in {direct, *_upstream(direct)}}
+    spec = SPECS[name]
+    return {table for direct in (*spec.reads, *spec.reads_if_stored) for table in {direct, *_upstream(direct)}}
+
+
+def _with_derived_inputs(warehouse: Warehouse, names: Sequence[str]) -> list[str]:
+    """The named tables, and those that they will derive from the feeds because they aren't stored."""
+    needed = list(names)
+    for name in reversed(SPECS):
+        if name in needed:
+            needed += [table for table in SPECS[name].reads if table not in needed and not warehouse.is_stored(table)]
+    return needed
 
 
 def _publish_table(warehouse: Warehouse, spec: TableSpec, full_refresh: bool, run_id: str, attempt: int) -> int:

@@ -69,7 +69,7 @@ def _nightly_tables(memberships: str, exposure: str) -> dict[str, str]:
     return rebuilt | {"taxonomy_household_segments": held, "segment_fact": fact, "campaign_exposure": exposure}
 
 
-_FIRST_NIGHT = _nightly_tables(_EARLIER_MEMBERSHIPS, _FIRST_NIGHT_EXPOSURE)
+FIRST_NIGHT = _nightly_tables(_EARLIER_MEMBERSHIPS, _FIRST_NIGHT_EXPOSURE)
 _SECOND_NIGHT = _nightly_tables("true", _after_load(_FIRST_NIGHT_EXPOSURE, "true"))
 _REFRESHED = _nightly_tables(_KEPT_MEMBERSHIPS, _SECOND_NIGHT["campaign_exposure"])
 _WITHOUT_HOUSEHOLDS = ("taxonomy_metadata", "device_audience_copy", "segment_lookup")
@@ -78,7 +78,7 @@ NIGHTLY_RUN = union_all(
     f"""SELECT {night} AS night, '{name}' AS table_name, count(*) AS row_count,
             {"NULL::BIGINT" if name in _WITHOUT_HOUSEHOLDS else "count(DISTINCT household_id)"} AS households
         FROM ({sql})"""
-    for night, tables in ((1, _FIRST_NIGHT), (2, _SECOND_NIGHT))
+    for night, tables in ((1, FIRST_NIGHT), (2, _SECOND_NIGHT))
     for name, sql in tables.items()
 )
 
@@ -88,7 +88,7 @@ WEEKLY_FULL_REFRESH = union_all(
                 (SELECT count(*) FROM now) AS rows_after,
                 (SELECT count(*) FROM (FROM now EXCEPT FROM was)) AS rows_added,
                 (SELECT count(*) FROM (FROM was EXCEPT FROM now)) AS rows_removed""",
-        was=_FIRST_NIGHT[name],
+        was=FIRST_NIGHT[name],
         now=sql,
     )
     for name, sql in _REFRESHED.items()

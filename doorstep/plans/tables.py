@@ -29,7 +29,8 @@ class TableSpec:
     """A stored table.
 
     `build` gives all its rows. A table with a `merge` is brought up to date by it instead of being
-    replaced, unless a full refresh is asked for and the table is not `protected` from that.
+    replaced, unless a full refresh is asked for and the table is not `protected` from that. A table in
+    `reads` is derived from its feeds if it isn't stored; one in `reads_if_stored` is then done without.
     """
 
     name: str
@@ -37,6 +38,7 @@ class TableSpec:
     build: Callable[[Warehouse], DataFrame]
     feeds: Sequence[str] = ()
     reads: Sequence[str] = ()
+    reads_if_stored: Sequence[str] = ()
     layout: Layout = field(default_factory=Layout)
     checks: Sequence[Check] = ()
     merge: Callable[[Warehouse, Table], None] | None = None
@@ -53,6 +55,7 @@ class ViewSpec:
     sql: str
 
     feeds: ClassVar[Sequence[str]] = ()
+    reads_if_stored: ClassVar[Sequence[str]] = ()
     checks: ClassVar[Sequence[Check]] = ()
 
     @property
@@ -67,7 +70,8 @@ def _profile(name: str, key: str, build: Callable[[Warehouse], DataFrame], feeds
         build,
         feeds=feeds,
         reads=["household_spine"],
-        layout=Layout(cluster_by=("partition_date", key)),
+        # A profile without a feed of its own is a projection of the spine, and so is already clustered.
+        layout=Layout(cluster_by=("partition_date", key), gather="hash" if feeds else None),
         checks=[*not_null(key, "partition_date"), unique("partition_date", key)],
     )
 
@@ -110,9 +114,10 @@ _SPECS = [
     TableSpec(
         "identity_bridge",
         NIGHTLY,
-        lambda w: bridge.build_bridge(w.feed("id_graph_raw")),
+        lambda w: bridge.build_bridge(w.feed("id_graph_raw"), w.spine() if w.is_stored("household_spine") else None),
         feeds=["id_graph_raw"],
-        layout=Layout(cluster_by=bridge.IDENTITY),
+        reads_if_stored=["household_spine"],
+        layout=Layout(partition_by="id_type", cluster_by=("identity",)),
         checks=[unique(*bridge.IDENTITY, "household_id")],
     ),
     TableSpec(
@@ -123,7 +128,7 @@ _SPECS = [
         NIGHTLY,
         lambda w: segments.copy_device_audiences(w.feed("device_audiences")),
         feeds=["device_audiences"],
-        layout=Layout(cluster_by=("device_id",)),
+        layout=Layout(cluster_by=("device_id",), gather="range"),
         checks=[*not_null("device_id", "audience_name"), unique("device_id", "audience_name")],
     ),
     TableSpec(
@@ -138,7 +143,7 @@ _SPECS = [
         lambda w: exposure.build_exposure(w.feed("impressions"), w.directory(), w.converted()),
         feeds=["impressions", "conversions"],
         reads=["identity_bridge", "household_spine"],
-        layout=Layout(partition_by="event_date"),
+        layout=Layout(partition_by="event_date", gather=None),
         checks=[
             *not_null("household_id", "has_conversion", "transaction_id", "event_date"),
             unique("transaction_id", expensive=True),

@@ -4,6 +4,7 @@ import copy
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import Self
 
@@ -44,7 +45,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.environment = environment
-        self.sources = sources or Sources(spark, environment.feed_location)
+        self.sources = sources or Sources.for_jobs(spark, environment)
         self.run_time = run_time or datetime.now(UTC)
         self._kept: dict[str, DataFrame] = {}
         self._keeping = threading.RLock()
@@ -56,9 +57,10 @@ class Warehouse:
     @classmethod
     def one_off(cls, spark: SparkSession, location: Location, *, in_catalog: bool = False, **settings) -> Self:
         """An empty warehouse in shared scratch space, for building tables without touching a deployment."""
-        feeds, target = Environment.of(location).feed_location, scratch_location(spark, "warehouse")
+        given, target = Environment.of(location), scratch_location(spark, "warehouse")
         database = f"doorstep_{uuid.uuid4().hex[:12]}" if in_catalog else None
-        return cls(spark, Environment(feeds, target, database, **settings), run_time=ONE_OFF_RUN_TIME)
+        environment = Environment(given.source_location, target, database, given.landing_location, **settings)
+        return cls(spark, replace(environment, deliveries=given.deliveries), run_time=ONE_OFF_RUN_TIME)
 
     def arrived(self, **period) -> Self:
         """The same warehouse, seeing only the deliveries that `Sources.arrived` selects."""

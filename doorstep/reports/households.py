@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.decode import coded, raw
 from doorstep.functions.sql_text import quoted
-from doorstep.functions.text import list_labels, pairs_to_map
+from doorstep.functions.text import list_labels
 from doorstep.models.spine import ATTRIBUTES, with_attributes
 from doorstep.operators.frames import local_frame, unpivot_as_text
 from doorstep.quality.checks import count_by
@@ -44,10 +44,17 @@ def unfold_lists(spine: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return labels.selectExpr("household_id", "attribute", "col AS label", "pos + 1 AS ordinal")
 
 
-def unfold_spend_levels(profile: DataFrame) -> DataFrame:
-    """One row per household and purchase category for which its profile gives a spend level."""
-    levels = pairs_to_map("purchase_buckets", codebook.SPEND_LEVELS.values())
-    return profile.select("household_id", F.explode(levels).alias("category", "spend_level"))
+def unfold_spend_levels(persons: DataFrame, consumers: DataFrame, *attributes: str) -> DataFrame:
+    """One row per household and purchase category in which it has a spend level, with some spine attributes.
+
+    Levels are taken from the consumer file and not parsed back out of the profile's text, where a level
+    that holds a comma would be ambiguous.
+    """
+    decoders = {quoted(category): raw(column) for column, category in codebook.SPEND_LEVELS.items()}
+    households = with_attributes(persons, consumers, {name: ATTRIBUTES[name] for name in attributes} | decoders)
+    categories = list(codebook.SPEND_LEVELS.values())
+    levels = unpivot_as_text(households, ["household_id", *attributes], categories, "category", "spend_level")
+    return levels.filter("spend_level <> ''")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], lists: Sequence[str]) -> DataFrame:
@@ -58,20 +65,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], lists: Sequence[str])
 
 
 def spend_levels(persons: DataFrame, consumers: DataFrame) -> DataFrame:
-    """How the households of each income bucket spread over the spend levels of each category.
-
-    Levels are taken from the consumer file and not parsed back out of the profile's text, where a level
-    that holds a comma would be ambiguous.
-    """
-    categories = list(codebook.SPEND_LEVELS.values())
-    decoders = {quoted(category): raw(column) for column, category in codebook.SPEND_LEVELS.items()}
-    households = with_attributes(persons, consumers, {"income_bucket": ATTRIBUTES["income_bucket"], **decoders})
-    counts = (
-        unpivot_as_text(households, ["income_bucket"], categories, "category", "spend_level")
-        .filter("spend_level <> ''")
-        .groupBy("income_bucket", "category", "spend_level")
-        .agg(F.count("*").alias("households"))
-    )
+    """How the households of each income bucket spread over the spend levels of each category."""
+    levels = unfold_spend_levels(persons, consumers, "income_bucket")
+    counts = levels.groupBy("income_bucket", "category", "spend_level").agg(F.count("*").alias("households"))
     with_any_level = F.sum("households").over(Window.partitionBy("income_bucket", "category"))
     return counts.withColumn("share", F.col("households") / with_any_level)
 

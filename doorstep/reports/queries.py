@@ -25,8 +25,9 @@ def household_attribute_values(spark: SparkSession, location: Location) -> DataF
 
 
 def household_spend_levels(spark: SparkSession, location: Location) -> DataFrame:
-    """The purchase profile's category:level pairs as one row per household and category."""
-    return households.unfold_spend_levels(Warehouse.at(spark, location).read("purchase_profile"))
+    """Each household's spend level in each purchase category, one row per pair."""
+    warehouse = Warehouse.at(spark, location)
+    return households.unfold_spend_levels(warehouse.spine(), warehouse.feed("consumer_attributes"))
 
 
 def household_identifier_counts(spark: SparkSession, location: Location) -> DataFrame:

@@ -46,16 +46,10 @@ FROM (SELECT household_id, {_unpivoted(LIST_ATTRIBUTES, "attribute", "labels")}
 WHERE labels <> ''
 """
 
-_BEFORE_CATEGORY = f",({'|'.join(codebook.SPEND_LEVELS.values())}):"
-
-HOUSEHOLD_SPEND_LEVELS = rf"""
-SELECT household_id, split_part(pair, ':', 1) AS category, arg_min(pair[strpos(pair, ':') + 1:], place) AS spend_level
-FROM (SELECT household_id, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place
-      FROM (SELECT household_id,
-                string_split(regexp_replace(purchase_buckets, '{_BEFORE_CATEGORY}', chr(1) || '\1:', 'g'), chr(1))
-                    AS pairs
-            FROM ({TABLES["purchase_profile"]}) WHERE purchase_buckets <> ''))
-GROUP BY 1, 2
+HOUSEHOLD_SPEND_LEVELS = f"""
+FROM (SELECT household_id, unnest({list(codebook.SPEND_LEVELS.values())!r}) AS category,
+          unnest([{", ".join(codebook.SPEND_LEVELS)}]) AS spend_level FROM ({HOUSEHOLD_RECORDS}))
+WHERE spend_level <> ''
 """
 
 HOUSEHOLD_IDENTIFIER_COUNTS = """
@@ -69,9 +63,7 @@ FROM (SELECT *, nullif(identity, '') AS id FROM id_graph_raw) WHERE hh_id IS NOT
 PURCHASE_BUCKET_LEVELS = f"""
 SELECT income_bucket, category, spend_level, count(*) AS households,
     count(*) / sum(count(*)) OVER (PARTITION BY income_bucket, category) AS share
-FROM (SELECT household_id, unnest({list(codebook.SPEND_LEVELS.values())!r}) AS category,
-          unnest([{", ".join(codebook.SPEND_LEVELS)}]) AS spend_level FROM ({HOUSEHOLD_RECORDS}))
-JOIN ({HOUSEHOLD_SPINE}) USING (household_id) WHERE spend_level <> '' GROUP BY 1, 2, 3
+FROM ({HOUSEHOLD_SPEND_LEVELS}) JOIN ({HOUSEHOLD_SPINE}) USING (household_id) GROUP BY 1, 2, 3
 """
 
 _PICK_LISTS = {

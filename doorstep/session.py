@@ -1,6 +1,5 @@
 """Spark settings that the jobs are tuned for. They change speed, never results."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,17 +29,14 @@ RUNTIME_DEFAULTS = {
 }
 
 
-@functools.cache
-def apply_defaults(spark: SparkSession) -> None:
-    """Give a session the runtime defaults, once, leaving alone whatever its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies.
+
+    Runtime defaults leave alone whatever is already set. Jobs never change the session that they are given.
+    """
     builder = SparkSession.builder.appName("doorstep").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

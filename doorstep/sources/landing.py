@@ -4,14 +4,30 @@ from collections.abc import Sequence
 
 from doorstep.concurrency import concurrently
 from doorstep.sources.reader import Sources, landed_table
+from doorstep.storage.table import Table
 
 
 def land(sources: Sources, names: Sequence[str], location: str) -> Sources:
-    """Copy every row and the declared columns of the feeds, and return the landed sources.
+    """Bring the landed copies of the feeds up to date, with every row and the declared columns, and return them.
 
     All feeds are verified before any is written, so a bad delivery leaves the previous landing whole.
     """
     spark = sources.spark
     concurrently(spark, sources.verify, names)
-    concurrently(spark, lambda name: landed_table(spark, location, name).replace(sources.read(name)), names)
+    concurrently(spark, lambda name: _update(landed_table(spark, location, name), sources, name), names)
     return Sources(spark, location)
+
+
+def _update(table: Table, sources: Sources, name: str) -> None:
+    """Copy only the new files. If one that was landed has changed or gone, copy the feed afresh."""
+    if not sources.comes_as_files(name):
+        table.replace(sources.read(name))
+        return
+    listing = sources.spark.read.load(sources.path(name), "binaryFile")
+    delivered = dict(listing.selectExpr("xxhash64(path, length, modificationTime)", "_metadata.file_path").collect())
+    landed = set(table.version().notes.get("files", ())) if table.exists() else set()
+    table = table.noting(files=sorted(delivered))
+    if not landed or landed - delivered.keys():
+        table.replace(sources.read_files(name, list(delivered.values())))
+    elif new := delivered.keys() - landed:
+        table.append(sources.read_files(name, [delivered[stamp] for stamp in new]))

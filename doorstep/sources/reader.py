@@ -1,17 +1,20 @@
 """Reading supplier feeds against their declared schemas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from doorstep.environment import CATALOG_PREFIX
+from doorstep.environment import CATALOG_PREFIX, Delivery, Environment
+from doorstep.functions.sql_text import literal
 from doorstep.functions.times import as_utc
-from doorstep.session import apply_defaults
+from doorstep.operators.frames import select_named
+from doorstep.sources.footers import one_per_schema
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
+from doorstep.storage import files
 from doorstep.storage.table import Layout, Table
 
 # Landed feeds are partitioned by the column that their jobs select on.
@@ -19,47 +22,92 @@ LANDED_PARTITIONS = {"impressions": "event_date", "taxonomy_memberships": "id_ty
 
 
 class SourceSchemaError(ValueError):
-    """A feed lacks a declared column, or delivers it with another type."""
+    """A feed is missing, lacks a declared column, or delivers it with another type."""
 
 
 def landed_table(spark: SparkSession, location: str, name: str) -> Table:
     return Table(spark, f"{location}/{name}", Layout(partition_by=LANDED_PARTITIONS.get(name)))
 
 
+def delivered_schema(name: str, delivery: Delivery, columns: Sequence[str] | None = None) -> StructType:
+    """A feed's declared columns, or some of them, under the names that its supplier uses."""
+    declared = SCHEMAS[name]
+    return StructType([StructField(delivery.column(c), declared[c].dataType) for c in columns or declared.names])
+
+
 @dataclass(frozen=True)
 class Sources:
     """The feeds at a location: delivered files, landed tables, or with 'catalog:<database>' catalog tables."""
 
     spark: SparkSession
     location: str
+    deliveries: Mapping[str, Delivery] = field(default_factory=dict)
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        apply_defaults(self.spark)
+        for name, delivery in self.deliveries.items():
+            if unknown := {name} - SCHEMAS.keys() or delivery.columns.keys() - set(SCHEMAS[name].names):
+                raise ValueError(f"the delivery of {name} names what isn't declared: {', '.join(sorted(unknown))}")
+
+    @classmethod
+    def delivered(cls, spark: SparkSession, environment: Environment) -> "Sources":
+        return cls(spark, environment.source_location, environment.deliveries)
+
+    @classmethod
+    def for_jobs(cls, spark: SparkSession, environment: Environment) -> "Sources":
+        """The landed feeds if the environment lands them, else the delivered ones."""
+        landing = environment.landing_location
+        return cls(spark, landing) if landing else cls.delivered(spark, environment)
+
+    def delivery(self, name: str) -> Delivery:
+        """A feed's delivery, with its location and name filled in."""
+        given = self.deliveries.get(name, Delivery())
+        return replace(given, location=given.location or self.location, name=given.name or name)
 
     def path(self, name: str) -> str:
         """The file or folder that a feed is delivered as."""
-        if self.location.startswith(CATALOG_PREFIX):
-            raise ValueError(f"the feeds of {self.location} are tables, not files")
-        return f"{self.location}/{name}.parquet"
+        delivery = self.delivery(name)
+        if delivery.location.startswith(CATALOG_PREFIX):
+            raise ValueError(f"the feeds of {delivery.location} are tables, not files")
+        return f"{delivery.location}/{delivery.name}.parquet"
+
+    def comes_as_files(self, name: str) -> bool:
+        """Whether a feed is read from its supplier's own files."""
+        location = self.delivery(name).location
+        is_table = location.startswith(CATALOG_PREFIX) or landed_table(self.spark, location, name).exists()
+        return name not in self.overrides and not is_table
 
     def read(self, name: str) -> DataFrame:
         """A feed's declared columns. Timestamps without a zone are taken as UTC."""
         if name in self.overrides:
             return self.overrides[name]
-        if self.location.startswith(CATALOG_PREFIX):
+        location = self.delivery(name).location
+        if location.startswith(CATALOG_PREFIX):
             return self._from_catalog(name)
-        landed = landed_table(self.spark, self.location, name)
-        return landed.read() if landed.exists() else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        landed = landed_table(self.spark, location, name)
+        return landed.read() if landed.exists() else self.read_files(name)
+
+    def read_files(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
+        """A feed's declared columns from its delivered files, or from some of them."""
+        schema = delivered_schema(name, self.delivery(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        rows = rows if only is None else rows.filter(f"_metadata.file_path IN ({', '.join(map(literal, only))})")
+        if rows.columns == SCHEMAS[name].names:
+            return rows
+        return select_named(rows, schema.names).toDF(*SCHEMAS[name].names)
 
     def verify(self, name: str) -> None:
-        """Fail if the feed doesn't match its declaration. Parquet would read a missing column as nulls."""
-        has_own_schema = (
-            name in self.overrides
-            or self.location.startswith(CATALOG_PREFIX)
-            or landed_table(self.spark, self.location, name).exists()
-        )
-        self._compare(name, self.read(name) if has_own_schema else self.spark.read.parquet(self.path(name)))
+        """Fail if the feed, or any file of it, departs from its declaration. A missing column would read as nulls."""
+        if not self.comes_as_files(name):
+            _compare(f"{name} at {self.delivery(name).location}", self.read(name), SCHEMAS[name])
+            return
+        path, expected = self.path(name), delivered_schema(name, self.delivery(name))
+        if not files.exists(self.spark, path) or not (found := self.spark.read.schema(expected).parquet(path).inputFiles()):
+            raise SourceSchemaError(f"{name} at {path}: nothing was delivered")
+        # Columns may also be delivered as the names of partition folders.
+        options = {"basePath": path} if files.is_folder(self.spark, path) else {}
+        for file in one_per_schema(self.spark, found):
+            _compare(f"{name} at {file}", self.spark.read.options(**options).parquet(files.as_pattern(file)), expected)
 
     def using(self, **feeds: DataFrame) -> "Sources":
         """The same sources, with some feeds replaced by the given rows."""
@@ -81,18 +129,21 @@ class Sources:
         return self.using(**snapshots)
 
     def _from_catalog(self, name: str) -> DataFrame:
-        rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
-        self._compare(name, rows)
-        declared = rows.selectExpr(*SCHEMAS[name].names)
+        delivery = self.delivery(name)
+        rows = self.spark.table(f"{delivery.location.removeprefix(CATALOG_PREFIX)}.{delivery.name}")
+        expected = delivered_schema(name, delivery)
+        _compare(f"{name} at {delivery.location}", rows, expected)
+        declared = select_named(rows, expected.names).toDF(*SCHEMAS[name].names)
         zoneless = [column for column, kind in declared.dtypes if kind == "timestamp_ntz"]
         return declared.withColumns({column: F.expr(f"timestamp(string({column}) || 'Z')") for column in zoneless})
 
-    def _compare(self, name: str, rows: DataFrame) -> None:
-        delivered = {column.lower(): kind.removesuffix("_ntz") for column, kind in rows.dtypes}
-        problems = []
-        for column in SCHEMAS[name]:
-            found, declared = delivered.get(column.name), column.dataType.simpleString()
-            if found != declared:
-                problems.append(f"{column.name} is {found}, not {declared}" if found else f"{column.name} is missing")
-        if problems:
-            raise SourceSchemaError(f"{name} at {self.location}: {'; '.join(problems)}")
+
+def _compare(subject: str, rows: DataFrame, expected: StructType) -> None:
+    delivered = {column.lower(): kind.removesuffix("_ntz") for column, kind in rows.dtypes}
+    problems = []
+    for column in expected:
+        found, declared = delivered.get(column.name.lower()), column.dataType.simpleString()
+        if found != declared:
+            problems.append(f"{column.name} is {found}, not {declared}" if found else f"{column.name} is missing")
+    if problems:
+        raise SourceSchemaError(f"{subject}: {'; '.join(problems)}")

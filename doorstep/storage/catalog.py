@@ -20,7 +20,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 def create_view(spark: SparkSession, name: str, query: str, notes: Mapping, columns: Mapping[str, Mapping]) -> None:
     """Create or replace a view with its description and tags. `columns` names and annotates its columns."""
     comments = ", ".join(f"{quoted(c)} COMMENT {literal(note.get('comment', ''))}" for c, note in columns.items())
-    tags = {"tags": notes.get("tags", ())}
+    tags = {"tags": notes.get("tags", ())} | ({"short_name": [notes["short_name"]]} if notes.get("short_name") else {})
     tags |= {f"tags.{column}": note["tags"] for column, note in columns.items() if note.get("tags")}
     properties = ", ".join(f"{literal(key)} = {literal(','.join(values))}" for key, values in tags.items())
     spark.sql(

@@ -1,6 +1,7 @@
 """Small-file access through Hadoop's file system API, so a location may be HDFS, a bucket or local."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -12,6 +13,21 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isDirectory()
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries, without hidden ones; empty if the folder is missing."""
     system, path = _resolve(spark, folder)

@@ -8,7 +8,7 @@ from doorstep.operators.frames import select_named
 from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.sizing import broadcast_if_small, is_small
 from doorstep.storage.scratch import materialize, materialize_large
-from doorstep.storage.table import Table
+from doorstep.storage.table import Table, Version
 
 
 def partitions_in(table: Table, rows: DataFrame) -> list:
@@ -30,24 +30,29 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], *, is_inc
     table.append(batch)
 
 
-def upsert(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
+def upsert(table: Table, batch: DataFrame, key: Sequence[str], holders: DataFrame | None = None) -> None:
     """Add the batch to a partitioned table, replacing stored rows of the same key wherever they lie.
 
     The batch is written once, straight into the table's layout. Of the stored rows only the key is
-    scanned, and only partitions that lose a row are rewritten. Keys are unique and not null.
+    scanned, and not even that if the caller has already found the `holders` of the batch's keys.
+    Keys are unique and not null.
     """
     if not table.exists():
         table.replace(batch)
         return
     base = table.version()
-    added = [table.write(select_named(batch, base.schema.names))]
-    new_keys = table.read(added[0]).select(*key)
-    stored_keys = narrowed_to(table.read(base).select(*key, table.layout.partition_by), new_keys, key)
-    replaced = materialize(stored_keys.join(new_keys, list(key), "left_semi"))
-    losing = partitions_in(table, replaced)
+    added = table.write(select_named(batch, base.schema.names))
+    new_keys = table.read(added).select(*key)
+    stored = narrowed_to(table.read(base), new_keys, key) if holders is None else holders
+    replaced = stored.select(*key, table.layout.partition_by).join(new_keys, list(key), "left_semi")
+    swap_rows(table, base, materialize(replaced), added, key)
+
+
+def swap_rows(table: Table, base: Version, removed: DataFrame, added: Version, key: Sequence[str]) -> None:
+    """Publish written rows in place of some stored ones. Only the partitions that lose a row are rewritten."""
+    written, losing = [added], partitions_in(table, removed)
     if losing:
-        survivors = table.read(base, losing).join(broadcast_if_small(replaced), list(key), "left_anti")
-        # Usually few rows are replaced, and the survivors then go from file to file without a shuffle.
-        target = table.without_gathering() if is_small(replaced) else table
-        added.append(target.write(select_named(survivors, base.schema.names)))
-    table.amend(base, added, losing)
+        survivors = table.read(base, losing).join(broadcast_if_small(removed), list(key), "left_anti")
+        # Usually few rows are removed, and the survivors then go from file to file without a shuffle.
+        written.append(table.gathering(not is_small(removed)).write(select_named(survivors, base.schema.names)))
+    table.amend(base, written, losing)

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from typing import Any
+from typing import Any, Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from doorstep.operators.frames import local_frame, select_named
-from doorstep.operators.sizing import is_small
 from doorstep.storage import files
 
 LOAD_COLUMN = "load"
@@ -32,39 +31,28 @@ LOAD_COLUMN = "load"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged in folders and files.
+    """How a table's rows are arranged in folders and files, at every size. Files are sorted by `cluster_by`.
 
-    With `gather`, a partition's rows are shuffled together first, so that not every task writes a small
-    file into every partition.
+    `gather` says how rows reach their files. 'hash' brings equal keys together and splits a large key over
+    several files. 'range' also keeps the files' ranges apart, but evaluates the rows twice to sample them.
+    None leaves rows in their tasks, for those that arrive well placed.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
-    gather: bool = True
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    gather: Literal["hash", "range"] | None = "hash"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort the rows for writing."""
-        if self.partition_by:
-            rows = self._gathered(rows) if self.gather else rows
-            return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        return self._clustered(rows).sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        if is_small(rows):
-            # The cost lies in opening a file per partition, so let every core open some.
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition_by)
-        # Rebalancing splits a large partition over several tasks.
-        return rows.hint("rebalance", self.partition_by)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if is_small(rows):
-            # A file or two come out either way, which isn't worth a pass to sample range bounds.
-            return rows.hint("rebalance", *self.cluster_by)
-        # The origin comes last in the order and lets a hot key span several ranges.
-        marked = rows.withColumn("_origin", F.spark_partition_id())
-        return marked.repartitionByRange(*self.cluster_by, "_origin").drop("_origin")
+        keys = [*filter(None, [self.partition_by]), *self.cluster_by]
+        if not keys:
+            return rows
+        if self.gather == "hash":
+            rows = rows.hint("rebalance", *keys)
+        elif self.gather == "range":
+            # The origin comes last in the order and lets a hot key span several ranges.
+            rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin").drop("_origin")
+        return rows.sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
@@ -105,9 +93,9 @@ class Table:
         """The same table, recording these notes too."""
         return dataclasses.replace(self, notes={**self.notes, **notes})
 
-    def without_gathering(self) -> "Table":
-        """The same table, for rows of which each task holds only a few partitions anyway."""
-        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, gather=False))
+    def gathering(self, is_needed: bool) -> "Table":
+        """The same table, for rows that need a shuffle to reach their files, or that don't."""
+        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, gather="hash" if is_needed else None))
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -139,21 +127,15 @@ class Table:
             folders = [folder for folder in folders if partition_of(folder) in wanted]
         if not folders:
             return local_frame(self.spark, [], version.schema)
-        reader = self.spark.read.format(self.layout.file_format).schema(version.schema)
-        reader = reader.options(basePath=self.data_location, **self.layout.options)
-        rows = reader.load([f"{self.data_location}/{_literal_glob(folder)}" for folder in folders])
+        reader = self.spark.read.schema(version.schema).option("basePath", self.data_location)
+        rows = reader.parquet(*[f"{self.data_location}/{files.as_pattern(folder)}" for folder in folders])
         return select_named(rows, version.schema.names)
 
     def write(self, rows: DataFrame) -> Version:
         """Write rows to a fresh folder. Readers see nothing of them until they are published."""
         load = f"{LOAD_COLUMN}=v{uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.save(
-            f"{self.data_location}/{load}",
-            self.layout.file_format,
-            partitionBy=self.layout.partition_by,
-            **self.layout.options,
-        )
-        return Version(rows.schema, self._folders_of(load))
+        self.layout.arrange(rows).write.parquet(f"{self.data_location}/{load}", partitionBy=self.layout.partition_by)
+        return Version(rows.schema, self._partitions_of(load) if self.layout.partition_by else (load,))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -189,12 +171,10 @@ class Table:
         used = {folder for version in recent for folder in version.folders}
         used_loads = {folder.partition("/")[0] for folder in used}
         stale = set(files.list_names(self.spark, self.data_location)) - used_loads
-        stale |= {folder for load in used_loads for folder in self._folders_of(load)} - used
+        stale |= {folder for load in used_loads - used for folder in self._partitions_of(load)} - used
         return [f"{self.data_location}/{folder}" for folder in sorted(stale)]
 
-    def _folders_of(self, load: str) -> tuple[str, ...]:
-        if not self.layout.partition_by:
-            return (load,)
+    def _partitions_of(self, load: str) -> tuple[str, ...]:
         return tuple(f"{load}/{name}" for name in files.list_names(self.spark, f"{self.data_location}/{load}"))
 
     def _publish(self, number: int, schema: StructType, folders: Sequence[str]) -> None:
@@ -213,6 +193,6 @@ class Table:
         return f"{self.location}/versions/{number:08d}.json"
 
 
-def _literal_glob(folder: str) -> str:
-    """Spark escapes every glob character in partition folder names except the closing brace."""
-    return folder.replace("}", "\\}")
+def tables_in(spark: SparkSession, parent: str) -> list[Table]:
+    """The tables that are published directly under a folder, for reading."""
+    return [table for name in files.list_names(spark, parent) if (table := Table(spark, f"{parent}/{name}")).exists()]

@@ -10,7 +10,7 @@ from doorstep.concurrency import concurrently
 from doorstep.functions.identities import is_specific_device
 from doorstep.functions.times import DAY, SECOND, floor_to, utc_date
 from doorstep.operators.frames import union_tagged
-from doorstep.operators.skew import skew_join
+from doorstep.operators.skew import find_hot_keys, pieces_of_key, skew_join, with_salt
 from doorstep.plans.warehouse import Warehouse
 from doorstep.streaming.job import StreamJob, record_unseen
 
@@ -68,12 +68,14 @@ class ConversionMatch(StreamJob):
         """A conversion's ads lie in its own window-long period or the one before, which makes time a join key."""
         window = self.window_days * DAY
         period = floor_to(F.unix_micros("at"), window)
-        pairs = skew_join(
-            ads.withColumn("period", period).withColumnRenamed("at", "event_start_time"),
-            conversions.withColumn("period", F.explode(F.array(period, period - window))),
-            [*DEVICE_IN_CAMPAIGN, "period"],
-            spread_by=["unique_identifier"],
-        )
+        ads = ads.withColumn("period", period).withColumnRenamed("at", "event_start_time")
+        conversions = conversions.withColumn("period", F.explode(F.array(period, period - window)))
+        key = [*DEVICE_IN_CAMPAIGN, "period"]
+        # A device may be hot on either side. Its conversions are dealt into lanes, and its ads salted within each.
+        if hot := find_hot_keys(conversions, key):
+            conversions, ads = with_salt(conversions, ads, pieces_of_key(hot, key), F.hash("at"), "lane")
+            key.append("lane")
+        pairs = skew_join(ads, conversions, key, spread_by=["unique_identifier"])
         lag = "unix_micros(at) - unix_micros(event_start_time)"
         return pairs.filter(f"{lag} BETWEEN 0 AND {window}L").selectExpr(
             "unique_identifier",

@@ -1,6 +1,6 @@
 """Streams over the ad log alone: hourly totals and viewing sessions."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from doorstep.functions.identities import is_specific_device
 from doorstep.functions.measures import totals
 from doorstep.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date, utc_hour
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.plans.warehouse import Warehouse
+from doorstep.storage.merge import swap_rows
+from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Layout
 from doorstep.streaming.job import StreamJob, record_unseen
 
+SESSION = ("device_id", "session_start")
+
 
 class HourlyDelivery(StreamJob):
     """Entries, late entries and revenue per hour and campaign. A redelivered entry counts once."""
@@ -53,6 +58,7 @@ class HourlyDelivery(StreamJob):
 class DeviceSessions(StreamJob):
     """Each device's ads grouped into sessions. A late entry extends or unites the stored sessions.
 
+    Only the batch's devices are reopened, and only the days that lose a session are rewritten.
     A session keeps the set of its campaigns, which the bookings bound however many entries it has.
     """
 
@@ -70,20 +76,35 @@ class DeviceSessions(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         record_unseen(self.entries, batch, ["unique_identifier"])
         fresh = self.entries.added_since(self.absorbed("entries"))
-        stretches, reopened = self._stretches(self.entries.read(fresh)), []
-        if self.result.exists() and fresh.days:
-            # Sessions that ended more than the gap before the earliest new entry cannot change.
-            horizon = fresh.days[0] - timedelta(days=self.gap // DAY + 1)
-            reopened = [day for day in self.result.version().days if day >= horizon]
-            stretches = stretches.unionByName(self.result.read(partitions=reopened).drop("end_day"))
-        sessions = self._unite(stretches).withColumn("end_day", utc_date("session_end"))
-        self.result.noting(entries=fresh.number).replace_partitions(sessions, reopened)
+        stretches, result = self._stretches(self.entries.read(fresh)), self.result.noting(entries=fresh.number)
+        if not (result.exists() and fresh.days):
+            result.append(self._unite(stretches))
+            return
+        stretches = materialize(stretches)
+        reopened = materialize(self._stored_near(stretches, fresh.days[0]))
+        sessions = materialize(self._unite(stretches.unionByName(reopened.drop("end_day"))))
+        unchanged = [*SESSION, "entries"]
+        outdated = materialize(reopened.join(sessions, unchanged, "left_anti"))
+        changed = sessions.join(reopened, unchanged, "left_anti").select(*sessions.columns)
+        swap_rows(result, result.version(), outdated, result.write(changed), SESSION)
 
     def read(self) -> DataFrame:
         return self.result.read().selectExpr(
             "device_id", "session_start", "session_end", "entries", "bigint(size(campaign_ids)) AS campaigns"
         )
 
+    def _stored_near(self, stretches: DataFrame, first_day: date) -> DataFrame:
+        """The stored sessions that come within the gap of the time span of their device's new stretches."""
+        horizon = first_day - timedelta(days=self.gap // DAY + 1)
+        stored = self.result.read(partitions=[day for day in self.result.version().days if day >= horizon])
+        spans = stretches.groupBy("device_id").agg(
+            (F.unix_micros(F.min("session_start")) - self.gap).alias("earliest"),
+            (F.unix_micros(F.max("session_end")) + self.gap).alias("latest"),
+        )
+        near = narrowed_to(stored, stretches, ["device_id"]).join(spans, "device_id")
+        touching = near.filter("unix_micros(session_end) >= earliest AND unix_micros(session_start) <= latest")
+        return touching.drop("earliest", "latest")
+
     def _stretches(self, entries: DataFrame) -> DataFrame:
         """Entries within one gap-long slot always share a session, so even a bot has only a row per slot."""
         return (
@@ -112,4 +133,5 @@ class DeviceSessions(StreamJob):
                 F.collect_set("campaign_id").alias("campaign_ids"),
             )
             .drop("session")
+            .withColumn("end_day", utc_date("session_end"))
         )

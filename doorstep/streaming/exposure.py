@@ -20,7 +20,7 @@ class CampaignExposure(StreamJob):
     """
 
     feeds = {"impressions": exposure.LOG_COLUMNS}
-    layout = Layout(partition_by="event_date")
+    layout = Layout(partition_by="event_date", gather=None)
 
     def __init__(self, warehouse: Warehouse, location: str) -> None:
         super().__init__(warehouse, location)
@@ -31,18 +31,16 @@ class CampaignExposure(StreamJob):
         return log.filter("transaction_id IS NOT NULL")
 
     def apply(self, batch: DataFrame) -> None:
-        # A batch can't be read by column, so its few deciding columns are taken out once.
-        entries = materialize(batch.select(*exposure.DECIDING_COLUMNS))
-        rows = exposure.complete_exposures(self._new_winners(entries), batch, self.converted)
-        upsert(self.result, rows, ["transaction_id"])
-
-    def _new_winners(self, entries: DataFrame) -> DataFrame:
+        # A batch can't be read by column until it is stored.
+        batch = materialize(batch)
+        entries = batch.select(*exposure.DECIDING_COLUMNS)
         if not self.result.exists():
-            return self._resolve(entries)
-        contested = entries.select("transaction_id").distinct()
+            self.result.replace(exposure.complete_exposures(self._resolve(entries), batch, self.converted))
+            return
         stored = narrowed_to(self.result.read().select(*exposure.DECIDING_COLUMNS), entries, ["transaction_id"])
-        holders = materialize(stored.join(contested, "transaction_id", "left_semi"))
-        return self._resolve(entries.unionByName(holders)).join(holders, "unique_identifier", "left_anti")
+        holders = materialize(stored.join(entries.select("transaction_id").distinct(), "transaction_id", "left_semi"))
+        winners = self._resolve(entries.unionByName(holders)).join(holders, "unique_identifier", "left_anti")
+        upsert(self.result, exposure.complete_exposures(winners, batch, self.converted), ["transaction_id"], holders)
 
     def _resolve(self, entries: DataFrame) -> DataFrame:
         return exposure.resolve_impressions(entries, exposure.directory_for(entries, self.directory))

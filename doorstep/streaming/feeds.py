@@ -5,23 +5,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from doorstep.environment import Delivery
 from doorstep.operators.frames import select_named
-from doorstep.sources.reader import Sources
+from doorstep.sources.reader import Sources, delivered_schema
 from doorstep.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from doorstep.storage.scratch import scratch_location
 
+# By default Spark ignores a file whose modification time is a week behind the newest. This reaches beyond the epoch.
+ANY_FILE_AGE = "365000d"
 
-def _declared(feed: str, columns: Sequence[str]) -> StructType:
-    return StructType([SCHEMAS[feed][name] for name in columns])
 
-
-def read_stream(spark: SparkSession, folder: str, feed: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, feed: str, columns: Sequence[str], files_per_batch: int, delivery: Delivery = Delivery()
+) -> DataFrame:
     """Declared columns of the feed's Parquet files that land anywhere under a folder."""
-    # By default Spark ignores a file whose modification time is a week behind the newest.
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "3650d"}
-    return spark.readStream.schema(_declared(feed, columns)).options(**options).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(delivered_schema(feed, delivery, columns)).options(**options).parquet(folder).toDF(*columns)
 
 
 def replay(sources: Sources, feed: str, columns: Sequence[str], batches: int) -> DataFrame:
@@ -35,5 +35,5 @@ def replay(sources: Sources, feed: str, columns: Sequence[str], batches: int) ->
     period = F.lit(0) if first is None else F.floor((landed - first) * batches / (last - first + 1))
     folder = scratch_location(spark, feed)
     select_named(rows.withColumn("period", period), [*columns, "period"]).write.partitionBy("period").parquet(folder)
-    files = len(spark.read.schema(_declared(feed, columns)).parquet(folder).inputFiles())
+    files = len(spark.read.schema(SCHEMAS[feed]).parquet(folder).inputFiles())
     return read_stream(spark, folder, feed, columns, max(1, math.ceil(files / batches)))

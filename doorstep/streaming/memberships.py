@@ -1,14 +1,18 @@
 """Streams over the taxonomy membership feed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models import taxonomy
 from doorstep.models.bridge import for_identities_in
-from doorstep.operators.sizing import input_bytes
+from doorstep.operators.sizing import shuffle_partitions
 from doorstep.plans.tables import MEMBERSHIP_KEY
 from doorstep.plans.warehouse import Warehouse
-from doorstep.storage.merge import insert_missing
+from doorstep.storage.merge import insert_missing, partitions_in
+from doorstep.storage.scratch import materialize
+from doorstep.storage.table import Layout
 from doorstep.streaming.job import StreamJob
 
 MEMBERSHIP = ("identity", "id_type", "segment")
@@ -35,17 +39,16 @@ class TaxonomySegments(StreamJob):
 class MembershipStatus(StreamJob):
     """Each membership's current status, so that deactivations take effect without a full refresh.
 
-    A batch's keys are spread over the whole table, so every upsert rewrites all of it. Changes
-    therefore wait in a ledger until they amount to `upsert_share` of the table, which keeps the total
-    work proportional to the feed. `read` includes the waiting changes.
+    The table is partitioned by a hash of the identity, and every batch is folded into the buckets that it
+    touches. The number of `buckets` is fixed when the table is first written.
     """
 
     feeds = {"taxonomy_memberships": (*MEMBERSHIP, "active_status", "load_date")}
+    layout = Layout(partition_by="bucket", gather=None)
 
-    def __init__(self, warehouse: Warehouse, location: str, upsert_share: float = 0.1) -> None:
+    def __init__(self, warehouse: Warehouse, location: str, buckets: int = 64) -> None:
         super().__init__(warehouse, location)
-        self.upsert_share = upsert_share
-        self.changes = self.ledger("changes", None)
+        self.buckets = self.result.version().notes["buckets"] if self.result.exists() else buckets
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.dropna(subset=list(MEMBERSHIP)).selectExpr(
@@ -56,26 +59,23 @@ class MembershipStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        # Folding is idempotent, so it does no harm if a repeated batch is appended twice.
-        self.changes.append(batch)
-        waiting = self.changes.added_since(self.absorbed("changes"))
-        rows = self.changes.read(waiting)
+        # Folding is idempotent, so a repeated batch changes nothing.
+        rows = materialize(_fold(batch).withColumn("bucket", F.pmod(F.hash("identity"), self.buckets)))
+        touched = partitions_in(self.result, rows)
         if self.result.exists():
-            stored = self.result.read()
-            if input_bytes(rows) < self.upsert_share * input_bytes(stored):
-                return
-            rows = rows.unionByName(stored)
-        self.result.noting(changes=waiting.number).replace(_fold(rows))
+            rows = rows.unionByName(self.result.read(partitions=touched))
+        # One shuffle serves both the fold and the write. Lanes let several tasks share a bucket.
+        lane = F.pmod(F.xxhash64(*MEMBERSHIP), math.ceil(shuffle_partitions(self.spark) / self.buckets))
+        folded = _fold(rows.withColumn("lane", lane).repartition("bucket", "lane"), "bucket", "lane")
+        self.result.noting(buckets=self.buckets).replace_partitions(folded.drop("lane"), touched)
 
     def read(self) -> DataFrame:
-        version = self.result.version()
-        stored, waiting = self.result.read(version), self.changes.added_since(version.notes["changes"])
-        return _fold(stored.unionByName(self.changes.read(waiting))) if waiting.folders else stored
+        return self.result.read().drop("bucket")
 
 
-def _fold(statuses: DataFrame) -> DataFrame:
+def _fold(statuses: DataFrame, *placement: str) -> DataFrame:
     """The latest day decides, and on that day one active row is enough. Order and repeats don't matter."""
-    return statuses.groupBy(*MEMBERSHIP).agg(
+    return statuses.groupBy(*placement, *MEMBERSHIP).agg(
         F.expr("max(IF(is_active, last_load_date, NULL)) <=> max(last_load_date)").alias("is_active"),
         F.min("first_load_date").alias("first_load_date"),
         F.max("last_load_date").alias("last_load_date"),

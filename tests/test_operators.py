@@ -14,7 +14,7 @@ from doorstep.operators.frames import local_frame
 from doorstep.operators.markov import success_through
 from doorstep.operators.overlap import set_overlaps
 from doorstep.operators.running import aggregate_earlier, trailing_sums
-from doorstep.operators.skew import find_hot_keys, lookup_join, skew_join
+from doorstep.operators.skew import find_hot_keys, lookup_join, skew_join, split_join
 from tests.comparing import assert_same_rows, in_order, rows_of
 
 
@@ -40,6 +40,13 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
     assert rows_of(skew_join(rows, other, ["key"], how, spread_by=["n"])) == rows_of(rows.join(other, "key", how))
 
 
+def test_split_join_equals_a_plain_join(large_spark):
+    keys = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["cold"]
+    rows = local_frame(large_spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
+    other = local_frame(large_spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, m int")
+    assert rows_of(split_join(rows, other, ["key"], spread_by="n")) == rows_of(rows.join(other, "key"))
+
+
 @pytest.fixture
 def half_on_one_key(spark):
     """80,000 rows, half of them with one key, after a salted shuffle join."""
@@ -172,9 +179,22 @@ def test_star_steps_alone_settle_long_chains_in_few_passes(large_spark, monkeypa
     assert len(passes) <= 8
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 0])
-def test_success_through_a_state_by_inversion_and_by_squaring(frame, max_dense_states):
+@pytest.mark.parametrize("block_states", [10, 1])
+def test_success_through_a_state_in_one_block_and_in_several(frame, block_states):
     steps = frame("source string, target string, p double", ("a", "a", 0.25), ("a", "b", 0.25), ("a", "dead", 0.25))
     states = frame("state string, first double, success double", ("a", 0.5, 0.25), ("b", 0.5, 0.5), ("dead", 0.0, 0.0))
-    through = dict(rows_of(success_through(steps, states, max_dense_states)))
+    through = dict(rows_of(success_through(steps, states, block_states)))
     assert through == {"a": pytest.approx(0.5 * 0.5), "b": pytest.approx((0.5 + 0.5 / 3) * 0.5), "dead": 0.0}
+
+
+def test_success_through_long_chains_and_nearly_closed_loops_equals_inversion(frame):
+    rng, size = np.random.default_rng(1), 90
+    counts = np.eye(size, k=1) * 50 + (rng.random((size, size)) < 0.005)
+    counts[7, 8] = counts[8, 7] = 1e6
+    ends = rng.integers(0, 2, size) + np.eye(size)[-1]
+    chances, success = counts / (counts.sum(axis=1) + ends)[:, None], ends / 2 / (counts.sum(axis=1) + ends)
+    visits = np.linalg.inv(np.eye(size) - chances)
+    steps = frame("source string, target string, p double", *[(str(i), str(j), chances[i, j]) for i, j in np.argwhere(counts)])
+    states = frame("state string, first double, success double", *[(str(i), 1 / size, success[i]) for i in range(size)])
+    expected = visits.mean(axis=0) / visits.diagonal() * (visits @ success)
+    assert_same_rows(rows_of(success_through(steps, states)), zip(map(str, range(size)), expected.tolist()))

@@ -88,13 +88,20 @@ def test_reports_on_a_built_warehouse_read_its_tables_and_no_feed(spark, restart
 
 def test_every_column_is_documented_in_the_table_and_in_the_catalog(spark, restarted):
     warehouse = restarted[0]
-    entries = data_dictionary({name: warehouse.table(name) for name in filter(warehouse.is_stored, SPECS)}).collect()
+    entries = data_dictionary(warehouse).collect()
     assert all(entry.description and entry.table_description for entry in entries)
     (state,) = [entry for entry in entries if (entry.table_name, entry.column_name) == ("household_spine", "state")]
     assert state.tags == "categorical,pick_list" and 0 < state.filled_rows < state.row_count
     described = {column.name: column.description for column in spark.catalog.listColumns("built.household_spine")}
     assert described["state"] == state.description
     assert ("tags.state", state.tags) in rows_of(spark.sql("SHOW TBLPROPERTIES built.household_spine"))
+    assert ("short_name", "audience_segments") in rows_of(spark.sql("SHOW TBLPROPERTIES built.segment_fact"))
+    documented = {(entry.table_name, entry.short_name, entry.column_name, entry.tags) for entry in entries}
+    assert documented >= {
+        ("spine_compatibility_view", "audience_attributes", "state", state.tags),
+        ("taxonomy_categories", None, "category", ""),
+        ("identity_bridge", None, "id_type", "lower_case"),
+    }
 
 
 def test_a_switch_skips_the_expensive_checks(restarted):
@@ -132,6 +139,14 @@ def test_departed_memberships_stay_at_night_and_leave_on_the_weekly_run(warehous
     assert segments_after("weekly", 2) == [("2",)]
 
 
+def test_a_new_household_enters_the_bridge_only_once_the_spine_has_it(warehouse_over):
+    run(warehouse_over(id_graph_raw=[link("old", "a")]), select=["household_spine"], with_checks=False)
+    grown = warehouse_over(id_graph_raw=[link("old", "a"), link("new", "b")])
+    for tables, households in (([], [("old",)]), (["household_spine"], [("new",), ("old",)])):
+        run(grown, select=[*tables, "identity_bridge"], with_checks=False)
+        assert rows_of(grown.bridge().select("household_id")) == households
+
+
 def test_departed_audience_members_vanish_and_repeats_are_only_reported(warehouse_over):
     run(warehouse_over(device_audiences=[("gone", "Cafés")]), select=["device_audience_copy"], with_checks=False)
     warehouse = warehouse_over(device_audiences=[("d", ""), ("d", ""), (None, "Cafés"), ("d", None)])
@@ -187,8 +202,13 @@ def test_command_line_lands_streams_and_backfills(spark, feeds, tmp_path, capsys
         command(line)
     assert Table(spark, f"{tmp_path}/tables/campaign_exposure").read().count() == 2
     assert Table(spark, f"{tmp_path}/tables/streams/hourly_delivery/result").read().first().entries == 2
+    hourly = Table(spark, f"{tmp_path}/tables/streams/hourly_delivery/result")
+    hourly.replace(hourly.read())
     command("stale --versions-kept 1")
-    assert "campaign_exposure/data/load=" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    for table in ("tables/campaign_exposure", "landed/impressions", "hourly_delivery/result"):
+        assert f"{table}/data/load=" in listed
+    assert "landed/id_graph_raw" not in listed
 
 
 def test_command_line_builds_checks_and_queries(spark, feeds, tmp_path, capsys):

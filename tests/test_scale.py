@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from doorstep import Warehouse
+from doorstep import Warehouse, run
 from doorstep.audiences import queries as audiences
+from doorstep.models.taxonomy import resolve_leaf_memberships
 from doorstep.operators.sizing import broadcast_if_small
+from doorstep.plans.tables import SPECS
 from doorstep.reports import queries as reports
 from doorstep.reports.crosswalk import crosswalk
 from doorstep.reports.sql import GRAPH_HOUSEHOLD_CROSSWALK
 from doorstep.sources.landing import land
 from tests.comparing import assert_matches_sql, rows_of
-from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds
+from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, write_feeds
 
 
 def plan_of(frame, capsys) -> str:
@@ -40,6 +42,57 @@ def test_one_id_type_reads_only_its_partition_of_the_landed_feed(spark, feeds, t
     assert re.search(r"PartitionFilters: \[.*id_type#\d+ = ctv", plan)
 
 
+@pytest.fixture(scope="module")
+def with_hot_gateway(large_spark, tmp_path_factory):
+    """A stored spine and bridge under the plans for large data. One identity of each type has many households."""
+    location = write_feeds(
+        tmp_path_factory.mktemp("hot"),
+        id_graph_raw=[link(f"h{n}", "gateway", kind, str(n)) for n in range(20) for kind in ("ip", "ctv")],
+        impressions=[ad("t1", "gateway")],
+    )
+    warehouse = Warehouse.at(large_spark, location)
+    run(warehouse, select=["household_spine", "identity_bridge"], with_checks=False)
+    return warehouse
+
+
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_of_build(warehouse: Warehouse, name: str) -> str:
+    return physical_plan(SPECS[name].layout.arrange(SPECS[name].build(warehouse)))
+
+
+@pytest.mark.parametrize("leaves", [False, True])
+def test_cold_memberships_are_shuffled_by_identity_once_and_never_by_salt(with_hot_gateway, leaves):
+    warehouse = with_hot_gateway
+    inputs = warehouse.feed("taxonomy_memberships"), warehouse.read("taxonomy_metadata"), warehouse.bridge()
+    plan = physical_plan(resolve_leaf_memberships(*inputs) if leaves else warehouse.read("taxonomy_segments_ctv"))
+    exchanges = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((identity.*?), \d+\)", plan)]
+    # Bridge and memberships of the cold keys; then bridge, copies and memberships of the hot keys.
+    plain, salted = "identity, id_type", "identity, id_type, _salt"
+    assert exchanges == [plain, plain, salted, salted, plain]
+
+
+def test_one_id_type_reads_only_its_partition_of_the_bridge(with_hot_gateway, capsys):
+    plan = plan_of(with_hot_gateway.read("taxonomy_segments_ctv"), capsys)
+    assert len(re.findall(r"identity_bridge.*\nPartitionFilters: \[.*id_type#\d+ = ctv", plan)) == 2
+
+
+def test_wide_log_rows_are_shuffled_once_on_their_way_into_the_table(with_hot_gateway, capsys):
+    spec = SPECS["campaign_exposure"]
+    plan = plan_of(spec.layout.arrange(spec.build(with_hot_gateway)), capsys)
+    assert sum(int(width) > 70 for width in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)) == 1
+
+
+def test_builds_have_no_needless_shuffle_sampling_or_forced_hash_join(with_hot_gateway):
+    assert "Exchange" not in plan_of_build(with_hot_gateway, "individual_profile")
+    assert "Exchange" not in plan_of_build(with_hot_gateway, "household_profile")
+    assert "rangepartitioning" not in plan_of_build(with_hot_gateway, "segment_fact")
+    assert "HashJoin" not in plan_of_build(with_hot_gateway, "purchase_profile")
+    assert plan_of_build(with_hot_gateway, "known_identity_memberships").count("Exchange") == 2
+
+
 def test_nothing_is_broadcast_unless_its_size_was_checked(spark, large_spark, capsys):
     for session, broadcasts in ((spark, True), (large_spark, False)):
         joined = session.range(10**9).join(broadcast_if_small(session.range(10)), "id")

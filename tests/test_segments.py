@@ -116,3 +116,12 @@ def test_a_new_export_replaces_the_previous_one(spark, location, tmp_path):
     assert "/id_type=ip/" in file
     with open(file.removeprefix("file://")) as lines:
         assert lines.read() == "identity,audience_households,all_households\nb,1,1\n"
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("b", "1", "1", "ip")]
+    assert [folder.name for folder in tmp_path.rglob("*") if folder.is_dir()] == ["id_type=ip"]
+
+
+def test_an_export_never_replaces_anything_else(spark, location, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        audiences.audience_identity_export(spark, location, "Auto", str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

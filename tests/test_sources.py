@@ -4,11 +4,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from doorstep import Delivery, Environment, Warehouse, run
+from doorstep.cli import main
+from doorstep.sources.footers import one_per_schema
 from doorstep.sources.landing import land
 from doorstep.sources.reader import Sources, SourceSchemaError
 from doorstep.sources.seeds import CSV_OPTIONS, load_seed
+from doorstep.storage.table import Table
 from tests.comparing import in_order, rows_of
-from tests.feeds import ad, conversion, membership
+from tests.feeds import ad, conversion, link, membership, person, write_feed
 
 
 def test_a_bad_delivery_is_named_and_nothing_is_landed(spark, feeds, tmp_path):
@@ -19,6 +23,92 @@ def test_a_bad_delivery_is_named_and_nothing_is_landed(spark, feeds, tmp_path):
     assert not (tmp_path / "landed").exists()
 
 
+@pytest.fixture
+def graph_folder(tmp_path):
+    """An identity graph that is delivered as a folder, with a first file."""
+    folder = tmp_path / "new deliveries" / "id_graph_raw.parquet"
+    folder.mkdir(parents=True)
+    write_feed(folder / "1.parquet", "id_graph_raw", [link("h1", "a")])
+    return folder
+
+
+def test_a_bad_later_file_fails_landing_and_runs_and_the_old_table_stays(spark, graph_folder, tmp_path):
+    environment = Environment(str(graph_folder.parent), str(tmp_path / "tables"))
+    run(Warehouse(spark, environment), select=["identity_bridge"])
+    pq.write_table(pq.read_table(graph_folder / "1.parquet").drop_columns("hh_id"), graph_folder / "2 [50%].parquet")
+    write_feed(graph_folder / "3.parquet", "id_graph_raw", [link("h3", "c")])
+    warehouse, named = Warehouse(spark, environment), r"/2 \[50%\].parquet: hh_id is missing"
+    with pytest.raises(SourceSchemaError, match=named):
+        land(warehouse.sources, ["id_graph_raw"], str(tmp_path / "landed"))
+    with pytest.raises(SourceSchemaError, match=named):
+        run(warehouse, "nightly", select=["identity_bridge"])
+    assert rows_of(warehouse.read("identity_bridge")) == [("a", "ip", "h1", "h1")]
+
+
+def test_a_run_verifies_the_feeds_of_the_tables_that_it_derives(spark, feeds):
+    location = feeds()
+    elsewhere = Environment(location, location, deliveries={"consumer_attributes": Delivery(name="absent")})
+    with pytest.raises(SourceSchemaError, match="absent.parquet: nothing was delivered"):
+        run(Warehouse(spark, elsewhere), select=["individual_profile"])
+    assert run(Warehouse(spark, elsewhere), select=["identity_bridge"]).passed
+
+
+def test_files_in_a_store_that_only_spark_reaches_are_all_left_to_spark(spark):
+    files = ["other://store/1.parquet", "other://store/2.parquet"]
+    assert one_per_schema(spark, files) == files
+
+
+def test_landing_copies_only_new_files_unless_an_old_one_changed(spark, graph_folder, tmp_path):
+    def landed():
+        return land(Sources(spark, str(graph_folder.parent)), ["id_graph_raw"], str(tmp_path)).read("id_graph_raw")
+
+    first = set(landed().inputFiles())
+    assert set(landed().inputFiles()) == first
+    write_feed(graph_folder / "2 it's.parquet", "id_graph_raw", [link("h2", "b")])
+    both = landed()
+    assert first < set(both.inputFiles()) and rows_of(both) == [link("h1", "a"), link("h2", "b")]
+    write_feed(graph_folder / "1.parquet", "id_graph_raw", [link("corrected", "a")])
+    assert rows_of(landed()) == [link("corrected", "a"), link("h2", "b")]
+
+
+def test_a_feed_may_have_its_own_location_name_and_hyphenated_columns(spark, feeds, tmp_path):
+    location = feeds(id_graph_raw=[link("h", "a", luid="1")])
+    originals = feeds(consumer_attributes=[person("1", mom_0_3yrs_hh="A")], impressions=[ad("u1", revenue=2.0)])
+    for feed, name, renamed in (
+        ("consumer_attributes", "people", {"mom_0_3yrs_hh": "Mom_0-3yrs.hh"}),
+        ("impressions", "impressions", {"revenue": "gross-value"}),
+    ):
+        pq.write_table(pq.read_table(f"{originals}/{feed}.parquet").rename_columns(renamed), tmp_path / f"{name}.parquet")
+    (tmp_path / "environments.toml").write_text(
+        f"""
+        [staging]
+        source_location = "{location}"
+        target_location = "{tmp_path}/tables"
+        deliveries.impressions = {{ location = "{tmp_path}", columns.revenue = "gross-value" }}
+        [staging.deliveries.consumer_attributes]
+        location = "{tmp_path}"
+        name = "people"
+        columns.mom_0_3yrs_hh = "Mom_0-3yrs.hh"
+        """
+    )
+    for line in ("run monthly --select household_spine", "stream hourly_delivery"):
+        assert main(["--config", str(tmp_path / "environments.toml"), *line.split()]) == 0
+    assert Table(spark, f"{tmp_path}/tables/household_spine").read().first().child_age_group == "0-3"
+    assert Table(spark, f"{tmp_path}/tables/streams/hourly_delivery/result").read().first().revenue == 2.0
+
+
+def test_a_misspelled_delivery_is_refused(spark):
+    with pytest.raises(ValueError, match="household"):
+        Sources(spark, "anywhere", {"id_graph_raw": Delivery(columns={"household": "hh"})})
+
+
+def test_reading_leaves_the_callers_session_alone(spark, feeds):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse.at(session, feeds()).feed("conversions").collect()
+    assert session.conf.getAll == before
+
+
 def test_landing_partitions_large_feeds_and_drops_undeclared_columns(spark, feeds, tmp_path):
     location = feeds(impressions=[ad("u1"), ad("u1")], taxonomy_memberships=[membership("d", 1, "ctv")])
     pq.write_table(

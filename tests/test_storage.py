@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -107,7 +108,7 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_key(large_spark, tm
     session = large_spark.newSession()
     session.conf.set("spark.doorstep.smallInputBytes", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = Table(session, str(tmp_path), Layout(cluster_by=("key",)))
+    table = Table(session, str(tmp_path), Layout(cluster_by=("key",), gather="range"))
     table.replace(session.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, hash(id)) AS key"))
     files = sorted(pq.read_table(file)["key"].to_pylist() for file in tmp_path.rglob("*.parquet"))
     keys = [key for file in files for key in file]
@@ -115,6 +116,12 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_key(large_spark, tm
     assert max(map(len, files)) < 2500
 
 
+@pytest.mark.parametrize("layout", [Layout("day"), Layout(None, ("key",)), Layout(None, ("key",), "range")])
+def test_the_layout_is_the_same_for_small_and_large_tables(spark, large_spark, layout):
+    small, large = (layout.arrange(session.sql("SELECT 1 AS key, 2 AS day")) for session in (spark, large_spark))
+    assert len({re.sub(r"#\d+", "", rows._jdf.queryExecution().analyzed().toString()) for rows in (small, large)}) == 1
+
+
 def test_catalog_name_follows_versions_and_schema_changes(spark, table, frame, tmp_path):
     catalog.create_database(spark, "storage_test", str(tmp_path / "catalog"))
     for change in (

@@ -1,5 +1,6 @@
 """Streams reach the same result whatever the arrival order, across stops and repeated batches."""
 
+import os
 import random
 from datetime import date, timedelta
 
@@ -9,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 from doorstep import Warehouse
 from doorstep.models.sql import CAMPAIGN_EXPOSURE
 from doorstep.storage import files
+from doorstep.storage.table import Table, partition_of
 from doorstep.streaming import sql
 from doorstep.streaming.conversions import ConversionMatch
 from doorstep.streaming.delivery import DeviceSessions, HourlyDelivery
 from doorstep.streaming.exposure import CampaignExposure
 from doorstep.streaming.feeds import read_stream, replay
 from doorstep.streaming.memberships import MembershipStatus, TaxonomySegments
+from doorstep.streaming.queries import stream_conversion_match
 from tests.comparing import assert_matches_sql, rows_of
-from tests.feeds import NOON, ad, membership, messy_feeds, write_feed
+from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, write_feed
 
 JOBS = {
     HourlyDelivery: sql.STREAM_HOURLY_DELIVERY,
@@ -81,12 +84,58 @@ def test_a_late_entry_unites_two_stored_sessions_across_midnight(warehouse_over,
     assert rows_of(job.read()) == [("d", midnight - gap, midnight + gap, 3, 2)]
 
 
-def test_status_changes_show_while_they_wait_and_an_older_row_never_overrides(warehouse_over, apply_batch, tmp_path):
-    job = MembershipStatus(warehouse_over(), str(tmp_path), upsert_share=100)
-    for status, day in (("true", 2), ("false", 3), ("true", 1)):
-        apply_batch(job, membership("a", 1, status=status, landed=date(2026, 3, day)))
-    assert job.result.version().number == 1
-    assert rows_of(job.read()) == [("a", "ip", 1, False, date(2026, 3, 1), date(2026, 3, 3))]
+def test_a_late_entry_rewrites_only_the_days_whose_sessions_change(warehouse_over, apply_batch, tmp_path):
+    job = DeviceSessions(warehouse_over(), str(tmp_path))
+    apply_batch(job, *[ad(f"u{day}", device="d", at=NOON + timedelta(days=day)) for day in range(6)])
+    before = set(job.result.version().folders)
+    extending = [ad(f"late{day}", device="d", at=NOON + timedelta(days=day, minutes=1)) for day in (1, 3)]
+    apply_batch(job, ad("late", device="new device"), *extending)
+    assert sorted(map(partition_of, before - set(job.result.version().folders))) == ["2026-03-11", "2026-03-13"]
+    assert [entries for _, _, _, entries, _ in rows_of(job.read())] == [1, 2, 1, 2, 1, 1, 1]
+
+
+def test_one_deactivation_reaches_the_stored_table_and_an_older_row_never_overrides(warehouse_over, apply_batch, tmp_path):
+    job = MembershipStatus(warehouse_over(), str(tmp_path), buckets=8)
+    apply_batch(job, *[membership(f"i{n}", 1, landed=date(2026, 3, 2)) for n in range(20_000)])
+    before = set(job.result.version().folders)
+    restarted = MembershipStatus(warehouse_over(), str(tmp_path), buckets=5)
+    for status, day in (("false", 3), ("true", 1)):
+        apply_batch(restarted, membership("i7", 1, status=status, landed=date(2026, 3, day)))
+    stored = job.result.read().drop("bucket")
+    assert rows_of(stored.filter("NOT is_active")) == [("i7", "ip", 1, False, date(2026, 3, 1), date(2026, 3, 3))]
+    assert stored.count() == 20_000 and len(before - set(job.result.version().folders)) == 1
+
+
+def test_a_batch_scans_all_stored_exposures_only_once(warehouse_over, apply_batch, tmp_path, monkeypatch):
+    job, scans = CampaignExposure(warehouse_over(id_graph_raw=[link("h", "a")]), str(tmp_path)), []
+    apply_batch(job, ad("u2", "a", transaction_id="t"))
+
+    def read(table, version=None, partitions=None, original=Table.read):
+        scans.append(partitions is None and (version is None or version.number > 0))
+        return original(table, version, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read)
+        apply_batch(job, ad("u1", "a", transaction_id="t"))
+    assert sum(scans) == 1 and rows_of(job.read().select("unique_identifier")) == [("u1",)]
+
+
+def test_a_file_stamped_1970_is_ingested_after_a_restart(spark, warehouse_over, tmp_path):
+    job, folder = HourlyDelivery(warehouse_over(), str(tmp_path / "job")), tmp_path / "log"
+    folder.mkdir()
+    for count, stamp in enumerate([None, (0, 0)], start=1):
+        write_feed(folder / f"{count}.parquet", "impressions", [ad(f"u{count}")])
+        os.utime(folder / f"{count}.parquet", stamp)
+        stream = read_stream(spark, str(folder), "impressions", job.feeds["impressions"], 1)
+        assert job.catch_up(stream).first().entries == count
+
+
+def test_a_device_that_is_hot_in_both_streams_loses_no_match(large_spark, feeds):
+    location = feeds(
+        impressions=[ad(f"u{n}", device="d") for n in range(20)],
+        conversions=[conversion(maid="d", at=NOON + timedelta(seconds=n)) for n in range(30)],
+    )
+    assert assert_matches_sql(stream_conversion_match(large_spark, location), location, sql.STREAM_CONVERSION_MATCH) == 600
 
 
 def test_history_is_replayed_whole_and_in_order_of_arrival(warehouse_over, tmp_path):
