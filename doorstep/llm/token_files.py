@@ -23,6 +23,7 @@ from doorstep.llm.arrays import Texts, byte_class, list_array, list_parts, offse
 from doorstep.llm.batches import Batches, cuts, slices
 from doorstep.llm.frames import ids_and_texts
 from doorstep.llm.words import WordCache
+from doorstep.operators.sizing import broadcast_if_small
 
 TOKENS_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARDS_SCHEMA = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, start long"
@@ -144,8 +145,8 @@ def read_shards(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_tokens(spark: SparkSession, location: str) -> DataFrame:
-    """Per document: `doc_id`, its `start` in the whole sequence, `n_tokens` and `ids`. Only selected columns are read."""
-    starts = F.broadcast(read_shards(spark, location).select("shard", "start"))
+    """Per document: `doc_id`, its `start` in the whole sequence, `n_tokens` and `ids`. Unused columns aren't read."""
+    starts = broadcast_if_small(read_shards(spark, location).select("shard", "start"))
     placed = _stored_tokens(spark, location).join(starts, "shard")
     return placed.selectExpr("doc_id", "start + offset AS start", "n_tokens", "ids")
 
