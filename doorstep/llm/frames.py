@@ -23,10 +23,6 @@ def measured(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Hold some session settings for a block, then put back what was there."""

@@ -101,4 +101,5 @@ class ImpactShard:
         sizes, offsets, postings = self.sizes.ravel(), offsets_of(self.sizes), self.postings.ravel()
         for start, end in runs(segments - np.arange(len(segments))):
             first, last = segments[start], segments[end - 1] + 1
-            np.add.at(accumulators, postings[offsets[first] : offsets[last]], gains[first:last].repeat(sizes[first:last]))
+            rows = postings[offsets[first] : offsets[last]]
+            np.add.at(accumulators, rows, gains[first:last].repeat(sizes[first:last]))

@@ -76,7 +76,8 @@ class Merges:
             crossed = (across > in_left) & (across >= in_right)
             apart[active[crossed]] = False
             going = np.flatnonzero(~crossed & (np.maximum(in_left, in_right) > -np.inf))
-            active, left, right = active[going], (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left_is_next = in_left >= in_right
+            active, left, right = active[going], (left + left_is_next)[going], (right + ~left_is_next)[going]
         return apart
 
 
@@ -104,14 +105,16 @@ class Segmenter:
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        return pa.concat_arrays([self._segment(Texts.of(words[start:end])) for start, end in cuts(words, INDEXED_BYTES)])
+        batches = (Texts.of(words[start:end]) for start, end in cuts(words, INDEXED_BYTES))
+        return pa.concat_arrays([self._segment(batch) for batch in batches])
 
     def _segment(self, words: Texts) -> pa.ListArray:
         data = np.insert(words.data, words.offsets[1:], SEPARATOR)
         starts, ends, pieces = self._edges(data)
         # Every path passes the places that no edge spans, so the stretches between them are relaxed side by side.
-        spanning = np.cumsum(np.bincount(starts + 1, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1))
-        is_joint, places = spanning == 0, np.arange(len(data) + 1)
+        places = np.arange(len(data) + 1)
+        entering, leaving = (np.bincount(bounds, minlength=len(places)) for bounds in (starts + 1, ends))
+        is_joint = np.cumsum(entering - leaving) == 0
         depths = places - np.maximum.accumulate(places * is_joint)
         steps = depths.astype(np.min_scalar_type(depths.max()))[ends - 1]
         order = np.argsort(steps, kind="stable")

@@ -98,7 +98,7 @@ class LicenseScan:
         self.documents = materialize(self._read(ids_and_texts(docs), phrases))
 
     def matches(self) -> DataFrame:
-        """Every `block` (from 0) and `template` that match, with `doc_id`, `label` and the `containment` from 0 to 1."""
+        """Every `block` (from 0) and `template` that match, with `doc_id`, `label` and `containment` (0 to 1)."""
         return self._join().drop("row")
 
     def summary(self) -> DataFrame:
@@ -141,14 +141,15 @@ class LicenseScan:
         # An intersection keeps the order of its first array.
         ordered = F.array_intersect(rarest_first, "words")
 
-        index = self.templates.withColumn("wanted", ordered).selectExpr(
-            "label", "template", "needed", "wanted", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (j, word)"
+        index = self.templates.select("label", "template", "needed", ordered.alias("wanted")).selectExpr(
+            "*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (j, word)"
         )
         probes = (
             blocks.filter(F.size("words") >= self.least_needed)
             .withColumn("words", ordered)
             .selectExpr("*", f"posexplode(slice(words, 1, size(words) - {self.least_needed} + 1)) AS (i, word)")
         )
+        # Of a pair that passes the length and position filters, only the row of its first shared word stays.
         candidates = (
             probes.join(F.broadcast(index), "word")
             .filter("size(words) >= needed")
@@ -173,6 +174,8 @@ def _places(phrase: str, label: str) -> Column:
     """Where in `words` the phrase starts. Only a text that has its first word is searched."""
     words, wanted = F.col("words"), _words(_lowered(F.lit(phrase)))
     first = F.get(wanted, 0)
-    starts = F.transform(words, lambda word, i: F.when((word == first) & (F.slice(words, i + 1, F.size(wanted)) == wanted), i))
+    starts = F.transform(
+        words, lambda word, i: F.when((word == first) & (F.slice(words, i + 1, F.size(wanted)) == wanted), i)
+    )
     found = F.when(F.array_contains(words, first), F.array_compact(starts)).otherwise(F.array())
     return F.transform(found, lambda start: F.struct(start.alias("word"), F.lit(label).alias("label")))

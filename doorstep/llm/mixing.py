@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.llm.frames import measured, shuffle_partitions
+from doorstep.llm.frames import measured
+from doorstep.operators.sizing import shuffle_partitions
 from doorstep.storage.scratch import materialize
 
 SLICES_PER_PARTITION = 4

@@ -69,7 +69,8 @@ def load_model(path: str) -> PieceModel:
     """Read a model file on the machine that submits the job. User-defined and unused pieces aren't supported."""
     serialized = Path(path).read_bytes()
     proto = ModelProto.FromString(serialized)
-    ids = {piece.piece.replace(SPACE_MARK, " "): n for n, piece in enumerate(proto.pieces) if piece.type == Piece.NORMAL}
+    ordinary = ((number, piece) for number, piece in enumerate(proto.pieces) if piece.type == Piece.NORMAL)
+    ids = {piece.piece.replace(SPACE_MARK, " "): number for number, piece in ordinary}
     normalizer = proto.normalizer_spec
     return PieceModel(
         serialized,
@@ -114,7 +115,8 @@ def _vocabulary(proto: ModelProto, ids: dict[str, int]) -> Vocabulary:
     searched = {piece: number for piece, number in ids.items() if not is_bpe or merges.is_reachable[number]}
     byte_pieces = sorted((piece.piece, n) for n, piece in enumerate(proto.pieces) if piece.type == Piece.BYTE)
     byte_ids = np.array([number for _, number in byte_pieces]) if trainer.byte_fallback else None
-    return Vocabulary(Texts.of(pa.array(list(searched))), np.array(list(searched.values())), scores, unknown, byte_ids, merges)
+    patterns = Texts.of(pa.array(list(searched)))
+    return Vocabulary(patterns, np.array(list(searched.values())), scores, unknown, byte_ids, merges)
 
 
 def _surface(piece: Piece, unknown: str) -> bytes:

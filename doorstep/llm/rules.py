@@ -96,7 +96,8 @@ def _boosted_paths(
         while nodes:
             path, covered = nodes.pop()
             rows = covered & in_bag
-            splits = [_best_split(name, features[name], orders[name], rows, residuals) for name in names if len(path) < depth]
+            tried = names if len(path) < depth else []
+            splits = [_best_split(name, features[name], orders[name], rows, residuals) for name in tried]
             gain, name, threshold = max(splits, default=(0, "", 0))
             if gain > TOLERANCE:
                 for condition in (Condition(name, False, threshold), Condition(name, True, threshold)):
@@ -149,7 +150,9 @@ def _lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> n
     return weights
 
 
-def _coordinate_descent(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _coordinate_descent(
+    hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
     """The move from `start` that minimizes a quadratic plus the lasso penalty."""
     weights, gradient = start.copy(), gradient.copy()
     for _ in range(SWEEPS):

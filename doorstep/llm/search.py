@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import list_array, list_parts
 from doorstep.llm.batches import Batches, slices
-from doorstep.llm.frames import shuffle_partitions
 from doorstep.llm.impacts import LEVELS, ImpactShard, matrix_of
 from doorstep.operators.frames import top_per_group
+from doorstep.operators.sizing import shuffle_partitions
 from doorstep.storage.scratch import materialize
 
 SHARD_VALUES = 1 << 20
 BLOCK_VALUES = 1 << 18
 SHARD_PARTS = [field.name for field in fields(ImpactShard)]
+INDEX_SCHEMA = ", ".join(f"{name} array<long>" for name in SHARD_PARTS)
 
 
 def quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -35,11 +36,12 @@ def build_index(vectors: DataFrame, shard_values: int = SHARD_VALUES) -> DataFra
     def build(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "vector", shard_values):
             values, offsets = list_parts(batch["vector"])
-            shard = ImpactShard.build(batch["vec_id"].to_numpy(), matrix_of(values, offsets, max(1, np.diff(offsets).max())))
+            matrix = matrix_of(values, offsets, dimensions=max(1, np.diff(offsets).max()))
+            shard = ImpactShard.build(batch["vec_id"].to_numpy(), matrix)
             parts = {name: getattr(shard, name).ravel() for name in SHARD_PARTS}
             yield pa.record_batch({name: list_array(part, np.array([0, len(part)])) for name, part in parts.items()})
 
-    return vectors.select("vec_id", "vector").mapInArrow(build, ", ".join(f"{name} array<long>" for name in SHARD_PARTS))
+    return vectors.select("vec_id", "vector").mapInArrow(build, INDEX_SCHEMA)
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:

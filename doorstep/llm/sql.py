@@ -29,7 +29,8 @@ templates AS (
     ]) AS word
     FROM texts JOIN phrases ON list_has_all(words, split(phrase, ' '))
 ), blocks AS (
-    SELECT doc_id, regexp_extract_all(unnest(regexp_split_to_array(lowered, '[.!?]\r?\n|\n[ \t\r]*\n')), '{WORD}') AS words
+    SELECT doc_id,
+        regexp_extract_all(unnest(regexp_split_to_array(lowered, '[.!?]\r?\n|\n[ \t\r]*\n')), '{WORD}') AS words
     FROM texts
 ), findings AS (
     SELECT doc_id, label, word, 1::DOUBLE AS score FROM places
@@ -49,9 +50,9 @@ WITH RECURSIVE texts AS (
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS total FROM texts
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM numbered QUALIFY place <= greatest(total - 5, 0)
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM numbered
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(total - 5, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), sized AS (

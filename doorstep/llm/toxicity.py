@@ -63,7 +63,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """How likely a whole text of any length is toxic, from 0 to 1. A null or empty text scores by the bias alone."""
+        """How likely a whole text of any length is toxic, from 0 to 1. A null or empty one scores by the bias."""
         return text_function(self._score, "double")(text)
 
     def margins(self, entries: _Entries) -> tuple[np.ndarray, np.ndarray]:

@@ -14,5 +14,5 @@ def test_query_equals_its_sql(spark, sample, name):
         for table in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
         expected = connection.sql(getattr(sql, name.upper()))
-        assert result.dtypes == [(name, DUCKDB_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, [DUCKDB_TYPES[str(kind)] for kind in expected.types]))
         assert_same_rows(rows_of(result), expected.fetchall())

@@ -1,5 +1,6 @@
 """The helpers that run inside tasks, against plain Python."""
 
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -22,7 +23,7 @@ def test_words_never_cross_texts_and_only_equal_words_hash_alike(values):
     texts = Texts.of(pa.array(values, pa.string())[1:])
     starts, lengths, offsets = texts.words()
     words = [texts.data[start : start + length].tobytes() for start, length in zip(starts, lengths)]
-    assert [words[a:b] for a, b in zip(offsets, offsets[1:])] == [(value or "").encode().split() for value in values[1:]]
+    assert [words[a:b] for a, b in pairwise(offsets)] == [(value or "").encode().split() for value in values[1:]]
     hashes = span_hashes(texts.data, starts, lengths).tolist()
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
@@ -37,7 +38,8 @@ def test_recut_batches_keep_all_rows_and_split_no_group(keys, batch_rows):
 
 def test_slices_are_bounded_but_never_cut_a_text():
     batch = pa.record_batch({"text": ["aaaa", None, "bbbb", "c" * 50, "d"]})
-    assert [part["text"].to_pylist() for part in slices([batch], limit=10)] == [["aaaa", None, "bbbb"], ["c" * 50], ["d"]]
+    parts = [part["text"].to_pylist() for part in slices([batch], limit=10)]
+    assert parts == [["aaaa", None, "bbbb"], ["c" * 50], ["d"]]
 
 
 def test_parcels_hold_each_keys_records_in_order():

@@ -7,7 +7,11 @@ from doorstep.llm.licenses import LicenseScan
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import plan_of, prose
 
-WRAPPED = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this code and associated\ndocumentation files"
+WRAPPED = (
+    "Permission is hereby granted, free of charge, to any person\n"
+    "obtaining a copy of this code and associated\n"
+    "documentation files"
+)
 
 
 def test_phrases_and_notices_in_odd_rows(docs):

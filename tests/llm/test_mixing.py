@@ -23,7 +23,8 @@ def shared_out(sizes: dict, weights: dict, budget: float) -> dict:
 
 def test_limits_are_reshared_and_odd_rows_have_a_place(docs):
     rows = [(n, "w " * 10, "a") for n in range(100)] + [(100, "w " * 20, "Z"), (101, "w w " * 110, "é")]
-    rows += [(None, "w " * 50, None)] * 5 + [(102, None, "a"), (103, " \n", "a"), (104, "", "b"), (105, "w " * 100, "ü")]
+    rows += [(None, "w " * 50, None)] * 5
+    rows += [(102, None, "a"), (103, " \n", "a"), (104, "", "b"), (105, "w " * 100, "ü")]
     plan = plan_curriculum(docs(rows), in_rotation([[5], [2], [1]]), word_count("text"))
     planned = plan.selectExpr("document.source", "*").collect()
     sizes = {"Z": 20, "a": 1000, "b": 0, "é": 110, "ü": 100, None: 250}

@@ -19,7 +19,8 @@ def shingles(text: str | None) -> set:
 def brute_force(rows, percent: int) -> list[tuple]:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    least = least_connected([(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 100 * len(a & b) >= percent * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 100 * len(a & b) >= percent * len(a | b)]
+    least = least_connected(links)
     return in_order((doc_id, len(own), least.get(doc_id, doc_id), doc_id not in least) for doc_id, own in sets)
 
 
@@ -30,8 +31,8 @@ def numbered(first: int, end: int) -> str:
 def test_odd_rows_chains_and_the_exact_threshold_equal_brute_force(docs):
     long_text = prose(1, 30_000)
     rows = list(enumerate(ODD_TEXTS * 2))
-    rows += [(20, "A b\tC"), (21, "a  B\nc"), (22, "a b"), (23, "É"), (24, "é"), (None, "one"), (25, "own"), (25, "own")]
-    rows += [(26, "a b"), (26, "second text"), (27, "second text")]
+    rows += [(20, "A b\tC"), (21, "a  B\nc"), (22, "a b"), (23, "É"), (24, "é"), (None, "one")]
+    rows += [(25, "own"), (25, "own"), (26, "a b"), (26, "second text"), (27, "second text")]
     rows += [(30, numbered(0, 104)), (31, numbered(0, 89)), (32, numbered(200, 304)), (33, numbered(200, 288))]
     rows += [(90 - step, numbered(1000 + 5 * step, 1100 + 5 * step)) for step in range(30)]
     rows += [(100, long_text), (101, long_text[:-900]), (102, long_text[:90_000] + prose(2, 15_000))]
@@ -62,7 +63,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
     def agreement(name: str) -> float:
         values = batch[name].to_pylist()
-        return sum(a == b for one, other in zip(values[::2], values[1::2]) for a, b in zip(one, other)) / 200 / len(values[0])
+        equal = [a == b for one, other in zip(values[::2], values[1::2]) for a, b in zip(one, other)]
+        return sum(equal) / len(equal)
 
     assert agreement("signature") == pytest.approx(0.8, abs=0.01)
     assert agreement("buckets") == pytest.approx(0.8**5, abs=0.02)

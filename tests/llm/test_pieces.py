@@ -11,7 +11,9 @@ from doorstep.llm import pieces, queries, words
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, stored_texts
 
-FRAGMENTS = [" ", "  ", " " * 17, "\n", "a", "aaaa", "the", "ing", "tion", "-", "====", "é", "пре", "😀", "𒀀", "<s>", "▁"]
+FRAGMENTS = [
+    " ", "  ", " " * 17, "\n", "a", "aaaa", "the", "ing", "tion", "-", "====", "é", "пре", "😀", "𒀀", "<s>", "▁"
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,8 @@ def test_made_up_vocabularies_give_the_librarys_ids(tmp_path, model_type, seed):
     """Random pieces, which may span words and whose merges needn't come in the order of their scores."""
     rng, proto = random.Random(seed), ModelProto(trainer_spec={"model_type": model_type}, normalizer_spec={})
     proto.pieces.add(piece="<unk>", type="UNKNOWN")
-    for piece in dict.fromkeys([*"abc▁", *("".join(rng.choices("aabbc▁", k=rng.randint(2, 5))) for _ in range(150))]):
+    longer = ["".join(rng.choices("aabbc▁", k=rng.randint(2, 5))) for _ in range(150)]
+    for piece in dict.fromkeys([*"abc▁", *longer]):
         proto.pieces.add(piece=piece, score=-rng.randrange(1, 640) / 64)
     (tmp_path / "made_up.model").write_bytes(proto.SerializeToString())
     model = pieces.load_model(str(tmp_path / "made_up.model"))

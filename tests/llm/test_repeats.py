@@ -36,9 +36,11 @@ def test_the_first_copy_stays_and_one_byte_short_is_no_match(docs):
 @pytest.mark.parametrize("length, group_bytes", [(50, 1 << 22), (50, 6000), (17, 20_000), (1, 50_000)])
 def test_odd_rows_and_hot_passages_equal_brute_force(docs, length, group_bytes):
     rng, passage, long_text = random.Random(1), prose(1, 40), prose(2, 20_000)
-    rows = [(n, prose(n, 6) + passage[rng.randrange(60) : -rng.randrange(1, 120)] + prose(-n, 3)) for n in range(10, 130)]
+    excerpts = [passage[rng.randrange(60) : -rng.randrange(1, 120)] for _ in range(120)]
+    rows = [(n, prose(n, 6) + excerpt + prose(-n, 3)) for n, excerpt in enumerate(excerpts, 10)]
     rows += [(200 + n, text) for n, text in enumerate(ODD_TEXTS * 2)]
-    rows += [(None, passage), (None, long_text[:99]), (3, "é" * 40), (3, "é" * 40), (3, passage[:70]), (4, "é" * 25 + "è")]
+    rows += [(None, passage), (None, long_text[:99])]
+    rows += [(3, "é" * 40), (3, "é" * 40), (3, passage[:70]), (4, "é" * 25 + "è")]
     rows += [(2**62, long_text), (-(2**62), long_text[70_000:70_300]), (2**62, "x" * 49), (2**63 - 1, long_text[-50:])]
     assert rows_of(remove_repeats(docs(rows), length, group_bytes)) == brute_force(rows, length)
 

@@ -43,7 +43,8 @@ def test_scores_beyond_64_bits_are_refused():
 
 
 def test_odd_vectors_ties_and_repeats(frame):
-    rows = [(0, [1.0, -0.3]), (0, [1.0, -0.3]), (3, [0.5, 0.0]), (2, [0.5]), (2, [0.5]), (4, []), (5, [-0.01, 0.0, 9.0])]
+    rows = [(0, [1.0, -0.3]), (0, [1.0, -0.3]), (3, [0.5, 0.0]), (2, [0.5]), (2, [0.5])]
+    rows += [(4, []), (5, [-0.01, 0.0, 9.0])]
     rows += [(6, None), (7, [9.0, None]), (8, [9.0, float("nan")]), (9, [float("inf"), 0.0]), (None, [9.0, 0.0])]
     vectors = quantised(frame(EMBEDDINGS, *[(*row, "clash", "clash") for row in rows]), scale=4)
     assert rows_of(top_k(build_index(vectors), vectors.filter("vec_id IN (0, 6, 7)"), k=9)) == [
