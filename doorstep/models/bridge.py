@@ -23,7 +23,8 @@ def build_bridge(graph: DataFrame, spine: DataFrame | None = None) -> DataFrame:
     """
     links = graph.filter(F.col("hh_id").isNotNull() & F.col("id_type").isin(*ID_TYPES)).select(*IDENTITY, "hh_id")
     if spine is not None:
-        links = skew_join(links, spine.selectExpr("household_id AS hh_id"), ["hh_id"], "left_semi", spread_by=["identity"])
+        known = spine.selectExpr("household_id AS hh_id")
+        links = skew_join(links, known, ["hh_id"], "left_semi", spread_by=["identity"])
     return links.distinct().selectExpr(*IDENTITY, "hh_id AS household_id", "hh_id AS hh_group_id")
 
 

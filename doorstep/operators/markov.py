@@ -37,8 +37,8 @@ def success_through(steps: DataFrame, states: DataFrame, block_states: int = BLO
     tasks = shuffle_partitions(steps.sparkSession)
     blocks = max(1, min(tasks, math.ceil(states.count() / block_states)))
     copies = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    nodes, edges = (rows.withColumn("block", copies).repartition(tasks, "block").groupBy("block") for rows in (states, steps))
-    return nodes.cogroup(edges).applyInArrow(
+    nodes, edges = (rows.withColumn("block", copies).repartition(tasks, "block") for rows in (states, steps))
+    return nodes.groupBy("block").cogroup(edges.groupBy("block")).applyInArrow(
         lambda states, steps: _solve_block(states.sort_by("state"), steps, blocks), "state string, probability double"
     )
 

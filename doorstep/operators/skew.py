@@ -76,7 +76,8 @@ def with_salt(
     rows: DataFrame, other: DataFrame, pieces: Column, spread: Column, name: str = "_salt"
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each of the rows to one of its key's pieces, and copy the other side's rows to all of them."""
-    return rows.withColumn(name, F.pmod(spread, pieces)), other.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return rows.withColumn(name, F.pmod(spread, pieces)), other.withColumn(name, every_piece)
 
 
 def split_join(rows: DataFrame, grouped: DataFrame, on: Sequence[str], spread_by: str, fan_out: int = 1) -> DataFrame:

@@ -15,7 +15,7 @@ _ENTRY = """
 
 
 def data_dictionary(warehouse: Warehouse) -> DataFrame:
-    """One row per column of the stored tables and their views, with its stored documentation and how many rows fill it."""
+    """One row per column of the stored tables and views, with its stored documentation and how many rows fill it."""
     tables = {name: warehouse.table(name).version().notes for name in filter(warehouse.is_stored, SPECS)}
     views = [name for name, spec in SPECS.items() if isinstance(spec, ViewSpec) and spec.table in tables]
     entries, counts = [], {}

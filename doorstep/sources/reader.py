@@ -102,7 +102,8 @@ class Sources:
             _compare(f"{name} at {self.delivery(name).location}", self.read(name), SCHEMAS[name])
             return
         path, expected = self.path(name), delivered_schema(name, self.delivery(name))
-        if not files.exists(self.spark, path) or not (found := self.spark.read.schema(expected).parquet(path).inputFiles()):
+        found = files.exists(self.spark, path) and self.spark.read.schema(expected).parquet(path).inputFiles()
+        if not found:
             raise SourceSchemaError(f"{name} at {path}: nothing was delivered")
         # Columns may also be delivered as the names of partition folders.
         options = {"basePath": path} if files.is_folder(self.spark, path) else {}

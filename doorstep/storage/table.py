@@ -51,7 +51,8 @@ class Layout:
             rows = rows.hint("rebalance", *keys)
         elif self.gather == "range":
             # The origin comes last in the order and lets a hot key span several ranges.
-            rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin").drop("_origin")
+            numbered = rows.withColumn("_origin", F.spark_partition_id())
+            rows = numbered.repartitionByRange(*keys, "_origin").drop("_origin")
         return rows.sortWithinPartitions(*keys)
 
 

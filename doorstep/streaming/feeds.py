@@ -17,11 +17,17 @@ ANY_FILE_AGE = "365000d"
 
 
 def read_stream(
-    spark: SparkSession, folder: str, feed: str, columns: Sequence[str], files_per_batch: int, delivery: Delivery = Delivery()
+    spark: SparkSession,
+    folder: str,
+    feed: str,
+    columns: Sequence[str],
+    files_per_batch: int,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Declared columns of the feed's Parquet files that land anywhere under a folder."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
-    return spark.readStream.schema(delivered_schema(feed, delivery, columns)).options(**options).parquet(folder).toDF(*columns)
+    reader = spark.readStream.schema(delivered_schema(feed, delivery, columns)).options(**options)
+    return reader.parquet(folder).toDF(*columns)
 
 
 def replay(sources: Sources, feed: str, columns: Sequence[str], batches: int) -> DataFrame:

@@ -194,7 +194,8 @@ def test_success_through_long_chains_and_nearly_closed_loops_equals_inversion(fr
     ends = rng.integers(0, 2, size) + np.eye(size)[-1]
     chances, success = counts / (counts.sum(axis=1) + ends)[:, None], ends / 2 / (counts.sum(axis=1) + ends)
     visits = np.linalg.inv(np.eye(size) - chances)
-    steps = frame("source string, target string, p double", *[(str(i), str(j), chances[i, j]) for i, j in np.argwhere(counts)])
+    moves = [(str(i), str(j), chances[i, j]) for i, j in np.argwhere(counts)]
+    steps = frame("source string, target string, p double", *moves)
     states = frame("state string, first double, success double", *[(str(i), 1 / size, success[i]) for i in range(size)])
     expected = visits.mean(axis=0) / visits.diagonal() * (visits @ success)
     assert_same_rows(rows_of(success_through(steps, states)), zip(map(str, range(size)), expected.tolist()))

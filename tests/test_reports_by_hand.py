@@ -87,7 +87,8 @@ def test_household_attribute_values(result):
 
 def test_household_identifier_counts(result):
     graph = [link("A", "x", kind, "1") for kind in ("aaid", "idfa", "ctv", "IP", "email")]
-    graph += [link("A", GATEWAY_IP, luid=""), link("B", GATEWAY_IP), link("B", "", "phone"), link("C", None), link(None, "y")]
+    graph += [link("A", GATEWAY_IP, luid=""), link("B", GATEWAY_IP), link("B", "", "phone")]
+    graph += [link("C", None), link(None, "y")]
     assert result(reports.household_identifier_counts, id_graph_raw=graph * 2) == [
         ("A", 2, 1, 1, 1, 1, 0),
         ("B", 0, 0, 1, 0, 0, 0),
@@ -118,7 +119,10 @@ def test_spend_levels_stay_whole_even_if_they_look_like_further_pairs(result):
 def test_column_value_catalog(result):
     assert result(
         reports.column_value_catalog,
-        consumer_attributes=[person("a", stat_abbr="", mom_teen_hh="A", mom_tween_hh="A"), person("b", mom_teen_hh="A")],
+        consumer_attributes=[
+            person("a", stat_abbr="", mom_teen_hh="A", mom_tween_hh="A"),
+            person("b", mom_teen_hh="A"),
+        ],
         impressions=[*[ad("t1", "a", agency="")] * 2, ad("t2", "b", agency=""), ad("t3", "unknown", advertiser="Acme")],
         taxonomy_raw=SHEET[3:],
     ) == [
@@ -159,7 +163,8 @@ def test_segment_name_conflicts(result):
 
 
 def test_segment_sizes(result):
-    viewing = [("a", "1", "Z"), ("a", "1", "Y"), ("a", "1", None), ("b", "2", None), ("unknown", "3", "E"), ("a", None, "N")]
+    viewing = [("a", "1", "Z"), ("a", "1", "Y"), ("a", "1", None), ("b", "2", None)]
+    viewing += [("unknown", "3", "E"), ("a", None, "N")]
     assert result(reports.segment_sizes, viewing_segments=viewing, taxonomy_raw=SHEET[:1]) == [
         ("taxonomy", "1", "Auto", 0, 0.0, 1),
         ("viewing", "1", "y", 1, 0.25, 1),
@@ -192,7 +197,8 @@ def test_segment_source_coverage(result):
 def test_segment_membership_changes(result):
     days = {"a": (2, 14), "b": (2, 15), "c": (3, 16), "d": (2, 1), "new d": (3, 30)}
     held = [membership(identity, 1, landed=date(2026, *day)) for identity, day in days.items()]
-    rows = result(reports.segment_membership_changes, id_graph_raw=[*HOMES, link("D", "new d")], taxonomy_memberships=held)
+    graph = [*HOMES, link("D", "new d")]
+    rows = result(reports.segment_membership_changes, id_graph_raw=graph, taxonomy_memberships=held)
     assert rows == [("1", 1, 1, 2, 0.25)]
 
 
@@ -264,7 +270,8 @@ def test_delivery_rollup(result):
 
 
 def test_placement_flight_audit(result):
-    flights = {"day": (TODAY, TODAY), "reversed": (TODAY + DAY, TODAY - DAY), "open": (None, None), "idle": (TODAY, None)}
+    flights = {"day": (TODAY, TODAY), "reversed": (TODAY + DAY, TODAY - DAY)}
+    flights |= {"open": (None, None), "idle": (TODAY, None)}
     booked = [
         {"server_placement_id": name, "campaign_id": "k", "placement_start_date": start, "placement_end_date": end}
         for name, (start, end) in flights.items()
@@ -306,7 +313,8 @@ def test_conversion_lag_distribution(result):
 
 def test_stream_campaign_exposure(result):
     by_device, by_ip = ad("u1", device="tv", transaction_id="t"), ad("u2", "b", at=NOON - DAY, transaction_id="t")
-    log = [by_device, *[by_ip | {"loaded_at": NOON + 9 * DAY}] * 2, ad("u3", "a", transaction_id=None), ad("u4", "unknown")]
+    log = [by_device, *[by_ip | {"loaded_at": NOON + 9 * DAY}] * 2]
+    log += [ad("u3", "a", transaction_id=None), ad("u4", "unknown")]
     assert result(
         streams.stream_campaign_exposure,
         id_graph_raw=[*HOMES, link("A", "tv", "ctv")],
@@ -316,8 +324,9 @@ def test_stream_campaign_exposure(result):
 
 
 def test_stream_taxonomy_segments(result):
-    held = [membership("a", 1), membership("a", 1, landed=TODAY), membership("a", 1, status="false", landed=TODAY + DAY)]
-    held += [membership("b", 99), membership("b", 2, "ctv"), membership("c", 2, status=None), membership("d", 2, landed=TODAY)]
+    held = [membership("a", 1), membership("a", 1, landed=TODAY)]
+    held += [membership("a", 1, status="false", landed=TODAY + DAY), membership("b", 99)]
+    held += [membership("b", 2, "ctv"), membership("c", 2, status=None), membership("d", 2, landed=TODAY)]
     rows = result(streams.stream_taxonomy_segments, taxonomy_memberships=held)
     assert rows == [("A", "1", "taxonomy"), ("D", "2", "taxonomy")]
 

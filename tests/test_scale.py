@@ -68,7 +68,7 @@ def test_cold_memberships_are_shuffled_by_identity_once_and_never_by_salt(with_h
     warehouse = with_hot_gateway
     inputs = warehouse.feed("taxonomy_memberships"), warehouse.read("taxonomy_metadata"), warehouse.bridge()
     plan = physical_plan(resolve_leaf_memberships(*inputs) if leaves else warehouse.read("taxonomy_segments_ctv"))
-    exchanges = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((identity.*?), \d+\)", plan)]
+    exchanges = re.findall(r"Exchange hashpartitioning\((identity.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
     # Bridge and memberships of the cold keys; then bridge, copies and memberships of the hot keys.
     plain, salted = "identity, id_type", "identity, id_type, _salt"
     assert exchanges == [plain, plain, salted, salted, plain]

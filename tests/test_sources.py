@@ -78,7 +78,8 @@ def test_a_feed_may_have_its_own_location_name_and_hyphenated_columns(spark, fee
         ("consumer_attributes", "people", {"mom_0_3yrs_hh": "Mom_0-3yrs.hh"}),
         ("impressions", "impressions", {"revenue": "gross-value"}),
     ):
-        pq.write_table(pq.read_table(f"{originals}/{feed}.parquet").rename_columns(renamed), tmp_path / f"{name}.parquet")
+        rows = pq.read_table(f"{originals}/{feed}.parquet")
+        pq.write_table(rows.rename_columns(renamed), tmp_path / f"{name}.parquet")
     (tmp_path / "environments.toml").write_text(
         f"""
         [staging]

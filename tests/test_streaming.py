@@ -94,7 +94,7 @@ def test_a_late_entry_rewrites_only_the_days_whose_sessions_change(warehouse_ove
     assert [entries for _, _, _, entries, _ in rows_of(job.read())] == [1, 2, 1, 2, 1, 1, 1]
 
 
-def test_one_deactivation_reaches_the_stored_table_and_an_older_row_never_overrides(warehouse_over, apply_batch, tmp_path):
+def test_one_deactivation_is_stored_and_an_older_row_never_overrides_it(warehouse_over, apply_batch, tmp_path):
     job = MembershipStatus(warehouse_over(), str(tmp_path), buckets=8)
     apply_batch(job, *[membership(f"i{n}", 1, landed=date(2026, 3, 2)) for n in range(20_000)])
     before = set(job.result.version().folders)
@@ -135,7 +135,8 @@ def test_a_device_that_is_hot_in_both_streams_loses_no_match(large_spark, feeds)
         impressions=[ad(f"u{n}", device="d") for n in range(20)],
         conversions=[conversion(maid="d", at=NOON + timedelta(seconds=n)) for n in range(30)],
     )
-    assert assert_matches_sql(stream_conversion_match(large_spark, location), location, sql.STREAM_CONVERSION_MATCH) == 600
+    matches = stream_conversion_match(large_spark, location)
+    assert assert_matches_sql(matches, location, sql.STREAM_CONVERSION_MATCH) == 600
 
 
 def test_history_is_replayed_whole_and_in_order_of_arrival(warehouse_over, tmp_path):
