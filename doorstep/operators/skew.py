@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql_text import quoted
-from doorstep.operators.sizing import is_small
+from doorstep.operators.sizing import is_small, shuffle_partitions
 from doorstep.storage.scratch import materialize
 
 HOT_KEY_SETTING = "spark.doorstep.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-
-# Every key outside the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_PIECES = 4096
 SAMPLED_ROWS_PER_HOT_KEY = 50
+PIECES_PER_PARTITION = 16
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
@@ -25,6 +22,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dic
     Sizes come from a sample of the key columns, so the rows should be cheap to scan. The answer only
     steers work: a missed key or a hash collision never changes a result. `fan_out` is how many output
     rows an input row is expected to cause.
+
+    No piece is smaller than a fixed share of an average shuffle partition. So the number of partitions bounds
+    the answer, and still every key above that share is in it.
     """
     if is_small(rows):
         return {}
@@ -32,9 +32,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dic
     piece_rows = max(1, task_rows // fan_out)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / piece_rows)
     sampled_piece = piece_rows * fraction
-    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(F.xxhash64(*keys)).count()
-    hottest = counts.filter(F.col("count") > sampled_piece).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {key: min(MAX_PIECES, math.ceil(count / sampled_piece)) for key, count in hottest.collect()}
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(*keys).sample(fraction, seed=1).rollup(F.xxhash64(*keys)).count()
+    hottest = counts.filter(F.col("count") > sampled_piece).orderBy(F.desc("count")).limit(all_pieces + 1)
+    sizes = dict(hottest.collect())
+    piece = max(sampled_piece, sizes.pop(None, 0) / all_pieces)
+    return {key: math.ceil(size / piece) for key, size in sizes.items() if size > piece}
 
 
 def is_hot_key(hot: dict[int, int], keys: Sequence[str]) -> Column:

@@ -40,6 +40,17 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
     assert rows_of(skew_join(rows, other, ["key"], how, spread_by=["n"])) == rows_of(rows.join(other, "key", how))
 
 
+def test_hot_keys_follow_the_number_of_partitions_and_no_fixed_cap(spark):
+    session = spark.newSession()
+    session.conf.set("spark.doorstep.smallInputBytes", "0")
+    session.conf.set("spark.doorstep.hotKeyRows", "4")
+    rows = session.range(40_000).selectExpr("IF(id < 24000, -1, id div 8) AS key")
+    session.conf.set("spark.sql.shuffle.partitions", "10")
+    assert list(find_hot_keys(rows, ["key"]).values()) == [96]
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    assert sorted(find_hot_keys(rows, ["key"]).values()) == [2] * 2000 + [6000]
+
+
 def test_split_join_equals_a_plain_join(large_spark):
     keys = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["cold"]
     rows = local_frame(large_spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
