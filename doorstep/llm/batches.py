@@ -28,9 +28,11 @@ def cuts(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterat
 
 
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches by `cuts` of a column. What Arrow held for one slice is given back before the next."""
     for batch in batches:
         for start, end in cuts(batch[column], limit):
             yield batch[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from doorstep.llm.arrays import Texts, list_array, offsets_of, ranges
 from doorstep.llm.batches import cuts, runs
 from doorstep.llm.suffixes import occurrence_ranges, sort_suffixes
 
-INDEXED_BYTES = 1 << 19
+INDEXED_BYTES = 1 << 18
 # No UTF-8 text holds this byte, so no piece matches across it.
 SEPARATOR = 0xFF
 MEMO_BITS = 21
