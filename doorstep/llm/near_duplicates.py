@@ -23,6 +23,8 @@ from doorstep.storage.scratch import materialize
 # A tile holds about so many documents, where a long one counts once per thousand shingles.
 TILE_DOCUMENTS = 1000
 SHINGLES_PER_DOCUMENT = 1000
+# A pivot's guests come in far smaller parties, because one more meeting copies only the pivot.
+PIVOT_GUESTS = 64
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = TILE_DOCUMENTS) -> DataFrame:
@@ -62,7 +64,7 @@ def _link(texts: DataFrame, minhash: MinHash, tile: int) -> tuple[DataFrame, Dat
     copies = skew_join(linkable.select("digest", "doc_id"), originals, ["digest"], spread_by=["doc_id"])
     members = materialize(_shared_buckets(distinct))
 
-    pivot_links = _meet(_seats_with_pivots(members, tile), distinct, texts, minhash)
+    pivot_links = _meet(_seats_with_pivots(members, min(tile, PIVOT_GUESTS)), distinct, texts, minhash)
     components = connected_components(materialize(pivot_links.union(copies.select("doc_id", "node"))))
     late_links = materialize(_meet(_seats_in_tiles(members, components, tile), distinct, texts, minhash))
     return sketches, _merged(components, connected_components(late_links))
@@ -79,9 +81,9 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     return skew_join(members, materialize(buckets.filter("size > 1")), ["bucket"], spread_by=["node"])
 
 
-def _seats_with_pivots(members: DataFrame, tile: int) -> DataFrame:
+def _seats_with_pivots(members: DataFrame, guests: int) -> DataFrame:
     """Meetings that a pivot hosts. Their number is a power of two, so that most bands deal a guest to the same one."""
-    meetings = f"shiftleft(1L, int(ceil(log2(ceil(load / {tile})))))"
+    meetings = f"shiftleft(1L, int(ceil(log2(ceil(load / {guests})))))"
     seats = members.filter("node <> pivot").selectExpr(
         f"xxhash64(pivot, pmod(xxhash64(node), {meetings})) AS meeting",
         "stack(2, pivot, true, node, false) AS (node, is_host)",
