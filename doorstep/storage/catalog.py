@@ -1,12 +1,13 @@
 """Names in the Spark catalog, so that published tables can be queried with SQL."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql_text import literal, quoted
-from doorstep.storage.table import LOAD_COLUMN, Table, Version
+from doorstep.storage.table import LOAD_COLUMN, Table, Version, external_name
 
 
 def qualified(database: str, name: str) -> str:
@@ -36,7 +37,7 @@ def register(table: Table, database: str, name: str, renamed: Mapping[str, str])
     current ones. Replacing the view switches SQL readers over in one step.
     """
     version, backing = table.version(), qualified(database, f"{name}__files")
-    folder_columns = [LOAD_COLUMN, *filter(None, [table.layout.partition_by])]
+    folder_columns = _folder_columns(table)
     _create_external_table(table, version, backing, folder_columns)
     is_current = _add_partitions(table.spark, version, backing, folder_columns)
     query = f"SELECT {', '.join(map(quoted, version.schema.names))} FROM {backing} WHERE {is_current}"
@@ -44,6 +45,20 @@ def register(table: Table, database: str, name: str, renamed: Mapping[str, str])
     create_view(table.spark, qualified(database, name), query, version.notes, columns)
 
 
+@contextmanager
+def in_buckets(table: Table) -> Iterator[DataFrame]:
+    """For one block, the rows of a table with buckets in such a way that a join on their key doesn't shuffle them."""
+    version, folder_columns = table.version(), _folder_columns(table)
+    with external_name(table.spark) as name:
+        _create_external_table(table, version, name, folder_columns)
+        _add_partitions(table.spark, version, name, folder_columns)
+        yield table.spark.table(name).drop(LOAD_COLUMN)
+
+
+def _folder_columns(table: Table) -> list[str]:
+    return [LOAD_COLUMN, *filter(None, [table.layout.partition_by])]
+
+
 def _create_external_table(table: Table, version: Version, name: str, folder_columns: Sequence[str]) -> None:
     spark = table.spark
     types = {column.name: column.dataType.simpleString() for column in version.schema} | {LOAD_COLUMN: "string"}
@@ -53,8 +68,10 @@ def _create_external_table(table: Table, version: Version, name: str, folder_col
         # Dropping an external table forgets its old definition and touches no files.
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
+    buckets, key = table.layout.buckets, ", ".join(map(quoted, table.layout.cluster_by))
+    clustering = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {clustering} "
         f"PARTITIONED BY ({', '.join(map(quoted, folder_columns))}) LOCATION {literal(table.data_location)}"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from doorstep.operators.frames import select_named
 from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.sizing import broadcast_if_small, is_small
+from doorstep.storage.catalog import in_buckets
 from doorstep.storage.scratch import materialize, materialize_large
 from doorstep.storage.table import Table, Version
 
@@ -16,18 +17,21 @@ def partitions_in(table: Table, rows: DataFrame) -> list:
     return [row[0] for row in rows.select(table.layout.partition_by).distinct().collect()]
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], *, is_increment: bool = False) -> None:
-    """Add the rows whose key the table lacks. Stored rows never change. Keys are unique and not null.
+def insert_missing(table: Table, snapshot: DataFrame, key: Sequence[str]) -> None:
+    """Add the rows whose key the table lacks. Stored rows never change. Keys are unique and not null."""
+    table.append(snapshot.join(table.read().select(*key), list(key), "left_anti") if table.exists() else snapshot)
 
-    If the batch is an increment and not a whole snapshot, most stored keys needn't be shuffled.
-    """
-    if table.exists():
-        stored = table.read().select(*key)
-        if is_increment:
-            batch = materialize_large(batch)
-            stored = narrowed_to(stored, batch, key)
-        batch = batch.join(stored, list(key), "left_anti")
-    table.append(batch)
+
+def insert_increment(table: Table, batch: DataFrame) -> None:
+    """`insert_missing` for a small batch and a table in buckets of its key. No stored row is shuffled."""
+    key, buckets = list(table.layout.cluster_by), table.layout.buckets
+    if not table.exists():
+        table.replace(batch.repartition(buckets, *key))
+        return
+    batch = materialize_large(batch)
+    with in_buckets(table) as stored:
+        known = narrowed_to(stored.select(*key), batch, key)
+        table.append(batch.repartition(buckets, *key).join(known, key, "left_anti"))
 
 
 def upsert(table: Table, batch: DataFrame, key: Sequence[str], holders: DataFrame | None = None) -> None:

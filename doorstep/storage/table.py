@@ -13,7 +13,8 @@ time. Nothing is deleted: `Table.stale_folders` lists what a retention job may e
 
 import dataclasses
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, Literal
@@ -35,12 +36,14 @@ class Layout:
 
     `gather` says how rows reach their files. 'hash' brings equal keys together and splits a large key over
     several files. 'range' also keeps the files' ranges apart, but evaluates the rows twice to sample them.
-    None leaves rows in their tasks, for those that arrive well placed.
+    None leaves rows in their tasks, for those that arrive well placed. With `buckets`, the files are Spark's
+    buckets of `cluster_by`.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     gather: Literal["hash", "range"] | None = "hash"
+    buckets: int | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort the rows for writing."""
@@ -135,8 +138,15 @@ class Table:
     def write(self, rows: DataFrame) -> Version:
         """Write rows to a fresh folder. Readers see nothing of them until they are published."""
         load = f"{LOAD_COLUMN}=v{uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.parquet(f"{self.data_location}/{load}", partitionBy=self.layout.partition_by)
-        return Version(rows.schema, self._partitions_of(load) if self.layout.partition_by else (load,))
+        layout, folder = self.layout, f"{self.data_location}/{load}"
+        writer = layout.arrange(rows).write.format("parquet").partitionBy(*filter(None, [layout.partition_by]))
+        if layout.buckets:
+            with external_name(self.spark) as name:
+                bucketed = writer.bucketBy(layout.buckets, *layout.cluster_by).sortBy(*layout.cluster_by)
+                bucketed.saveAsTable(name, path=folder)
+        else:
+            writer.save(folder)
+        return Version(rows.schema, self._partitions_of(load) if layout.partition_by else (load,))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -194,6 +204,16 @@ class Table:
         return f"{self.location}/versions/{number:08d}.json"
 
 
+@contextmanager
+def external_name(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for one block, as Spark knows buckets only by name. Dropping it touches no files."""
+    name = f"doorstep_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def tables_in(spark: SparkSession, parent: str) -> list[Table]:
     """The tables that are published directly under a folder, for reading."""
     return [table for name in files.list_names(spark, parent) if (table := Table(spark, f"{parent}/{name}")).exists()]

@@ -1,6 +1,7 @@
 """Streams over the taxonomy membership feed."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from doorstep.models.bridge import for_identities_in
 from doorstep.operators.sizing import shuffle_partitions
 from doorstep.plans.tables import MEMBERSHIP_KEY
 from doorstep.plans.warehouse import Warehouse
-from doorstep.storage.merge import insert_missing, partitions_in
+from doorstep.storage.merge import insert_increment, partitions_in
 from doorstep.storage.scratch import materialize
 from doorstep.storage.table import Layout
 from doorstep.streaming.job import StreamJob
@@ -19,7 +20,10 @@ MEMBERSHIP = ("identity", "id_type", "segment")
 
 
 class TaxonomySegments(StreamJob):
-    """Household and segment pairs, each added once. The bridge and the taxonomy are those of the job's start."""
+    """Household and segment pairs, each added once. The bridge and the taxonomy are those of the job's start.
+
+    The pairs are stored in as many buckets as there were shuffle partitions at the first batch.
+    """
 
     feeds = {"taxonomy_memberships": (*MEMBERSHIP, "active_status")}
 
@@ -27,13 +31,16 @@ class TaxonomySegments(StreamJob):
         super().__init__(warehouse, location)
         self.segments = warehouse.taxonomy()
         self.bridge = warehouse.bridge()
+        buckets = self.result.version().notes["buckets"] if self.result.exists() else shuffle_partitions(self.spark)
+        layout = Layout(cluster_by=MEMBERSHIP_KEY, gather=None, buckets=buckets)
+        self.result = replace(self.result, layout=layout).noting(buckets=buckets)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.filter(taxonomy.IS_ACTIVE)
 
     def apply(self, batch: DataFrame) -> None:
         pairs = taxonomy.resolve_memberships(batch, self.segments, for_identities_in(self.bridge, batch, "identity"))
-        insert_missing(self.result, pairs, MEMBERSHIP_KEY, is_increment=True)
+        insert_increment(self.result, pairs)
 
 
 class MembershipStatus(StreamJob):

@@ -13,6 +13,8 @@ from doorstep.reports import queries as reports
 from doorstep.reports.crosswalk import crosswalk
 from doorstep.reports.sql import GRAPH_HOUSEHOLD_CROSSWALK
 from doorstep.sources.landing import land
+from doorstep.storage.merge import insert_increment
+from doorstep.storage.table import Layout, Table
 from tests.comparing import assert_matches_sql, rows_of
 from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, write_feeds
 
@@ -55,6 +57,14 @@ def with_hot_gateway(large_spark, tmp_path_factory):
     return warehouse
 
 
+@pytest.fixture
+def final_plans(large_spark):
+    """An adaptive plan also prints the subqueries that it keeps in reserve for pruning, and never runs."""
+    large_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    large_spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -64,7 +74,7 @@ def plan_of_build(warehouse: Warehouse, name: str) -> str:
 
 
 @pytest.mark.parametrize("leaves", [False, True])
-def test_cold_memberships_are_shuffled_by_identity_once_and_never_by_salt(with_hot_gateway, leaves):
+def test_cold_memberships_are_shuffled_by_identity_once_and_never_by_salt(with_hot_gateway, final_plans, leaves):
     warehouse = with_hot_gateway
     inputs = warehouse.feed("taxonomy_memberships"), warehouse.read("taxonomy_metadata"), warehouse.bridge()
     plan = physical_plan(resolve_leaf_memberships(*inputs) if leaves else warehouse.read("taxonomy_segments_ctv"))
@@ -93,6 +103,21 @@ def test_builds_have_no_needless_shuffle_sampling_or_forced_hash_join(with_hot_g
     assert plan_of_build(with_hot_gateway, "known_identity_memberships").count("Exchange") == 2
 
 
+def test_an_increment_shuffles_no_stored_row(large_spark, tmp_path, monkeypatch):
+    table, plans = Table(large_spark, str(tmp_path), Layout(cluster_by=("id",), gather=None, buckets=3)), []
+
+    def append(self, rows, original=Table.append):
+        plans.append(physical_plan(rows))
+        original(self, rows)
+
+    monkeypatch.setattr(Table, "append", append)
+    for start, end in ((0, 60), (5, 5), (40, 100), (90, 110)):
+        insert_increment(table, large_spark.range(start, end))
+    assert rows_of(table.read()) == [(n,) for n in range(110)]
+    assert "Bucketed: true" in plans[-1] and plans[-1].count("Exchange hashpartitioning") == 1
+    assert not [entry for entry in large_spark.catalog.listTables() if entry.name.startswith("doorstep_")]
+
+
 def test_nothing_is_broadcast_unless_its_size_was_checked(spark, large_spark, capsys):
     for session, broadcasts in ((spark, True), (large_spark, False)):
         joined = session.range(10**9).join(broadcast_if_small(session.range(10)), "id")
