@@ -1,17 +1,82 @@
-"""Shuffling tiny records in bulk: a task's records for one destination travel as one compressed row."""
+"""Shuffling tiny records in bulk: a task's records for one destination travel as one compressed row.
+
+A large corpus has more destinations than a task has records, and its parcels would shrink to a record each.
+So parcels are addressed to ranges of destinations, and repacked for narrower ranges on each further leg.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from doorstep.llm.arrays import scramble
 from doorstep.llm.batches import runs
 
 SCHEMA = "key long, size long, parcel binary"
 ARROW_SCHEMA = pa.schema({"key": pa.int64(), "size": pa.int64(), "parcel": pa.binary()})
+FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to some `destinations`, in as few shuffles as it takes to fill at most `fan_out` parcels at once.
+
+    A record names its destination, from 0, in the column `key`. Before every leg, `settle` may combine the
+    records that have met. One that it leaves without a key goes anywhere, by its `doc_id`, so the copies of a
+    frequent record never pile up in one place.
+    """
+
+    destinations: int
+    fan_out: int = FAN_OUT
+    settle: Callable[[pa.Table], pa.Table] | None = None
+
+    def __post_init__(self) -> None:
+        if self.destinations < 1 or self.fan_out < 2:
+            raise ValueError("a route needs a destination and a fan-out of at least 2")
+
+    def send(self, records: pa.Table) -> pa.Table:
+        """Inside a task: the records' parcels for the first leg."""
+        return self._address(records, range(self.destinations), self._widths()[0])
+
+    def deliver(self, sent: DataFrame) -> GroupedData:
+        """All parcels, grouped by their destination."""
+        for width, narrower in pairwise(self._widths()):
+            sent = self._relay(sent, width, narrower)
+        return sent.groupBy("key")
+
+    def _widths(self) -> list[int]:
+        """How many destinations share a parcel on each leg, down to 1."""
+        legs = next(legs for legs in count(1) if self.fan_out**legs >= self.destinations)
+        step = math.ceil(self.destinations ** (1 / legs))
+        return [step**leg for leg in reversed(range(legs))]
+
+    def _relay(self, sent: DataFrame, width: int, narrower: int) -> DataFrame:
+        def repack(rows: pa.Table) -> pa.Table:
+            first = rows["key"][0].as_py() * width
+            return self._address(unpack(rows), range(first, first + width), narrower)
+
+        # A range has as many shares as destinations, so a share is no larger than what one of those receives.
+        shares = sent.withColumn("share", F.pmod(F.xxhash64("parcel"), width))
+        return shares.groupBy("key", "share").applyInArrow(repack, SCHEMA)
+
+    def _address(self, records: pa.Table, reachable: range, width: int) -> pa.Table:
+        records = self.settle(records) if self.settle else records
+        keys = records["key"]
+        if keys.null_count:
+            anywhere = reachable.start + scramble(records["doc_id"].to_numpy()) % len(reachable)
+            keys = pc.coalesce(keys, anywhere.astype(np.int64))
+        return pack(records if width > 1 else records.drop_columns("key"), keys.to_numpy() // width)
 
 
 def pack(records: pa.Table, keys: np.ndarray) -> pa.Table:
     """One row per key, with the number of its records and the records themselves, in their order."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     records, keys = records.take(order), keys[order]
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     rows = []

@@ -10,7 +10,7 @@ as one *fragment* of text.
    array find the windows that start in an earlier document too. Hashes only route; bytes decide.
 3. The spans of those windows go back to their documents and are cut out.
 
-Copies that meet in one task are settled there, and a hot anchor's windows are dealt out one by one.
+Copies that meet on the way are settled there, and a hot anchor's windows are dealt out one by one.
 """
 
 import math
@@ -28,6 +28,7 @@ from doorstep.llm import arrays, parcels
 from doorstep.llm.arrays import Texts, offsets_of, ranges, run_heads
 from doorstep.llm.batches import Batches, cuts, runs, slices
 from doorstep.llm.frames import ids_and_texts
+from doorstep.llm.parcels import FAN_OUT, Route
 from doorstep.llm.suffixes import longest_previous_factors, sort_suffixes
 from doorstep.storage.scratch import materialize
 
@@ -39,12 +40,15 @@ MAX_HOT_ANCHORS = 1_000_000
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, group_bytes: int = GROUP_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut from each text every byte under a string of `min_bytes` that a document with a smaller id also holds.
 
     Returns per row `doc_id`, `n_bytes`, the maximal removed `spans` as UTF-8 offsets with the end left out,
     and the `kept` bytes, which may break off inside a character. Strings are judged on the input and never
-    cross documents. `group_bytes` is how much text a task holds at once; it doesn't change the result.
+    cross documents. `group_bytes` is how much text a task holds at once, and `fan_out` into how many parcels it
+    deals that; neither changes the result.
 
     A null text is empty, and a text shorter than `min_bytes` stays whole, as do repeats within one text.
     Rows that tie on their id take nothing from each other, and a row without an id neither loses nor takes
@@ -54,21 +58,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_bytes: int = GROU
         raise ValueError("min_bytes must be positive")
     texts = ids_and_texts(docs)
     total_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
-    steps = _Steps(min_bytes, group_bytes, math.ceil(total_bytes / group_bytes))
+    groups = math.ceil(total_bytes / group_bytes)
+    to_groups = Route(groups, fan_out)
+    to_anchors = Route(math.ceil(groups / GROUPS_PER_ANCHOR_BUCKET), fan_out, _settle_sightings)
+    steps = _Steps(min_bytes, group_bytes, to_groups)
 
-    sightings = texts.mapInArrow(steps.sight_anchors, parcels.SCHEMA)
-    verdicts = materialize(sightings.groupBy("key").applyInArrow(lambda rows: steps.find_shared(rows), parcels.SCHEMA))
+    sightings = to_anchors.deliver(texts.mapInArrow(lambda rows: steps.sight_anchors(rows, to_anchors), parcels.SCHEMA))
+    verdicts = materialize(sightings.applyInArrow(lambda rows: steps.find_shared(rows), parcels.SCHEMA))
     shared = verdicts.filter("parcel IS NOT NULL")
     buckets = math.ceil((shared.select(F.sum("size")).first()[0] or 1) / steps.bucket_fragments)
+    to_buckets = Route(buckets, fan_out, _settle_fragments)
     hottest = verdicts.filter("parcel IS NULL").orderBy(F.desc("size")).limit(MAX_HOT_ANCHORS)
     hot = docs.sparkSession.sparkContext.broadcast(hottest.select("key").toArrow()["key"].to_numpy())
 
     grouped = texts.withColumn("key", steps.group_of(F.coalesce("doc_id", F.xxhash64("text")))).groupBy("key")
-    fragments = grouped.cogroup(shared.groupBy("key")).applyInArrow(
-        lambda group, anchors: steps.deal_fragments(group, anchors, buckets, hot.value), parcels.SCHEMA
+    fragments = grouped.cogroup(to_groups.deliver(shared)).applyInArrow(
+        lambda group, anchors: steps.deal_fragments(group, anchors, hot.value, to_buckets), parcels.SCHEMA
     )
-    spans = fragments.groupBy("key").applyInArrow(lambda rows: steps.find_repeats(rows), parcels.SCHEMA)
-    return grouped.cogroup(spans.groupBy("key")).applyInArrow(_cut_spans, RESULT_SCHEMA)
+    spans = to_buckets.deliver(fragments).applyInArrow(lambda rows: steps.find_repeats(rows), parcels.SCHEMA)
+    return grouped.cogroup(to_groups.deliver(spans)).applyInArrow(_cut_spans, RESULT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -77,7 +85,7 @@ class _Steps:
 
     min_bytes: int
     group_bytes: int
-    groups: int
+    to_groups: Route
 
     @property
     def bucket_fragments(self) -> int:
@@ -86,26 +94,19 @@ class _Steps:
     def group_of(self, doc_ids: Column | np.ndarray) -> Column | np.ndarray:
         """A document's group, by one step of the Lehmer generator, which Spark and NumPy compute alike."""
         prime = 2**31 - 1
-        return (doc_ids % prime + prime) * 48271 % prime % self.groups
+        return (doc_ids % prime + prime) * 48271 % prime % self.to_groups.destinations
 
-    def sight_anchors(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Send each anchor of a slice to its bucket once, with the number of documents that have it.
-
-        Its further documents are known to share it. They count 0, and may pass through any bucket.
-        """
-        buckets = math.ceil(self.groups / GROUPS_PER_ANCHOR_BUCKET)
+    def sight_anchors(self, batches: Batches, route: Route) -> Iterator[pa.RecordBatch]:
+        """Tell each anchor's bucket which documents have it."""
         for batch in slices((batch.drop_null() for batch in batches), limit=self.group_bytes):
             rows, _, _, anchors = _fragments(batch["text"], self.min_bytes)
-            order = np.argsort(anchors, kind="stable")
-            order = order[run_heads(anchors[order], rows[order])]
-            heads = np.flatnonzero(run_heads(anchors[order]))
-            counts = np.zeros(len(rows), np.int32)
-            counts[order[heads]] = np.diff(heads, append=len(order))
-            order.sort()
-            doc_ids, anchors, counts = batch["doc_id"].to_numpy()[rows[order]], anchors[order], counts[order]
-            records = pa.table({"doc_id": doc_ids, "tag": anchors.astype(np.uint32), "count": counts})
-            routes = np.where(counts > 0, anchors, arrays.scramble(doc_ids))
-            yield from parcels.pack(records, _bucket_of(routes, buckets)).to_batches()
+            sightings = {
+                "key": _bucket_of(anchors, route),
+                "doc_id": batch["doc_id"].to_numpy()[rows],
+                "tag": anchors.astype(np.uint32),
+                "count": np.ones(len(rows), np.int64),
+            }
+            yield from route.send(pa.table(sightings)).to_batches()
 
     def find_shared(self, rows: pa.Table) -> pa.Table:
         """Parcels that tell each group its shared anchors, and a row without a parcel for each hot anchor."""
@@ -116,10 +117,10 @@ class _Steps:
         shared = records.select(["doc_id", "tag"]).filter((counts == 0) | (totals[which] > 1))
         is_hot = totals > self.bucket_fragments // 8
         hot = pa.table([tags[is_hot], totals[is_hot], pa.nulls(is_hot.sum())], schema=parcels.ARROW_SCHEMA)
-        return pa.concat_tables([parcels.pack(shared.select(["tag"]), self.group_of(shared["doc_id"].to_numpy())), hot])
+        return pa.concat_tables([self.to_groups.send(self._homeward(shared).drop_columns("doc_id")), hot])
 
-    def deal_fragments(self, group: pa.Table, shared: pa.Table, buckets: int, hot: np.ndarray) -> pa.Table:
-        """Send a group's fragments with a shared anchor to their buckets; known repeats go without their text."""
+    def deal_fragments(self, group: pa.Table, shared: pa.Table, hot: np.ndarray, route: Route) -> pa.Table:
+        """Send a group's fragments with a shared anchor to their buckets."""
         if not shared.num_rows:
             return parcels.ARROW_SCHEMA.empty_table()
         group = group.drop_null()
@@ -131,25 +132,19 @@ class _Steps:
 
         pieces = is_shared * np.where(is_hot, lengths - self.min_bytes + 1, 1)
         starts = ranges(starts, pieces)
-        rows, lengths, routes, is_hot = (np.repeat(values, pieces) for values in (rows, lengths, anchors, is_hot))
+        rows, lengths, hashes, is_hot = (np.repeat(values, pieces) for values in (rows, lengths, anchors, is_hot))
         lengths[is_hot] = self.min_bytes
         places = texts.offsets[rows] + starts
-        routes[is_hot] = arrays.span_hashes(texts.data, places[is_hot], lengths[is_hot])
-
-        contents = _substrings(texts.data, places, lengths).dictionary_encode()
-        kinds = contents.indices.to_numpy()
-        earliest = np.full(len(contents.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, kinds, doc_ids[rows])
-        is_repeat = doc_ids[rows] > earliest[kinds]
-        routes[is_repeat] = arrays.scramble(doc_ids[rows[is_repeat]])
-        records = {
+        hashes[is_hot] = arrays.span_hashes(texts.data, places[is_hot], lengths[is_hot])
+        fragments = {
+            "key": _bucket_of(hashes, route),
             "doc_id": doc_ids[rows],
             "checksum": _checksums(texts)[rows],
             "start": starts.astype(np.int32),
             "length": lengths.astype(np.int32),
-            "text": contents.dictionary.take(pa.array(kinds, mask=is_repeat)),
+            "text": _substrings(texts.data, places, lengths),
         }
-        return parcels.pack(pa.table(records), _bucket_of(routes, buckets))
+        return route.send(pa.table(fragments))
 
     def find_repeats(self, rows: pa.Table) -> pa.Table:
         """From a bucket's fragments, the spans whose windows have a previous factor of full length."""
@@ -169,12 +164,41 @@ class _Steps:
         span_starts = found["start"].to_numpy() + starts[heads] - texts.offsets[owners[heads]]
         columns = [found["doc_id"], found["checksum"], span_starts, run_windows + self.min_bytes - 1]
         spans = pa.concat_tables([pa.table(columns, schema=places.schema), places.filter(windows == 0)])
-        return parcels.pack(spans, self.group_of(spans["doc_id"].to_numpy()))
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+        return self.to_groups.send(self._homeward(spans))
+
+    def _homeward(self, records: pa.Table) -> pa.Table:
+        """Address records to the groups of their documents."""
+        return records.append_column("key", pa.array(self.group_of(records["doc_id"].to_numpy())))
+
+
+def _settle_sightings(sightings: pa.Table) -> pa.Table:
+    """Leave one sighting per anchor and document. An anchor's first counts for all; the others count 0, for shared."""
+    is_open = sightings["key"].is_valid()
+    buckets, doc_ids, tags, counts = (column.to_numpy() for column in sightings.filter(is_open).columns)
+    anchors = buckets << 32 | tags
+    order = np.argsort(anchors, kind="stable")
+    heads = np.flatnonzero(run_heads(anchors[order]))
+    is_repeated = ~run_heads(anchors[order], doc_ids[order])
+    totals = np.zeros_like(counts)
+    totals[order[heads]] = np.add.reduceat(counts[order] - is_repeated, heads)
+    counted = pa.table([pa.array(buckets, mask=totals == 0), doc_ids, tags, totals], schema=sightings.schema)
+    return pa.concat_tables([counted.take(np.sort(order[~is_repeated])), sightings.filter(pc.invert(is_open))])
+
+
+def _settle_fragments(fragments: pa.Table) -> pa.Table:
+    """Of equal fragments, all but the earliest document's are known repeats, and go on without their text."""
+    contents = fragments["text"].combine_chunks().dictionary_encode(null_encoding="encode")
+    kinds, doc_ids = contents.indices.to_numpy(), fragments["doc_id"].to_numpy()
+    earliest = np.full(len(contents.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, doc_ids)
+    columns = dict(zip(fragments.column_names, fragments.columns))
+    blanked = {name: pc.if_else(doc_ids > earliest[kinds], None, columns[name]) for name in ("key", "text")}
+    return pa.table(columns | blanked)
+
+
+def _bucket_of(hashes: np.ndarray, route: Route) -> np.ndarray:
     """A bucket from the upper half of a hash. The lower half, its tag, tells anchors apart within the bucket."""
-    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return (hashes >> np.uint64(32)).astype(np.int64) % route.destinations
 
 
 def _fragments(column: pa.Array | pa.ChunkedArray, min_bytes: int) -> list[np.ndarray]:

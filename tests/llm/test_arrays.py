@@ -8,7 +8,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doorstep.llm import parcels
 from doorstep.llm.arrays import Texts, span_hashes
 from doorstep.llm.batches import slices, whole_groups
 from doorstep.llm.suffixes import longest_previous_factors, occurrence_ranges, sort_suffixes
@@ -42,12 +41,6 @@ def test_slices_are_bounded_but_never_cut_a_text():
     assert parts == [["aaaa", None, "bbbb"], ["c" * 50], ["d"]]
 
 
-def test_parcels_hold_each_keys_records_in_order():
-    packed = parcels.pack(pa.table({"value": list("abcde")}), np.array([7, 2, 7, 7, 2]))
-    assert packed.select(["key", "size"]).to_pydict() == {"key": [2, 7], "size": [2, 3]}
-    assert parcels.unpack(packed)["value"].to_pylist() == list("beacd")
-
-
 @examples
 @given(repetitive, st.integers(1, 30))
 def test_suffixes_are_sorted_with_their_common_lengths(text, depth):

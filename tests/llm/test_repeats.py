@@ -33,8 +33,11 @@ def test_the_first_copy_stays_and_one_byte_short_is_no_match(docs):
     assert kept == {1: b"abcde", 2: b"xy", 3: b"abcd-bcde", 4: b"qrstu qrstu", 5: b"ab", 6: b"cde", 7: b""}
 
 
-@pytest.mark.parametrize("length, group_bytes", [(50, 1 << 22), (50, 6000), (17, 20_000), (1, 50_000)])
-def test_odd_rows_and_hot_passages_equal_brute_force(docs, length, group_bytes):
+@pytest.mark.parametrize(
+    "length, group_bytes, fan_out",
+    [(50, 1 << 22, 1024), (50, 6000, 1024), (50, 6000, 4), (17, 20_000, 1024), (17, 20_000, 2), (1, 50_000, 1024)],
+)
+def test_odd_rows_and_hot_passages_equal_brute_force(docs, length, group_bytes, fan_out):
     rng, passage, long_text = random.Random(1), prose(1, 40), prose(2, 20_000)
     excerpts = [passage[rng.randrange(60) : -rng.randrange(1, 120)] for _ in range(120)]
     rows = [(n, prose(n, 6) + excerpt + prose(-n, 3)) for n, excerpt in enumerate(excerpts, 10)]
@@ -42,7 +45,7 @@ def test_odd_rows_and_hot_passages_equal_brute_force(docs, length, group_bytes):
     rows += [(None, passage), (None, long_text[:99])]
     rows += [(3, "é" * 40), (3, "é" * 40), (3, passage[:70]), (4, "é" * 25 + "è")]
     rows += [(2**62, long_text), (-(2**62), long_text[70_000:70_300]), (2**62, "x" * 49), (2**63 - 1, long_text[-50:])]
-    assert rows_of(remove_repeats(docs(rows), length, group_bytes)) == brute_force(rows, length)
+    assert rows_of(remove_repeats(docs(rows), length, group_bytes, fan_out)) == brute_force(rows, length)
 
 
 def test_no_rows_give_no_rows_and_the_texts_are_shuffled_once(docs):
