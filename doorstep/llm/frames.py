@@ -10,6 +10,8 @@ from doorstep.storage.scratch import materialize
 
 BROADCAST_IDS = 4_000_000
 BROADCAST_ROWS = 250_000
+# Spark's batches hold thousands of rows by default, which takes much memory when those are whole documents.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

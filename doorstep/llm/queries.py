@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from doorstep.llm import mixing, pieces, search
 from doorstep.llm.arrays import list_parts
 from doorstep.llm.exact_duplicates import ExactDeduplicator
+from doorstep.llm.frames import SMALL_BATCHES, settings
 from doorstep.llm.labels import is_held_out, training_sample
 from doorstep.llm.licenses import LicenseScan
 from doorstep.llm.minhash import MinHash
@@ -74,7 +75,9 @@ def token_file_digests(spark: SparkSession, location: str, tokenizers: str | Non
     target = scratch_location(spark, "tokens")
     write_tokens(read_table(spark, location, "documents"), encoder, target)
     checksum = F.arrow_udf(_crc32_of_ids, "long")("ids")
-    return read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    digests = read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    with settings(spark, SMALL_BATCHES):
+        return materialize(digests)
 
 
 def license_scan(spark: SparkSession, location: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from doorstep.llm.arrays import Texts, byte_class, list_array, list_parts, offsets_of
 from doorstep.llm.batches import Batches, cuts, slices
-from doorstep.llm.frames import ids_and_texts
+from doorstep.llm.frames import SMALL_BATCHES, ids_and_texts, settings
 from doorstep.llm.words import WordCache
 from doorstep.operators.sizing import broadcast_if_small
 
@@ -126,8 +126,9 @@ def write_tokens(
     """
     spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*([shards] if shards else []), *order).sortWithinPartitions(*order)
-    tokens = ordered.mapInArrow(encoder.encode, TOKENS_SCHEMA)
-    tokens.withColumn("shard", F.spark_partition_id()).write.options(**layout.options()).parquet(f"{location}/tokens")
+    tokens = ordered.mapInArrow(encoder.encode, TOKENS_SCHEMA).withColumn("shard", F.spark_partition_id())
+    with settings(spark, SMALL_BATCHES):
+        tokens.write.options(**layout.options()).parquet(f"{location}/tokens")
 
     sizes = _stored_tokens(spark, location).groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),
