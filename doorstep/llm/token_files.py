@@ -10,6 +10,7 @@ import json
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import Literal
 
@@ -88,20 +89,24 @@ class TextEncoder:
 
     def encode(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each document's ids, and its `offset` among the ids of this task."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = self.specials_as_text
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache, written = WordCache(lambda words: self._encode_distinct(tokenizer, words)), 0
+        written = 0
         for batch in slices(batches, limit=ENCODED_BYTES):
             texts = Texts.of(batch["text"])
             is_cut = np.zeros(len(texts.data), bool) if self.token_bytes is None else _word_starts(texts.data)
-            ids, offsets = list_parts(cache.tokenize(texts, is_cut))
+            ids, offsets = list_parts(self._cache.tokenize(texts, is_cut))
             ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
             columns = [batch["doc_id"], written + offsets[:-1], np.diff(offsets), list_array(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "ids"])
             written += len(ids)
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = self.specials_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return WordCache(lambda words: self._encode_distinct(tokenizer, words))
+
     def _encode_distinct(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         strings = words.cast(pa.large_string())
         if self.token_bytes is None:
@@ -126,7 +131,10 @@ def write_tokens(
     """
     spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*([shards] if shards else []), *order).sortWithinPartitions(*order)
-    tokens = ordered.mapInArrow(encoder.encode, TOKENS_SCHEMA).withColumn("shard", F.spark_partition_id())
+    # A worker keeps its copy of a broadcast from task to task, and so its first encoder with the words that it has met.
+    kept = spark.sparkContext.broadcast({})
+    tokens = ordered.mapInArrow(lambda rows: kept.value.setdefault("encoder", encoder).encode(rows), TOKENS_SCHEMA)
+    tokens = tokens.withColumn("shard", F.spark_partition_id())
     with settings(spark, SMALL_BATCHES):
         tokens.write.options(**layout.options()).parquet(f"{location}/tokens")
 

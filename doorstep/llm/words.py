@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word of a task once. Most words of a corpus are repeats."""
+"""Tokenizing each distinct word once. Most words of a corpus are repeats."""
 
 from collections.abc import Callable
 
@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from doorstep.llm.arrays import Texts, list_array
 
-MAX_CACHE_BYTES = 48 << 20
+MAX_CACHE_BYTES = 64 << 20
 
 
 class WordCache:
