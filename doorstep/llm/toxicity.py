@@ -81,23 +81,25 @@ class FactorizationMachine:
 
 
 def fit_toxicity(sample: DataFrame, training: Training = Training()) -> FactorizationMachine:
-    """Fit on a `labels.training_sample`. Spark extracts the terms; the bounded matrix is then optimized locally.
+    """Fit on a `labels.training_sample`. Spark extracts and selects the terms; their small matrix is optimized locally.
 
     Documents are taken whole, by turn, while they fit into `max_entries`. With only one class every text
     scores towards it, and with no rows every text scores 0.5. Terms that tie go by their hash.
     """
     terms = text_function(_term_lists, TERMS_TYPE)("text")
     described = materialize(sample.select("turn", "label", terms.alias("terms")).select("turn", "label", "terms.*"))
-    sizes = described.select("turn", F.size("buckets").alias("size")).toArrow().sort_by("turn")
-    beyond = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) > training.max_entries]
-    table = (described.filter(F.col("turn") < int(beyond[0])) if len(beyond) else described).toArrow().sort_by("turn")
-
-    labels = table["label"].to_numpy()
-    buckets, offsets = arrays.list_parts(table["buckets"])
-    rows = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(offsets))
-    chosen, evidence = _telling_terms(buckets, labels.astype(bool)[rows], labels, training.max_terms)
-    known = np.isin(buckets, chosen, kind="table")
-    entries = _entries(len(labels), rows[known], buckets[known], arrays.list_parts(table["counts"])[0][known], chosen)
+    documents = described.select("turn", "label", F.size("buckets").alias("size")).toArrow().sort_by("turn")
+    turns, labels, sizes = (column.to_numpy() for column in documents.columns)
+    taken = np.searchsorted(np.cumsum(sizes, dtype=np.int64), training.max_entries, "right")
+    if taken < len(turns):
+        described, labels = described.filter(F.col("turn") < int(turns[taken])), labels[:taken]
+
+    telling = _telling_terms(described, labels, training.max_terms).toArrow().sort_by("bucket")
+    chosen, evidence = (column.to_numpy() for column in telling.columns)
+    known = F.filter(F.arrays_zip("buckets", "counts"), lambda term: term["buckets"].isin(chosen.tolist()))
+    matrix = described.withColumn("known", known).select("turn", "known.buckets", "known.counts").toArrow()
+    (buckets, offsets), (counts, _) = map(arrays.list_parts, matrix.sort_by("turn").columns[1:])
+    entries = _entries(len(labels), np.repeat(np.arange(len(labels)), np.diff(offsets)), buckets, counts, chosen)
     return _optimize(entries, labels, chosen, evidence, training)
 
 
@@ -131,19 +133,15 @@ def _entries(documents: int, rows: np.ndarray, buckets: np.ndarray, counts: np.n
     return _Entries(documents, rows.astype(np.intp), np.searchsorted(known, buckets), 2 * counts / (counts + 1))
 
 
-def _telling_terms(
-    buckets: np.ndarray, is_toxic: np.ndarray, labels: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets whose presence depends most on the label, with their chi-squared statistics."""
-    documents, toxic = np.zeros((2, 1 << HASH_BITS), np.int32)
-    np.add.at(documents, buckets, np.int32(1))
-    np.add.at(toxic, buckets[is_toxic], np.int32(1))
-    seen = np.flatnonzero(documents >= MIN_TERM_DOCUMENTS)
-    share = logistic(prior_margin(labels))
-    variance = documents[seen] * share * (1 - share) * (1 - documents[seen] / (len(labels) + 1))
-    evidence = (toxic[seen] - documents[seen] * share) ** 2 / variance
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
-    return seen[best].astype(np.int32), evidence[best]
+def _telling_terms(described: DataFrame, labels: np.ndarray, limit: int) -> DataFrame:
+    """Each `bucket` whose presence depends most on the label, with its chi-squared statistic as `evidence`."""
+    documents, toxic, share = F.col("documents"), F.col("toxic"), float(logistic(prior_margin(labels)))
+    pairs = described.select("label", F.explode("buckets").alias("bucket"))
+    counted = pairs.groupBy("bucket").agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
+    variance = documents * share * (1 - share) * (1 - documents / (len(labels) + 1))
+    evidence = (toxic - documents * share) ** 2 / variance
+    seen = counted.filter(documents >= MIN_TERM_DOCUMENTS).select("bucket", evidence.alias("evidence"))
+    return seen.orderBy(F.desc("evidence"), "bucket").limit(limit)
 
 
 def _optimize(
