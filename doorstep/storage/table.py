@@ -131,12 +131,16 @@ class Table:
             folders = [folder for folder in folders if partition_of(folder) in wanted]
         if not folders:
             return local_frame(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema).option("basePath", self.data_location)
+        reader = self.spark.read.schema(version.schema)
+        if any("/" in folder for folder in folders):
+            reader = reader.option("basePath", self.data_location)
         rows = reader.parquet(*[f"{self.data_location}/{files.as_pattern(folder)}" for folder in folders])
         return select_named(rows, version.schema.names)
 
     def write(self, rows: DataFrame) -> Version:
         """Write rows to a fresh folder. Readers see nothing of them until they are published."""
+        if self.layout.partition_by and LOAD_COLUMN in map(str.lower, rows.columns):
+            raise ValueError(f"the folder names of a partitioned table would hide its column '{LOAD_COLUMN}'")
         load = f"{LOAD_COLUMN}=v{uuid.uuid4().hex}"
         layout, folder = self.layout, f"{self.data_location}/{load}"
         writer = layout.arrange(rows).write.format("parquet").partitionBy(*filter(None, [layout.partition_by]))

@@ -24,6 +24,16 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), Layout(partition_by="day"))
 
 
+def test_a_column_named_like_the_load_folders_is_kept_or_refused(spark, table, frame, tmp_path):
+    rows = frame("day date, load string", (MON, "heavy"))
+    plain = Table(spark, str(tmp_path / "plain"))
+    plain.append(rows)
+    plain.append(rows)
+    assert rows_of(plain.read()) == [(MON, "heavy")] * 2
+    with pytest.raises(ValueError, match="column 'load'"):
+        table.replace(rows)
+
+
 def test_replacing_leaves_earlier_readers_their_rows(table, frame):
     table.replace(frame(DATED, (1, MON, "old")))
     earlier = table.read()
