@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.storage.scratch import materialize
@@ -14,9 +15,26 @@ BROADCAST_ROWS = 250_000
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash with a working name. A null text is empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(string(text), '') AS text")
+def ids_and_texts(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """Only `doc_id`, `text` and what is carried, so that nothing clashes with a working name. A null text is empty."""
+    return docs.select(F.expr("bigint(doc_id) AS doc_id"), F.expr("ifnull(string(text), '') AS text"), *carried)
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """`ids_and_texts` with each row's `place`, from 0, in the order in which the rows were written.
+
+    Spark reads the largest files first, so only file names and row numbers remember a sort. Rows that a filter
+    left out may leave gaps. Rows that don't come straight from Parquet files are written first.
+    """
+    try:
+        rows = _with_origins(docs)
+    except AnalysisException:
+        rows = _with_origins(materialize(ids_and_texts(docs)))
+    files = rows.groupBy("file").agg((F.max("row") + 1).alias("rows"))
+    # A file's number has five digits or more, so longer names come later.
+    start = F.sum("rows").over(Window.orderBy(F.length("file"), "file")) - F.col("rows")
+    starts = measured(files.select("file", start.alias("start")))
+    return rows.join(starts, "file").selectExpr("doc_id", "text", "start + row AS place")
 
 
 def measured(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -39,3 +57,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _with_origins(stored: DataFrame) -> DataFrame:
+    origin = stored.metadataColumn("_metadata")
+    return ids_and_texts(stored, origin["file_path"].alias("file"), origin["row_index"].alias("row"))

@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding. The library reads the model and normalizes; `lattice` segments."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -20,6 +21,7 @@ from doorstep.llm.words import WordCache
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # In a unigram model, an unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
+ENCODED_SCHEMA = "ids array<int>, lossless boolean"
 
 Piece = ModelProto.SentencePiece
 
@@ -42,7 +44,7 @@ class PieceModel:
             is_space = texts.data == ord(" ")
             ids = cache.tokenize(texts, is_space & ~np.roll(is_space, 1) & self.splits_at_spaces)
             lossless = pc.equal(self._decoded(ids), batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
+            yield batch.drop_columns("text").append_column("ids", ids).append_column("lossless", lossless)
 
     def decode(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
@@ -81,14 +83,16 @@ def load_model(path: str) -> PieceModel:
     )
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, carried: Sequence[str] = ()) -> DataFrame:
     """Per row: `doc_id`, the `ids` of its whole text, and whether decoding them gives the text back (`lossless`).
 
     A null or empty text has no ids. A text isn't lossless if the model normalizes it or lacks a character, or
     if it holds the space mark itself. Merges that tie go from the left. Every row is encoded by itself, even
-    with a null or repeated id. Other columns are ignored; no rows give no rows.
+    with a null or repeated id. The `carried` columns follow `doc_id`, and others are ignored; no rows give no rows.
     """
-    return ids_and_texts(docs).mapInArrow(model.encode, "doc_id long, ids array<int>, lossless boolean")
+    texts = ids_and_texts(docs, *carried)
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(ENCODED_SCHEMA)])
+    return texts.mapInArrow(model.encode, schema)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
