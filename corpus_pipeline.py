@@ -1,22 +1,29 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-Its result is stored before the next one starts, so a lost executor costs at most part of one stage.
+Its result is stored before the next one starts, so a lost executor costs at most part of one stage, and a stopped
+run can resume. The scratch space that a stage took is freed as soon as its result is stored.
 
 Whole texts of any length are processed, and a null text counts as empty. Columns other than `doc_id`, `text` and
 `source` may hold anything and have any name: they pass through unchanged, up to the last stage. A stage that gets
 no rows returns none.
 """
 
+import argparse
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep import build_session
 from doorstep.llm import mixing, pieces, queries
 from doorstep.llm.exact_duplicates import drop_exact_duplicates
+from doorstep.llm.frames import numbered_texts
 from doorstep.llm.labels import training_sample
 from doorstep.llm.minhash import MinHash
 from doorstep.llm.near_duplicates import drop_near_duplicates
 from doorstep.llm.quality import fit_quality, quality_score
-from doorstep.storage.scratch import materialize
+from doorstep.storage.scratch import scratch_location, short_lived_scratch
+from doorstep.storage.table import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row, repeated ones too, its SentencePiece ids, checked by decoding them."""
-    return pieces.encode(docs, pieces.load_model(queries.tokenizer_file(queries.PIECE_MODEL)))
+    """Give each row, repeated ones too, its `place` in training order and its piece ids, checked by decoding."""
+    model = pieces.load_model(queries.tokenizer_file(queries.PIECE_MODEL))
+    return pieces.encode(numbered_texts(docs), model, carried=["place"])
 
 
 STAGES = [
@@ -57,9 +65,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the token ids of the mix."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the token ids of the mix, to be trained on by `place`.
+
+    Each stage publishes a table under `output`, by default a scratch location. A rerun skips the stages that have
+    finished on input files of the same names. After a change of labels or settings, take a new `output`.
+    """
+    output = output or scratch_location(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table, inputs = Table(spark, f"{output}/{name}"), _digest_of_file_names(docs)
+        if not table.last_published_with(inputs=inputs):
+            with short_lived_scratch(spark):
+                table.noting(inputs=inputs).replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def _digest_of_file_names(stored: DataFrame) -> str:
+    return sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("source", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where each stage's table goes; name it again to resume a stopped run")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.source, arguments.output)
+    print(f"{encoded.count()} rows in {arguments.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
