@@ -11,6 +11,7 @@ from doorstep.operators.frames import local_frame
 # Every test corpus carries columns that are named like the operators' working and result columns.
 CLASHING = """
     key size score label turn node digest locator others document position row words ids offset shard kept _metadata a.b
+    load place file start
 """.split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "ÉCOLE École K ß", "nul\0byte 😀\r\n中文 x", "x" * 3000]

@@ -1,9 +1,12 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from doorstep.storage.scratch import materialize
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.llm.test_near_duplicates import brute_force
@@ -42,6 +45,42 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, docs, unlabelled, name, doc_i
     assert STAGES[name](spark, docs([]), unlabelled).isEmpty()
 
 
+def test_places_follow_the_sort_although_larger_files_are_read_first(spark, docs, unlabelled):
+    growing = docs([(doc_id, prose(doc_id, 10 * doc_id)) for doc_id in range(60)] * 2)
+    stored = materialize(growing.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"))
+    assert stored.first().doc_id > 0
+    encoded = STAGES["piece_encoding"](spark, stored, unlabelled)
+    assert rows_of(encoded.select("place", "doc_id")) == [(place, place // 2) for place in range(120)]
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, docs, tmp_path, monkeypatch):
+    started, scratch_files = [], []
+
+    def copying(name: str):
+        def stage(session, given, location):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise ConnectionError
+            copy = materialize(given)
+            scratch_files.extend(Path(urlparse(file).path) for file in copy.inputFiles())
+            return copy
+
+        return name, stage
+
+    def run() -> list[tuple]:
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copying("first"), copying("second")])
+    early, late = docs([(1, "early")]), docs([(2, "late")])
+    early.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ConnectionError):
+        run()
+    assert run() == run() == rows_of(early) and started == ["first", "second", "second"]
+    late.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert run() == rows_of(early.union(late)) and started[3:] == ["first", "second"]
+    assert scratch_files and not any(file.exists() for file in scratch_files)
+
+
 def test_every_decision_takes_effect(spark, sample, monkeypatch):
     inputs = {}
 
