@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep import build_session
 from doorstep.llm import mixing, pieces, queries
 from doorstep.llm.exact_duplicates import drop_exact_duplicates
-from doorstep.llm.frames import numbered_texts
+from doorstep.llm.frames import SMALL_BATCHES, numbered_texts, settings
 from doorstep.llm.labels import training_sample
 from doorstep.llm.minhash import MinHash
 from doorstep.llm.near_duplicates import drop_near_duplicates
@@ -76,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         table, inputs = Table(spark, f"{output}/{name}"), _digest_of_file_names(docs)
         if not table.last_published_with(inputs=inputs):
-            with short_lived_scratch(spark):
+            with short_lived_scratch(spark), settings(spark, SMALL_BATCHES):
                 table.noting(inputs=inputs).replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
