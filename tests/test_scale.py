@@ -149,3 +149,9 @@ def test_an_ip_shared_by_everything_is_never_paired_out(spark, feeds):
     ]
     (credit,) = reports.multi_touch_attribution(spark, location).collect()
     assert (credit.touches, credit.linear_credit) == (size * size, pytest.approx(size))
+
+
+def test_the_texts_of_wide_log_rows_cross_their_shuffle_packed(with_hot_gateway, capsys):
+    plan = plan_of(SPECS["campaign_exposure"].build(with_hot_gateway), capsys)
+    (wide,) = re.findall(r"\) Exchange\nInput .*raw_user_agent.*", plan)
+    assert "_packed" in wide
