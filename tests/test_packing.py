@@ -1,6 +1,10 @@
 """Compact forms of wide rows. The control characters and broken UTF-8 here are made up for the tests."""
 
+import re
+
 from doorstep.operators.packing import PACKED, pack_texts, unpack_texts
+from doorstep.quality.profiling import compare_versions
+from tests.feeds import NOON
 
 
 def test_texts_come_back_byte_for_byte_whether_they_can_be_packed_or_not(frame):
@@ -13,3 +17,17 @@ def test_texts_come_back_byte_for_byte_whether_they_can_be_packed_or_not(frame):
     restored = unpack_texts(packed.repartition(2), ["a", "b-2"])
     assert restored.dtypes == rows.dtypes
     assert sorted(restored.selectExpr("n", "binary(a)", "binary(`b-2`)").collect()) == given
+
+
+def test_versions_are_told_apart_without_shuffling_their_values(frame, capsys):
+    schema, long = "agent string, site string, price double, at timestamp", "x" * 60
+    kept = [(long, None, float("nan"), None), (None, None, None, None)]
+    gone = [(long, "", 1.0, NOON), (long + "a", "b", 1.0, NOON), (long, "t", 1.0, NOON), ("-", None, None, None)]
+    new = [(long, None, 1.0, NOON), (long, "ab", 1.0, NOON), (long, "t", 1.0, NOON.replace(microsecond=1))]
+    before = frame(schema, *kept, *kept, *gone, (long, "zero", 0.0, NOON))
+    after = frame(schema, *kept, *new, *new, (long, "zero", -0.0, NOON))
+    changes = compare_versions(before, after)
+    changes.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and "agent" not in "".join(shuffled)
+    assert changes.collect() == [(9, 9, 3, 4)]
