@@ -127,16 +127,21 @@ def flag_conversions(exposures: DataFrame, converted: DataFrame, *, are_stored:
     return flagged.withColumn("has_conversion", F.col("has_conversion").isNotNull())
 
 
-def complete_exposures(resolved: DataFrame, log: DataFrame, converted: DataFrame) -> DataFrame:
+def complete_exposures(
+    resolved: DataFrame, log: DataFrame, converted: DataFrame, entries: DataFrame | None = None
+) -> DataFrame:
     """Turn resolved entries into full exposure rows, fetching the wide log columns only now.
 
     The wide rows are shuffled once, packed, by date and a lane within it, which is also how they are stored. There
     each resolved entry sorts just ahead of its log rows, and hands its outcome to the first of these exact copies.
+
+    If the log can't be read by column, a stored copy of its `entries` is measured in its place.
     """
+    entries = log if entries is None else entries
     flagged = flag_conversions(resolved.select(*ENTRY, *REACH), converted)
     outcomes = flagged.select(*ENTRY, F.struct("household_id", *CONVERSION_COLUMNS).alias("outcome"))
-    both = union_all([pack_texts(_without_floods(select_named(log, LOG_COLUMNS)), CARRIED_TEXTS), outcomes])
-    placed = both.withColumn("lane", _lane(log)).repartition("event_date", "lane")
+    both = union_all([pack_texts(_without_floods(select_named(log, LOG_COLUMNS), entries), CARRIED_TEXTS), outcomes])
+    placed = both.withColumn("lane", _lane(entries)).repartition("event_date", "lane")
     entry = Window.partitionBy("event_date", "lane", "unique_identifier").orderBy(F.isnull("outcome"))
     matched = placed.withColumn("outcome", F.lag("outcome").over(entry)).filter("outcome IS NOT NULL")
     return unpack_texts(matched.selectExpr("outcome.*", *LOG_COLUMNS, PACKED), CARRIED_TEXTS)
@@ -150,9 +155,9 @@ def _lane(log: DataFrame) -> Column:
     return F.expr(f"pmod(xxhash64(unique_identifier), CAST(map({lanes}) AS map<date, int>)[event_date])")
 
 
-def _without_floods(log: DataFrame) -> DataFrame:
+def _without_floods(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The log, with only one copy of any entry whose copies would overload a task."""
-    hot = find_hot_keys(log, ["unique_identifier"])
+    hot = find_hot_keys(entries, ["unique_identifier"])
     if not hot:
         return log
     is_flood = is_hot_key(hot, ["unique_identifier"])

@@ -31,16 +31,16 @@ class CampaignExposure(StreamJob):
         return log.filter("transaction_id IS NOT NULL")
 
     def apply(self, batch: DataFrame) -> None:
-        # A batch can't be read by column until it is stored.
-        batch = materialize(batch)
-        entries = batch.select(*exposure.DECIDING_COLUMNS)
+        # A batch can't be read by column, so the few columns that are read many times are stored.
+        entries = materialize(batch.select(*exposure.DECIDING_COLUMNS))
         if not self.result.exists():
-            self.result.replace(exposure.complete_exposures(self._resolve(entries), batch, self.converted))
+            self.result.replace(exposure.complete_exposures(self._resolve(entries), batch, self.converted, entries))
             return
         stored = narrowed_to(self.result.read().select(*exposure.DECIDING_COLUMNS), entries, ["transaction_id"])
         holders = materialize(stored.join(entries.select("transaction_id").distinct(), "transaction_id", "left_semi"))
         winners = self._resolve(entries.unionByName(holders)).join(holders, "unique_identifier", "left_anti")
-        upsert(self.result, exposure.complete_exposures(winners, batch, self.converted), ["transaction_id"], holders)
+        completed = exposure.complete_exposures(winners, batch, self.converted, entries)
+        upsert(self.result, completed, ["transaction_id"], holders)
 
     def _resolve(self, entries: DataFrame) -> DataFrame:
         return exposure.resolve_impressions(entries, exposure.directory_for(entries, self.directory))

@@ -6,6 +6,7 @@ import pytest
 
 from doorstep import Warehouse, run
 from doorstep.audiences import queries as audiences
+from doorstep.models.exposure import DECIDING_COLUMNS
 from doorstep.models.taxonomy import resolve_leaf_memberships
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.plans.tables import SPECS
@@ -15,6 +16,7 @@ from doorstep.reports.sql import GRAPH_HOUSEHOLD_CROSSWALK
 from doorstep.sources.landing import land
 from doorstep.storage.merge import insert_increment
 from doorstep.storage.table import Layout, Table
+from doorstep.streaming import exposure as exposure_stream
 from tests.comparing import assert_matches_sql, rows_of
 from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, write_feeds
 
@@ -155,3 +157,17 @@ def test_the_texts_of_wide_log_rows_cross_their_shuffle_packed(with_hot_gateway,
     plan = plan_of(SPECS["campaign_exposure"].build(with_hot_gateway), capsys)
     (wide,) = re.findall(r"\) Exchange\nInput .*raw_user_agent.*", plan)
     assert "_packed" in wide
+
+
+def test_a_streamed_batch_sets_aside_only_its_deciding_columns(warehouse_over, tmp_path, monkeypatch):
+    warehouse = warehouse_over(id_graph_raw=[link("h", "home")], impressions=[ad("t1", "home", site_id="news")])
+    job, widths = exposure_stream.CampaignExposure(warehouse, str(tmp_path / "stream")), []
+
+    def materialize(rows, original=exposure_stream.materialize):
+        widths.append(len(rows.columns))
+        return original(rows)
+
+    monkeypatch.setattr(exposure_stream, "materialize", materialize)
+    job.apply(warehouse.feed("impressions"))
+    assert widths == [len(DECIDING_COLUMNS)]
+    assert len(job.read().columns) == 77 and rows_of(job.read().select("household_id", "site_id")) == [("h", "news")]
