@@ -12,7 +12,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_ROWS = 4_000_000
+MEMBER_CHUNK_ROWS = 50_000
 MAX_BITMAP_WORDS = 4_000_000
+WORDS_PER_STEP = 65_536
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -27,41 +29,74 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def count_shared_members(batches: Iterable[pa.RecordBatch], chunk_rows: int = CHUNK_ROWS) -> Iterator[pa.RecordBatch]:
-    """From (member, set_number) rows sorted by member, partial counts of the members that two sets share."""
+def count_shared_members(
+    batches: Iterable[pa.RecordBatch], chunk_rows: int = MEMBER_CHUNK_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """From (member, set_number) rows sorted by member, partial counts of the members that two sets share.
+
+    Rows become bitmaps a small chunk at a time. Only the bitmaps are gathered, up to a fixed size, so that
+    small chunks don't mean more partial counts.
+    """
+    held, numbers, words = [], np.empty(0, np.int64), 0
+    for rows in _whole_members(batches, chunk_rows):
+        members = rows["member"].combine_chunks().dictionary_encode().indices.to_numpy()
+        for own_numbers, bitmaps in _bitmaps(members.astype(np.int64), rows["set_number"].to_numpy()):
+            if held and (words + len(bitmaps)) * len(np.union1d(numbers, own_numbers)) > MAX_BITMAP_WORDS:
+                yield from _intersect(numbers, _take_all(held, numbers, words))
+                numbers, words = own_numbers, 0
+            held.append((own_numbers, bitmaps))
+            numbers, words = np.union1d(numbers, own_numbers), words + len(bitmaps)
+    yield from _intersect(numbers, _take_all(held, numbers, words))
+
+
+def _whole_members(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
     unfinished = None
     for chunk in _chunks(batches, chunk_rows):
         rows = chunk if unfinished is None else pa.concat_tables([unfinished, chunk])
         # The last member may go on in the next chunk.
         cut = pc.index(rows["member"], rows["member"][-1]).as_py()
-        yield from _intersect(rows.slice(0, cut))
+        if cut:
+            yield rows.slice(0, cut)
         unfinished = rows.slice(cut)
     if unfinished is not None:
-        yield from _intersect(unfinished)
-
+        yield unfinished
 
-def _intersect(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    if rows.num_rows:
-        members = rows["member"].combine_chunks().dictionary_encode().indices.to_numpy()
-        yield from _intersect_bitmaps(members.astype(np.int64), rows["set_number"].to_numpy())
 
-
-def _intersect_bitmaps(members: np.ndarray, set_numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Give each set a bitmap of its members, and count the common bits 64 members at a time."""
+def _bitmaps(members: np.ndarray, set_numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of the sets, and for each a column with one bit per member."""
     members = members - members[0]
     numbers, columns = np.unique(set_numbers, return_inverse=True)
     words = members[-1] // 64 + 1
     if words > 1 and words * len(numbers) > MAX_BITMAP_WORDS:
         half = np.searchsorted(members, words // 2 * 64)
-        yield from _intersect_bitmaps(members[:half], set_numbers[:half])
-        yield from _intersect_bitmaps(members[half:], set_numbers[half:])
+        yield from _bitmaps(members[:half], set_numbers[:half])
+        yield from _bitmaps(members[half:], set_numbers[half:])
         return
     bitmaps = np.zeros((words, len(numbers)), np.uint64)
     np.bitwise_or.at(bitmaps, (members // 64, columns), np.uint64(1) << (members % 64).astype(np.uint64))
+    yield numbers, bitmaps
+
+
+def _take_all(held: list[tuple[np.ndarray, np.ndarray]], numbers: np.ndarray, words: int) -> np.ndarray:
+    """Empty the list of bitmaps into one array with a column for each of the numbers."""
+    stacked = np.zeros((words, len(numbers)), np.uint64)
+    while held:
+        own_numbers, bitmaps = held.pop()
+        stacked[words - len(bitmaps) : words, np.searchsorted(numbers, own_numbers)] = bitmaps
+        words -= len(bitmaps)
+    return stacked
+
+
+def _intersect(numbers: np.ndarray, bitmaps: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the common bits of every two sets, 64 members at a time."""
     for column, number in enumerate(numbers[:-1]):
         used = np.flatnonzero(bitmaps[:, column])
-        common = bitmaps[used, column + 1 :] & bitmaps[used, column, None]
-        shared = np.bitwise_count(common).sum(axis=0, dtype=np.int64)
+        shared = np.zeros(len(numbers) - column - 1, np.int64)
+        step = max(1, WORDS_PER_STEP // len(shared))
+        for start in range(0, len(used), step):
+            some = used[start : start + step]
+            common = bitmaps[some, column + 1 :] & bitmaps[some, column, None]
+            shared += np.bitwise_count(common).sum(axis=0, dtype=np.int64)
         others = np.flatnonzero(shared)
         if len(others):
             yield pa.record_batch(

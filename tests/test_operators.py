@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,24 @@ def test_oversized_bitmaps_are_split_by_member(monkeypatch):
     assert sum(parts) == 300 and max(parts) == 64
 
 
+def test_counting_shared_members_holds_bitmaps_and_not_rows():
+    def batches():
+        for start in range(0, 200_000, 1_000):
+            members = np.repeat(np.arange(start, start + 1_000), 10)
+            yield pa.record_batch({"member": members, "set_number": np.tile(np.arange(10), 1_000)})
+
+    # A first call loads modules, which shouldn't count.
+    list(kernels.count_shared_members([next(batches())]))
+    tracemalloc.start()
+    try:
+        counts = pa.Table.from_batches(kernels.count_shared_members(batches()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts["shared"].to_pylist() == [200_000] * 45
+    assert peak < 10_000_000
+
+
 def test_set_overlaps_skip_disjoint_sets_and_order_each_pair(session):
     sets = {"z": range(200), "a": range(150, 250), "alone": [999]}
     rows = local_frame(session, [(name, m) for name, members in sets.items() for m in members], "name string, id int")
