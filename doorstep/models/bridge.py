@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.identities import ID_TYPES, match_type
 from doorstep.operators.narrowing import narrowed_to
-from doorstep.operators.skew import skew_join, split_join
+from doorstep.operators.skew import find_hot_keys, pieces_of_key, skew_join, split_join
 
 IDENTITY = ("identity", "id_type")
 MATCH_KEY = ("match_type", "identity")
@@ -20,12 +20,17 @@ def build_bridge(graph: DataFrame, spine: DataFrame | None = None) -> DataFrame:
     """The distinct links between addressable identities and households. Identities stay as they come.
 
     A stored `spine` may be older than the graph. Households that it lacks wait for its next build.
+
+    One shuffle removes repeats and brings each identity's links together; a hot identity's are split by household.
     """
     links = graph.filter(F.col("hh_id").isNotNull() & F.col("id_type").isin(*ID_TYPES)).select(*IDENTITY, "hh_id")
+    hot = find_hot_keys(links, IDENTITY)
+    piece = F.pmod(F.hash("hh_id"), pieces_of_key(hot, IDENTITY) if hot else F.lit(1))
     if spine is not None:
         known = spine.selectExpr("household_id AS hh_id")
         links = skew_join(links, known, ["hh_id"], "left_semi", spread_by=["identity"])
-    return links.distinct().selectExpr(*IDENTITY, "hh_id AS household_id", "hh_id AS hh_group_id")
+    placed = links.withColumn("piece", piece).repartition(*IDENTITY, "piece")
+    return placed.distinct().selectExpr(*IDENTITY, "hh_id AS household_id", "hh_id AS hh_group_id")
 
 
 def match_keys(bridge: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from doorstep.functions.identities import IP
 from doorstep.functions.text import normalize_name
 from doorstep.models import taxonomy
 from doorstep.models.bridge import spread_to_households
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import distinct_pairs, union_all, value_sets
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
@@ -49,9 +49,11 @@ def build_persona_segments(persons: DataFrame, consumers: DataFrame, codes: Data
 
 
 def _members(source: str, feed: DataFrame, identity: str, segment: str, bridge: DataFrame) -> DataFrame:
-    labelled = feed.selectExpr(f"{identity} AS identity", f"{segment} AS segment_id").distinct()
-    held = spread_to_households(labelled, bridge, ["identity"])
-    return _from(source, held.select("household_id", "segment_id").distinct())
+    """An identity's segments travel as one set, and arrive partitioned for the join."""
+    labelled = feed.selectExpr(f"{identity} AS identity", f"{segment} AS segment_id")
+    reached = spread_to_households(value_sets(labelled, "identity", "segment_id"), bridge, ["identity"])
+    held = reached.withColumn("segment_id", F.explode("segment_id"))
+    return _from(source, distinct_pairs(held, "household_id", "segment_id"))
 
 
 def viewing_members(viewing: DataFrame, bridge: DataFrame) -> DataFrame:

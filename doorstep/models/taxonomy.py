@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.identities import ID_TYPES
 from doorstep.functions.text import path_levels, path_prefixes
 from doorstep.models.bridge import IDENTITY, spread_to_households
-from doorstep.operators.frames import union_tagged
+from doorstep.operators.frames import distinct_pairs, union_tagged
 from doorstep.operators.sizing import broadcast_if_small
 
 SOURCE = "taxonomy"
@@ -97,8 +97,9 @@ def resolve_memberships(
 ) -> DataFrame:
     """One row per household and segment that it holds through an identity of the given types."""
     active = active_memberships(feed, segments.select("segment"), id_types)
-    held = households_with(active, bridge.filter(F.col("id_type").isin(*id_types)), ["segment"]).distinct()
-    return held.selectExpr("household_id", "string(segment) AS segment_id", f"'{SOURCE}' AS segment_source")
+    held = households_with(active, bridge.filter(F.col("id_type").isin(*id_types)), ["segment"])
+    pairs = distinct_pairs(held, "household_id", "segment")
+    return pairs.selectExpr("household_id", "string(segment) AS segment_id", f"'{SOURCE}' AS segment_source")
 
 
 def _with_parent_lists(held: DataFrame, links: DataFrame) -> DataFrame:

@@ -59,3 +59,14 @@ def top_per_group(
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
+
+
+def value_sets(rows: DataFrame, holder: str, column: str) -> DataFrame:
+    """One row per holder, with the column's distinct values as an array, null included. They must be few."""
+    values = f"concat(collect_set({column}), IF(bool_or({column} IS NULL), array(NULL), array()))"
+    return rows.groupBy(holder).agg(F.expr(values).alias(column))
+
+
+def distinct_pairs(rows: DataFrame, holder: str, column: str) -> DataFrame:
+    """Each holder's distinct values out of a short list, such as segments. They are shuffled as one set."""
+    return value_sets(rows, holder, column).withColumn(column, F.explode(column))

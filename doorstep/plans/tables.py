@@ -117,7 +117,8 @@ _SPECS = [
         lambda w: bridge.build_bridge(w.feed("id_graph_raw"), w.spine() if w.is_stored("household_spine") else None),
         feeds=["id_graph_raw"],
         reads_if_stored=["household_spine"],
-        layout=Layout(partition_by="id_type", cluster_by=("identity",)),
+        # Removing repeats has already gathered each identity's links, so they are only sorted into their files.
+        layout=Layout(partition_by="id_type", cluster_by=("identity",), gather=None),
         checks=[unique(*bridge.IDENTITY, "household_id")],
     ),
     TableSpec(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorstep.environment import Environment, Location
 from doorstep.models import exposure, segments, spine, taxonomy
-from doorstep.operators.frames import union_all, union_tagged
+from doorstep.operators.frames import distinct_pairs, union_all, union_tagged
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.plans import documentation
 from doorstep.plans.tables import MEMBERSHIP_TABLES, SPECS, TableSpec, ViewSpec
@@ -210,7 +210,8 @@ class Warehouse:
 
     def _taxonomy_pairs(self) -> DataFrame:
         if any(map(self.is_stored, MEMBERSHIP_TABLES.values())):
-            return self.memberships().drop("id_type").distinct()
+            pairs = distinct_pairs(self.memberships(), "household_id", "segment_id")
+            return pairs.withColumn("segment_source", F.lit(taxonomy.SOURCE))
         return taxonomy.resolve_memberships(self.feed("taxonomy_memberships"), self.taxonomy(), self.bridge())
 
     def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from doorstep import Warehouse, run
 from doorstep.audiences import queries as audiences
 from doorstep.models.exposure import DECIDING_COLUMNS
+from doorstep.models.segments import viewing_members
 from doorstep.models.taxonomy import resolve_leaf_memberships
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.plans.tables import SPECS
@@ -171,3 +172,22 @@ def test_a_streamed_batch_sets_aside_only_its_deciding_columns(warehouse_over, t
     job.apply(warehouse.feed("impressions"))
     assert widths == [len(DECIDING_COLUMNS)]
     assert len(job.read().columns) == 77 and rows_of(job.read().select("household_id", "site_id")) == [("h", "news")]
+
+
+def test_one_shuffle_removes_repeated_links_and_clusters_them(large_spark, feeds, final_plans):
+    links = [link(f"h{n}", "gateway") for n in range(20)] + [link("g", "home"), link("h", "home")]
+    warehouse = Warehouse.at(large_spark, feeds(id_graph_raw=links * 2))
+    assert plan_of_build(warehouse, "identity_bridge").count("Exchange") == 1
+    placed = warehouse.read("identity_bridge").selectExpr("identity", "spark_partition_id()").collect()
+    tasks = [identity for identity, _ in set(placed)]
+    assert len(placed) == len(links) and tasks.count("home") == 1 and tasks.count("gateway") > 1
+
+
+def test_a_segment_feed_is_shuffled_once_and_keeps_rows_without_a_segment(large_spark, feeds, final_plans):
+    seen = [("a", "1", "x"), ("a", "1", "y"), ("b", "1", "x"), ("a", None, "x"), ("c", None, "x")]
+    location = feeds(id_graph_raw=[link("h", "a"), link("h", "b"), link("g", "c")], viewing_segments=seen)
+    warehouse = Warehouse.at(large_spark, location)
+    members = viewing_members(warehouse.feed("viewing_segments"), warehouse.bridge()).drop("segment_source")
+    # The bridge, the feed, and the households' sets.
+    assert physical_plan(members).count("Exchange hashpartitioning") == 3
+    assert sorted(map(tuple, members.collect()), key=str) == [("g", None), ("h", "1"), ("h", None)]
