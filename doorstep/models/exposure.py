@@ -57,14 +57,22 @@ PROBES = f"stack(2, '{IP}', ip_address, '{DEVICE}', device_id) AS (match_type, i
 
 
 def household_directory(bridge: DataFrame, spine: DataFrame) -> DataFrame:
-    """One row per match key with its least household, overall and in each state."""
-    states = spine.select("household_id", "state")
-    located = skew_join(match_keys(bridge), states, ["household_id"], "left", spread_by=["identity"])
-    per_state = located.groupBy(*MATCH_KEY, "state").agg(F.min("household_id").alias("household_id"))
-    # One entry per state at most, however many households the identity has.
-    entries = F.expr("collect_list(struct(state, household_id)) FILTER (WHERE state IS NOT NULL)")
-    return per_state.groupBy(*MATCH_KEY).agg(
-        F.min("household_id").alias("least_household"), F.map_from_entries(entries).alias("least_in_state")
+    """One row per match key with its least household, overall and in each state.
+
+    An identity's households are gathered in one step. A hot identity is first cut down to one for each state.
+    """
+    links, states = match_keys(bridge), spine.select("household_id", "state")
+    located = skew_join(links, states, ["household_id"], "left", spread_by=["identity"])
+    if hot := find_hot_keys(links, MATCH_KEY):
+        is_hot = is_hot_key(hot, MATCH_KEY)
+        per_state = located.filter(is_hot).groupBy(*MATCH_KEY, "state").agg(F.min("household_id").alias("household_id"))
+        located = located.filter(~is_hot).unionByName(per_state)
+    gathered = located.groupBy(*MATCH_KEY).agg(F.expr("sort_array(collect_list(struct(state, household_id))) AS homes"))
+    is_first_of_state = "home.state IS NOT NULL AND home.state IS DISTINCT FROM get(homes, place - 1).state"
+    return gathered.selectExpr(
+        *MATCH_KEY,
+        "array_min(homes.household_id) AS least_household",
+        f"map_from_entries(filter(homes, (home, place) -> {is_first_of_state})) AS least_in_state",
     )
 
 

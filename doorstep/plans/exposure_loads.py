@@ -30,6 +30,9 @@ def load_new_days(table: Table, log: DataFrame, directory: DataFrame, converted:
     if table.exists():
         days = table.version().days
         log = log.filter(F.col("event_date") > F.lit(days[-1]) if days else F.lit(False))
+        if log.select("event_date").isEmpty():
+            table.amend(table.version(), [])
+            return
         directory = directory_for(log, directory)
     upsert(table, build_exposure(log, directory, converted), ["transaction_id", "household_id"])
 

@@ -19,7 +19,7 @@ from doorstep.storage.merge import insert_increment
 from doorstep.storage.table import Layout, Table
 from doorstep.streaming import exposure as exposure_stream
 from tests.comparing import assert_matches_sql, rows_of
-from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, write_feeds
+from tests.feeds import NOON, ad, conversion, link, membership, messy_feeds, person, write_feeds
 
 
 def plan_of(frame, capsys) -> str:
@@ -191,3 +191,14 @@ def test_a_segment_feed_is_shuffled_once_and_keeps_rows_without_a_segment(large_
     # The bridge, the feed, and the households' sets.
     assert physical_plan(members).count("Exchange hashpartitioning") == 3
     assert sorted(map(tuple, members.collect()), key=str) == [("g", None), ("h", "1"), ("h", None)]
+
+
+@pytest.mark.parametrize("households", [4, 20])
+def test_only_a_hot_identity_is_shuffled_by_state_for_the_directory(large_spark, feeds, final_plans, households):
+    location = feeds(
+        id_graph_raw=[link(f"h{n:02d}", "venue", luid=str(n)) for n in range(households)],
+        consumer_attributes=[person(str(n), stat_abbr=[None, "TX", "CA", "TX"][n % 4]) for n in range(households)],
+    )
+    directory = Warehouse.at(large_spark, location).directory()
+    assert bool(re.search(r"Exchange hashpartitioning\(.*state#", physical_plan(directory))) == (households > 4)
+    assert directory.collect() == [("ip", "venue", "h00", {"TX": "h01", "CA": "h02"})]
