@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.decode import Decoder, any_flag, coded, first_flag, flag_list, not_supplied, only_flag, raw
 from doorstep.functions.sql_text import literal
 from doorstep.functions.times import as_utc
+from doorstep.operators.narrowing import narrowed_to
 from doorstep.operators.sizing import is_small
 from doorstep.operators.skew import skew_join
 from doorstep.sources import codebook
@@ -100,6 +101,10 @@ def build_spine(
 ) -> DataFrame:
     """The spine, or some of its columns. Only the attributes among them are decoded."""
     attributes = {name: ATTRIBUTES[name] for name in columns if name in ATTRIBUTES}
+    if len(attributes) == len(ATTRIBUTES):
+        # Decoding everything is costly, and only one person of each household needs it.
+        key = codebook.PERSON_KEY
+        consumers = narrowed_to(consumers, persons.selectExpr(f"luid AS {key}"), [key])
     households = with_attributes(persons, consumers, attributes) if attributes else persons
     moment = as_utc(run_time)
     others = {

@@ -70,8 +70,8 @@ def _profile(name: str, key: str, build: Callable[[Warehouse], DataFrame], feeds
         build,
         feeds=feeds,
         reads=["household_spine"],
-        # A profile without a feed of its own is a projection of the spine, and so is already clustered.
-        layout=Layout(cluster_by=("partition_date", key), gather="hash" if feeds else None),
+        # Like the spine, a profile has one row per key and is only sorted into its files.
+        layout=Layout(cluster_by=("partition_date", key), gather=None),
         checks=[*not_null(key, "partition_date"), unique("partition_date", key)],
     )
 
@@ -104,7 +104,8 @@ _SPECS = [
         MONTHLY,
         lambda w: spine.build_spine(w.persons(), w.feed("consumer_attributes"), w.run_time),
         feeds=["id_graph_raw", "consumer_attributes"],
-        layout=Layout(cluster_by=("household_id",)),
+        # With one row per household, there are no equal keys for a shuffle to bring together.
+        layout=Layout(cluster_by=("household_id",), gather=None),
         checks=[
             *not_null("household_id", "partition_date"),
             unique("household_id"),

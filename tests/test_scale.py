@@ -202,3 +202,10 @@ def test_only_a_hot_identity_is_shuffled_by_state_for_the_directory(large_spark,
     directory = Warehouse.at(large_spark, location).directory()
     assert bool(re.search(r"Exchange hashpartitioning\(.*state#", physical_plan(directory))) == (households > 4)
     assert directory.collect() == [("ip", "venue", "h00", {"TX": "h01", "CA": "h02"})]
+
+
+def test_the_spine_decodes_only_chosen_persons_and_shuffles_them_once(with_hot_gateway, capsys):
+    spec = SPECS["household_spine"]
+    rows = spec.layout.arrange(spec.build(with_hot_gateway))
+    assert re.search(r"BroadcastHashJoin .*recd_luid.*LeftSemi", physical_plan(rows))
+    assert len(re.findall(r"\) Exchange\nInput .*general_interests", plan_of(rows, capsys))) == 1
