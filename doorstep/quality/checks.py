@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.frames import local_frame, union_all
+from doorstep.operators.narrowing import narrowed_to
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +26,13 @@ def count_by(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values that several rows have, with their `row_count`. Nulls equal each other."""
-    return count_by(rows, *key).filter("row_count > 1")
+    """Key values that several rows have, with their `row_count`. Nulls equal each other.
+
+    Hashes are counted first, so that only the keys which may repeat are shuffled and counted exactly.
+    """
+    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"))
+    suspects = narrowed_to(hashed, count_by(hashed, "_hash").filter("row_count > 1"), ["_hash"])
+    return count_by(suspects, *key).filter("row_count > 1")
 
 
 def is_unexpected(column: str, accepted: Sequence) -> Column:

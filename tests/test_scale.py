@@ -9,8 +9,10 @@ from doorstep.audiences import queries as audiences
 from doorstep.models.exposure import DECIDING_COLUMNS
 from doorstep.models.segments import viewing_members
 from doorstep.models.taxonomy import resolve_leaf_memberships
+from doorstep.operators.frames import local_frame
 from doorstep.operators.sizing import broadcast_if_small
 from doorstep.plans.tables import SPECS
+from doorstep.quality.checks import repeated_keys
 from doorstep.reports import queries as reports
 from doorstep.reports.crosswalk import crosswalk
 from doorstep.reports.sql import GRAPH_HOUSEHOLD_CROSSWALK
@@ -209,3 +211,11 @@ def test_the_spine_decodes_only_chosen_persons_and_shuffles_them_once(with_hot_g
     rows = spec.layout.arrange(spec.build(with_hot_gateway))
     assert re.search(r"BroadcastHashJoin .*recd_luid.*LeftSemi", physical_plan(rows))
     assert len(re.findall(r"\) Exchange\nInput .*general_interests", plan_of(rows, capsys))) == 1
+
+
+def test_only_keys_with_a_repeated_hash_are_counted_and_exactly(large_spark):
+    # The first two keys differ but have the same hash.
+    keys = [("a", None), (None, "a"), ("b", "c"), ("d", "e"), ("d", "e"), (None, None), (None, None), (None, None)]
+    repeated = repeated_keys(local_frame(large_spark, keys, "x string, y string"), ["x", "y"])
+    assert "LeftSemi" in physical_plan(repeated)
+    assert set(repeated.collect()) == {("d", "e", 2), (None, None, 3)}
